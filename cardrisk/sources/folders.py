@@ -1,0 +1,66 @@
+"""Folders on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path with the few file operations that DataFrame readers and writers lack."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path)
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def _resolve(self):
+        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        hadoop_conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return location.getFileSystem(hadoop_conf), location
+
+    def exists(self) -> bool:
+        system, location = self._resolve()
+        return system.exists(location)
+
+    def create(self) -> None:
+        system, location = self._resolve()
+        system.mkdirs(location)
+
+    def names(self, prefix: str) -> list[str]:
+        """The sorted names of the entries that start with ``prefix``."""
+        system, location = self._resolve()
+        if not system.exists(location):
+            return []
+        names = (entry.getPath().getName() for entry in system.listStatus(location))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def scratch(self, label: str) -> Scratch:
+        """A path inside this folder that nothing else uses."""
+        return Scratch(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
+
+
+class Scratch(Folder):
+    """A folder that this run made with ``Folder.scratch``. No other is moved or removed."""
+
+    def inner(self, name: str) -> Scratch:
+        """A folder inside this one."""
+        return Scratch(self.spark, (self / name).path)
+
+    def publish_as(self, target: Folder) -> None:
+        """Make the folder's files appear at ``target``, all at once."""
+        system, source = self._resolve()
+        _, destination = target._resolve()
+        if system.exists(destination):
+            raise FileExistsError(target.path)
+        system.mkdirs(destination.getParent())
+        if not system.rename(source, destination):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+        self.path = target.path
+
+    def discard(self) -> None:
+        system, location = self._resolve()
+        system.delete(location, True)

@@ -1,0 +1,96 @@
+"""Working space in the cluster's shared folder, where intermediate results outlive executors."""
+
+import logging
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from cardrisk.sources.folders import Folder, Scratch
+
+log = logging.getLogger(__name__)
+
+_transient: ContextVar[list[Scratch] | None] = ContextVar("transient_tables", default=None)
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardrisk-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def work_folder(spark: SparkSession, label: str) -> Scratch:
+    """A new folder for the outputs of one run."""
+    folder = (shared_folder(spark) / "cardrisk" / "runs").scratch(label)
+    log.info("writing %s to %s", label, folder.path)
+    return folder
+
+
+def save_report(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows as a Parquet table in a new work folder, and read them back."""
+    folder = work_folder(rows.sparkSession, label)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def write_counted(rows: DataFrame, folder: Folder, where: Column | None = None) -> int:
+    """Write rows as Parquet and, in the same pass, count those that satisfy ``where``."""
+    seen = Observation()
+    counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
+    rows.observe(seen, counted).write.parquet(folder.path)
+    return seen.get["rows"]
+
+
+def materialize_counted(
+    rows: DataFrame, where: Column | None = None, session: SparkSession | None = None
+) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also give the number of rows that satisfy ``where``.
+
+    The table is read back under ``session`` if one is given.
+    """
+    spark = session or rows.sparkSession
+    folder = (shared_folder(spark) / "cardrisk" / "intermediate").scratch("table")
+    if (tables := _transient.get()) is not None:
+        tables.append(folder)
+    count = write_counted(rows, folder, where)
+    return spark.read.schema(rows.schema).parquet(folder.path), count
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in the shared folder, and read them from there.
+
+    This cuts the lineage, survives the loss of any executor and shows the optimizer the true size.
+    """
+    return materialize_counted(rows)[0]
+
+
+@contextmanager
+def transient_tables() -> Iterator[None]:
+    """Remove the tables materialized inside the block, so that a stream doesn't pile them up."""
+    tables: list[Scratch] = []
+    token = _transient.set(tables)
+    try:
+        yield
+    finally:
+        _transient.reset(token)
+        for table in tables:
+            table.discard()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions inside the block read them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
