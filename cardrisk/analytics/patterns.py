@@ -8,7 +8,7 @@ from cardrisk.functions.times import DAY, SECOND, micros_between, seconds_betwee
 from cardrisk.functions.values import currency_code, is_finite, is_payment
 from cardrisk.operators.groups import attach
 from cardrisk.operators.ordering import with_previous
-from cardrisk.operators.trailing import Measure, row_count, trailing_by_point
+from cardrisk.operators.trailing import Measure, row_count, trailing_by_point, with_mark_ahead
 from cardrisk.operators.velocity import timed
 from cardrisk.settings import DEFAULTS, RuleSettings
 
@@ -99,24 +99,14 @@ def country_hops(uses: DataFrame, within_seconds: int = 3_600) -> DataFrame:
 def common_purchase_points(
     stored: DataFrame, verdicts: DataFrame, within_days: int = 14, min_victims: int = 3
 ) -> DataFrame:
-    """Merchants whose customers were often defrauded soon after a visit: likely card leaks.
-
-    Visits are not paired with frauds. With time reversed, whether a fraud follows a visit is a
-    trailing count.
-    """
-    rows = with_label(timed(stored), verdicts).select(
-        "card_id",
-        "merchant",
-        (-F.unix_micros("event_time")).alias("point"),
-        F.coalesce("is_fraud", F.lit(False)).alias("is_fraud"),
-    )
-    measures = {"frauds_ahead": row_count(within_days * DAY, F.col("is_fraud"))}
-    exposed = trailing_by_point(rows, ["card_id"], F.col("point"), measures, inclusive=False)
+    """Merchants whose customers were often defrauded soon after a visit: likely card leaks."""
+    rows = with_label(_placed(stored), verdicts).fillna({"is_fraud": False})
     visits = rows.filter(F.col("merchant").isNotNull() & ~F.col("is_fraud"))
+    frauds, reach = rows.filter("is_fraud"), within_days * DAY
     merchants = (
-        attach(visits, exposed.filter(F.col("frauds_ahead") > 0), ["card_id", "point"])
+        with_mark_ahead(visits, frauds, ["card_id"], reach, "fraud_follows", inclusive=False)
         .groupBy("merchant", "card_id")
-        .agg((F.count("frauds_ahead") > 0).alias("is_victim"))
+        .agg(F.bool_or("fraud_follows").alias("is_victim"))
         .groupBy("merchant")
         .agg(F.count("*").alias("card_count"), F.count_if("is_victim").alias("victims"))
     )

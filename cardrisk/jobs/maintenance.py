@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.times import ISO_MICROS
 from cardrisk.operators.groups import first_per_key
+from cardrisk.operators.ordering import spread_in_order
 from cardrisk.operators.reads import MAX_LIMIT, alert_content_order, all_transaction_pages
 from cardrisk.operators.scoring import raise_alerts, score_batches
 from cardrisk.schemas import ALERT_FIELDS
@@ -17,13 +18,13 @@ from cardrisk.sources.stores import ParquetStore, Store, new_write_id
 from cardrisk.sources.workspace import materialize, materialize_counted
 
 # Stored rows of one micro-batch share their ingestion time. A store that was filled many batches
-# at a time has a batch column, which callers should name instead.
+# at a time also has a batch column, which callers should add to the scope.
 INGESTION = ("ingested_at",)
 
 
 def _scored_history(stored: DataFrame, settings: RuleSettings, scope: Sequence[str]) -> DataFrame:
     """Score the stored batches again. Rows that were imported outside a batch are left out."""
-    batched = stored.dropna(subset=list(scope))
+    batched = stored.filter(F.col("ingested_at").isNotNull())
     return score_batches(batched, scope, settings).select(*ALERT_FIELDS, *scope)
 
 
@@ -92,6 +93,16 @@ def compact_alerts(alerts: ParquetStore) -> DataFrame:
     return compacted
 
 
+def cluster_transactions(transactions: ParquetStore) -> None:
+    """Rewrite the store in order of card and time.
+
+    This merges the small files that a stream leaves, and lets a read of one card skip nearly all
+    files by their statistics, as an index would.
+    """
+    order = ["card_id", "event_time"]
+    transactions.rewrite(lambda rows: spread_in_order(rows, order).sortWithinPartitions(*order))
+
+
 def export_pages(
     stored: DataFrame,
     folder: Folder,

@@ -22,7 +22,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.times import MINUTE, floor_div
+from cardrisk.functions.times import MINUTE, floor_div, slot
 from cardrisk.operators.groups import attach
 
 MAX_SLICE = 30 * MINUTE
@@ -168,3 +168,32 @@ def with_trailing(
     point = F.unix_micros(time)
     windows = trailing_by_point(rows, keys, point, measures, inclusive=inclusive)
     return attach(rows.withColumn("point", point), windows, [*keys, "point"]).drop("point")
+
+
+def with_mark_ahead(
+    rows: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    reach: int,
+    name: str,
+    *,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add whether the row's key has a mark at most ``reach`` microseconds after its event time.
+
+    Marks have the keys and a ``point`` in epoch microseconds. With slots as wide as the reach, only
+    the last mark of the row's own slot and the first of the next can matter.
+    """
+    width, point = max(reach, 1), F.col("point")
+    covered = (
+        marks.withColumn("_back", F.explode(F.lit([0, 1])))
+        .groupBy(*keys, (floor_div(point, width) - F.col("_back")).alias("_slot"))
+        .agg(
+            F.max(F.when(F.col("_back") == 0, point if inclusive else point - 1)).alias("_until"),
+            F.min(F.when(F.col("_back") == 1, point - reach)).alias("_from"),
+        )
+    )
+    time = F.unix_micros("event_time")
+    ahead = F.coalesce((time <= F.col("_until")) | (time >= F.col("_from")), F.lit(False))
+    joined = attach(rows.withColumn("_slot", slot("event_time", width)), covered, [*keys, "_slot"])
+    return joined.withColumn(name, ahead).drop("_slot", "_until", "_from")

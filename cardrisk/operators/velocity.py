@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.times import SECOND, floor_div, micros_between, slot
+from cardrisk.functions.times import SECOND, micros_between, slot
 from cardrisk.operators.groups import attach
 from cardrisk.operators.rules import CARD_USES, apply_rules, card_rules, standard_rules
 from cardrisk.operators.scoring import with_card_uses
-from cardrisk.operators.trailing import row_count, trailing_by_point
+from cardrisk.operators.trailing import row_count, trailing_by_point, with_mark_ahead
 from cardrisk.settings import DEFAULTS, RuleSettings
 
 
@@ -88,26 +88,11 @@ def with_burst_flag(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataF
     """Add ``in_burst``: whether some window around the row, placed anywhere, is rapid.
 
     Such a window can be moved to end on a row, so a row is in a burst exactly if a trailing window
-    that ends at most one window later is rapid. That end lies in the row's own slot or in the next.
+    that ends at most one window later is rapid.
     """
-    reach = settings.window_seconds * SECOND
-    width = max(reach, 1)
-    ends = _window_counts(rows, settings.window_seconds, "uses").filter(
-        F.col("uses") >= settings.rapid_count
-    )
-    covered = (
-        ends.withColumn("back", F.explode(F.lit([0, 1])))
-        .groupBy("card_id", (floor_div(F.col("point"), width) - F.col("back")).alias("_slot"))
-        .agg(
-            F.max(F.when(F.col("back") == 0, F.col("point"))).alias("_until"),
-            F.min(F.when(F.col("back") == 1, F.col("point") - reach)).alias("_from"),
-        )
-    )
-    time = F.unix_micros("event_time")
-    in_burst = F.coalesce((time <= F.col("_until")) | (time >= F.col("_from")), F.lit(False))
-    slotted = rows.withColumn("_slot", slot("event_time", width))
-    joined = attach(slotted, covered, ["card_id", "_slot"])
-    return joined.withColumn("in_burst", in_burst).drop("_slot", "_until", "_from")
+    windows = _window_counts(rows, settings.window_seconds, "uses")
+    ends = windows.filter(F.col("uses") >= settings.rapid_count)
+    return with_mark_ahead(rows, ends, ["card_id"], settings.window_seconds * SECOND, "in_burst")
 
 
 def rapid_disagreements(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:

@@ -12,7 +12,7 @@ from cardrisk.functions.payloads import (
     parse_whole,
 )
 from cardrisk.functions.times import ISO_MICROS
-from cardrisk.schemas import DEAD_LETTER, TEXT, WIRE_NAMES, record
+from cardrisk.schemas import TEXT, WIRE_NAMES, record
 
 # The key of a replayed record that names no card.
 FALLBACK_KEY = "seed"
@@ -69,7 +69,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .otherwise("missing_id")
     )
     dropped = _with_object(messages, "msg_value").filter(_field("transaction_id").isNull())
-    return dropped.withColumn("cause", cause).select(*DEAD_LETTER.names)
+    return dropped.withColumn("cause", cause).drop("_object")
 
 
 def split_files(files: DataFrame) -> DataFrame:

@@ -220,7 +220,7 @@ def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per card and 10-minute quiet period of the alert stream."""
     alerts = read_table(spark, data_dir, "stored_alerts")
     alerts = alerts.select("transaction_id", "card_id", "score", "detected_at")
-    job = notifications.start_throttle
+    job = partial(notifications.start_throttle, shards=16 * spark.sparkContext.defaultParallelism)
     return _output_of(job, alerts, "detected_at", "alert_throttle", notifications.NOTIFICATION)
 
 

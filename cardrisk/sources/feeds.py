@@ -36,6 +36,11 @@ def is_end_of_feed(rows: DataFrame) -> Column:
     return F.col(END_OF_FEED).isNotNull() if END_OF_FEED in rows.columns else F.lit(False)
 
 
+def records_of(rows: DataFrame) -> DataFrame:
+    """The rows of a feed without its closing record."""
+    return rows.filter(~is_end_of_feed(rows)).drop(END_OF_FEED)
+
+
 class FolderFeed:
     """A feed of Parquet files. Subscribers see each publication whole or not at all.
 
@@ -75,8 +80,7 @@ class FolderFeed:
 
     def read(self) -> DataFrame:
         """Everything published so far, as a table."""
-        rows = self._load(self.folder.spark.read)
-        return rows.filter(~is_end_of_feed(rows)).drop(END_OF_FEED)
+        return records_of(self._load(self.folder.spark.read))
 
     def deliver(self, table: DataFrame, order: Sequence[str], parts: int) -> Iterator[int]:
         """Publish a table in ``order``, one of ``parts`` equal parts per step, then close.

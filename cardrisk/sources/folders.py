@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -38,6 +39,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in system.listStatus(location))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def read(self, schema: StructType) -> DataFrame:
+        """The Parquet files in the folder, as they are listed at this moment."""
+        return self.spark.read.schema(schema).parquet(self.path)
+
     def scratch(self, label: str) -> Scratch:
         """A path inside this folder that nothing else uses."""
         return Scratch(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardrisk.schemas import STORED_ALERT, STORED_TRANSACTION, TEXT, WIRE_NAMES, record
-from cardrisk.sources.stores import Stores
+from cardrisk.schemas import LONG, STORED_ALERT, STORED_TRANSACTION, TEXT, WIRE_NAMES, record
+from cardrisk.sources.stores import Store, Stores
 from cardrisk.sources.tables import conform
 
+# Up to this many ids are sent to the database as one indexed query.
+MAX_IDS_PER_QUERY = 10_000
+
 _UPSERT_BY_ID = {
     "operationType": "replace",
     "upsertDocument": "true",
@@ -18,7 +21,7 @@ _UPSERT_BY_ID = {
 
 
 @dataclass(frozen=True)
-class MongoStore:
+class MongoStore(Store):
     """One document per transaction id. Index that field: every write looks it up."""
 
     spark: SparkSession
@@ -50,6 +53,13 @@ class MongoStore:
             documents = documents.filter(~F.col("write_id").eqNullSafe(without))
         return documents.drop("write_id").toDF(*self.schema.names)
 
+    def read_for(self, rows: DataFrame, without: str | None = None) -> DataFrame:
+        """Ask the index for the ids of a small batch. A large one takes a scan."""
+        ids = rows.select("transaction_id").take(MAX_IDS_PER_QUERY + 1)
+        if len(ids) > MAX_IDS_PER_QUERY:
+            return self.read(without)
+        return self.read(without).filter(F.col("transaction_id").isin([row[0] for row in ids]))
+
 
 def mongo_stores(
     spark: SparkSession,
@@ -60,6 +70,6 @@ def mongo_stores(
 ) -> Stores:
     """The two collections that a scoring job writes."""
     return Stores(
-        MongoStore(spark, uri, database, transactions, STORED_TRANSACTION),
+        MongoStore(spark, uri, database, transactions, record(STORED_TRANSACTION, batch_id=LONG)),
         MongoStore(spark, uri, database, alerts, STORED_ALERT),
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +19,21 @@ from cardrisk.sources.tables import conform, no_rows
 from cardrisk.sources.workspace import write_counted
 
 
-class Store(Protocol):
+class Store(ABC):
     """What a job needs from a destination."""
 
+    @abstractmethod
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add rows. Repeating a write under the same id leaves the store as after the first."""
 
+    @abstractmethod
     def read(self, without: str | None = None) -> DataFrame:
         """All rows, except those of the write ``without``, which a retry must not see."""
 
+    def read_for(self, rows: DataFrame, without: str | None = None) -> DataFrame:
+        """Like ``read``, but a store with an index may leave out ids that ``rows`` don't have."""
+        return self.read(without)
+
 
 def new_write_id(label: str) -> str:
     """An id for a write that works out for itself what the store still lacks."""
@@ -55,7 +61,7 @@ def write_whole(rows: DataFrame, root: Folder, target: Folder) -> None:
         pending.discard()
 
 
-class ParquetStore:
+class ParquetStore(Store):
     """A Parquet table laid out as ``version=<n>/write_id=<id>/``.
 
     A write becomes visible through one rename, so the file system must rename atomically, as it
@@ -88,10 +94,10 @@ class ParquetStore:
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows stored at this moment; later writes don't show in the frame."""
-        spark, current = self.folder.spark, self._version(self._versions()[-1])
+        current = self._version(self._versions()[-1])
         if not current.exists():
-            return no_rows(spark, self.schema)
-        rows = spark.read.schema(record(self.schema, write_id=TEXT)).parquet(current.path)
+            return no_rows(current.spark, self.schema)
+        rows = current.read(record(self.schema, write_id=TEXT))
         if without is not None:
             rows = rows.filter(F.col("write_id") != without)
         return rows.drop("write_id")

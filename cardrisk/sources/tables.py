@@ -21,12 +21,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_replay_files(folder: Folder) -> DataFrame:
-    """Read the JSON files under a path, one row each. A missing path gives no rows.
+    """Read the JSON files under a path, one row each. A missing path is one file without text.
 
     A file's id is a hash of its path. A file that is not UTF-8 counts as broken.
     """
     if not folder.exists():
-        return no_rows(folder.spark, REPLAY_FILE)
+        missing = listed_values(folder.spark, "file_name", [folder.path])
+        return conform(missing.withColumn("file_id", F.xxhash64("file_name")), REPLAY_FILE)
     reader = folder.spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
     return reader.load(folder.path, format="binaryFile").select(
         F.xxhash64("path").alias("file_id"),

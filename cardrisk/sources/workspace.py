@@ -35,18 +35,36 @@ def work_folder(spark: SparkSession, label: str) -> Scratch:
     return folder
 
 
+def _intermediate_folder(spark: SparkSession) -> Scratch:
+    folder = (shared_folder(spark) / "cardrisk" / "intermediate").scratch("table")
+    if (tables := _transient.get()) is not None:
+        tables.append(folder)
+    return folder
+
+
+def _saved(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return folder.read(rows.schema)
+
+
 def save_report(rows: DataFrame, label: str) -> DataFrame:
     """Write rows as a Parquet table in a new work folder, and read them back."""
-    folder = work_folder(rows.sparkSession, label)
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _saved(rows, work_folder(rows.sparkSession, label))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in the shared folder, and read them from there.
+
+    This cuts the lineage, survives the loss of any executor and shows the optimizer the true size.
+    """
+    return _saved(rows, _intermediate_folder(rows.sparkSession))
 
 
 def write_counted(rows: DataFrame, folder: Folder, where: Column | None = None) -> int:
     """Write rows as Parquet and, in the same pass, count those that satisfy ``where``."""
     seen = Observation()
-    counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
-    rows.observe(seen, counted).write.parquet(folder.path)
+    counted = F.count("*") if where is None else F.count_if(where)
+    rows.observe(seen, counted.alias("rows")).write.parquet(folder.path)
     return seen.get["rows"]
 
 
@@ -57,25 +75,17 @@ def materialize_counted(
 
     The table is read back under ``session`` if one is given.
     """
-    spark = session or rows.sparkSession
-    folder = (shared_folder(spark) / "cardrisk" / "intermediate").scratch("table")
-    if (tables := _transient.get()) is not None:
-        tables.append(folder)
+    folder = _intermediate_folder(session or rows.sparkSession)
     count = write_counted(rows, folder, where)
-    return spark.read.schema(rows.schema).parquet(folder.path), count
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in the shared folder, and read them from there.
-
-    This cuts the lineage, survives the loss of any executor and shows the optimizer the true size.
-    """
-    return materialize_counted(rows)[0]
+    return folder.read(rows.schema), count
 
 
 @contextmanager
 def transient_tables() -> Iterator[None]:
-    """Remove the tables materialized inside the block, so that a stream doesn't pile them up."""
+    """Remove the tables materialized inside the block, so that they don't pile up.
+
+    Results that are computed from them must be written or fetched before the block ends.
+    """
     tables: list[Scratch] = []
     token = _transient.set(tables)
     try:

@@ -5,6 +5,7 @@ batch from the data. They give the same alerts however the stream is cut, and le
 micro-batch catch up on many batches in parallel.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,11 @@ from pyspark.sql.types import DataType
 from cardrisk.functions.times import SECOND, floor_div, slot_start
 from cardrisk.operators.ordering import with_position
 from cardrisk.schemas import INSTANT, LONG, record
-from cardrisk.sources.feeds import END_OF_FEED, is_end_of_feed
+from cardrisk.sources.feeds import is_end_of_feed, records_of
 from cardrisk.streaming.runner import CarryOver, Handler, MicroBatch, Schedule, start
 
 
-class Batching:
+class Batching(ABC):
     """A way to cut a stream into batches, which it names in a column that rises with arrival."""
 
     column = "batch_id"
@@ -30,32 +31,9 @@ class Batching:
         """The batch column, as stores take it."""
         return {self.column: self.kind}
 
-    def label(self, fresh: DataFrame, held: DataFrame) -> DataFrame:
-        """Unite new rows with those of the open batch, each with its batch."""
-        raise NotImplementedError
-
+    @abstractmethod
     def start(self, stream: DataFrame, handle: Handler, schedule: Schedule) -> StreamingQuery:
-        """Call ``handle`` with whole batches only.
-
-        The newest batch may still grow, so it waits until a later one begins or the feed ends. A
-        row that comes after its batch was handled is handled too, but without the others.
-        """
-        plain = stream.drop(END_OF_FEED, self.column).schema
-        waiting = CarryOver(schedule, record(plain, **self.field))
-
-        def whole_batches(batch: MicroBatch) -> None:
-            end = is_end_of_feed(batch.rows)
-            rows = self.label(batch.rows.filter(~end).drop(END_OF_FEED), waiting.load(batch))
-            newest = F.max(self.column)
-            marks = rows.select(self.column).unionByName(
-                batch.rows.filter(end).select(F.lit(True).alias("ended")), allowMissingColumns=True
-            )
-            still_open = marks.agg(F.when(F.count("ended") == 0, newest)).scalar()
-            is_open = F.col(self.column).eqNullSafe(still_open)
-            waiting.save(rows.filter(is_open), batch)
-            handle(replace(batch, rows=rows.filter(~is_open)))
-
-        return start(stream, whole_batches, schedule)
+        """Call ``handle`` with rows that have the batch column, and with whole batches only."""
 
 
 class ByTrigger(Batching):
@@ -63,14 +41,39 @@ class ByTrigger(Batching):
 
     def start(self, stream: DataFrame, handle: Handler, schedule: Schedule) -> StreamingQuery:
         def one_batch(batch: MicroBatch) -> None:
-            rows = batch.rows.filter(~is_end_of_feed(batch.rows)).drop(END_OF_FEED)
             number = F.lit(batch.number).cast(self.kind)
-            handle(replace(batch, rows=rows.withColumn(self.column, number)))
+            handle(replace(batch, rows=batch.rows.withColumn(self.column, number)))
+
+        return start(records_of(stream), one_batch, schedule)
+
 
-        return start(stream, one_batch, schedule)
+class ByData(Batching):
+    """Batches that the rows define, so that a micro-batch may end in the middle of one.
+
+    The newest batch waits until a later one begins or the feed ends. A row that comes after its
+    batch was handled is handled too, but without the others.
+    """
+
+    @abstractmethod
+    def label(self, fresh: DataFrame, held: DataFrame) -> DataFrame:
+        """Unite new rows with those of the waiting batch, each with its batch."""
+
+    def start(self, stream: DataFrame, handle: Handler, schedule: Schedule) -> StreamingQuery:
+        plain = records_of(stream).drop(self.column).schema
+        waiting = CarryOver(schedule, record(plain, **self.field))
+
+        def whole_batches(batch: MicroBatch) -> None:
+            rows = self.label(records_of(batch.rows), waiting.load(batch))
+            number, is_open = F.col(self.column).cast(LONG), F.lit(False)
+            if batch.rows.filter(is_end_of_feed(batch.rows)).isEmpty():
+                is_open = number.eqNullSafe(rows.agg(F.max(number)).first()[0])
+            waiting.save(rows.filter(is_open), batch)
+            handle(replace(batch, rows=rows.filter(~is_open)))
+
+        return start(stream, whole_batches, schedule)
 
 
-class ByBatchId(Batching):
+class ByBatchId(ByData):
     """The rows bring their own ``batch_id``."""
 
     def label(self, fresh: DataFrame, held: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ class ByBatchId(Batching):
 
 
 @dataclass(frozen=True)
-class ByInterval(Batching):
+class ByInterval(ByData):
     """A batch is one epoch-aligned interval of arrival time."""
 
     seconds: int = 5
@@ -96,7 +99,7 @@ class ByInterval(Batching):
 
 
 @dataclass(frozen=True)
-class ByCount(Batching):
+class ByCount(ByData):
     """A batch is a run of ``cap`` messages in order of arrival, as under a broker's rate cap."""
 
     cap: int = 1_000
@@ -109,6 +112,7 @@ class ByCount(Batching):
 
     def label(self, fresh: DataFrame, held: DataFrame) -> DataFrame:
         resumed = held.select(self.column).first()
-        rows = with_position(fresh.unionByName(held.drop(self.column)), ["arrived_at", "message_id"])
+        messages = fresh.unionByName(held.drop(self.column))
+        rows = with_position(messages, ["arrived_at", "message_id"])
         number = floor_div(F.col("position") - 1, self.cap) + (resumed[0] if resumed else 0)
         return rows.withColumn(self.column, number).drop("position")

@@ -12,7 +12,7 @@ from cardrisk.operators.uniqueness import one_per_id
 from cardrisk.operators.validation import is_accepted, validate
 from cardrisk.operators.wire import has_id
 from cardrisk.schemas import DOUBLE, INSTANT, LONG, RAW_TRANSACTION, TEXTS, record
-from cardrisk.sources.feeds import END_OF_FEED, Feed, is_end_of_feed
+from cardrisk.sources.feeds import Feed, records_of
 from cardrisk.sources.stores import Store
 from cardrisk.sources.workspace import materialize
 from cardrisk.streaming.kernels import combined_in_task
@@ -24,11 +24,6 @@ LATE_ROW = record(RAW_TRANSACTION, watermark_time=INSTANT, seconds_behind=DOUBLE
 _BATCHES_PER_SLICE = 10_000
 
 
-def _records(stream: DataFrame) -> DataFrame:
-    """The stream without its closing record, for jobs that hold nothing back."""
-    return stream.filter(~is_end_of_feed(stream)).drop(END_OF_FEED)
-
-
 def start_intake(
     submissions: DataFrame, schedule: Schedule, topic: Feed, answers: Answers
 ) -> StreamingQuery:
@@ -37,7 +32,7 @@ def start_intake(
     def handle(batch: MicroBatch) -> None:
         take_in(batch.rows, topic, answers, batch.write_id)
 
-    return start(_records(submissions), handle, schedule)
+    return start(records_of(submissions), handle, schedule)
 
 
 def start_validation(
@@ -49,7 +44,7 @@ def start_validation(
         clean.append(batch.rows.filter(is_accepted()), batch.write_id)
         quarantine.append(batch.rows.filter(~is_accepted()), batch.write_id)
 
-    return start(validate(_records(stream), F.col("arrived_at")), handle, schedule)
+    return start(validate(records_of(stream), F.col("arrived_at")), handle, schedule)
 
 
 def start_deduplication(
@@ -60,7 +55,7 @@ def start_deduplication(
     Spark's de-duplication keeps whichever row of a micro-batch it meets first. So it only decides
     which ids are new, and the earliest row of each is then picked from the micro-batch.
     """
-    rows = _records(stream).filter(has_id())
+    rows = records_of(stream).filter(has_id())
     # An id expires one delay after its arrival, by a watermark that itself lags by one delay.
     delay = f"{-(-retention_seconds // 2)} seconds"
     new_ids = (
@@ -116,4 +111,4 @@ def start_late_row_split(
         summary = marks.withColumn("is_newest", is_newest).groupBy("is_newest")
         carried.save(summary.agg(*(F.max(name).alias(name) for name in marks.columns)), batch)
 
-    return start(_records(stream), handle, schedule)
+    return start(records_of(stream), handle, schedule)

@@ -4,10 +4,10 @@ They are sent along with the job, so executors need pandas and pyarrow but not t
 that to hold, this module imports nothing from the package.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PERIOD_FIELDS = ["start", "transaction_id", "alerts", "max_score"]
+PERIOD_FIELDS = ["card_id", "start", "transaction_id", "alerts", "max_score"]
 
 
 def combined_in_task(
@@ -40,34 +40,44 @@ def combined_in_task(
 
 
 def quiet_periods(length: int):
-    """The state function that folds one card's alerts into periods of ``length`` microseconds.
+    """The state function that folds alerts into periods of ``length`` microseconds per card.
 
-    Its input has the ``PERIOD_FIELDS`` for each instant, and its state is the one open period.
+    Its input has the ``PERIOD_FIELDS`` for each card and instant. Its state has one array for each
+    of those fields, which together hold the open period of each card in the group.
     """
 
+    def ends_ms(period: tuple) -> int:
+        return (period[1] + length) // 1_000 + 1
+
     def fold(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState):
         instants = [
             instant
             for chunk in chunks
             for instant in zip(*(chunk[name].tolist() for name in PERIOD_FIELDS))
         ]
-        periods = [tuple(state.get)] if state.exists else []
-        for time, transaction_id, alerts, score in sorted(instants):
-            if periods and time < periods[-1][0] + length:
-                start, opener, count, best = periods.pop()
+        latest = {period[0]: period for period in zip(*state.get)} if state.exists else {}
+        closed = []
+        for instant in sorted(instants, key=lambda instant: instant[1]):
+            card, time, transaction_id, alerts, score = instant
+            if card in latest and time < latest[card][1] + length:
+                _, start, opener, count, best = latest[card]
                 opener = min(opener, transaction_id) if time == start else opener
-                periods.append((start, opener, count + alerts, float(np.maximum(best, score))))
+                best = score if score > best or math.isnan(score) else best
+                latest[card] = (card, start, opener, count + alerts, best)
             else:
-                periods.append((time, transaction_id, alerts, score))
-
-        ends_ms = (periods[-1][0] + length) // 1_000 + 1
-        if ends_ms <= state.getCurrentWatermarkMs():
-            state.remove()
+                if card in latest:
+                    closed.append(latest[card])
+                latest[card] = instant
+
+        still_open, watermark = [], state.getCurrentWatermarkMs()
+        for period in latest.values():
+            (closed if ends_ms(period) <= watermark else still_open).append(period)
+        if still_open:
+            state.update(tuple(map(list, zip(*still_open))))
+            state.setTimeoutTimestamp(min(map(ends_ms, still_open)))
         else:
-            state.update(periods.pop())
-            state.setTimeoutTimestamp(ends_ms)
-        if periods:
-            closed = [key + period for period in periods]
-            yield pd.DataFrame(closed, columns=["card_id", *PERIOD_FIELDS])
+            state.remove()
+        if closed:
+            yield pd.DataFrame(closed, columns=PERIOD_FIELDS, dtype=object)
 
     return fold

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from cardrisk.functions.times import SECOND
 from cardrisk.operators.groups import repeat_rows
@@ -18,7 +19,8 @@ from cardrisk.streaming.watermarks import keep, lane, watermarked, with_closing_
 _ALERT = pick(STORED_ALERT, "transaction_id", "detected_at", "reasons", "score")
 ALERT_WITH_CONTEXT = record(_ALERT, is_matched=FLAG, merchant=TEXT, event_time=INSTANT)
 
-_PERIOD = record(start=LONG, transaction_id=TEXT, alerts=LONG, max_score=DOUBLE)
+_PERIOD = record(card_id=TEXT, start=LONG, transaction_id=TEXT, alerts=LONG, max_score=DOUBLE)
+_OPEN_PERIODS = record(**{field.name: ArrayType(field.dataType) for field in _PERIOD})
 NOTIFICATION = record(
     card_id=TEXT, notified_at=INSTANT, transaction_id=TEXT, alerts=LONG, max_score=DOUBLE
 )
@@ -64,13 +66,17 @@ def start_throttle(
     schedule: Schedule,
     output: Store,
     quiet_seconds: int = 600,
-    disorder_seconds: int = 0,
+    shards: int | None = None,
 ) -> StreamingQuery:
     """Append one notification per card and quiet period, when the period is over.
 
     Where a period starts depends on where the last one did, which no window can express, so this
     job keeps its own state. Alerts of a batch share their time and are combined first: a card's
     task sees rows in proportion to the batches, not to the card's alerts.
+
+    Alerts must come in order of detection. State is kept per card, which suits short triggers. For
+    large micro-batches, ``shards`` pools the cards into that many groups and so saves most calls to
+    Python. It must not change during the life of a checkpoint.
     """
     carded = with_closing_time(keep(alerts, F.col("card_id").isNotNull()), "detected_at")
     # Arrow's maximum passes over NaN, which ranks above every score, so it is kept apart.
@@ -87,13 +93,14 @@ def start_throttle(
             "max_score": F.when(F.col("is_nan"), math.nan).otherwise(F.col("max_score")),
         }
     )
+    group = F.col("card_id") if shards is None else F.pmod(F.xxhash64("card_id"), F.lit(shards))
     periods = (
-        watermarked(instants.drop("is_nan"), "detected_at", disorder_seconds)
-        .groupBy("card_id")
+        watermarked(instants.drop("is_nan").withColumn("group", group), "detected_at", 0)
+        .groupBy("group")
         .applyInPandasWithState(
             quiet_periods(quiet_seconds * SECOND),
-            record(record(card_id=TEXT), _PERIOD),
             _PERIOD,
+            _OPEN_PERIODS,
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )

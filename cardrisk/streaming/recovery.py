@@ -17,13 +17,16 @@ class PlannedStop(Exception):
     """The failure that a drill causes on purpose."""
 
 
-class UnavailableStore:
+class UnavailableStore(Store):
     """A store that can be read but fails every write."""
 
     def __init__(self, store: Store) -> None:
-        self.read = store.read
+        self.store = store
         self.refused = False
 
+    def read(self, without: str | None = None) -> DataFrame:
+        return self.store.read(without)
+
     def append(self, rows: DataFrame, write_id: str) -> None:
         self.refused = True
         raise PlannedStop(f"stopped before the write {write_id}")

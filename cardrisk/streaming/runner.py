@@ -93,12 +93,11 @@ class CarryOver:
 
     def load(self, batch: MicroBatch) -> DataFrame:
         """The table as the latest earlier micro-batch saved it."""
-        spark = self._folder.spark
         saved = (int(name.split("=")[1]) for name in self._folder.names("after="))
         latest = max((number for number in saved if number < batch.number), default=None)
         if latest is None:
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(self._table(latest).path)
+            return no_rows(self._folder.spark, self.schema)
+        return self._table(latest).read(self.schema)
 
     def save(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Replace the table, and remove copies from this run that no retry can need any more."""

@@ -58,7 +58,7 @@ def start_scoring(
     def handle(batch: MicroBatch) -> None:
         rows = batch.rows.filter(has_id()).drop("msg_key", "msg_value")
         if unique_ids:
-            stored = stores.transactions.read(without=batch.write_id)
+            stored = stores.transactions.read_for(rows, without=batch.write_id)
             rows = materialize(unseen(rows, stored, scope))
         store_and_score(rows, stores, batch.write_id, scope, score)
         if quarantine is not None:
