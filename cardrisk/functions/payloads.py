@@ -48,7 +48,7 @@ def parse_whole(text: Column, schema: DataType) -> Column:
 def array_objects(text: Column) -> Column:
     """The text of each object in a JSON array, or null unless ``text`` is one complete array.
 
-    Variants refuse an object that repeats a key; such an array is read again as plain text.
+    By default variants refuse an object that repeats a key; such an array is read again as text.
     """
     elements = F.coalesce(
         F.transform(parse_whole(text, ArrayType(ANY_VALUE)), lambda value: F.to_json(value)),

@@ -4,18 +4,21 @@ from functools import reduce
 from operator import add
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.values import country_code, is_payment
 from cardrisk.models.features import row_traits
 from cardrisk.operators.groups import attach
-from cardrisk.sources.workspace import cached, materialize, materialize_counted
+from cardrisk.sources.workspace import materialize
 
 ANOMALY_TRAITS = ("amount_band", "hour_of_day", "country_code")
 BEHAVIOUR = ("log_count", "mean_log_amount", "away_share")
 
+# Differences below this come from the order in which doubles were added.
+_NO_SPREAD = 1e-12
+
 
 def anomaly_scores(stored: DataFrame) -> DataFrame:
     """Each ``transaction_id`` with its ``anomaly_score``: the rarer its traits, the higher.
@@ -55,24 +58,19 @@ def card_behaviour(stored: DataFrame) -> DataFrame:
 def card_segments(stored: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
     """Each card's behaviour and its ``segment``, by k-means on the measures at unit variance.
 
-    K-means can settle on a poor split, so the best of several seeded ``starts`` is kept.
+    A measure that is the same for all cards plays no part. K-means can settle on a poor split, so
+    the best of several seeded ``starts`` is kept.
     """
-    cards, count = materialize_counted(card_behaviour(stored))
-    if not count:
+    cards = materialize(card_behaviour(stored))
+    spreads = zip(BEHAVIOUR, cards.agg(*map(F.stddev_pop, BEHAVIOUR)).first())
+    measures = [F.col(name) / spread for name, spread in spreads if (spread or 0) > _NO_SPREAD]
+    if not measures:
         return cards.withColumn("segment", F.lit(0))
-    # Sums in another order differ in their last digits, and scaling would blow that up in a measure
-    # that is really constant.
-    steady = {f"steady_{name}": F.round(name, 9) for name in BEHAVIOUR}
-    assembler = VectorAssembler(inputCols=list(steady), outputCol="measures")
-    measured = assembler.transform(cards.withColumns(steady))
-    scaled = StandardScaler(inputCol="measures", outputCol="features").fit(measured).transform(measured)
-    with cached(scaled.select("features")) as points:
-        models = [
-            KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-            for seed in range(starts)
-        ]
+    scaled = cards.withColumn("features", array_to_vector(F.array(*measures)))
+    estimator = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    models = [estimator.setSeed(seed).fit(scaled) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select("card_id", *BEHAVIOUR, "segment")
+    return best.transform(scaled).drop("features")
 
 
 def segment_profiles(cards: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Without this, a message counts as malformed if a field holds an object that repeats a key.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
 
 def open_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Results are the same under any other session."""
+    """Get or create a session. The jobs also run under any other, whatever its time zone."""
     settings = RECOMMENDED | dict(overrides or {})
     return SparkSession.builder.appName("cardrisk").config(map=settings).getOrCreate()
 

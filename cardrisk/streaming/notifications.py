@@ -39,6 +39,9 @@ def start_alert_context(
     An alert matches a transaction that was stored at most ``wait_seconds`` before it. The time
     bound lets Spark drop both sides' state, and give up on an alert that has no match. Copies of an
     alert cross the join as one counted row, so a retry storm doesn't land on one task.
+
+    After a restart, Spark's watermark moves again only once both streams have brought something.
+    Finite feeds should therefore both be closed during, or just before, the same run.
     """
     alerts = watermarked(alerts, "detected_at", disorder_seconds).select(*_ALERT.names, lane())
     counted = alerts.groupBy(*alerts.columns).agg(F.count("*").alias("copies"))
