@@ -1,5 +1,6 @@
 """Checks on the quality of the feed and on the consistency of the stores."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.times import HOUR, SECOND, micros_between, slot_start
 from cardrisk.functions.values import is_positive, items_where, names_where
+from cardrisk.operators.groups import attach
 from cardrisk.operators.validation import bad_fields
+from cardrisk.operators.velocity import timed
+from cardrisk.operators.wire import decode
 from cardrisk.schemas import COPIED_FIELDS, TRANSACTION_FIELDS
 
 _CONTENT = TRANSACTION_FIELDS[1:]
@@ -33,6 +37,39 @@ def feed_quality_by_hour(feed: DataFrame, late_seconds: int = 600) -> DataFrame:
     )
 
 
+def lateness_tolerance_sweep(
+    feed: DataFrame, tolerances: Sequence[int] = (10, 60, 300, 600, 3_600, 86_400)
+) -> DataFrame:
+    """Per tolerance in seconds, the card rows that the event-time stream jobs would leave out.
+
+    A wider tolerance loses fewer rows, but holds every result back for longer.
+    """
+    delay = micros_between("event_time", "arrived_at")
+
+    def outcome(seconds: int) -> Column:
+        late, early = (F.count_if(gap > seconds * SECOND) for gap in (delay, -delay))
+        return F.struct(
+            F.lit(seconds).alias("tolerance_seconds"),
+            late.alias("late_rows"),
+            early.alias("early_rows"),
+            F.try_divide(late + early, F.count("*")).alias("lost_share"),
+        )
+
+    sweep = timed(feed).agg(F.array(*map(outcome, tolerances)).alias("outcomes"))
+    return sweep.select(F.inline("outcomes"))
+
+
+def misrouted_messages(messages: DataFrame) -> DataFrame:
+    """The transactions whose message key is not their card.
+
+    A broker keeps order only within a key, so these can overtake their card's other messages.
+    """
+    decoded = decode(messages.withColumn("sent_key", F.col("msg_key")))
+    card_key = F.col("card_id").cast("binary")
+    astray = decoded.filter(card_key.isNotNull() & ~card_key.eqNullSafe(F.col("sent_key")))
+    return astray.select("message_id", "arrived_at", "transaction_id", "card_id", "sent_key")
+
+
 def conflicting_ids(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids that the feed and the store use for more than one content, and what differs."""
 
@@ -42,9 +79,11 @@ def conflicting_ids(feed: DataFrame, stored: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
+    rows = pooled(feed, False).unionByName(pooled(stored, True))
+    # Nearly all ids occur once. Only the others go through the costly grouping by content.
+    repeated = rows.groupBy("transaction_id").count().filter(F.col("count") > 1)
     versions = (
-        pooled(feed, False)
-        .unionByName(pooled(stored, True))
+        attach(rows, repeated, ["transaction_id"], "left_semi")
         .groupBy(*TRANSACTION_FIELDS)
         .agg(F.count("*").alias("copies"), F.bool_or("in_store").alias("in_store"))
     )

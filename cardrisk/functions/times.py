@@ -14,6 +14,7 @@ ISO_MICROS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 _DATE = r"\A\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_FULL_FORM = _DATE + r"T\d\d:\d\d:\d\d(\.\d+)?" + _ZONE + r"\z"
 
 # Epoch seconds of the first and the last second in the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -65,7 +66,8 @@ def from_iso(text: Column) -> Column:
         .when(text.rlike(_DATE + r"\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
     with_seconds = F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00")
-    return F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp_ltz")
+    completed = F.replace(with_seconds, F.lit(","), F.lit("."))
+    return F.when(text.rlike(_FULL_FORM), text).otherwise(completed).try_cast("timestamp_ltz")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

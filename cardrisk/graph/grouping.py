@@ -63,7 +63,7 @@ def _favourites(arcs: DataFrame, min_affinity: float) -> DataFrame:
     )
 
 
-def communities(arcs: DataFrame, min_affinity: float = 0.1, max_passes: int = 8) -> DataFrame:
+def communities(arcs: DataFrame, min_affinity: float = 0.05, max_passes: int = 20) -> DataFrame:
     """Each ``node`` of a graph with arc ``weight``s, with the ``group`` that it is close-knit with.
 
     Two groups may merge if their tie is stronger than chance, which raises modularity, and if it

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardrisk.operators.groups import attach
 from cardrisk.operators.rules import Rule
 from cardrisk.operators.scoring import BATCH, raise_alerts, score_batches
-from cardrisk.operators.uniqueness import stored_ids, unseen
+from cardrisk.operators.uniqueness import one_per_id, stored_ids, unseen
 from cardrisk.operators.wire import has_id, split_files
 from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.sources.stores import Store, Stores, new_write_id
@@ -69,7 +69,8 @@ def load_files(files: DataFrame, store: Store) -> DataFrame:
     records = materialize(split_files(files).drop("text", "file_name"))
     identified, stored = records.filter(has_id()), store.read()
     known = materialize(stored_ids(identified, stored)).withColumn("known", F.lit(True))
-    admitted = materialize(unseen(identified, known, ["file_id", "record_no"]))
+    firsts = one_per_id(identified, ["file_id", "record_no"])
+    admitted = materialize(firsts.join(known, "transaction_id", "left_anti"))
     store.append(_ingested(admitted), new_write_id("files"))
 
     seen = (

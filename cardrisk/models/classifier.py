@@ -51,21 +51,23 @@ class FraudModel:
     def train(cls, examples: DataFrame, traits: Mapping[str, Column]) -> FraudModel:
         """Fit rows with ``is_fraud``.
 
-        One blank example of each class is added as a prior, so a model exists even before both
-        classes have been seen.
+        Alike examples are merged into one weighted row, in a fixed order so that the fit doesn't
+        depend on how the input was laid out. One blank example of each class is added as a prior,
+        so a model exists even before both classes have been seen.
         """
         label = F.col("is_fraud").cast("double").alias("label")
-        known = materialize(examples.withColumns(traits).select(label, *traits))
         blanks = listed_values(examples.sparkSession, "label", [0.0, 1.0]).withColumns(
             dict.fromkeys(traits, F.lit(NO_VALUE))
         )
+        rows = examples.withColumns(traits).select(label, *traits).unionByName(blanks)
+        known = materialize(rows.groupBy(*rows.columns).count().sortWithinPartitions(*rows.columns))
         estimator = LogisticRegression(
-            regParam=1 / (_PRIOR_VARIANCE * (known.count() + 2)),
+            weightCol="count",
+            regParam=1 / (_PRIOR_VARIANCE * known.agg(F.sum("count")).first()[0]),
             standardization=False,
-            maxIter=60,
-            tol=1e-5,
+            maxIter=30,
         )
-        return cls(traits, estimator.fit(cls._vectors(known.unionByName(blanks), traits)))
+        return cls(traits, estimator.fit(cls._vectors(known, traits)))
 
     def save(self, folder: Folder) -> None:
         """Write the model to a new folder."""

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.functions.times import floor_div
 from cardrisk.functions.values import total
 from cardrisk.sources.workspace import materialize
 
@@ -18,6 +19,7 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
+_ROWS_PER_BLOCK = 256
 
 
 def spread_in_order(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
@@ -81,12 +83,21 @@ def with_running_sums(rows: DataFrame, order: Order, names: Sequence[str]) -> Da
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Order, fields: Sequence[str]
 ) -> DataFrame:
-    """Keep the rows that follow another of their key, with its ``fields`` in ``previous``."""
-    numbered = with_position(rows, [*keys, *order], "_position")
-    shifted = numbered.select(
-        *keys, (F.col("_position") + 1).alias("_position"), F.struct(*fields).alias("previous")
+    """Keep the rows that follow another of their key, with its ``fields`` in ``previous``.
+
+    Rows are handled in blocks of consecutive positions, each with a copy of the row before it.
+    """
+    position = F.col("_position")
+    own, following = (floor_div(at, _ROWS_PER_BLOCK) for at in (position, position + 1))
+    blocks = with_position(rows, [*keys, *order], "_position").withColumn(
+        "_block", F.explode(F.sequence(own, following))
     )
-    return numbered.join(shifted, ["_position", *keys]).drop("_position")
+    in_block = Window.partitionBy("_block").orderBy(position)
+    lagged = blocks.withColumn("previous", F.lag(F.struct(*keys, *fields)).over(in_block))
+    for key in keys:
+        lagged = lagged.filter(F.col(key) == F.col("previous")[key])
+    followers = lagged.filter(F.col("_block") == own).drop("_position", "_block")
+    return followers.withColumn("previous", F.col("previous").dropFields(*keys))
 
 
 def key_extents(numbered: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:

@@ -117,6 +117,20 @@ SERVE_ALERT_PAGES_SQL = _pages_sql(
 )
 
 
+def refused_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests that get no answer, with the arguments that are out of range."""
+    return serving.refused_requests(read_table(spark, data_dir, "read_requests"))
+
+
+_BAD_ARGUMENTS = sql.names_where(
+    page_limit="page_limit NOT BETWEEN 1 AND 500", page_skip="page_skip < 0"
+)
+REFUSED_READ_REQUESTS_SQL = f"""
+    SELECT request_id, route, coalesce(page_limit, 50) AS page_limit,
+        coalesce(page_skip, 0) AS page_skip, {_BAD_ARGUMENTS} AS bad_arguments
+    FROM read_requests WHERE route IN ('list_transactions', 'list_alerts') AND len(bad_arguments) > 0"""
+
+
 def export_transaction_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the transaction store as JSON in numbered pages of 500, and return the rows."""
     stored = read_table(spark, data_dir, "stored_transactions")

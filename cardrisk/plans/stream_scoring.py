@@ -27,7 +27,7 @@ from cardrisk.sources.tables import read_table, read_tables
 from cardrisk.sources.workspace import work_folder
 from cardrisk.streaming.batching import ByBatchId, ByCount, ByInterval
 from cardrisk.streaming.recovery import recovery_drill
-from cardrisk.streaming.runner import replay
+from cardrisk.streaming.runner import drain, replay
 from cardrisk.streaming.scoring import start_scoring, versioned_settings
 
 FIVE_SECONDS = ByInterval(5)
@@ -148,8 +148,8 @@ def submissions_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "submissions_to_alerts")
     topic, stores = FolderFeed(folder / "topic"), Stores.under(folder, **FIVE_SECONDS.field)
     take_in(read_table(spark, data_dir, "submissions"), topic, Answers.under(folder), "intake")
-    job = partial(start_scoring, stores=stores, batching=FIVE_SECONDS)
-    replay(topic.read(), ["arrived_at"], folder, job)
+    topic.close()
+    drain(topic.subscribe(), folder, partial(start_scoring, stores=stores, batching=FIVE_SECONDS))
     return stores.alerts.read().select("batch_start", *ALERT_FIELDS)
 
 
@@ -181,6 +181,7 @@ def all_feeds_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped = ParquetStore(folder / "skipped_files", SKIPPED_FILE)
     replay_files(files, topic, skipped, "replay", backdated=True)
     topic.publish(direct, "direct")
+    topic.close()
 
     feed = (
         F.when(F.col("submission_id").isNotNull(), "intake")
@@ -195,6 +196,6 @@ def all_feeds_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
         unique_ids=True,
         quarantine=ParquetStore(folder / "dead_letters", DEAD_LETTER),
     )
-    replay(topic.read().withColumn("feed", feed), ["arrived_at"], folder, job)
+    drain(topic.subscribe().withColumn("feed", feed), folder, job)
     admitted = _admitted(stores, "batch_start")
     return admitted.select("feed", "batch_start", *TRANSACTION_FIELDS, "reasons", "score")

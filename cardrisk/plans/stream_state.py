@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardrisk.jobs.publishing import Answers
 from cardrisk.models.classifier import PREDICTION, FraudModel, ingested_from, known_before
 from cardrisk.models.features import row_traits
 from cardrisk.operators.validation import ACCEPTED, REJECTED
 from cardrisk.plans import sql
+from cardrisk.plans.intake import INTAKE_SUBMISSIONS_SQL, SUBMISSION_ERRORS_SQL
 from cardrisk.plans.learning import TRAINING_CUT
 from cardrisk.schemas import RAW_TRANSACTION, TEXTS, TRANSACTION_FIELDS
 from cardrisk.sources.feeds import FolderFeed, delivery_count
 from cardrisk.sources.stores import ParquetStore
-from cardrisk.sources.tables import read_table, read_tables
+from cardrisk.sources.tables import read_table, read_tables, stream_table
 from cardrisk.sources.workspace import work_folder
 from cardrisk.streaming import hygiene, notifications, profiles, velocity
 from cardrisk.streaming.predictions import start_model_scoring
-from cardrisk.streaming.runner import Schedule, replay
+from cardrisk.streaming.runner import Schedule, drain, replay
 
 
 def _output_of(
@@ -110,13 +112,36 @@ STREAM_COUNTRY_HOPS_SQL = f"""
     QUALIFY previous_country <> code AND gap_seconds <= 3600"""
 
 
+def stream_intake_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in submissions as a stream, and return the answer that each client finds."""
+    folder = work_folder(spark, "stream_intake")
+    answers = Answers.under(folder)
+    job = partial(hygiene.start_intake, topic=FolderFeed(folder / "topic"), answers=answers)
+    drain(stream_table(spark, data_dir, "submissions"), folder, job)
+    receipts = answers.receipts.read().withColumn("bad_fields", F.array().cast(TEXTS))
+    rejections = answers.rejections.read().select(
+        "submission_id",
+        F.lit(REJECTED).alias("status"),
+        F.sort_array("errors.field").alias("bad_fields"),
+    )
+    return receipts.unionByName(rejections, allowMissingColumns=True)
+
+
+# An id that the job assigns is null here.
+STREAM_INTAKE_SUBMISSIONS_SQL = f"""
+    SELECT submission_id, status, transaction_id, coalesce(fields, []) AS bad_fields
+    FROM ({INTAKE_SUBMISSIONS_SQL}) LEFT JOIN (
+        SELECT submission_id, list(field ORDER BY field) AS fields
+        FROM ({SUBMISSION_ERRORS_SQL}) GROUP BY ALL) USING (submission_id)"""
+
+
 def stream_validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stream into a clean table and a quarantine, and return both."""
     folder = work_folder(spark, "validate_feed")
     clean = ParquetStore(folder / "clean", RAW_TRANSACTION)
     quarantine = ParquetStore(folder / "quarantine", hygiene.QUARANTINED_ROW)
     job = partial(hygiene.start_validation, clean=clean, quarantine=quarantine)
-    replay(read_table(spark, data_dir, "raw_transactions"), ["arrived_at"], folder, job)
+    drain(stream_table(spark, data_dir, "raw_transactions"), folder, job)
     accepted = clean.read().withColumns(
         {"bad_fields": F.array().cast(TEXTS), "status": F.lit(ACCEPTED)}
     )
@@ -243,7 +268,9 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Train and save a model, then stream the later transactions through the saved copy."""
     stored, verdicts = read_tables(spark, data_dir, "stored_transactions", "fraud_labels")
-    model = work_folder(spark, "stream_model")
-    FraudModel.train(known_before(stored, verdicts, cut), row_traits()).save(model)
-    job = partial(start_model_scoring, model_folder=model)
-    return _output_of(job, ingested_from(stored, cut), "ingested_at", "model_scoring", PREDICTION)
+    folder = work_folder(spark, "model_scoring")
+    FraudModel.train(known_before(stored, verdicts, cut), row_traits()).save(folder / "model")
+    output = ParquetStore(folder / "output", PREDICTION)
+    later = ingested_from(stream_table(spark, data_dir, "stored_transactions"), cut)
+    drain(later, folder, partial(start_model_scoring, model_folder=folder / "model", output=output))
+    return output.read()

@@ -138,3 +138,30 @@ FEED_QUALITY_BY_HOUR_SQL = f"""
         count(*) FILTER (event_time > arrived_at) AS future_rows,
         count(*) - count(DISTINCT transaction_id) AS repeated_ids
     FROM raw_transactions GROUP BY hour_start"""
+
+
+def lateness_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the event-time stream jobs would lose under each lateness tolerance."""
+    return audits.lateness_tolerance_sweep(read_table(spark, data_dir, "raw_transactions"))
+
+
+LATENESS_TOLERANCE_SWEEP_SQL = f"""
+    SELECT tolerance_seconds, count(*) FILTER (delay > tolerance_seconds) AS late_rows,
+        count(*) FILTER (delay < -tolerance_seconds) AS early_rows,
+        (late_rows + early_rows) / nullif(count(delay), 0) AS lost_share
+    FROM unnest([10, 60, 300, 600, 3600, 86400]) tolerances(tolerance_seconds) LEFT JOIN (
+        SELECT (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 AS delay
+        FROM raw_transactions WHERE {sql.TIMED}) ON true
+    GROUP BY tolerance_seconds"""
+
+
+def misrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that are not keyed by their card, and so may arrive out of order."""
+    return audits.misrouted_messages(read_table(spark, data_dir, "topic_messages"))
+
+
+MISROUTED_MESSAGES_SQL = f"""
+    SELECT message_id, arrived_at, transaction_id, card_id, msg_key AS sent_key
+    FROM {sql.PARSED_MESSAGES}
+    WHERE transaction_id IS NOT NULL AND card_id IS NOT NULL
+        AND msg_key IS DISTINCT FROM encode(card_id)"""

@@ -27,6 +27,10 @@ class Folder:
         system, location = self._resolve()
         return system.exists(location)
 
+    def is_file(self) -> bool:
+        system, location = self._resolve()
+        return system.getFileStatus(location).isFile()
+
     def create(self) -> None:
         system, location = self._resolve()
         system.mkdirs(location)

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from cardrisk.schemas import REPLAY_FILE, TABLES
 from cardrisk.sources.folders import Folder
 
+_BYTES_PER_CORE = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
@@ -20,6 +22,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table in place as a stream, for jobs to which the order of rows doesn't matter."""
+    table = Folder(spark, data_dir) / f"{name}.parquet"
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+    path = f"{data_dir}/{{{name}}}.parquet" if table.is_file() else table.path
+    batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(TABLES[name]).options(maxBytesPerTrigger=batch_bytes).parquet(path)
+
+
 def read_replay_files(folder: Folder) -> DataFrame:
     """Read the JSON files under a path, one row each. A missing path is one file without text.
 

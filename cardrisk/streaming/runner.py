@@ -42,6 +42,7 @@ class MicroBatch:
 
 
 Handler = Callable[[MicroBatch], None]
+Job = Callable[[DataFrame, Schedule], StreamingQuery]
 
 
 def start(
@@ -111,12 +112,13 @@ class CarryOver:
             self._written.pop(0).discard()
 
 
+def drain(stream: DataFrame, folder: Folder, job: Job) -> None:
+    """Run a stream job from its checkpoint in ``folder`` until it has taken all there is."""
+    job(stream, Schedule(folder / "checkpoint")).awaitTermination()
+
+
 def replay(
-    table: DataFrame,
-    order: Sequence[str],
-    folder: Folder,
-    job: Callable[[DataFrame, Schedule], StreamingQuery],
-    deliveries: int = 2,
+    table: DataFrame, order: Sequence[str], folder: Folder, job: Job, deliveries: int = 2
 ) -> None:
     """Run a stream job over a whole table, as if its rows arrived in ``order``.
 
@@ -125,4 +127,4 @@ def replay(
     """
     feed = FolderFeed(folder / "feed", table.schema)
     for _ in feed.deliver(table, order, delivery_count(table, deliveries)):
-        job(feed.subscribe(), Schedule(folder / "checkpoint")).awaitTermination()
+        drain(feed.subscribe(), folder, job)

@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows, run_sql
 
 STATED = [name for name in PLANS if expected_sql(name)]
 STAMPED_WITH_THE_CLOCK = {"backfill_alerts", "stream_score_messages"}
-ASSIGNING_IDS = {"intake_submissions", "submissions_to_alerts"}
+ASSIGNING_IDS = {"intake_submissions", "stream_intake_submissions", "submissions_to_alerts"}
 
 UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
 
