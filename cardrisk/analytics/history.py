@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.times import DAY, HOUR, floor_div, seconds_between
 from cardrisk.functions.values import country_code, currency_code, is_finite, is_payment
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import attach, attach_by_size
 from cardrisk.operators.ordering import values_at
-from cardrisk.operators.trailing import Measure, row_count, trailing_by_point
+from cardrisk.operators.trailing import Measure, attach_windows, row_count, trailing_by_point
 from cardrisk.operators.velocity import timed
 
 WEEK = 7 * DAY
@@ -49,7 +49,7 @@ def card_history_features(stored: DataFrame) -> DataFrame:
         "last_time": Measure("max", F.col("event_time"), None),
     }
     history = trailing_by_point(events, ["card_id"], F.col("point"), measures, inclusive=False)
-    return attach(rows, history, ["card_id", "point"]).select(
+    return attach_windows(rows, history, ["card_id"]).select(
         "transaction_id",
         *counts,
         F.try_divide("paid", "payments").alias("mean_amount_7d"),
@@ -73,13 +73,15 @@ def usual_amounts(stored: DataFrame, min_history: int = 5) -> DataFrame:
 def unusual_for_card(
     feed: DataFrame, stored: DataFrame, factor: float = 10, min_history: int = 5
 ) -> DataFrame:
-    """New transactions far above their card's usual amount, or in a country new to the card."""
+    """New transactions far above their card's usual amount, or in a country new to the card.
+
+    Habits are looked up once per card, currency and country, so the feed is joined only once.
+    """
     visited = (
         stored.filter(F.col("card_id").isNotNull())
         .groupBy("card_id", country_code().alias("place"))
         .agg(F.count("*").alias("visits"))
     )
-    # Both tests need this much history, so other cards' rows can go at the first join.
     established = (
         visited.groupBy("card_id")
         .agg(F.sum("visits").alias("history"))
@@ -87,9 +89,11 @@ def unusual_for_card(
         .select("card_id")
     )
     rows = feed.withColumns({"currency": currency_code(), "place": country_code()})
-    rows = attach(rows, established, ["card_id"], "inner")
-    rows = attach(rows, visited, ["card_id", "place"])
-    rows = attach(rows, usual_amounts(stored, min_history), ["card_id", "currency"])
+    keys = ["card_id", "currency", "place"]
+    habits = attach(rows.groupBy(*keys).count(), established, ["card_id"], "inner")
+    habits = attach(habits, visited, ["card_id", "place"])
+    habits = attach(habits, usual_amounts(stored, min_history), ["card_id", "currency"])
+    rows = attach_by_size(rows, habits, keys, "count").dropna(subset=["count"])
     high = is_finite("amount") & (F.col("amount") > F.col("usual_amount") * factor)
     return rows.select(
         "transaction_id",

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from cardrisk.analytics.evidence import with_label
 from cardrisk.functions.times import DAY, SECOND, micros_between, seconds_between
 from cardrisk.functions.values import currency_code, is_finite, is_payment
-from cardrisk.operators.groups import attach
 from cardrisk.operators.ordering import with_previous
-from cardrisk.operators.trailing import Measure, row_count, trailing_by_point, with_mark_ahead
+from cardrisk.operators.trailing import (
+    Measure,
+    attach_windows,
+    row_count,
+    trailing_by_point,
+    with_mark_ahead,
+)
 from cardrisk.operators.velocity import timed
 from cardrisk.settings import DEFAULTS, RuleSettings
+from cardrisk.sources.workspace import materialize
 
 
 def _placed(rows: DataFrame) -> DataFrame:
@@ -36,7 +42,7 @@ def split_payments(stored: DataFrame, settings: RuleSettings = DEFAULTS) -> Data
         .withColumn("window_total", F.round("window_total", 2).cast("double"))
         .filter((F.col("window_count") > 1) & (F.col("window_total") >= limit))
     )
-    found = attach(parts, reaching, [*keys, "point"], "inner")
+    found = attach_windows(parts, reaching, keys).dropna(subset=["window_count"])
     return found.select("transaction_id", *keys, "event_time", *measures)
 
 
@@ -58,7 +64,7 @@ def card_testing(
     tried = trailing_by_point(
         rows.filter(trial | large), ["card_id"], F.col("point"), measures, inclusive=False
     ).filter(F.col("trials") >= min_trials)
-    found = attach(rows.filter(large), tried, ["card_id", "point"], "inner")
+    found = attach_windows(rows.filter(large), tried, ["card_id"]).dropna(subset=["trials"])
     return found.select("transaction_id", "card_id", "amount", "event_time", *measures)
 
 
@@ -100,7 +106,8 @@ def common_purchase_points(
     stored: DataFrame, verdicts: DataFrame, within_days: int = 14, min_victims: int = 3
 ) -> DataFrame:
     """Merchants whose customers were often defrauded soon after a visit: likely card leaks."""
-    rows = with_label(_placed(stored), verdicts).fillna({"is_fraud": False})
+    rows = with_label(timed(stored), verdicts).fillna({"is_fraud": False})
+    rows = _placed(materialize(rows.select("card_id", "merchant", "event_time", "is_fraud")))
     visits = rows.filter(F.col("merchant").isNotNull() & ~F.col("is_fraud"))
     frauds, reach = rows.filter("is_fraud"), within_days * DAY
     merchants = (

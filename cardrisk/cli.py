@@ -298,7 +298,7 @@ _COMMANDS = {
     run: [
         _option("plan", choices=PLANS, metavar="PLAN", help="see the command 'plans'"),
         _option("--data", metavar="FOLDER", required=True),
-        _option("--output", metavar="FOLDER", help="write Parquet here instead of showing a sample"),
+        _option("--output", metavar="FOLDER", help="write Parquet here instead of printing"),
     ],
 }
 
@@ -307,7 +307,8 @@ def _parser() -> Parser:
     parser = Parser(prog="cardrisk", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, option_groups in _COMMANDS.items():
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        sub = commands.add_parser(command.__name__, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         for add_options in option_groups:
             add_options(sub)

@@ -12,8 +12,13 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"), *others)
 
 
-def look_up(rows: DataFrame, end: str, nodes: DataFrame, how: str = "left", **names: str) -> DataFrame:
-    """Join a frame with one row per ``node`` on the column ``end``, taking ``new="old"`` columns."""
+def look_up(
+    rows: DataFrame, end: str, nodes: DataFrame, how: str = "left", **names: str
+) -> DataFrame:
+    """Join a frame with one row per ``node`` on the column ``end``.
+
+    Each ``new="old"`` in ``names`` takes over one of its columns.
+    """
     taken = (F.col(old).alias(new) for new, old in names.items())
     return attach(rows, nodes.select(F.col("node").alias(end), *taken), [end], how)
 

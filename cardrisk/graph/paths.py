@@ -20,8 +20,8 @@ def _chain_ends(passages: DataFrame) -> DataFrame:
     some node of the loop that many steps away.
     """
     ways = F.stack(F.lit(2), "least", "greatest", "greatest", "least").alias("behind", "end")
-    walks = passages.select("node", ways, F.col("node").alias("last"), F.lit(1).alias("steps"))
-    walks, unfinished = walks.withColumn("steps", F.col("steps").cast("long")), None
+    first_step = {"last": F.col("node"), "steps": F.lit(1).cast("long")}
+    walks, unfinished = passages.select("node", ways).withColumns(first_step), None
     while True:
         onward = walks.select(
             F.col("node").alias("end"),
@@ -38,7 +38,7 @@ def _chain_ends(passages: DataFrame) -> DataFrame:
                 F.col("onward").isNotNull().alias("moving"),
             )
         walks, moving = materialize_counted(walks, F.col("moving"))
-        # Every pass finishes some walks of every chain, so a steady count means only loops are left.
+        # A pass finishes some walks of every chain, so a steady count means only loops are left.
         if moving in (0, unfinished):
             return walks.select("node", "end", "steps")
         unfinished = moving
@@ -68,7 +68,8 @@ def nearest_sources(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     ends of each chain to all its nodes let an offer cross a chain of any length in one step.
     """
     arcs = materialize(arcs)
-    sources = materialize(sources.join(degrees(arcs), "node", "left_semi").select("node").distinct())
+    linked = sources.select("node").distinct().join(degrees(arcs), "node", "left_semi")
+    sources = materialize(linked)
 
     def ordinary(graph: DataFrame, degree: int) -> DataFrame:
         return degrees(graph).filter(F.col("degree") == degree).join(sources, "node", "left_anti")
@@ -90,14 +91,14 @@ def nearest_sources(arcs: DataFrame, sources: DataFrame) -> DataFrame:
             F.lit(True).alias("improved"),
         )
 
-    known, improved = sources.withColumns(
-        {"distance": F.lit(0), "source": F.col("node"), "improved": F.lit(True)}
-    ), True
-    while improved:
+    at_source = {"distance": F.lit(0), "source": F.col("node"), "improved": F.lit(True)}
+    known = sources.withColumns(at_source)
+    while True:
         near = best_of(offers(known.filter("improved")))
         answers = known.withColumn("improved", F.lit(False)).union(near).union(offers(near))
         known, improved = materialize_counted(best_of(answers), F.col("improved"))
-    return known.drop("improved")
+        if not improved:
+            return known.drop("improved")
 
 
 def diffuse(arcs: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:

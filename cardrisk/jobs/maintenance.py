@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import ISO_MICROS
-from cardrisk.operators.groups import first_per_key
+from cardrisk.operators.groups import attach_by_size, first_per_key
 from cardrisk.operators.ordering import spread_in_order
 from cardrisk.operators.reads import MAX_LIMIT, alert_content_order, all_transaction_pages
 from cardrisk.operators.scoring import raise_alerts, score_batches
@@ -45,10 +45,15 @@ def repair_alerts(
 def alert_changes(
     stored: DataFrame, alerts: DataFrame, settings: RuleSettings, scope: Sequence[str] = INGESTION
 ) -> DataFrame:
-    """The transactions whose alerts differ under ``settings``, with a ``change_kind``."""
+    """The transactions whose alerts differ under ``settings``.
+
+    Each has a ``change_kind`` and the number of stored alerts that it ``replaces``, if any.
+    """
     # All of an id's alerts give the new reasons exactly if its least and its greatest list do.
     current = alerts.groupBy("transaction_id").agg(
-        F.min("reasons").alias("least"), F.max("reasons").alias("greatest")
+        F.min("reasons").alias("least"),
+        F.max("reasons").alias("greatest"),
+        F.count("*").alias("replaces"),
     )
     reasons = F.col("reasons")
     flagged, alerted = F.array_size(reasons) > 0, F.col("least").isNotNull()
@@ -72,7 +77,9 @@ def rescore_alerts(
     changes, count = materialize_counted(alert_changes(stored, alerts.read(), settings, scope))
 
     def merged(current: DataFrame) -> DataFrame:
-        untouched = current.join(changes, "transaction_id", "left_anti")
+        outdated = changes.select("transaction_id", "replaces").dropna()
+        marked = attach_by_size(current, outdated, ["transaction_id"], "replaces")
+        untouched = marked.filter(F.col("replaces").isNull())
         return untouched.unionByName(raise_alerts(changes), allowMissingColumns=True)
 
     if count:

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from cardrisk.analytics.evidence import labels, with_alert_score, with_label
 from cardrisk.models.features import NO_VALUE, context_traits, row_traits, with_context
-from cardrisk.schemas import DOUBLE, LONG, TEXT, record
+from cardrisk.schemas import DOUBLE, TEXT, record
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import listed_values
 from cardrisk.sources.workspace import materialize
 
 PREDICTION = record(transaction_id=TEXT, probability=DOUBLE)
-MODEL_QUALITY = record(examples=LONG, frauds=LONG, model_auc=DOUBLE, rule_score_auc=DOUBLE)
 
 HASHED_FEATURES = 2**16
 

@@ -12,7 +12,9 @@ NO_VALUE = "?"
 
 
 def _categories(**values: Column) -> dict[str, Column]:
-    return {name: F.coalesce(value.cast("string"), F.lit(NO_VALUE)) for name, value in values.items()}
+    return {
+        name: F.coalesce(value.cast("string"), F.lit(NO_VALUE)) for name, value in values.items()
+    }
 
 
 def _log_amount() -> Column:

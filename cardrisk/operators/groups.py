@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with this many rows is hot. Only so many are broadcast, the largest first, which leaves no
+# other key with more than a ten-thousandth of the rows.
+HOT_KEY_ROWS = 2_000
+MAX_HOT_KEYS = 10_000
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -21,6 +26,30 @@ def attach(
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def attach_by_size(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str
+) -> DataFrame:
+    """A left ``attach`` for a summary whose column ``size`` counts the rows of each key.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a mass of identical rows.
+    Here the hot keys get their summary by broadcast, and their rows then pass through the shuffled
+    join in many lanes that match nothing. The result is the same whichever keys count as hot.
+    """
+    values = [name for name in summary.columns if name not in keys]
+    hottest = summary.filter(F.col(size) >= HOT_KEY_ROWS).sort(F.desc(size)).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(hottest.select(*keys, F.struct(*values).alias("_hot")))
+    lane = F.when(F.col("_hot").isNull(), 0).otherwise(F.spark_partition_id() + 1)
+    # The summary is all in lane 0. A literal 0 would be optimised out of the join key.
+    lane_zero = F.least(size, F.lit(0)).cast("int").alias("_lane")
+    joined = attach(
+        attach(rows, hot, keys).withColumn("_lane", lane),
+        summary.select(*keys, lane_zero, F.struct(*values).alias("_cold")),
+        [*keys, "_lane"],
+    )
+    found = F.coalesce("_hot", "_cold")
+    return joined.select(*rows.columns, *(found[name].alias(name) for name in values))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

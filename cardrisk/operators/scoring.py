@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import attach_by_size
 from cardrisk.operators.rules import (
     CARD_USES,
     Rule,
@@ -24,14 +24,17 @@ from cardrisk.settings import DEFAULTS, RuleSettings, SettingsVersion
 BATCH = ("batch_id",)
 
 
-def with_card_uses(rows: DataFrame, scope: Sequence[str] = BATCH) -> DataFrame:
+def with_card_uses(
+    rows: DataFrame, scope: Sequence[str] = BATCH, among: DataFrame | None = None
+) -> DataFrame:
     """Add how many rows of the batch have the row's card. Rows without a card count together.
 
-    Most cards occur once per batch, so only the repeated ones are joined back.
+    The rows to count are ``among`` if given. Most cards occur once per batch, so only the repeated
+    ones are joined back.
     """
     keys = [*scope, "card_id"]
-    uses = rows.groupBy(*keys).agg(F.count("*").alias(CARD_USES))
-    counted = attach(rows, uses.filter(F.col(CARD_USES) > 1), keys)
+    uses = (rows if among is None else among).groupBy(*keys).agg(F.count("*").alias(CARD_USES))
+    counted = attach_by_size(rows, uses.filter(F.col(CARD_USES) > 1), keys, CARD_USES)
     return counted.withColumn(CARD_USES, F.coalesce(CARD_USES, F.lit(1)))
 
 

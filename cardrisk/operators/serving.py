@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.times import HOUR, slot
 from cardrisk.functions.values import names_where
 from cardrisk.operators import reads
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import attach, attach_by_size
 from cardrisk.operators.ordering import key_extents, with_position
 from cardrisk.schemas import REFUSED_REQUEST, STORED_TRANSACTION
 from cardrisk.sources.workspace import materialize
@@ -67,12 +67,14 @@ def _within_reach(listed: DataFrame, pages: DataFrame, time: str) -> DataFrame:
         .count()
         .join(depths, "list")
         .withColumn("newer", newer)
-        .filter(F.col("newer") < F.col("depth"))
         .groupBy("list")
-        .agg(F.min("hour").alias("horizon"))
+        .agg(
+            F.min(F.when(F.col("newer") < F.col("depth"), F.col("hour"))).alias("horizon"),
+            F.sum("count").alias("size"),
+        )
     )
-    joined = attach(listed, materialize(horizons), ["list"], "inner")
-    return joined.filter(F.col("hour") >= F.col("horizon")).drop("hour", "horizon")
+    joined = attach_by_size(listed, materialize(horizons), ["list"], "size")
+    return joined.filter(F.col("hour") >= F.col("horizon")).drop("hour", "horizon", "size")
 
 
 def _serve(
@@ -118,7 +120,9 @@ def serve_lookups(
     asked = requests.filter(F.col("route") == GET_TRANSACTION).select(
         "request_id", "transaction_id"
     )
-    hits = stored.join(asked.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    demand = asked.groupBy("transaction_id").count()
+    hits = stored.join(demand, "transaction_id", "left_semi")
     shown = hits.select(F.lit(True).alias("found"), *reads.shown_transaction(read_time))
-    answers = attach(asked, shown, ["transaction_id"]).fillna({"found": False})
+    by_id = demand.join(shown, "transaction_id", "left").fillna({"found": False})
+    answers = attach_by_size(asked, by_id, ["transaction_id"], "count")
     return answers.select("request_id", "transaction_id", "found", *STORED_TRANSACTION.names[1:])

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import MINUTE, floor_div, slot
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import attach_by_size
 
 MAX_SLICE = 30 * MINUTE
 
@@ -88,7 +88,8 @@ def _edges(
         )
 
     edges = [edge(name, measure).alias(name) for name, measure in measures.items()]
-    return moved.select(*keys, "point", "_slice", "_shift", *edges).filter(F.col("_shift") == 0)
+    windows = moved.select(*keys, "point", "tied_rows", "_slice", "_shift", *edges)
+    return windows.filter(F.col("_shift") == 0)
 
 
 def _whole_slices(
@@ -126,7 +127,7 @@ def trailing_by_point(
     inclusive: bool = True,
     max_slice: int = MAX_SLICE,
 ) -> DataFrame:
-    """One row per key and distinct integer ``point``, with the measures of its window.
+    """One row per key and distinct integer ``point``, with its ``tied_rows`` and its measures.
 
     The far end of a window is always inside it. The point itself, and so every row tied with it,
     is inside if ``inclusive``. Rows with a null key or point take no part.
@@ -139,7 +140,8 @@ def trailing_by_point(
     for name in (*keys, "point"):
         placed = placed.filter(F.col(name).isNotNull())
     points = placed.groupBy(*keys, "point").agg(
-        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+        F.count("*").alias("tied_rows"),
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()),
     )
 
     windows = _edges(points, keys, measures, width, inclusive)
@@ -150,7 +152,12 @@ def trailing_by_point(
         for name in long:
             parts[name].append(F.col("_between")[name])
     merged = (measure.combine(parts[name]).alias(name) for name, measure in measures.items())
-    return windows.select(*keys, "point", *merged)
+    return windows.select(*keys, "point", "tied_rows", *merged)
+
+
+def attach_windows(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace each row's ``point`` by its measures from some or all of ``trailing_by_point``."""
+    return attach_by_size(rows, windows, [*keys, "point"], "tied_rows").drop("point", "tied_rows")
 
 
 def with_trailing(
@@ -167,7 +174,7 @@ def with_trailing(
     """
     point = F.unix_micros(time)
     windows = trailing_by_point(rows, keys, point, measures, inclusive=inclusive)
-    return attach(rows.withColumn("point", point), windows, [*keys, "point"]).drop("point")
+    return attach_windows(rows.withColumn("point", point), windows, keys)
 
 
 def with_mark_ahead(
@@ -184,16 +191,21 @@ def with_mark_ahead(
     Marks have the keys and a ``point`` in epoch microseconds. With slots as wide as the reach, only
     the last mark of the row's own slot and the first of the next can matter.
     """
-    width, point = max(reach, 1), F.col("point")
+    width, point, back = max(reach, 1), F.col("point"), F.col("_back")
+    slotted = rows.withColumn("_slot", slot("event_time", width))
     covered = (
-        marks.withColumn("_back", F.explode(F.lit([0, 1])))
-        .groupBy(*keys, (floor_div(point, width) - F.col("_back")).alias("_slot"))
+        marks.select(*keys, "point", F.explode(F.lit([0, 1])).alias("_back"))
+        .withColumn("_slot", floor_div(point, width) - back)
+        .unionByName(slotted.select(*keys, "_slot"), allowMissingColumns=True)
+        .groupBy(*keys, "_slot")
         .agg(
-            F.max(F.when(F.col("_back") == 0, point if inclusive else point - 1)).alias("_until"),
-            F.min(F.when(F.col("_back") == 1, point - reach)).alias("_from"),
+            F.max(F.when(back == 0, point if inclusive else point - 1)).alias("_until"),
+            F.min(F.when(back == 1, point - reach)).alias("_from"),
+            F.count_if(back.isNull()).alias("_rows"),
         )
+        .dropna(how="all", subset=["_until", "_from"])
     )
     time = F.unix_micros("event_time")
     ahead = F.coalesce((time <= F.col("_until")) | (time >= F.col("_from")), F.lit(False))
-    joined = attach(rows.withColumn("_slot", slot("event_time", width)), covered, [*keys, "_slot"])
-    return joined.withColumn(name, ahead).drop("_slot", "_until", "_from")
+    joined = attach_by_size(slotted, covered, [*keys, "_slot"], "_rows")
+    return joined.withColumn(name, ahead).drop("_slot", "_until", "_from", "_rows")

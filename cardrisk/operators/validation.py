@@ -70,9 +70,9 @@ def validate(rows: DataFrame, default_time: Column) -> DataFrame:
 
     Accepted rows are normalised. Rejected ones stay as they came, to show what was wrong.
     """
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in TRANSACTION if f.name not in rows.columns}
+    absent = [field for field in TRANSACTION if field.name not in rows.columns]
     checked = (
-        rows.withColumns(absent)
+        rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
         .withColumn("bad_fields", bad_fields())
         .withColumn("status", _status("bad_fields"))
     )

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import SECOND, micros_between, slot
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import attach_by_size
 from cardrisk.operators.rules import CARD_USES, apply_rules, card_rules, standard_rules
 from cardrisk.operators.scoring import with_card_uses
-from cardrisk.operators.trailing import row_count, trailing_by_point, with_mark_ahead
+from cardrisk.operators.trailing import (
+    attach_windows,
+    row_count,
+    trailing_by_point,
+    with_mark_ahead,
+)
 from cardrisk.settings import DEFAULTS, RuleSettings
 
 
@@ -29,9 +34,9 @@ def with_window_count(rows: DataFrame, seconds: int, name: str = "window_count")
     """
     crowded = _window_counts(rows, seconds, name).filter(F.col(name) > 1)
     placed = rows.withColumn("point", F.unix_micros("event_time"))
-    alone = F.when(F.col("card_id").isNotNull() & F.col("point").isNotNull(), 1)
-    counted = attach(placed, crowded, ["card_id", "point"])
-    return counted.withColumn(name, F.coalesce(name, alone)).drop("point")
+    alone = F.when(F.col("card_id").isNotNull() & F.col("event_time").isNotNull(), 1)
+    counted = attach_windows(placed, crowded, ["card_id"])
+    return counted.withColumn(name, F.coalesce(name, alone))
 
 
 def flag_velocity(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
@@ -57,7 +62,7 @@ def with_sessions(rows: DataFrame, gap_seconds: int) -> DataFrame:
     slots = slotted.groupBy("card_id", "_slot").agg(
         F.min("event_time").alias("first"),
         F.max("event_time").alias("last"),
-        F.count("*").alias("rows"),
+        F.count("*").alias("_rows"),
     )
     in_order = Window.partitionBy("card_id").orderBy("_slot")
     pause = micros_between(F.lag("last").over(in_order), "first")
@@ -65,16 +70,17 @@ def with_sessions(rows: DataFrame, gap_seconds: int) -> DataFrame:
         slots.withColumn("opens", F.when(pause <= gap, None).otherwise(F.col("first")))
         .withColumn("session_start", F.max("opens").over(in_order))
         .withColumn(
-            "session_rows", F.sum("rows").over(Window.partitionBy("card_id", "session_start"))
+            "session_rows", F.sum("_rows").over(Window.partitionBy("card_id", "session_start"))
         )
-        .select("card_id", "_slot", "session_start", "session_rows")
+        .select("card_id", "_slot", "_rows", "session_start", "session_rows")
     )
     shared = sessions.filter(F.col("session_rows") > 1)
     alone = {
         "session_start": F.coalesce("session_start", "event_time"),
         "session_rows": F.coalesce("session_rows", F.lit(1)),
     }
-    return attach(slotted, shared, ["card_id", "_slot"]).withColumns(alone).drop("_slot")
+    joined = attach_by_size(slotted, shared, ["card_id", "_slot"], "_rows")
+    return joined.withColumns(alone).drop("_slot", "_rows")
 
 
 def score_sessions(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
@@ -98,7 +104,7 @@ def with_burst_flag(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataF
 def rapid_disagreements(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """The rows that are rapid by batch or by event time, but not both, with a ``finding``."""
     carded = rows.filter(F.col("card_id").isNotNull())
-    compared = with_burst_flag(with_card_uses(carded), settings)
+    compared = with_card_uses(with_burst_flag(carded, settings), among=carded)
     by_batch = F.col(CARD_USES) >= settings.rapid_count
     finding = F.when(by_batch, "batch_only").otherwise("missed_by_batch")
     differing = compared.filter(by_batch != F.col("in_burst"))

@@ -101,7 +101,8 @@ def alert_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALERT_REVIEW_QUEUE_SQL = """
-    SELECT row_number() OVER (ORDER BY score DESC, first_detected_at, transaction_id) AS queue_place,
+    SELECT row_number() OVER (
+            ORDER BY score DESC, first_detected_at, transaction_id) AS queue_place,
         transaction_id, score, reasons, first_detected_at,
         card_id, amount, currency, merchant, event_time
     FROM (

@@ -28,7 +28,8 @@ CARD_USER_RINGS_SQL = f"""
     members AS (SELECT card_id, min(origin) AS ring_id FROM reach GROUP BY card_id)
     SELECT card_id, ring_id, ring_cards, ring_users, alerted_cards
     FROM members JOIN (
-        SELECT ring_id, count(DISTINCT card_id) AS ring_cards, count(DISTINCT user_id) AS ring_users,
+        SELECT ring_id, count(DISTINCT card_id) AS ring_cards,
+            count(DISTINCT user_id) AS ring_users,
             count(DISTINCT card_id) FILTER (card_id IN (SELECT card_id FROM stored_alerts))
                 AS alerted_cards
         FROM members JOIN links USING (card_id) GROUP BY ring_id) USING (ring_id)"""

@@ -128,7 +128,8 @@ _BAD_ARGUMENTS = sql.names_where(
 REFUSED_READ_REQUESTS_SQL = f"""
     SELECT request_id, route, coalesce(page_limit, 50) AS page_limit,
         coalesce(page_skip, 0) AS page_skip, {_BAD_ARGUMENTS} AS bad_arguments
-    FROM read_requests WHERE route IN ('list_transactions', 'list_alerts') AND len(bad_arguments) > 0"""
+    FROM read_requests
+    WHERE route IN ('list_transactions', 'list_alerts') AND len(bad_arguments) > 0"""
 
 
 def export_transaction_pages(spark: SparkSession, data_dir: str) -> DataFrame:

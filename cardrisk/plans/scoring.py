@@ -1,7 +1,6 @@
 """Score the raw feed as a table, by batch and by event time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardrisk.functions.times import utc_hour_of_day
 from cardrisk.functions.values import reaches
@@ -143,4 +142,4 @@ BATCH_VS_EVENT_TIME_RAPID_SQL = f"""
     FROM {_BATCHED_FEED} t
     WHERE card_id IS NOT NULL AND (uses >= 5) <> EXISTS (
         SELECT 1 FROM spans s
-        WHERE s.card_id = t.card_id AND epoch_us(t.event_time) BETWEEN opens AND opens + 60000000)"""
+        WHERE s.card_id = t.card_id AND epoch_us(t.event_time) - opens BETWEEN 0 AND 60000000)"""

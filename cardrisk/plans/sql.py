@@ -126,7 +126,8 @@ JSON_AMOUNT = """
 
 JSON_TIME = r"""
     CASE WHEN json_type(doc, 'timestamp') IN ('BIGINT', 'UBIGINT')
-            THEN CASE WHEN CAST(doc ->> 'timestamp' AS HUGEINT) BETWEEN -62135596800 AND 253402300799
+            THEN CASE WHEN CAST(doc ->> 'timestamp' AS HUGEINT)
+                    BETWEEN -62135596800 AND 253402300799
                 THEN to_timestamp(CAST(doc ->> 'timestamp' AS BIGINT)) END
         WHEN regexp_matches(doc ->> 'timestamp', '^\d{4}-\d\d-\d\d[T ].*(Z|[+-]\d\d:?\d*)$')
             THEN TRY_CAST(doc ->> 'timestamp' AS TIMESTAMPTZ)

@@ -99,7 +99,8 @@ STREAM_VELOCITY_ALERTS_SQL = f"""
 
 def stream_country_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards on the stream that are used in two countries within an hour."""
-    job, uses = velocity.start_country_hops, _card_uses(spark, data_dir, "transaction_id", "country")
+    job = velocity.start_country_hops
+    uses = _card_uses(spark, data_dir, "transaction_id", "country")
     return _output_of(job, uses, "arrived_at", "country_hops", velocity.COUNTRY_HOP)
 
 
@@ -129,7 +130,7 @@ def stream_intake_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # An id that the job assigns is null here.
 STREAM_INTAKE_SUBMISSIONS_SQL = f"""
-    SELECT submission_id, status, transaction_id, coalesce(fields, []) AS bad_fields
+    SELECT submission_id, transaction_id, status, coalesce(fields, []) AS bad_fields
     FROM ({INTAKE_SUBMISSIONS_SQL}) LEFT JOIN (
         SELECT submission_id, list(field ORDER BY field) AS fields
         FROM ({SUBMISSION_ERRORS_SQL}) GROUP BY ALL) USING (submission_id)"""
@@ -210,8 +211,9 @@ def stream_approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards and merchants with about 1% of a day's stream or more, from bounded state."""
     folder = work_folder(spark, "hot_keys")
     summaries = profiles.hot_key_store(folder / "summaries")
-    feed = read_table(spark, data_dir, "raw_transactions").select("card_id", "merchant", "arrived_at")
-    replay(feed, ["arrived_at"], folder, partial(profiles.start_hot_keys, summaries=summaries))
+    feed = read_table(spark, data_dir, "raw_transactions")
+    keys = feed.select("card_id", "merchant", "arrived_at")
+    replay(keys, ["arrived_at"], folder, partial(profiles.start_hot_keys, summaries=summaries))
     return profiles.hot_keys(summaries.read())
 
 
@@ -235,8 +237,8 @@ def stream_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_ALERT_CONTEXT_SQL = """
-    SELECT a.transaction_id, detected_at, reasons, score, t.transaction_id IS NOT NULL AS is_matched,
-        merchant, event_time
+    SELECT a.transaction_id, detected_at, reasons, score,
+        t.transaction_id IS NOT NULL AS is_matched, merchant, event_time
     FROM stored_alerts a LEFT JOIN stored_transactions t ON t.transaction_id = a.transaction_id
         AND epoch_us(detected_at) - epoch_us(ingested_at) BETWEEN 0 AND 600000000"""
 

@@ -28,7 +28,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     path = f"{data_dir}/{{{name}}}.parquet" if table.is_file() else table.path
     batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(TABLES[name]).options(maxBytesPerTrigger=batch_bytes).parquet(path)
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)
 
 
 def read_replay_files(folder: Folder) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.functions.times import SECOND, seconds_between
 from cardrisk.jobs.publishing import Answers, take_in
-from cardrisk.operators.groups import attach
-from cardrisk.operators.trailing import Measure, trailing_by_point
+from cardrisk.operators.trailing import Measure, attach_windows, trailing_by_point
 from cardrisk.operators.uniqueness import one_per_id
 from cardrisk.operators.validation import is_accepted, validate
 from cardrisk.operators.wire import has_id
@@ -88,27 +87,21 @@ def start_late_row_split(
     def handle(batch: MicroBatch) -> None:
         credible = F.when(F.col("event_time") <= F.col("arrived_at"), F.unix_micros("event_time"))
         times = batch.rows.select("batch_id", credible.alias("latest")).union(carried.load(batch))
-        marks = materialize(times.groupBy("batch_id").agg(F.max("latest").alias("latest")))
-        watermarks = trailing_by_point(
-            marks,
-            [],
-            F.col("batch_id"),
-            {"latest": Measure("max", F.col("latest"), None)},
-            inclusive=False,
-            max_slice=_BATCHES_PER_SLICE,
-        ).select(
-            F.col("point").alias("batch_id"),
-            F.timestamp_micros(F.col("latest") - delay_seconds * SECOND).alias("watermark_time"),
+        measures = {"before": Measure("max", F.col("latest"), None)}
+        marks = trailing_by_point(
+            times, [], F.col("batch_id"), measures, inclusive=False, max_slice=_BATCHES_PER_SLICE
         )
-        rows = attach(batch.rows, materialize(watermarks), ["batch_id"])
+        watermark = F.timestamp_micros(F.col("before") - delay_seconds * SECOND)
+        marks = materialize(marks.withColumn("watermark_time", watermark))
+        rows = attach_windows(batch.rows.withColumn("point", F.col("batch_id")), marks, [])
         rows = rows.withColumn("seconds_behind", seconds_between("event_time", "watermark_time"))
         is_late = F.coalesce(F.col("seconds_behind") > 0, F.lit(False))
         late.append(rows.filter(is_late), batch.write_id)
         main.append(rows.filter(~is_late), batch.write_id)
 
         # The newest batch may go on in the next micro-batch, so it is kept apart from the rest.
-        is_newest = F.col("batch_id") == marks.agg(F.max("batch_id")).scalar()
-        summary = marks.withColumn("is_newest", is_newest).groupBy("is_newest")
-        carried.save(summary.agg(*(F.max(name).alias(name) for name in marks.columns)), batch)
+        is_newest = F.col("batch_id") == marks.agg(F.max("point")).scalar()
+        summary = times.withColumn("is_newest", is_newest).groupBy("is_newest")
+        carried.save(summary.agg(*(F.max(name).alias(name) for name in times.columns)), batch)
 
     return start(records_of(stream), handle, schedule)

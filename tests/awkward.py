@@ -25,9 +25,11 @@ AMOUNTS = [
 CURRENCIES = ["USD"] * 6 + ["usd", "EUR", "US", " USD", "", None]
 MERCHANTS = ["shop"] * 4 + ["Shop", "café", "café", 'a "b"\n\\c', "🍜", "", None]
 COUNTRIES = ["US"] * 5 + ["us", "DE", "NG", "ng", "KP", " RU", "USA", "😀😀", "", None]
+CODES = [*WEIGHTS, "custom", "", None]
 
 SECONDS = [0, 1, 5, 10, 30, 59, 60, 60, 61, 120, 600, 660, 1_800, 3_600, 3_660]
 DELAYS = [0] * 8 + [10, 60, 540, 600, 601, 7_200, -60, -600, -601, -90_000]
+ODD_TIMES = [None, datetime(1970, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 30, 5, UTC)]
 
 BROKEN_PAYLOADS = [None, "", " ", "junk", "null", "7", '"text"', "{}", "[]"]
 ODD_JSON_VALUES = [None, 7, True, {"nested": 1}, "12.5", "", "2025-02-30T00:00:00Z", 10**14]
@@ -49,7 +51,6 @@ class _Maker:
 
     def transaction(self, transaction_id: str, arrival: datetime) -> dict:
         event = arrival - timedelta(seconds=self.pick(DELAYS))
-        odd_times = [None, datetime(1970, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 30, 5, UTC)]
         return {
             "transaction_id": transaction_id,
             "card_id": self.pick(CARDS),
@@ -58,7 +59,7 @@ class _Maker:
             "currency": self.pick(CURRENCIES),
             "merchant": self.pick(MERCHANTS),
             "country": self.pick(COUNTRIES),
-            "event_time": self.pick([event] * 25 + odd_times),
+            "event_time": self.pick([event] * 25 + ODD_TIMES),
             "arrived_at": arrival,
             "ingested_at": self.pick([arrival] * 20 + [None]),
             "batch_id": (arrival - START) // timedelta(seconds=5),
@@ -66,10 +67,13 @@ class _Maker:
 
     def alert(self, stored: list[dict]) -> dict:
         row = self.pick(stored)
-        changed = self.pick([{}] * 8 + [{"amount": 1.0}, {"user_id": None}, {"transaction_id": "x"}])
+        drifts = [{"amount": 1.0}, {"user_id": None}, {"transaction_id": "x"}]
+        changed = self.pick([{}] * 8 + drifts)
         wait = timedelta(seconds=self.pick([0, 0, 1, 60, 600, 601, -1]))
-        return row | changed | {
-            "reasons": self.random.choices([*WEIGHTS, "custom", "", None], k=self.pick([0, 1, 1, 2, 3])),
+        return {
+            **row,
+            **changed,
+            "reasons": self.random.choices(CODES, k=self.pick([0, 1, 1, 2, 3])),
             "score": self.pick([0.3, 0.4, 0.5, 0.7, 0.7, 0.9, 1.6, -0.5, math.nan, math.inf]),
             "detected_at": row["arrived_at"] + wait,
         }
@@ -104,6 +108,10 @@ class _Maker:
             "msg_value": b"" if value == "" else value,
         }
 
+    def submission(self, number: int) -> dict:
+        sent = {"submission_id": number, "received_at": self.instant([0])}
+        return sent | {"payload": self.text(self.document())}
+
     def replay_file(self, number: int) -> dict:
         items = [self.document() for _ in range(self.pick([0, 1, 4, 9]))]
         items += self.pick([[], [], [3, None, [{}], '{"transaction_id": "in a string"}']])
@@ -155,11 +163,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
         for _ in range(500)
     ]
-    feed = [make.transaction(make.some_id("r", 500), make.instant([0, 0, 1, 3])) for _ in range(500)]
-    submissions = [
-        {"submission_id": n, "received_at": make.instant([0]), "payload": make.text(make.document())}
-        for n in range(600)
+    feed = [
+        make.transaction(make.some_id("r", 500), make.instant([0, 0, 1, 3])) for _ in range(500)
     ]
+    submissions = [make.submission(n) for n in range(600)]
     return {
         "raw_transactions": make.with_copies(feed),
         "topic_messages": [make.message(n) for n in range(1_200)],

@@ -2,14 +2,22 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cardrisk.plans.catalog import PLANS, expected_sql
 from cardrisk.schemas import TABLES
 
+STAMPED_WITH_THE_CLOCK = {"backfill_alerts", "stream_score_messages"}
+ASSIGNING_IDS = {"intake_submissions", "stream_intake_submissions", "submissions_to_alerts"}
+
+UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds the tables of a data folder."""
@@ -58,8 +66,9 @@ def _close(left: tuple, right: tuple) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [getattr(v, "timestamp", lambda v=v: v)() for v in row if not isinstance(v, float)]
-    return repr(exact), [v for v in row if isinstance(v, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    others = [value for value in row if not isinstance(value, float)]
+    return repr([v.timestamp() if isinstance(v, datetime) else v for v in others]), doubles
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -74,3 +83,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         f"{len(extra)} unexpected rows, such as {extra[:3]}; "
         f"{len(missing)} missing rows, such as {missing[:3]}"
     )
+
+
+def check_against_sql(spark, name: str, data_dir: str) -> None:
+    actual, expected = PLANS[name](spark, data_dir), run_sql(data_dir, expected_sql(name))
+    if name in STAMPED_WITH_THE_CLOCK:
+        assert actual.filter(F.col("detected_at").isNull()).isEmpty()
+        actual = actual.drop("detected_at")
+    if name in ASSIGNING_IDS:
+        given = set(expected["transaction_id"].drop_null().to_pylist())
+        identifier = F.col("transaction_id")
+        assigned = identifier.rlike(UUID) & ~identifier.isin(list(given))
+        actual = actual.withColumn("transaction_id", F.when(~assigned, identifier))
+    assert actual.columns == expected.column_names
+    assert_same_rows(actual, expected)

@@ -6,6 +6,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.operators import groups
 from cardrisk.operators.groups import attach, repeat_rows, top_per_key
 from cardrisk.operators.ordering import (
     spread_in_order,
@@ -17,7 +18,7 @@ from cardrisk.operators.ordering import (
 from cardrisk.operators.trailing import Measure, trailing_by_point, with_mark_ahead
 from cardrisk.schemas import DOUBLE, LONG, TEXT, record
 from cardrisk.session import session_settings
-from tests.compare import records
+from tests.compare import bag, records
 from tests.rows import by_key, column, frame
 
 POINTS = record(id=LONG, key=TEXT, at=LONG, value=LONG)
@@ -29,6 +30,10 @@ BRUTE_FORCE = {
 }
 
 
+def values_of(rows) -> list[int]:
+    return sorted(row["value"] for row in rows if row["value"] is not None)
+
+
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -67,14 +72,14 @@ def test_trailing_measures(spark, rows, reaches, max_slice, inclusive):
         measures,
         inclusive=inclusive,
         max_slice=max_slice,
-    )
+    ).drop("tied_rows")
     placed = [row for row in rows if None not in (row["key"], row["at"])]
 
     def expected(key: str, point: int, measure: Measure):
         farthest = 10**9 if measure.reach is None else measure.reach
         distances = range(0 if inclusive else 1, farthest + 1)
         window = (row for row in placed if row["key"] == key and point - row["at"] in distances)
-        return BRUTE_FORCE[measure.kind]([row["value"] for row in window if row["value"] is not None])
+        return BRUTE_FORCE[measure.kind](values_of(window))
 
     assert sorted(tuple(row.values()) for row in records(found)) == [
         (key, point, *(expected(key, point, measure) for measure in measures.values()))
@@ -86,7 +91,8 @@ def test_a_huge_value_leaves_no_trace_in_later_sums(spark):
     rows = [{"at": at, "value": 1e300 if at == 0 else 0.5} for at in range(0, 100, 10)]
     points = frame(spark, rows, record(at=LONG, value=DOUBLE))
     measures = {"total": Measure("sum", F.col("value"), 30)}
-    sums = by_key(trailing_by_point(points, [], F.col("at"), measures, max_slice=10), "total", "point")
+    windows = trailing_by_point(points, [], F.col("at"), measures, max_slice=10)
+    sums = by_key(windows, "total", "point")
     assert (sums[30], sums[40]) == (1e300, 2.0)
 
 
@@ -143,8 +149,9 @@ def test_values_at_places(spark, rows):
     found = values_at(frame(spark, rows, POINTS).dropna(subset=["value"]), ["key"], "value", places)
     assert found.count() == 5
     for group in records(found):
-        values = sorted(r["value"] for r in rows if r["key"] == group["key"] and r["value"] is not None)
-        assert (group["size"], group["third"], group["last"]) == (len(values), values[2], values[-1])
+        values = values_of(row for row in rows if row["key"] == group["key"])
+        assert group["size"] == len(values)
+        assert (group["third"], group["last"]) == (values[2], values[-1])
 
 
 def test_attach_matches_null_keys(spark, rows):
@@ -153,6 +160,17 @@ def test_attach_matches_null_keys(spark, rows):
     assert counts == {r["id"]: sum(other["key"] == r["key"] for other in rows) for r in rows}
 
 
+@pytest.mark.parametrize("hot_keys", [0, 2, 99])
+def test_it_doesnt_matter_which_keys_count_as_hot(spark, rows, monkeypatch, hot_keys):
+    monkeypatch.setattr(groups, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(groups, "MAX_HOT_KEYS", hot_keys)
+    points = frame(spark, rows, POINTS)
+    summary = points.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("first"))
+    summary = summary.filter("key IS DISTINCT FROM 'a'")
+    by_size = groups.attach_by_size(points, summary, ["key"], "size")
+    assert bag(by_size) == bag(attach(points, summary, ["key"]))
+
+
 def test_top_rows_and_repeats(spark):
     top = top_per_key(spark.range(10).withColumn("key", F.lit(1)), ["key"], [F.desc("id")], 3)
     assert column(repeat_rows(top, "place"), "id") == [7, 7, 7, 8, 8, 9]

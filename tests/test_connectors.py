@@ -30,7 +30,8 @@ def asked(monkeypatch, folder) -> dict:
 
     def place(call: str, options: dict) -> str:
         seen[call] |= options
-        target = folder / (options.get("collection") or options.get("topic") or options["subscribe"])
+        name = options.get("collection") or options.get("topic") or options["subscribe"]
+        target = folder / name
         target.create()
         return target.path
 
@@ -54,7 +55,7 @@ def test_a_submission_becomes_an_alert_and_its_resend_changes_nothing(spark, fol
     topic = KafkaFeed(spark, "broker.invalid:9093", "payments", "SASL_SSL", login)
     stores = mongo_stores(spark, "mongodb://database.invalid", "risk")
     inbox = FolderFeed(folder / "inbox", SUBMISSION)
-    payment = {"transaction_id": "t", "card_id": "c", "user_id": "u", "merchant": "m", "country": "us"}
+    payment = dict(transaction_id="t", card_id="c", user_id="u", merchant="m", country="us")
 
     with running_live(
         inbox.subscribe(), topic, Answers.under(folder), stores, folder / "state", every_seconds=0

@@ -1,12 +1,15 @@
 """How jobs run: what reaches the scan, what is shuffled, and what happens to a hot key."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators import reads
+from cardrisk.operators.groups import attach
 from cardrisk.operators.scoring import score_batches
 from cardrisk.operators.uniqueness import one_per_id
-from cardrisk.operators.velocity import flag_velocity, score_sessions
+from cardrisk.operators.velocity import flag_velocity, score_sessions, with_burst_flag
 from cardrisk.plans.catalog import PLANS
 from cardrisk.session import session_settings
 from cardrisk.sources.tables import read_table
@@ -14,6 +17,9 @@ from cardrisk.sources.tables import read_table
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+SKEW_FROM_32_KB = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
 }
@@ -28,10 +34,11 @@ def explain(capsys):
     return plan_of
 
 
-@pytest.mark.parametrize("operator", [score_batches, flag_velocity, score_sessions])
-def test_a_third_of_all_rows_on_one_card_and_instant_is_split_over_tasks(spark, explain, operator):
+@pytest.fixture
+def lopsided(spark):
+    """60,000 rows, of which a third share one card, batch and instant."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(60_000, numPartitions=8).select(
+    return spark.range(60_000, numPartitions=16).select(
         F.sha2(F.col("id").cast("string"), 256).alias("transaction_id"),
         key.cast("string").alias("card_id"),
         key.alias("batch_id"),
@@ -39,10 +46,26 @@ def test_a_third_of_all_rows_on_one_card_and_instant_is_split_over_tasks(spark,
         F.lit(1.0).alias("amount"),
         F.lit("US").alias("country"),
     )
+
+
+def rows_in_fullest_task(rows) -> int:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert len(tasks) == 60_000
+    return max(Counter(tasks.to_pylist()).values())
+
+
+@pytest.mark.parametrize(
+    "operator", [score_batches, flag_velocity, score_sessions, with_burst_flag]
+)
+def test_the_card_rules_spread_a_hot_group_over_tasks(spark, lopsided, operator):
     with session_settings(spark, AS_ON_A_CLUSTER):
-        result = operator(rows)
-        assert result.toArrow().num_rows == 60_000
-    assert "skew=true" in explain(result)
+        assert rows_in_fullest_task(operator(lopsided)) < 6_000
+
+
+def test_adaptive_execution_can_split_a_join_to_an_aggregate(spark, lopsided):
+    with session_settings(spark, AS_ON_A_CLUSTER | SKEW_FROM_32_KB):
+        joined = attach(lopsided, lopsided.groupBy("card_id").count(), ["card_id"])
+        assert rows_in_fullest_task(joined) < 6_000
 
 
 def test_copies_of_an_id_are_dropped_before_the_shuffle(spark, sample_dir, explain):

@@ -89,7 +89,8 @@ def test_nearest_sources(spark, arcs):
         for node, distance in distances(source).items():
             expected[node] = min(expected.get(node, (distance, source)), (distance, source))
     nodes = frame(spark, [{"node": node} for node in [*sources, "unlinked"]], record(node=TEXT))
-    assert bag(nearest_sources(arcs, nodes)) == {(node, *best): 1 for node, best in expected.items()}
+    found = nearest_sources(arcs, nodes)
+    assert bag(found) == {(node, *best): 1 for node, best in expected.items()}
 
 
 def test_planted_campaigns_are_found_although_all_use_one_big_shop(spark):

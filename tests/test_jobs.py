@@ -31,9 +31,10 @@ def test_intake_publishes_exactly_what_it_gives_receipts_for(read, folder):
     accepted, rejected = outcomes.filter(is_accepted()), outcomes.filter(~is_accepted())
 
     published = decode(topic.read().withColumn("key", F.col("msg_key").cast("string")))
-    fields = TRANSACTION_FIELDS
-    assert bag(published.select("key", *fields)) == bag(accepted.select("card_id", *fields).toDF("key", *fields))
-    assert bag(answers.receipts.read()) == bag(accepted.select("submission_id", "transaction_id", "status"))
+    keyed = accepted.select(F.col("card_id").alias("key"), *TRANSACTION_FIELDS)
+    assert bag(published.select(*keyed.columns)) == bag(keyed)
+    receipts = answers.receipts.read()
+    assert bag(receipts) == bag(accepted.select(*receipts.columns))
     errors = by_key(answers.rejections.read(), "errors", "submission_id")
     assert sorted(errors) == column(rejected, "submission_id") and all(errors.values())
 
@@ -87,7 +88,8 @@ def test_an_id_enters_from_its_first_record_in_the_lowest_file(spark, read, fold
 
 
 def test_repair_only_adds_and_then_finds_nothing(read, folder):
-    stored, alerts = read("stored_transactions"), ParquetStore.copy_of(read("stored_alerts"), folder)
+    stored = read("stored_transactions")
+    alerts = ParquetStore.copy_of(read("stored_alerts"), folder)
     recovered = maintenance.repair_alerts(stored, alerts).select(*ALERT_FIELDS, "detected_at")
     assert bag(alerts.read()) == bag(read("stored_alerts")) + bag(recovered)
     assert maintenance.repair_alerts(stored, alerts).isEmpty()

@@ -26,7 +26,8 @@ def area_under_curve(scores: dict[str, float], data_dir: str) -> float:
     labels = run_sql(data_dir, f"FROM {sql.LABELS}").to_pandas().set_index("transaction_id")
     judged = labels.join(pd.Series(scores, name="score"), how="inner")
     frauds, honest = judged.is_fraud.sum(), (~judged.is_fraud).sum()
-    return (judged.score.rank()[judged.is_fraud].sum() - frauds * (frauds + 1) / 2) / frauds / honest
+    fraud_ranks = judged.score.rank()[judged.is_fraud].sum()
+    return (fraud_ranks - frauds * (frauds + 1) / 2) / frauds / honest
 
 
 def probabilities(spark, name: str, data_dir: str) -> dict[str, float]:
@@ -75,10 +76,8 @@ def test_without_verdicts_every_row_is_an_even_chance(spark, tmp_path, name):
 @pytest.mark.parametrize("source", ["sample_dir", "awkward_dir"])
 def test_rule_weights_are_those_of_newtons_method(spark, request, source):
     data_dir = request.getfixturevalue(source)
-    flags = ", ".join(
-        f"transaction_id IN (SELECT transaction_id FROM {sql.ALERT_REASONS} WHERE reason = '{code}')"
-        for code in WEIGHTS
-    )
+    fired = f"SELECT transaction_id FROM {sql.ALERT_REASONS}"
+    flags = ", ".join(f"transaction_id IN ({fired} WHERE reason = '{code}')" for code in WEIGHTS)
     statement = f"SELECT {flags}, true, is_fraud FROM {sql.LABELLED} WHERE is_fraud IS NOT NULL"
     examples = run_sql(data_dir, statement).to_pandas().to_numpy(float)
     inputs, labels = examples[:, :-1], examples[:, -1]
@@ -106,7 +105,8 @@ def test_anomaly_scores_rank_fraud_high_without_seeing_it(spark, sample_dir):
 
 def test_every_transaction_gets_a_finite_anomaly_score_and_its_label(spark, data_dir):
     scored = PLANS["anomaly_scores"](spark, data_dir)
-    assert by_key(scored, "is_fraud") == by_key(run_sql(data_dir, f"FROM {sql.LABELLED}"), "is_fraud")
+    labelled = run_sql(data_dir, f"FROM {sql.LABELLED}")
+    assert by_key(scored, "is_fraud") == by_key(labelled, "is_fraud")
     assert np.isfinite(column(scored, "anomaly_score")).all()
 
 

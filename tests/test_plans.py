@@ -1,30 +1,11 @@
 """Every plan gives what its SQL states: on sample data, on edge cases and on empty tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardrisk.plans.catalog import PLANS, expected_sql
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import check_against_sql, run_sql
 
 STATED = [name for name in PLANS if expected_sql(name)]
-STAMPED_WITH_THE_CLOCK = {"backfill_alerts", "stream_score_messages"}
-ASSIGNING_IDS = {"intake_submissions", "stream_intake_submissions", "submissions_to_alerts"}
-
-UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
-
-
-def check_against_sql(spark, name: str, data_dir: str) -> None:
-    actual, expected = PLANS[name](spark, data_dir), run_sql(data_dir, expected_sql(name))
-    if name in STAMPED_WITH_THE_CLOCK:
-        assert actual.filter(F.col("detected_at").isNull()).isEmpty()
-        actual = actual.drop("detected_at")
-    if name in ASSIGNING_IDS:
-        given = set(expected["transaction_id"].drop_null().to_pylist())
-        identifier = F.col("transaction_id")
-        assigned = identifier.rlike(UUID) & ~identifier.isin(list(given))
-        actual = actual.withColumn("transaction_id", F.when(~assigned, identifier))
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -29,7 +29,8 @@ class Rig:
 
     def send(self, *rows: dict) -> None:
         messages = encode(frame(self.spark, list(rows)))
-        self.feed.publish(messages.withColumn("message_id", messages.batch_id), new_write_id("sent"))
+        numbered = messages.withColumn("message_id", messages.batch_id)
+        self.feed.publish(numbered, new_write_id("sent"))
 
     def drain(self, **stores) -> None:
         into = replace(self.stores, **stores)

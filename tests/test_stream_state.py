@@ -11,9 +11,8 @@ from cardrisk.sources.stores import ParquetStore, new_write_id
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import hygiene, notifications, profiles, velocity
 from cardrisk.streaming.runner import Schedule
-from tests.compare import bag, run_sql
+from tests.compare import bag, check_against_sql, run_sql
 from tests.rows import alert, at, by_key, column, frame, txn
-from tests.test_plans import check_against_sql
 
 HOUR, DAY = 3_600, 86_400
 
