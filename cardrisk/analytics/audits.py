@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.times import HOUR, SECOND, micros_between, slot_start
 from cardrisk.functions.values import is_positive, items_where, names_where
-from cardrisk.operators.groups import attach_by_size
+from cardrisk.operators.groups import attach_salted
 from cardrisk.operators.validation import bad_fields
 from cardrisk.operators.velocity import timed
 from cardrisk.operators.wire import decode
@@ -83,8 +83,7 @@ def conflicting_ids(feed: DataFrame, stored: DataFrame) -> DataFrame:
     # Nearly all ids occur once. Only the others go through the costly grouping by content.
     repeated = rows.groupBy("transaction_id").count().filter(F.col("count") > 1)
     versions = (
-        attach_by_size(rows, repeated, ["transaction_id"], "count")
-        .dropna(subset=["count"])
+        attach_salted(rows, repeated, ["transaction_id"], "count", "left_semi")
         .groupBy(*TRANSACTION_FIELDS)
         .agg(F.count("*").alias("copies"), F.bool_or("in_store").alias("in_store"))
     )

@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.times import SECOND, floor_div, slot
+from cardrisk.functions.times import SECOND, event_micros, floor_div, slot
 from cardrisk.functions.values import total
 from cardrisk.operators.rules import CARD_USES, any_fires, card_rules, standard_rules
 from cardrisk.operators.scoring import with_card_uses
@@ -66,11 +66,11 @@ def velocity_load(feed: DataFrame, versions: Sequence[SettingsVersion]) -> DataF
 
     def flagged_rows(version: SettingsVersion) -> Column:
         rapid = F.col(f"within_{seconds(version)}") >= version.settings.rapid_count
-        return F.sum(F.when(rapid, F.col("within_0")))
+        return F.sum(F.when(rapid, F.col("tied_rows")))
 
-    lengths = sorted({0, *map(seconds, versions)})
+    lengths = sorted(set(map(seconds, versions)))
     measures = {f"within_{length}": row_count(length * SECOND) for length in lengths}
-    points = trailing_by_point(feed, ["card_id"], F.unix_micros("event_time"), measures)
+    points = trailing_by_point(feed, ["card_id"], event_micros(), measures)
     cards = points.groupBy("card_id").agg(F.array(*map(flagged_rows, versions)).alias("flagged"))
 
     def load(index: int, version: SettingsVersion) -> Column:

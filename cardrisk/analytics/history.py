@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.times import DAY, HOUR, floor_div, seconds_between
+from cardrisk.functions.times import DAY, HOUR, event_micros, floor_div, seconds_between
 from cardrisk.functions.values import country_code, currency_code, is_finite, is_payment
-from cardrisk.operators.groups import attach, attach_by_size
+from cardrisk.operators.groups import attach, attach_salted
 from cardrisk.operators.ordering import values_at
-from cardrisk.operators.trailing import Measure, attach_windows, row_count, trailing_by_point
+from cardrisk.operators.trailing import Measure, row_count, with_trailing
 from cardrisk.operators.velocity import timed
 
 WEEK = 7 * DAY
@@ -32,7 +32,7 @@ def _country_changes(rows: DataFrame, reach: int) -> DataFrame:
 
 def card_history_features(stored: DataFrame) -> DataFrame:
     """Per transaction with a card and a time, the card's strictly earlier activity."""
-    rows = timed(stored).withColumn("point", F.unix_micros("event_time"))
+    rows = timed(stored).withColumn("point", event_micros())
     events = rows.select("card_id", "point", "event_time", "amount").unionByName(
         _country_changes(rows, DAY), allowMissingColumns=True
     )
@@ -48,8 +48,9 @@ def card_history_features(stored: DataFrame) -> DataFrame:
         "paid": Measure("sum", F.when(is_payment(), F.col("amount")), WEEK),
         "last_time": Measure("max", F.col("event_time"), None),
     }
-    history = trailing_by_point(events, ["card_id"], F.col("point"), measures, inclusive=False)
-    return attach_windows(rows, history, ["card_id"]).select(
+    point = F.col("point")
+    history = with_trailing(rows, ["card_id"], point, measures, among=events, inclusive=False)
+    return history.select(
         "transaction_id",
         *counts,
         F.try_divide("paid", "payments").alias("mean_amount_7d"),
@@ -93,7 +94,7 @@ def unusual_for_card(
     habits = attach(rows.groupBy(*keys).count(), established, ["card_id"], "inner")
     habits = attach(habits, visited, ["card_id", "place"])
     habits = attach(habits, usual_amounts(stored, min_history), ["card_id", "currency"])
-    rows = attach_by_size(rows, habits, keys, "count").dropna(subset=["count"])
+    rows = attach_salted(rows, habits, keys, "count", "inner")
     high = is_finite("amount") & (F.col("amount") > F.col("usual_amount") * factor)
     return rows.select(
         "transaction_id",

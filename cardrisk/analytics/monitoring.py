@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.analytics.evidence import alert_codes, by_reason, with_alert_flag
+from cardrisk.analytics.evidence import by_reason, with_alert_flag
 from cardrisk.functions.times import HOUR, floor_div, seconds_between, slot, utc_day
 from cardrisk.functions.values import country_code, is_finite
 from cardrisk.operators.groups import attach, top_per_key
 from cardrisk.operators.ordering import values_at, with_position
-from cardrisk.schemas import TEXTS
 from cardrisk.sources.tables import conform
 
 
@@ -123,21 +122,18 @@ def review_queue(alerts: DataFrame, stored: DataFrame, verdicts: DataFrame) -> D
     """Alerted transactions without a verdict, most urgent first, with their stored details."""
     details = ["card_id", "amount", "currency", "merchant", "event_time"]
     waiting = (
-        alerts.groupBy("transaction_id")
-        .agg(F.max("score").alias("score"), F.min("detected_at").alias("first_detected_at"))
+        alerts.withColumn("reason", F.explode_outer("reasons"))
+        .groupBy("transaction_id")
+        .agg(
+            F.max("score").alias("score"),
+            F.sort_array(F.collect_set("reason")).alias("reasons"),
+            F.min("detected_at").alias("first_detected_at"),
+        )
         .join(verdicts.select("transaction_id").distinct(), "transaction_id", "left_anti")
-        .join(alert_codes(alerts), "transaction_id", "left")
         .join(stored.select("transaction_id", *details), "transaction_id", "left")
     )
     urgency = [F.desc("score"), "first_detected_at", "transaction_id"]
-    return with_position(waiting, urgency, "queue_place").select(
-        "queue_place",
-        "transaction_id",
-        "score",
-        F.coalesce("codes", F.array().cast(TEXTS)).alias("reasons"),
-        "first_detected_at",
-        *details,
-    )
+    return with_position(waiting, urgency, "queue_place").select("queue_place", *waiting.columns)
 
 
 def _draw() -> Column:

@@ -4,25 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.analytics.evidence import with_label
-from cardrisk.functions.times import DAY, SECOND, micros_between, seconds_between
+from cardrisk.functions.times import DAY, SECOND, event_micros, micros_between, seconds_between
 from cardrisk.functions.values import currency_code, is_finite, is_payment
 from cardrisk.operators.ordering import with_previous
-from cardrisk.operators.trailing import (
-    Measure,
-    attach_windows,
-    row_count,
-    trailing_by_point,
-    with_mark_ahead,
-)
+from cardrisk.operators.trailing import Measure, row_count, with_mark_ahead, with_trailing
 from cardrisk.operators.velocity import timed
 from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.sources.workspace import materialize
 
 
-def _placed(rows: DataFrame) -> DataFrame:
-    return timed(rows).withColumn("point", F.unix_micros("event_time"))
-
-
 def split_payments(stored: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Payments under the large-amount threshold that reach it together within the rapid window.
 
@@ -30,20 +20,19 @@ def split_payments(stored: DataFrame, settings: RuleSettings = DEFAULTS) -> Data
     """
     keys, limit = ["card_id", "currency"], settings.amount_threshold
     reach = settings.window_seconds * SECOND
-    parts = _placed(stored).filter(is_payment() & (F.col("amount") < limit))
+    parts = timed(stored).filter(is_payment() & (F.col("amount") < limit))
     parts = parts.withColumn("currency", currency_code())
     # Decimals make the total, and so its rounding, independent of the order of addition.
     measures = {
         "window_count": row_count(reach),
         "window_total": Measure("sum", F.col("amount").cast("decimal(38, 12)"), reach),
     }
-    reaching = (
-        trailing_by_point(parts, keys, F.col("point"), measures)
-        .withColumn("window_total", F.round("window_total", 2).cast("double"))
-        .filter((F.col("window_count") > 1) & (F.col("window_total") >= limit))
+    total = F.round("window_total", 2).cast("double")
+    reaching = (F.col("window_count") > 1) & (total >= limit)
+    found = with_trailing(parts, keys, event_micros(), measures, having=reaching, how="inner")
+    return found.select(
+        "transaction_id", *keys, "event_time", "window_count", total.alias("window_total")
     )
-    found = attach_windows(parts, reaching, keys).dropna(subset=["window_count"])
-    return found.select("transaction_id", *keys, "event_time", *measures)
 
 
 def card_testing(
@@ -54,17 +43,23 @@ def card_testing(
     within_seconds: int = 600,
 ) -> DataFrame:
     """Large payments that closely follow several tiny ones, which thieves use to try a card."""
-    rows, reach = _placed(stored), within_seconds * SECOND
+    rows, reach = timed(stored), within_seconds * SECOND
     trial = (F.col("amount") > 0) & (F.col("amount") < trial_below)
     large = is_finite("amount") & (F.col("amount") >= settings.amount_threshold)
     measures = {
         "trials": row_count(reach, trial),
         "first_trial_time": Measure("min", F.when(trial, F.col("event_time")), reach),
     }
-    tried = trailing_by_point(
-        rows.filter(trial | large), ["card_id"], F.col("point"), measures, inclusive=False
-    ).filter(F.col("trials") >= min_trials)
-    found = attach_windows(rows.filter(large), tried, ["card_id"]).dropna(subset=["trials"])
+    found = with_trailing(
+        rows.filter(large),
+        ["card_id"],
+        event_micros(),
+        measures,
+        among=rows.filter(trial | large),
+        having=F.col("trials") >= min_trials,
+        how="inner",
+        inclusive=False,
+    )
     return found.select("transaction_id", "card_id", "amount", "event_time", *measures)
 
 
@@ -107,9 +102,9 @@ def common_purchase_points(
 ) -> DataFrame:
     """Merchants whose customers were often defrauded soon after a visit: likely card leaks."""
     rows = with_label(timed(stored), verdicts).fillna({"is_fraud": False})
-    rows = _placed(materialize(rows.select("card_id", "merchant", "event_time", "is_fraud")))
+    rows = materialize(rows.select("card_id", "merchant", "event_time", "is_fraud"))
     visits = rows.filter(F.col("merchant").isNotNull() & ~F.col("is_fraud"))
-    frauds, reach = rows.filter("is_fraud"), within_days * DAY
+    frauds, reach = rows.filter("is_fraud").withColumn("point", event_micros()), within_days * DAY
     merchants = (
         with_mark_ahead(visits, frauds, ["card_id"], reach, "fraud_follows", inclusive=False)
         .groupBy("merchant", "card_id")

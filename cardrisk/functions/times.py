@@ -20,6 +20,11 @@ _FULL_FORM = _DATE + r"T\d\d:\d\d:\d\d(\.\d+)?" + _ZONE + r"\z"
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
+def event_micros() -> Column:
+    """The row's event time in epoch microseconds."""
+    return F.unix_micros("event_time")
+
+
 def floor_div(value: Column, width: int) -> Column:
     """Exact integer division that also goes downwards for negative values."""
     return F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import ISO_MICROS
-from cardrisk.operators.groups import attach_by_size, first_per_key
+from cardrisk.operators.groups import attach_salted, first_per_key
 from cardrisk.operators.ordering import spread_in_order
 from cardrisk.operators.reads import MAX_LIMIT, alert_content_order, all_transaction_pages
 from cardrisk.operators.scoring import raise_alerts, score_batches
@@ -78,8 +78,7 @@ def rescore_alerts(
 
     def merged(current: DataFrame) -> DataFrame:
         outdated = changes.select("transaction_id", "replaces").dropna()
-        marked = attach_by_size(current, outdated, ["transaction_id"], "replaces")
-        untouched = marked.filter(F.col("replaces").isNull())
+        untouched = attach_salted(current, outdated, ["transaction_id"], "replaces", "left_anti")
         return untouched.unionByName(raise_alerts(changes), allowMissingColumns=True)
 
     if count:

@@ -57,5 +57,5 @@ def with_context(stored: DataFrame, alerts: DataFrame) -> DataFrame:
         "payments_day": row_count(DAY, is_payment()),
         "log_paid_day": Measure("sum", _log_amount(), DAY),
     }
-    active = with_trailing(stored, ["card_id"], activity, time="ingested_at")
+    active = with_trailing(stored, ["card_id"], F.unix_micros("ingested_at"), activity)
     return active.join(alert_codes(alerts), "transaction_id", "left")

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with this many rows is hot. Only so many are broadcast, the largest first, which leaves no
-# other key with more than a ten-thousandth of the rows.
-HOT_KEY_ROWS = 2_000
-MAX_HOT_KEYS = 10_000
+# A salted join finds large keys in a sample and gives each a lane per 40 sampled rows, or about
+# 2,000 rows. It salts only the largest keys, but no other can hold more than about 0.01% of all.
+SAMPLED_SHARE = 0.02
+SAMPLED_ROWS_PER_LANE = 40
+MAX_LANES = 10_000
+MAX_SALTED_KEYS = 10_000
 
 
 def attach(
@@ -26,28 +28,34 @@ def attach(
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def attach_by_size(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str
+def _lanes(count: str) -> Column:
+    return F.least(F.ceil(F.col(count) / SAMPLED_ROWS_PER_LANE), F.lit(MAX_LANES)).cast("int")
+
+
+def attach_salted(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    how: str = "left",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """A left ``attach`` for a summary whose column ``size`` counts the rows of each key.
+    """``attach`` for a summary whose ``size`` is each key's number of rows.
 
     Adaptive execution judges skew by compressed bytes, and so overlooks a mass of identical rows.
-    Here the hot keys get their summary by broadcast, and their rows then pass through the shuffled
-    join in many lanes that match nothing. The result is the same whichever keys count as hot.
+    Here the rows of a large key are dealt into lanes, and its summary is copied to each. The rows
+    take their number of lanes from a sample and the summary from the full count, which is never
+    lower, so the result doesn't depend on the sample.
+
+    If the sizes are those of another frame than ``rows``, name it as ``counted``.
     """
-    values = [name for name in summary.columns if name not in keys]
-    hottest = summary.filter(F.col(size) >= HOT_KEY_ROWS).sort(F.desc(size)).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(hottest.select(*keys, F.struct(*values).alias("_hot")))
-    lane = F.when(F.col("_hot").isNull(), 0).otherwise(F.spark_partition_id() + 1)
-    # The summary is all in lane 0. A literal 0 would be optimised out of the join key.
-    lane_zero = F.least(size, F.lit(0)).cast("int").alias("_lane")
-    joined = attach(
-        attach(rows, hot, keys).withColumn("_lane", lane),
-        summary.select(*keys, lane_zero, F.struct(*values).alias("_cold")),
-        [*keys, "_lane"],
-    )
-    found = F.coalesce("_hot", "_cold")
-    return joined.select(*rows.columns, *(found[name].alias(name) for name in values))
+    sample = (rows if counted is None else counted).select(*keys).sample(SAMPLED_SHARE, seed=0)
+    large = sample.groupBy(*keys).count().select(*keys, _lanes("count").alias("_lanes"))
+    salted = large.filter(F.col("_lanes") > 1).sort(F.desc("_lanes")).limit(MAX_SALTED_KEYS)
+    lane = F.zeroifnull(F.spark_partition_id() % F.col("_lanes"))
+    dealt = attach(rows, F.broadcast(salted), keys).withColumn("_lane", lane).drop("_lanes")
+    copied = summary.withColumn("_lane", F.explode(F.sequence(F.lit(0), _lanes(size) - 1)))
+    return attach(dealt, copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def top_per_key(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.groups import attach_by_size
+from cardrisk.operators.groups import attach_salted
 from cardrisk.operators.rules import (
     CARD_USES,
     Rule,
@@ -33,8 +33,10 @@ def with_card_uses(
     ones are joined back.
     """
     keys = [*scope, "card_id"]
-    uses = (rows if among is None else among).groupBy(*keys).agg(F.count("*").alias(CARD_USES))
-    counted = attach_by_size(rows, uses.filter(F.col(CARD_USES) > 1), keys, CARD_USES)
+    among = rows if among is None else among
+    uses = among.groupBy(*keys).agg(F.count("*").alias(CARD_USES))
+    repeated = uses.filter(F.col(CARD_USES) > 1)
+    counted = attach_salted(rows, repeated, keys, CARD_USES, counted=among)
     return counted.withColumn(CARD_USES, F.coalesce(CARD_USES, F.lit(1)))
 
 

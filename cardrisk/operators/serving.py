@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.times import HOUR, slot
 from cardrisk.functions.values import names_where
 from cardrisk.operators import reads
-from cardrisk.operators.groups import attach, attach_by_size
+from cardrisk.operators.groups import attach, attach_salted
 from cardrisk.operators.ordering import key_extents, with_position
 from cardrisk.schemas import REFUSED_REQUEST, STORED_TRANSACTION
 from cardrisk.sources.workspace import materialize
@@ -73,7 +73,7 @@ def _within_reach(listed: DataFrame, pages: DataFrame, time: str) -> DataFrame:
             F.sum("count").alias("size"),
         )
     )
-    joined = attach_by_size(listed, materialize(horizons), ["list"], "size")
+    joined = attach_salted(listed, materialize(horizons), ["list"], "size", "inner")
     return joined.filter(F.col("hour") >= F.col("horizon")).drop("hour", "horizon", "size")
 
 
@@ -124,5 +124,5 @@ def serve_lookups(
     hits = stored.join(demand, "transaction_id", "left_semi")
     shown = hits.select(F.lit(True).alias("found"), *reads.shown_transaction(read_time))
     by_id = demand.join(shown, "transaction_id", "left").fillna({"found": False})
-    answers = attach_by_size(asked, by_id, ["transaction_id"], "count")
+    answers = attach_salted(asked, by_id, ["transaction_id"], "count")
     return answers.select("request_id", "transaction_id", "found", *STORED_TRANSACTION.names[1:])

@@ -22,8 +22,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.times import MINUTE, floor_div, slot
-from cardrisk.operators.groups import attach_by_size
+from cardrisk.functions.times import MINUTE, event_micros, floor_div, slot
+from cardrisk.operators.groups import attach_salted
 
 MAX_SLICE = 30 * MINUTE
 
@@ -155,26 +155,36 @@ def trailing_by_point(
     return windows.select(*keys, "point", "tied_rows", *merged)
 
 
-def attach_windows(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace each row's ``point`` by its measures from some or all of ``trailing_by_point``."""
-    return attach_by_size(rows, windows, [*keys, "point"], "tied_rows").drop("point", "tied_rows")
-
-
 def with_trailing(
     rows: DataFrame,
     keys: Sequence[str],
+    point: Column,
     measures: Mapping[str, Measure],
     *,
-    time: str = "event_time",
+    among: DataFrame | None = None,
+    having: Column | None = None,
+    how: str = "left",
     inclusive: bool = True,
+    max_slice: int = MAX_SLICE,
 ) -> DataFrame:
-    """Add measures over each row's past, with reaches in microseconds.
+    """Add the measures of ``trailing_by_point`` to each row, counted ``among`` others if given.
 
-    They are null for a row that lacks a key or a time.
+    They are null for a row without a key or a point, or whose measures fail ``having``; an inner
+    ``how`` leaves such rows out. The fewer windows pass ``having``, the cheaper the join.
     """
-    point = F.unix_micros(time)
-    windows = trailing_by_point(rows, keys, point, measures, inclusive=inclusive)
-    return attach_windows(rows.withColumn("point", point), windows, keys)
+    counted = rows if among is None else among
+    windows = trailing_by_point(
+        counted, keys, point, measures, inclusive=inclusive, max_slice=max_slice
+    )
+    joined = attach_salted(
+        rows.withColumn("point", point),
+        windows if having is None else windows.filter(having),
+        [*keys, "point"],
+        "tied_rows",
+        how,
+        counted.withColumn("point", point),
+    )
+    return joined.drop("point", "tied_rows")
 
 
 def with_mark_ahead(
@@ -203,9 +213,9 @@ def with_mark_ahead(
             F.min(F.when(back == 1, point - reach)).alias("_from"),
             F.count_if(back.isNull()).alias("_rows"),
         )
-        .dropna(how="all", subset=["_until", "_from"])
+        .filter((F.col("_rows") > 0) & F.coalesce("_until", "_from").isNotNull())
     )
-    time = F.unix_micros("event_time")
+    time = event_micros()
     ahead = F.coalesce((time <= F.col("_until")) | (time >= F.col("_from")), F.lit(False))
-    joined = attach_by_size(slotted, covered, [*keys, "_slot"], "_rows")
+    joined = attach_salted(slotted, covered, [*keys, "_slot"], "_rows")
     return joined.withColumn(name, ahead).drop("_slot", "_until", "_from", "_rows")

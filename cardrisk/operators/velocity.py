@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.times import SECOND, micros_between, slot
-from cardrisk.operators.groups import attach_by_size
+from cardrisk.functions.times import SECOND, event_micros, micros_between, slot
+from cardrisk.operators.groups import attach_salted
 from cardrisk.operators.rules import CARD_USES, apply_rules, card_rules, standard_rules
 from cardrisk.operators.scoring import with_card_uses
 from cardrisk.operators.trailing import (
-    attach_windows,
     row_count,
     trailing_by_point,
     with_mark_ahead,
+    with_trailing,
 )
 from cardrisk.settings import DEFAULTS, RuleSettings
 
@@ -21,21 +21,15 @@ def timed(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("card_id").isNotNull() & F.col("event_time").isNotNull())
 
 
-def _window_counts(rows: DataFrame, seconds: int, name: str) -> DataFrame:
-    measures = {name: row_count(seconds * SECOND)}
-    return trailing_by_point(rows, ["card_id"], F.unix_micros("event_time"), measures)
-
-
 def with_window_count(rows: DataFrame, seconds: int, name: str = "window_count") -> DataFrame:
     """Add the number of the card's rows in the ``seconds`` up to each row, ends and ties included.
 
     It is null without a card or a time. Most rows are alone in their window, so only counts above
     one are joined back.
     """
-    crowded = _window_counts(rows, seconds, name).filter(F.col(name) > 1)
-    placed = rows.withColumn("point", F.unix_micros("event_time"))
+    measures = {name: row_count(seconds * SECOND)}
+    counted = with_trailing(rows, ["card_id"], event_micros(), measures, having=F.col(name) > 1)
     alone = F.when(F.col("card_id").isNotNull() & F.col("event_time").isNotNull(), 1)
-    counted = attach_windows(placed, crowded, ["card_id"])
     return counted.withColumn(name, F.coalesce(name, alone))
 
 
@@ -79,7 +73,7 @@ def with_sessions(rows: DataFrame, gap_seconds: int) -> DataFrame:
         "session_start": F.coalesce("session_start", "event_time"),
         "session_rows": F.coalesce("session_rows", F.lit(1)),
     }
-    joined = attach_by_size(slotted, shared, ["card_id", "_slot"], "_rows")
+    joined = attach_salted(slotted, shared, ["card_id", "_slot"], "_rows")
     return joined.withColumns(alone).drop("_slot", "_rows")
 
 
@@ -96,9 +90,10 @@ def with_burst_flag(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataF
     Such a window can be moved to end on a row, so a row is in a burst exactly if a trailing window
     that ends at most one window later is rapid.
     """
-    windows = _window_counts(rows, settings.window_seconds, "uses")
+    reach = settings.window_seconds * SECOND
+    windows = trailing_by_point(rows, ["card_id"], event_micros(), {"uses": row_count(reach)})
     ends = windows.filter(F.col("uses") >= settings.rapid_count)
-    return with_mark_ahead(rows, ends, ["card_id"], settings.window_seconds * SECOND, "in_burst")
+    return with_mark_ahead(rows, ends, ["card_id"], reach, "in_burst")
 
 
 def rapid_disagreements(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:

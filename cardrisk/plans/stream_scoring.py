@@ -131,7 +131,9 @@ def stream_ingest_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = read_tables(spark, data_dir, "stored_transactions", "stored_alerts")
     stores = Stores.under(folder, batch_id=LONG).starting_with(*existing)
     job = partial(start_scoring, stores=stores, batching=ByBatchId(), unique_ids=True)
-    replay(read_table(spark, data_dir, "raw_transactions"), ["batch_id"], folder, job)
+    # Each micro-batch scans the stored ids, so a backlog is best taken in a few large ones.
+    feed = read_table(spark, data_dir, "raw_transactions")
+    replay(feed, ["batch_id"], folder, job, deliveries=2)
     return _admitted(stores, "batch_id").select(
         "transaction_id", "batch_id", "card_id", "amount", "event_time", "reasons", "score"
     )

@@ -18,7 +18,11 @@ from cardrisk.sources.tables import conform
 END_OF_FEED = "end_of_feed"
 
 MIN_ROWS_PER_FILE = 5_000
-MAX_ROWS_PER_FILE = 250_000
+MAX_ROWS_PER_FILE = 5_000_000
+MAX_DELIVERY_FILES = 100_000
+
+# A stateful job holds a micro-batch in its state store, so deliveries are kept to this size.
+DELIVERED_ROWS_PER_CORE = 250_000
 
 
 class Feed(Protocol):
@@ -91,7 +95,7 @@ class FolderFeed:
         cores = self.folder.spark.sparkContext.defaultParallelism
         rows_per_part = table.count() / parts
         files = max(
-            min(cores, int(rows_per_part / MIN_ROWS_PER_FILE)),
+            min(cores, int(rows_per_part / MIN_ROWS_PER_FILE), MAX_DELIVERY_FILES // parts),
             math.ceil(rows_per_part / MAX_ROWS_PER_FILE),
             1,
         )
@@ -110,6 +114,6 @@ class FolderFeed:
 
 
 def delivery_count(table: DataFrame, at_least: int = 2) -> int:
-    """How many deliveries keep each micro-batch at one full file per core."""
-    capacity = MAX_ROWS_PER_FILE * table.sparkSession.sparkContext.defaultParallelism
+    """How many deliveries keep each micro-batch of a table within the cluster's means."""
+    capacity = DELIVERED_ROWS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
     return max(at_least, math.ceil(table.count() / capacity))

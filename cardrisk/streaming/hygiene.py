@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.functions.times import SECOND, seconds_between
+from cardrisk.functions.times import SECOND, event_micros, seconds_between
 from cardrisk.jobs.publishing import Answers, take_in
-from cardrisk.operators.trailing import Measure, attach_windows, trailing_by_point
+from cardrisk.operators.trailing import Measure, with_trailing
 from cardrisk.operators.uniqueness import one_per_id
 from cardrisk.operators.validation import is_accepted, validate
 from cardrisk.operators.wire import has_id
 from cardrisk.schemas import DOUBLE, INSTANT, LONG, RAW_TRANSACTION, TEXTS, record
 from cardrisk.sources.feeds import Feed, records_of
 from cardrisk.sources.stores import Store
-from cardrisk.sources.workspace import materialize
+from cardrisk.sources.workspace import cached
 from cardrisk.streaming.kernels import combined_in_task
 from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start
 
@@ -85,22 +85,28 @@ def start_late_row_split(
     carried = CarryOver(schedule, record(batch_id=LONG, latest=LONG))
 
     def handle(batch: MicroBatch) -> None:
-        credible = F.when(F.col("event_time") <= F.col("arrived_at"), F.unix_micros("event_time"))
+        credible = F.when(F.col("event_time") <= F.col("arrived_at"), event_micros())
         times = batch.rows.select("batch_id", credible.alias("latest")).union(carried.load(batch))
         measures = {"before": Measure("max", F.col("latest"), None)}
-        marks = trailing_by_point(
-            times, [], F.col("batch_id"), measures, inclusive=False, max_slice=_BATCHES_PER_SLICE
+        rows = with_trailing(
+            batch.rows,
+            [],
+            F.col("batch_id"),
+            measures,
+            among=times,
+            inclusive=False,
+            max_slice=_BATCHES_PER_SLICE,
         )
         watermark = F.timestamp_micros(F.col("before") - delay_seconds * SECOND)
-        marks = materialize(marks.withColumn("watermark_time", watermark))
-        rows = attach_windows(batch.rows.withColumn("point", F.col("batch_id")), marks, [])
+        rows = rows.withColumn("watermark_time", watermark)
         rows = rows.withColumn("seconds_behind", seconds_between("event_time", "watermark_time"))
         is_late = F.coalesce(F.col("seconds_behind") > 0, F.lit(False))
-        late.append(rows.filter(is_late), batch.write_id)
-        main.append(rows.filter(~is_late), batch.write_id)
+        with cached(rows):
+            late.append(rows.filter(is_late), batch.write_id)
+            main.append(rows.filter(~is_late), batch.write_id)
 
         # The newest batch may go on in the next micro-batch, so it is kept apart from the rest.
-        is_newest = F.col("batch_id") == marks.agg(F.max("point")).scalar()
+        is_newest = F.col("batch_id") == times.agg(F.max("batch_id")).scalar()
         summary = times.withColumn("is_newest", is_newest).groupBy("is_newest")
         carried.save(summary.agg(*(F.max(name).alias(name) for name in times.columns)), batch)
 

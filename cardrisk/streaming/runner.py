@@ -118,13 +118,13 @@ def drain(stream: DataFrame, folder: Folder, job: Job) -> None:
 
 
 def replay(
-    table: DataFrame, order: Sequence[str], folder: Folder, job: Job, deliveries: int = 2
+    table: DataFrame, order: Sequence[str], folder: Folder, job: Job, deliveries: int | None = None
 ) -> None:
     """Run a stream job over a whole table, as if its rows arrived in ``order``.
 
-    The table comes in at least ``deliveries`` parts, more if it is large. The job drains each part
-    and stops, and resumes from its checkpoint for the next.
+    The table comes in several ``deliveries``, by default as many as its size calls for. The job
+    drains each and stops, and resumes from its checkpoint for the next.
     """
     feed = FolderFeed(folder / "feed", table.schema)
-    for _ in feed.deliver(table, order, delivery_count(table, deliveries)):
+    for _ in feed.deliver(table, order, deliveries or delivery_count(table)):
         drain(feed.subscribe(), folder, job)

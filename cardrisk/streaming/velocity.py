@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.analytics.patterns import country_hops
-from cardrisk.functions.times import SECOND, micros_between
+from cardrisk.functions.times import SECOND, event_micros, micros_between
 from cardrisk.functions.values import country_code
 from cardrisk.operators.groups import first_per_key, repeat_rows
 from cardrisk.operators.rules import CARD_USES, apply_rules, card_rules
@@ -78,8 +78,8 @@ def start_card_sessions(
         punctual(stream, tolerance_seconds)
         .groupBy("card_id", F.session_window("event_time", f"{settings.window_seconds} seconds"))
         .agg(
-            F.min(F.unix_micros("event_time")).alias("first"),
-            F.max(F.unix_micros("event_time")).alias("last"),
+            F.min(event_micros()).alias("first"),
+            F.max(event_micros()).alias("last"),
             F.count("*").alias(CARD_USES),
         )
     )
@@ -130,8 +130,11 @@ def start_velocity_alerts(
 
     def rapid(rows: DataFrame) -> DataFrame:
         measures = {"window_count": Measure("count", F.col("copies"), reach)}
-        counted = with_trailing(rows, ["card_id"], measures)
-        return repeat_rows(counted.filter(F.col("window_count") >= settings.rapid_count), "copies")
+        enough = F.col("window_count") >= settings.rapid_count
+        found = with_trailing(
+            rows, ["card_id"], event_micros(), measures, having=enough, how="inner"
+        )
+        return repeat_rows(found, "copies")
 
     uses = punctual(stream, tolerance_seconds)
     return _start_with_history(uses, ["card_id", "transaction_id"], schedule, output, reach, rapid)

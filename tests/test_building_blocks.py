@@ -160,15 +160,16 @@ def test_attach_matches_null_keys(spark, rows):
     assert counts == {r["id"]: sum(other["key"] == r["key"] for other in rows) for r in rows}
 
 
-@pytest.mark.parametrize("hot_keys", [0, 2, 99])
-def test_it_doesnt_matter_which_keys_count_as_hot(spark, rows, monkeypatch, hot_keys):
-    monkeypatch.setattr(groups, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(groups, "MAX_HOT_KEYS", hot_keys)
+@pytest.mark.parametrize(("hot_keys", "share"), [(0, 0.5), (2, 0.5), (99, 1.0)])
+def test_it_doesnt_matter_which_keys_count_as_hot(spark, rows, monkeypatch, hot_keys, share):
+    monkeypatch.setattr(groups, "SAMPLED_ROWS_PER_LANE", 10)
+    monkeypatch.setattr(groups, "SAMPLED_SHARE", share)
+    monkeypatch.setattr(groups, "MAX_SALTED_KEYS", hot_keys)
     points = frame(spark, rows, POINTS)
     summary = points.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("first"))
     summary = summary.filter("key IS DISTINCT FROM 'a'")
-    by_size = groups.attach_by_size(points, summary, ["key"], "size")
-    assert bag(by_size) == bag(attach(points, summary, ["key"]))
+    salted = groups.attach_salted(points, summary, ["key"], "size")
+    assert bag(salted) == bag(attach(points, summary, ["key"]))
 
 
 def test_top_rows_and_repeats(spark):
