@@ -13,7 +13,7 @@ from cardrisk.jobs import ingest, maintenance, publishing
 from cardrisk.operators import reads
 from cardrisk.operators.scoring import BATCH
 from cardrisk.plans.catalog import PLANS
-from cardrisk.schemas import DEAD_LETTER, LONG, RAW_TRANSACTION, SKIPPED_FILE, SUBMISSION
+from cardrisk.schemas import DEAD_LETTER, RAW_TRANSACTION, SKIPPED_FILE, SUBMISSION
 from cardrisk.session import open_session
 from cardrisk.settings import RuleSettings
 from cardrisk.sources.feeds import Feed, FolderFeed
@@ -85,7 +85,7 @@ def _parquet_store_options(parser: Parser) -> None:
 
 def _stores(spark: SparkSession, args: Args) -> Stores:
     if args.stores:
-        return Stores.under(Folder(spark, args.stores), batch_id=LONG)
+        return Stores.under(Folder(spark, args.stores))
     collections = args.transaction_collection, args.alert_collection
     return mongo_stores(spark, _secret(MONGO_URI), args.mongo, *collections)
 

@@ -33,18 +33,28 @@ class Answers:
         )
 
 
-def take_in(submissions: DataFrame, topic: Feed, answers: Answers, write_id: str) -> DataFrame:
-    """Publish the valid submissions, answer all of them, and return the outcome of each.
+def judged(submissions: DataFrame) -> DataFrame:
+    """The outcome of each submission. Only a rejected one still needs its payload."""
+    payload = F.when(~is_accepted(), F.col("payload"))
+    return check_submissions(submissions).withColumn("payload", payload)
+
+
+def publish_and_answer(outcomes: DataFrame, topic: Feed, answers: Answers, write_id: str) -> None:
+    """Publish the accepted among ``judged`` submissions, and answer all of them.
 
     Receipts are written after the messages, so a client that holds one knows that its transaction
     is on the topic.
     """
-    checked = check_submissions(submissions)
-    outcomes = materialize(checked.withColumn("payload", F.when(~is_accepted(), F.col("payload"))))
     accepted = outcomes.filter(is_accepted())
     topic.publish(encode(accepted).withColumn("arrived_at", F.col("received_at")), write_id)
     answers.receipts.append(accepted, write_id)
     answers.rejections.append(outcomes.filter(~is_accepted()), write_id)
+
+
+def take_in(submissions: DataFrame, topic: Feed, answers: Answers, write_id: str) -> DataFrame:
+    """Judge, publish and answer a table of submissions, and return the outcome of each."""
+    outcomes = materialize(judged(submissions))
+    publish_and_answer(outcomes, topic, answers, write_id)
     return outcomes
 
 
@@ -53,13 +63,15 @@ def replay_files(
 ) -> None:
     """Publish every object of some JSON array files, and report missing and broken files.
 
-    Messages arrive now, or with ``backdated`` at the latest event time in their file, so that a
-    replay of many days' files isn't scored as one burst. A broker sets its own times regardless.
+    Messages arrive now, or with ``backdated`` at the latest event time in their file (the epoch if
+    it has none), so that many days' files aren't scored as one burst. A broker sets its own times
+    regardless.
     """
     records = materialize(split_files(files))
     messages, arrival = file_messages(records), F.current_timestamp()
     if backdated:
         exported = records.groupBy("file_id").agg(F.max("event_time").alias("exported_at"))
-        messages, arrival = attach(messages, exported, ["file_id"]), F.least("exported_at", arrival)
+        messages = attach(messages, exported, ["file_id"])
+        arrival = F.coalesce("exported_at", F.timestamp_seconds(F.lit(0)))
     topic.publish(messages.withColumn("arrived_at", arrival), write_id)
     skipped.append(records.filter(F.col("status") != "read"), write_id)

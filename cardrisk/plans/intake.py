@@ -118,13 +118,13 @@ def replay_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FILES = f"(SELECT *, {sql.json_of_kind('file_text', 'ARRAY')} AS items FROM replay_files)"
-_RECORDS = f"""(
+FILE_RECORDS = f"""(
     SELECT file_id, {sql.JSON_FIELDS}
     FROM (SELECT file_id, unnest(json_extract(items, '$[*]')) AS doc FROM {_FILES})
     WHERE json_type(doc) = 'OBJECT')"""
 
 REPLAY_JSON_FILES_SQL = f"""
-    SELECT file_id, coalesce(card_id, 'seed') AS msg_key, {sql.FIELDS} FROM {_RECORDS}"""
+    SELECT file_id, coalesce(card_id, 'seed') AS msg_key, {sql.FIELDS} FROM {FILE_RECORDS}"""
 
 
 def replay_files_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ REPLAY_FILES_INTO_STORE_SQL = f"""
             WHEN row_number() OVER (PARTITION BY transaction_id ORDER BY file_id) = 1
                 THEN 'admitted'
             ELSE 'repeated' END AS fate
-        FROM {_RECORDS})
+        FROM {FILE_RECORDS})
     SELECT file_id,
         CASE WHEN file_text IS NULL THEN 'missing' WHEN items IS NULL THEN 'broken'
             ELSE 'read' END AS status,

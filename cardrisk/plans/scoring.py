@@ -9,7 +9,7 @@ from cardrisk.operators import scoring, velocity
 from cardrisk.operators.rules import Rule
 from cardrisk.operators.uniqueness import one_per_id
 from cardrisk.plans import sql
-from cardrisk.schemas import ALERT_FIELDS, INSTANT, LONG, STORED_ALERT, record
+from cardrisk.schemas import ALERT_FIELDS, INSTANT, STORED_ALERT, record
 from cardrisk.sources.stores import ParquetStore, Stores
 from cardrisk.sources.tables import read_table
 from cardrisk.sources.workspace import work_folder
@@ -57,7 +57,7 @@ SCORE_CUSTOM_RULES_SQL = f"""
 
 def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and score the whole feed in one run, and return the alert store."""
-    stores = Stores.under(work_folder(spark, "backfill_alerts"), batch_id=LONG)
+    stores = Stores.under(work_folder(spark, "backfill_alerts"))
     alerts = backfill(read_table(spark, data_dir, "raw_transactions"), stores, "raw_transactions")
     return alerts.select("batch_id", *STORED_ALERT.names)
 

@@ -46,7 +46,7 @@ def day(instant: str) -> str:
 
 def interval_start(instant: str, seconds: int) -> str:
     """The start of the epoch-aligned interval that holds an instant."""
-    return f"to_timestamp(epoch_us({instant}) // {seconds * 1_000_000} * {seconds})"
+    return f"to_timestamp(floor(epoch_us({instant}) / {seconds * 1_000_000}) * {seconds})"
 
 
 def names_where(**conditions: str) -> str:

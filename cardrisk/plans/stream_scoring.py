@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.jobs.publishing import Answers, replay_files, take_in
 from cardrisk.plans import sql
-from cardrisk.plans.intake import ACCEPTED_SUBMISSIONS
+from cardrisk.plans.intake import ACCEPTED_SUBMISSIONS, FILE_RECORDS
 from cardrisk.plans.scoring import SCORED
 from cardrisk.schemas import (
     ALERT_FIELDS,
@@ -27,7 +27,7 @@ from cardrisk.sources.tables import read_table, read_tables
 from cardrisk.sources.workspace import work_folder
 from cardrisk.streaming.batching import ByBatchId, ByCount, ByInterval
 from cardrisk.streaming.recovery import recovery_drill
-from cardrisk.streaming.runner import drain, replay
+from cardrisk.streaming.replay import drain, replay
 from cardrisk.streaming.scoring import start_scoring, versioned_settings
 
 FIVE_SECONDS = ByInterval(5)
@@ -36,7 +36,7 @@ FIVE_SECONDS = ByInterval(5)
 def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the stores in 5-second batches, and return the alert store."""
     folder = work_folder(spark, "stream_score_messages")
-    stores = Stores.under(folder, **FIVE_SECONDS.field)
+    stores = Stores.under(folder, FIVE_SECONDS.schema)
     job = partial(start_scoring, stores=stores, batching=FIVE_SECONDS)
     replay(read_table(spark, data_dir, "topic_messages"), ["arrived_at"], folder, job)
     return stores.alerts.read().select("batch_start", *STORED_ALERT.names)
@@ -59,7 +59,7 @@ STREAM_SCORE_MESSAGES_SQL = f"""
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the scoring stream between its two writes, restart it, and return both stores."""
     folder = work_folder(spark, "stream_restart_recovery")
-    stores = Stores.under(folder, **FIVE_SECONDS.field)
+    stores = Stores.under(folder, FIVE_SECONDS.schema)
     job = partial(start_scoring, batching=FIVE_SECONDS)
     recovery_drill(read_table(spark, data_dir, "topic_messages"), folder, stores, job)
     transactions = stores.transactions.read().withColumn("store", F.lit("transactions"))
@@ -80,7 +80,7 @@ STREAM_RESTART_RECOVERY_SQL = f"""
 def stream_capped_catchup(spark: SparkSession, data_dir: str, cap: int = 1_000) -> DataFrame:
     """Drain the topic's backlog in batches of ``cap`` messages, and return the alerts."""
     folder, batching = work_folder(spark, "stream_capped_catchup"), ByCount(cap)
-    stores = Stores.under(folder, **batching.field)
+    stores = Stores.under(folder, batching.schema)
     job = partial(start_scoring, stores=stores, batching=batching)
     replay(read_table(spark, data_dir, "topic_messages"), ["arrived_at", "message_id"], folder, job)
     return stores.alerts.read().select("batch_no", *ALERT_FIELDS)
@@ -97,7 +97,7 @@ STREAM_CAPPED_CATCHUP_SQL = f"""
 def stream_settings_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream while the settings change, and return the alerts with their version."""
     folder = work_folder(spark, "stream_settings_changes")
-    stores = Stores.under(folder, batch_id=LONG, settings_id=LONG)
+    stores = Stores.under(folder, settings_id=LONG)
     settings = versioned_settings(lambda: read_table(spark, data_dir, "rule_settings"))
     job = partial(start_scoring, stores=stores, settings=settings, batching=ByBatchId())
     replay(read_table(spark, data_dir, "raw_transactions"), ["batch_id"], folder, job)
@@ -129,7 +129,7 @@ def stream_ingest_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into copies of the stores, admitting and scoring each new id once."""
     folder = work_folder(spark, "stream_ingest_unique")
     existing = read_tables(spark, data_dir, "stored_transactions", "stored_alerts")
-    stores = Stores.under(folder, batch_id=LONG).starting_with(*existing)
+    stores = Stores.under(folder).starting_with(*existing)
     job = partial(start_scoring, stores=stores, batching=ByBatchId(), unique_ids=True)
     # Each micro-batch scans the stored ids, so a backlog is best taken in a few large ones.
     feed = read_table(spark, data_dir, "raw_transactions")
@@ -148,7 +148,7 @@ STREAM_INGEST_UNIQUE_SQL = f"""
 def submissions_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in all submissions, stream the published ones into the stores, and return the alerts."""
     folder = work_folder(spark, "submissions_to_alerts")
-    topic, stores = FolderFeed(folder / "topic"), Stores.under(folder, **FIVE_SECONDS.field)
+    topic, stores = FolderFeed(folder / "topic"), Stores.under(folder, FIVE_SECONDS.schema)
     take_in(read_table(spark, data_dir, "submissions"), topic, Answers.under(folder), "intake")
     topic.close()
     drain(topic.subscribe(), folder, partial(start_scoring, stores=stores, batching=FIVE_SECONDS))
@@ -190,7 +190,7 @@ def all_feeds_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("file_id").isNotNull(), "replay")
         .otherwise("direct")
     )
-    stores = Stores.under(folder, **FIVE_SECONDS.field, feed=TEXT).starting_with(*existing)
+    stores = Stores.under(folder, FIVE_SECONDS.schema, feed=TEXT).starting_with(*existing)
     job = partial(
         start_scoring,
         stores=stores,
@@ -201,3 +201,22 @@ def all_feeds_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     drain(topic.subscribe().withColumn("feed", feed), folder, job)
     admitted = _admitted(stores, "batch_start")
     return admitted.select("feed", "batch_start", *TRANSACTION_FIELDS, "reasons", "score")
+
+
+_ADMITTED_FROM_ALL_FEEDS = f"""(
+    SELECT * FROM (
+        SELECT 'direct' AS feed, arrived_at, {sql.FIELDS} FROM {sql.PARSED_MESSAGES}
+        UNION ALL SELECT 'intake', received_at, {sql.FIELDS} FROM {ACCEPTED_SUBMISSIONS}
+        UNION ALL
+        SELECT 'replay', coalesce(max(event_time) OVER (PARTITION BY file_id), to_timestamp(0)),
+            {sql.FIELDS}
+        FROM {FILE_RECORDS})
+    QUALIFY if(transaction_id IS NULL, feed = 'intake', NOT {sql.IS_STORED} AND row_number() OVER (
+        PARTITION BY transaction_id
+        ORDER BY {sql.interval_start("arrived_at", 5)}, event_time, {sql.FIELDS},
+            feed <> 'direct', arrived_at, feed) = 1))"""
+
+# An id that the job assigns is null here.
+ALL_FEEDS_TO_STORES_SQL = f"""
+    SELECT feed, batch_start, {sql.FIELDS}, reasons, score
+    FROM {_scored_by_interval(_ADMITTED_FROM_ALL_FEEDS, "arrived_at")}"""

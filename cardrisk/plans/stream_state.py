@@ -1,6 +1,5 @@
 """Replay tables through the stream jobs that clean, window, join and summarise."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -16,18 +15,16 @@ from cardrisk.plans import sql
 from cardrisk.plans.intake import INTAKE_SUBMISSIONS_SQL, SUBMISSION_ERRORS_SQL
 from cardrisk.plans.learning import TRAINING_CUT
 from cardrisk.schemas import RAW_TRANSACTION, TEXTS, TRANSACTION_FIELDS
-from cardrisk.sources.feeds import FolderFeed, delivery_count
+from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore
 from cardrisk.sources.tables import read_table, read_tables, stream_table
 from cardrisk.sources.workspace import work_folder
 from cardrisk.streaming import hygiene, notifications, profiles, velocity
 from cardrisk.streaming.predictions import start_model_scoring
-from cardrisk.streaming.runner import Schedule, drain, replay
+from cardrisk.streaming.replay import Job, drain, replay, replay_together
 
 
-def _output_of(
-    job: Callable, table: DataFrame, order: str, label: str, schema: StructType
-) -> DataFrame:
+def _output_of(job: Job, table: DataFrame, order: str, label: str, schema: StructType) -> DataFrame:
     """Replay a table through a job with one ``output`` store, and read that store."""
     folder = work_folder(table.sparkSession, label)
     output = ParquetStore(folder / "output", schema)
@@ -222,17 +219,10 @@ def stream_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts, stored = read_tables(spark, data_dir, "stored_alerts", "stored_transactions")
     alerts = alerts.select("transaction_id", "detected_at", "reasons", "score")
     stored = stored.select("transaction_id", "ingested_at", "merchant", "event_time")
-    folder, parts = work_folder(spark, "alert_context"), max(map(delivery_count, (alerts, stored)))
-    alert_feed = FolderFeed(folder / "alert_feed", alerts.schema)
-    stored_feed = FolderFeed(folder / "transaction_feed", stored.schema)
+    folder = work_folder(spark, "alert_context")
     output = ParquetStore(folder / "output", notifications.ALERT_WITH_CONTEXT)
-    for _ in zip(
-        alert_feed.deliver(alerts, ["detected_at"], parts),
-        stored_feed.deliver(stored, ["ingested_at"], parts),
-    ):
-        notifications.start_alert_context(
-            alert_feed.subscribe(), stored_feed.subscribe(), Schedule(folder / "checkpoint"), output
-        ).awaitTermination()
+    job = partial(notifications.start_alert_context, output=output)
+    replay_together([(alerts, ["detected_at"]), (stored, ["ingested_at"])], folder, job)
     return output.read()
 
 

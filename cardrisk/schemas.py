@@ -57,6 +57,7 @@ COPIED_FIELDS = ("card_id", "user_id", "amount", "currency", "country")
 ALERT_FIELDS = ("transaction_id", *COPIED_FIELDS, "reasons", "score")
 
 RAW_TRANSACTION = record(TRANSACTION, arrived_at=INSTANT, batch_id=LONG)
+BATCH_ID = pick(RAW_TRANSACTION, "batch_id")
 STORED_TRANSACTION = record(TRANSACTION, ingested_at=INSTANT)
 STORED_ALERT = record(
     pick(TRANSACTION, "transaction_id", *COPIED_FIELDS),

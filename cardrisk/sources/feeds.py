@@ -21,9 +21,6 @@ MIN_ROWS_PER_FILE = 5_000
 MAX_ROWS_PER_FILE = 5_000_000
 MAX_DELIVERY_FILES = 100_000
 
-# A stateful job holds a micro-batch in its state store, so deliveries are kept to this size.
-DELIVERED_ROWS_PER_CORE = 250_000
-
 
 class Feed(Protocol):
     """A topic on a broker, or a folder that plays the part of one."""
@@ -86,14 +83,16 @@ class FolderFeed:
         """Everything published so far, as a table."""
         return records_of(self._load(self.folder.spark.read))
 
-    def deliver(self, table: DataFrame, order: Sequence[str], parts: int) -> Iterator[int]:
-        """Publish a table in ``order``, one of ``parts`` equal parts per step, then close.
+    def deliver(
+        self, table: DataFrame, order: Sequence[str], parts: int, rows: int
+    ) -> Iterator[int]:
+        """Publish a table of about ``rows`` rows in ``order``, one part per step, then close.
 
         The table is shuffled and written once, by all cores; a step only renames a folder.
         """
         self._check_open()
         cores = self.folder.spark.sparkContext.defaultParallelism
-        rows_per_part = table.count() / parts
+        rows_per_part = rows / parts
         files = max(
             min(cores, int(rows_per_part / MIN_ROWS_PER_FILE), MAX_DELIVERY_FILES // parts),
             math.ceil(rows_per_part / MAX_ROWS_PER_FILE),
@@ -111,9 +110,3 @@ class FolderFeed:
                 pending.discard()
                 self.close()
             yield part
-
-
-def delivery_count(table: DataFrame, at_least: int = 2) -> int:
-    """How many deliveries keep each micro-batch of a table within the cluster's means."""
-    capacity = DELIVERED_ROWS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-    return max(at_least, math.ceil(table.count() / capacity))

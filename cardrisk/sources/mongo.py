@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardrisk.schemas import LONG, STORED_ALERT, STORED_TRANSACTION, TEXT, WIRE_NAMES, record
+from cardrisk.schemas import BATCH_ID, STORED_ALERT, STORED_TRANSACTION, TEXT, WIRE_NAMES, record
 from cardrisk.sources.stores import Store, Stores
 from cardrisk.sources.tables import conform
 
@@ -70,6 +70,6 @@ def mongo_stores(
 ) -> Stores:
     """The two collections that a scoring job writes."""
     return Stores(
-        MongoStore(spark, uri, database, transactions, record(STORED_TRANSACTION, batch_id=LONG)),
+        MongoStore(spark, uri, database, transactions, record(STORED_TRANSACTION, BATCH_ID)),
         MongoStore(spark, uri, database, alerts, STORED_ALERT),
     )

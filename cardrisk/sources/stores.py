@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from cardrisk.operators.groups import first_per_key
-from cardrisk.schemas import LONG, STORED_ALERT, STORED_TRANSACTION, TEXT, record
+from cardrisk.schemas import BATCH_ID, LONG, STORED_ALERT, STORED_TRANSACTION, TEXT, record
 from cardrisk.sources.folders import Folder, Scratch
 from cardrisk.sources.tables import conform, no_rows
 from cardrisk.sources.workspace import write_counted
@@ -153,12 +153,12 @@ class Stores:
     progress: Store | None = None
 
     @classmethod
-    def under(cls, folder: Folder, **extra: DataType) -> Stores:
-        """Parquet stores in one folder that also keep ``extra`` columns, such as the batch."""
+    def under(cls, folder: Folder, batch: StructType = BATCH_ID, **extra: DataType) -> Stores:
+        """Parquet stores in one folder. Rows keep their ``batch`` and any ``extra`` columns."""
         return cls(
-            ParquetStore(folder / "transactions", record(STORED_TRANSACTION, **extra)),
-            ParquetStore(folder / "alerts", record(STORED_ALERT, **extra)),
-            ParquetStore(folder / "progress", record(**extra, alerts=LONG)),
+            ParquetStore(folder / "transactions", record(STORED_TRANSACTION, batch, **extra)),
+            ParquetStore(folder / "alerts", record(STORED_ALERT, batch, **extra)),
+            ParquetStore(folder / "progress", record(batch, alerts=LONG)),
         )
 
     def starting_with(self, transactions: DataFrame, alerts: DataFrame) -> Stores:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from cardrisk.functions.times import SECOND, floor_div, slot_start
 from cardrisk.operators.ordering import with_position
@@ -27,9 +27,9 @@ class Batching(ABC):
     kind: DataType = LONG
 
     @property
-    def field(self) -> dict[str, DataType]:
+    def schema(self) -> StructType:
         """The batch column, as stores take it."""
-        return {self.column: self.kind}
+        return record(**{self.column: self.kind})
 
     @abstractmethod
     def start(self, stream: DataFrame, handle: Handler, schedule: Schedule) -> StreamingQuery:
@@ -60,7 +60,7 @@ class ByData(Batching):
 
     def start(self, stream: DataFrame, handle: Handler, schedule: Schedule) -> StreamingQuery:
         plain = records_of(stream).drop(self.column).schema
-        waiting = CarryOver(schedule, record(plain, **self.field))
+        waiting = CarryOver(schedule, record(plain, self.schema))
 
         def whole_batches(batch: MicroBatch) -> None:
             rows = self.label(records_of(batch.rows), waiting.load(batch))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.functions.times import SECOND, event_micros, seconds_between
-from cardrisk.jobs.publishing import Answers, take_in
+from cardrisk.jobs.publishing import Answers, judged, publish_and_answer
 from cardrisk.operators.trailing import Measure, with_trailing
 from cardrisk.operators.uniqueness import one_per_id
 from cardrisk.operators.validation import is_accepted, validate
@@ -29,9 +29,9 @@ def start_intake(
     """Validate, publish and answer submissions as they come in."""
 
     def handle(batch: MicroBatch) -> None:
-        take_in(batch.rows, topic, answers, batch.write_id)
+        publish_and_answer(batch.rows, topic, answers, batch.write_id)
 
-    return start(records_of(submissions), handle, schedule)
+    return start(judged(records_of(submissions)), handle, schedule)
 
 
 def start_validation(

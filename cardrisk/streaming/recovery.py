@@ -1,16 +1,15 @@
 """A drill that shows on real data that the scoring job recovers from its worst moment to stop."""
 
-from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.sources.feeds import FolderFeed, delivery_count
+from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import Store, Stores
-from cardrisk.streaming.runner import Schedule
+from cardrisk.streaming.replay import Job, delivery_count, drain
 
 
 class PlannedStop(Exception):
@@ -32,34 +31,30 @@ class UnavailableStore(Store):
         raise PlannedStop(f"stopped before the write {write_id}")
 
 
-def recovery_drill(
-    messages: DataFrame,
-    folder: Folder,
-    stores: Stores,
-    job: Callable[[DataFrame, Schedule, Stores], StreamingQuery],
-) -> None:
+def recovery_drill(messages: DataFrame, folder: Folder, stores: Stores, job: Job) -> None:
     """Replay messages through a scoring job that fails once between its two writes.
 
     The job finishes a first delivery. On the second it stores the transactions and fails before the
     alerts. A third arrives while it is down. It then drains the rest, and starts once more with
     nothing to do. The stores must end up as after an unbroken run.
     """
-    feed = FolderFeed(folder / "feed", messages.schema)
+    feed, rows = FolderFeed(folder / "feed", messages.schema), messages.count()
 
-    def drain(into: Stores) -> None:
-        job(feed.subscribe(), Schedule(folder / "checkpoint"), into).awaitTermination()
+    def run(into: Stores) -> None:
+        drain(feed.subscribe(), folder, partial(job, stores=into))
 
-    def drain_until_alerts() -> None:
+    def run_until_alerts() -> None:
         alerts = UnavailableStore(stores.alerts)
         try:
-            drain(replace(stores, alerts=alerts))
+            run(replace(stores, alerts=alerts))
         except StreamingQueryException:
             if not alerts.refused:
                 raise
 
-    for delivery in feed.deliver(messages, ["arrived_at"], delivery_count(messages, 3)):
+    parts = delivery_count(folder.spark, rows, at_least=3)
+    for delivery in feed.deliver(messages, ["arrived_at"], parts, rows):
         if delivery == 1:
-            drain_until_alerts()
+            run_until_alerts()
         else:
-            drain(stores)
-    drain(stores)
+            run(stores)
+    run(stores)

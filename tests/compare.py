@@ -14,7 +14,12 @@ from cardrisk.plans.catalog import PLANS, expected_sql
 from cardrisk.schemas import TABLES
 
 STAMPED_WITH_THE_CLOCK = {"backfill_alerts", "stream_score_messages"}
-ASSIGNING_IDS = {"intake_submissions", "stream_intake_submissions", "submissions_to_alerts"}
+ASSIGNING_IDS = {
+    "all_feeds_to_stores",
+    "intake_submissions",
+    "stream_intake_submissions",
+    "submissions_to_alerts",
+}
 
 UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
 

@@ -8,7 +8,7 @@ from cardrisk.analytics.estimates import QUANTILES, IdFilter, merchant_reach
 from cardrisk.plans import sql
 from cardrisk.plans.catalog import PLANS
 from cardrisk.streaming import profiles
-from cardrisk.streaming.runner import replay
+from cardrisk.streaming.replay import replay
 from tests.compare import records, run_sql
 from tests.rows import START, at, by_key, frame, txn
 

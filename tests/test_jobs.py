@@ -11,7 +11,7 @@ from cardrisk.jobs.publishing import Answers, replay_files, take_in
 from cardrisk.operators.validation import is_accepted
 from cardrisk.operators.wire import decode
 from cardrisk.plans.upkeep import TIGHTENED
-from cardrisk.schemas import ALERT_FIELDS, LONG, REPLAY_FILE, SKIPPED_FILE, TRANSACTION_FIELDS
+from cardrisk.schemas import ALERT_FIELDS, REPLAY_FILE, SKIPPED_FILE, TRANSACTION_FIELDS
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore, Stores
 from cardrisk.sources.tables import read_table
@@ -50,7 +50,7 @@ def test_replay_keeps_unknown_fields_and_reports_skipped_files(spark, folder):
 
 
 def test_a_second_backfill_adds_nothing(read, folder):
-    feed, stores = read("raw_transactions"), Stores.under(folder, batch_id=LONG)
+    feed, stores = read("raw_transactions"), Stores.under(folder)
     first = bag(ingest.backfill(feed, stores, "week"))
     assert bag(ingest.backfill(feed, stores, "week")) == first
     stored = stores.transactions.read().filter(F.col("ingested_at").isNotNull())

@@ -87,7 +87,7 @@ def test_a_keyed_store_shows_each_keys_latest_row(spark, folder):
 
 def test_deliveries_come_in_order_and_close_the_feed(spark, folder):
     feed, seen = FolderFeed(folder, IDS), []
-    for _ in feed.deliver(spark.range(90).sort(F.hash("id")), ["id"], 3):
+    for _ in feed.deliver(spark.range(90).sort(F.hash("id")), ["id"], parts=3, rows=90):
         seen.append(column(feed.read(), "id"))
     assert all(ids == list(range(len(ids))) for ids in seen)
     assert 0 < len(seen[0]) < len(seen[1]) < len(seen[2]) == 90

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardrisk.operators.wire import encode
-from cardrisk.schemas import DEAD_LETTER, LOGGED_MESSAGE, LONG, RAW_TRANSACTION, SETTINGS_VERSION
+from cardrisk.schemas import DEAD_LETTER, LOGGED_MESSAGE, RAW_TRANSACTION, SETTINGS_VERSION
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore, Stores, new_write_id
 from cardrisk.streaming.batching import ByBatchId, ByCount, ByInterval, ByTrigger
@@ -23,7 +23,7 @@ class Rig:
     def __init__(self, folder, batching=ByTrigger(), schema=RAW_TRANSACTION, **options):
         self.spark = folder.spark
         self.feed = FolderFeed(folder / "feed", schema)
-        self.stores = Stores.under(folder, **batching.field)
+        self.stores = Stores.under(folder, batching.schema)
         self.schedule = Schedule(folder / "checkpoint")
         self.options = options | {"batching": batching}
 
@@ -137,11 +137,11 @@ def test_a_running_stream_picks_up_new_settings_and_forgets_old_carry_over(spark
 
 def test_the_drill_stops_between_the_writes_and_rereads_only_that_batch(spark, folder):
     feed = frame(spark, [txn(str(n), amount=1e6, arrived_at=at(n)) for n in range(30)])
-    stores, before_start, queries = Stores.under(folder, batch_id=LONG), [], []
+    stores, before_start, queries = Stores.under(folder), [], []
 
-    def observed(stream, schedule, into):
+    def observed(stream, schedule, stores):
         before_start.append((stores.transactions.read().count(), stores.alerts.read().count()))
-        queries.append(start_scoring(stream, schedule, into))
+        queries.append(start_scoring(stream, schedule, stores))
         return queries[-1]
 
     recovery_drill(feed, folder, stores, observed)

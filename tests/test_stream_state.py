@@ -9,7 +9,7 @@ from cardrisk.session import session_settings
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore, new_write_id
 from cardrisk.sources.tables import read_table
-from cardrisk.streaming import hygiene, notifications, profiles, velocity
+from cardrisk.streaming import hygiene, notifications, profiles, replay, velocity
 from cardrisk.streaming.runner import Schedule
 from tests.compare import bag, check_against_sql, run_sql
 from tests.rows import alert, at, by_key, column, frame, txn
@@ -60,7 +60,7 @@ def fail_once_after(monkeypatch, store, method: str) -> None:
     [
         "stream_score_messages",
         "stream_capped_catchup",
-        "stream_ingest_unique",
+        "stream_settings_changes",
         "stream_sliding_card_counts",
         "stream_card_sessions",
         "stream_velocity_alerts",
@@ -71,8 +71,7 @@ def fail_once_after(monkeypatch, store, method: str) -> None:
     ],
 )
 def test_more_cuts_give_the_same_result(spark, awkward_dir, monkeypatch, name):
-    deliver = FolderFeed.deliver
-    monkeypatch.setattr(FolderFeed, "deliver", lambda *given: deliver(*given[:-1], parts=9))
+    monkeypatch.setattr(replay, "delivery_count", lambda *_: 9)
     check_against_sql(spark, name, awkward_dir)
 
 
