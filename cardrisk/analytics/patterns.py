@@ -104,7 +104,8 @@ def common_purchase_points(
     rows = with_label(timed(stored), verdicts).fillna({"is_fraud": False})
     rows = materialize(rows.select("card_id", "merchant", "event_time", "is_fraud"))
     visits = rows.filter(F.col("merchant").isNotNull() & ~F.col("is_fraud"))
-    frauds, reach = rows.filter("is_fraud").withColumn("point", event_micros()), within_days * DAY
+    frauds = rows.filter("is_fraud").withColumn("point", event_micros())
+    reach = within_days * DAY
     merchants = (
         with_mark_ahead(visits, frauds, ["card_id"], reach, "fraud_follows", inclusive=False)
         .groupBy("merchant", "card_id")

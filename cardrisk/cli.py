@@ -321,8 +321,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command is None:
-        for name, plan in PLANS.items():
-            print(f"{name:30s}{plan.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:30s}{PLANS[name].__doc__.splitlines()[0]}" for name in PLANS))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cardrisk").setLevel(logging.INFO)

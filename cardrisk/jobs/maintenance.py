@@ -21,6 +21,12 @@ from cardrisk.sources.workspace import materialize, materialize_counted
 # at a time also has a batch column, which callers should add to the scope.
 INGESTION = ("ingested_at",)
 
+_ID_BLOOM_FILTERS = {
+    "parquet.bloom.filter.enabled#transaction_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(4 * 2**20),
+}
+
 
 def _scored_history(stored: DataFrame, settings: RuleSettings, scope: Sequence[str]) -> DataFrame:
     """Score the stored batches again. Rows that were imported outside a batch are left out."""
@@ -102,11 +108,13 @@ def compact_alerts(alerts: ParquetStore) -> DataFrame:
 def cluster_transactions(transactions: ParquetStore) -> None:
     """Rewrite the store in order of card and time.
 
-    This merges the small files that a stream leaves, and lets a read of one card skip nearly all
-    files by their statistics, as an index would.
+    This merges the small files that a stream leaves, and stands in for two indexes: a read of one
+    card skips nearly all files by their statistics, and a read of one id by their Bloom filters.
     """
     order = ["card_id", "event_time"]
-    transactions.rewrite(lambda rows: spread_in_order(rows, order).sortWithinPartitions(*order))
+    transactions.rewrite(
+        lambda rows: spread_in_order(rows, order).sortWithinPartitions(*order), **_ID_BLOOM_FILTERS
+    )
 
 
 def export_pages(

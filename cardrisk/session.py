@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library's jobs."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def open_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The jobs also run under any other, whatever its time zone."""
@@ -28,14 +31,15 @@ def open_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block. A stream started inside keeps them."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    with _changing_settings:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

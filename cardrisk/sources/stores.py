@@ -102,7 +102,7 @@ class ParquetStore(Store):
             rows = rows.filter(F.col("write_id") != without)
         return rows.drop("write_id")
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], **parquet_options: str) -> None:
         """Replace the content by ``change(content)``. A stop midway leaves the old content.
 
         Writers should pause meanwhile. If one is seen to have written, the rewrite is abandoned.
@@ -110,8 +110,8 @@ class ParquetStore(Store):
         number = self._versions()[-1]
         writes = self._version(number).names("write_id=")
         pending = pending_in(self.folder)
-        changed = conform(change(self.read()), self.schema)
-        changed.write.parquet((pending / write_folder_name(new_write_id("rewrite"))).path)
+        writer = conform(change(self.read()), self.schema).write.options(**parquet_options)
+        writer.parquet((pending / write_folder_name(new_write_id("rewrite"))).path)
         if self._version(number).names("write_id=") != writes:
             pending.discard()
             raise RuntimeError(f"{self.folder.path} was written to while it was being rewritten")
@@ -135,9 +135,9 @@ class KeyedStore:
         """Set the rows of some keys. ``revision`` must rise from one write to the next."""
         self._revisions.append(rows.withColumn("revision", F.lit(revision)), write_id)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The current row of every key, as if the write ``without`` had not happened."""
-        return self._newest(self._revisions.read(without)).drop("revision")
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self._revisions.read()).drop("revision")
 
     def compact(self) -> None:
         """Leave out superseded rows, so that reads stay cheap."""

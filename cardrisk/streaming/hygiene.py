@@ -1,5 +1,7 @@
 """Jobs that clean a stream before it is scored: intake, validation, resends and late rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +58,7 @@ def start_deduplication(
     """
     rows = records_of(stream).filter(has_id())
     # An id expires one delay after its arrival, by a watermark that itself lags by one delay.
-    delay = f"{-(-retention_seconds // 2)} seconds"
+    delay = f"{math.ceil(retention_seconds / 2)} seconds"
     new_ids = (
         combined_in_task(rows, ["transaction_id"], {"arrived_at": "min"})
         .withWatermark("arrived_at", delay)

@@ -13,7 +13,7 @@ from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import KeyedStore
 from cardrisk.sources.workspace import cached
-from cardrisk.streaming.runner import MicroBatch, Schedule, start
+from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start
 
 CARD_PROFILE = record(
     card_id=TEXT,
@@ -76,9 +76,8 @@ def _merged_summaries(counts: DataFrame, summaries: DataFrame, counters: int) ->
     The count of the first key that doesn't fit is taken off all others. Whatever the order of
     merges, a counter then falls short by at most ``rows / (counters + 1)``.
     """
-    touched = summaries.join(counts.select(*_DAY_AND_KIND).distinct(), _DAY_AND_KIND, "left_semi")
     sums = (
-        counts.unionByName(touched.select(*_DAY_AND_KIND, F.inline("counters")))
+        counts.unionByName(summaries.select(*_DAY_AND_KIND, F.inline("counters")))
         .groupBy(*_DAY_AND_KIND, "key_value")
         .agg(F.sum("count").alias("count"))
     )
@@ -92,9 +91,13 @@ def _merged_summaries(counts: DataFrame, summaries: DataFrame, counters: int) ->
     )
     sizes = (
         counts.withColumnRenamed("count", "rows")
-        .unionByName(touched, allowMissingColumns=True)
+        .unionByName(summaries, allowMissingColumns=True)
         .groupBy(*_DAY_AND_KIND)
-        .agg(F.sum("rows").alias("rows"), total("max_error").alias("max_error"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            total("max_error").alias("max_error"),
+            (F.count("key_value") > 0).alias("changed"),
+        )
     )
     cut = F.col("cut")
     kept = F.transform(
@@ -113,11 +116,12 @@ def start_hot_keys(
     keys = stream.select(
         utc_day("arrived_at").alias("arrival_day"), kinds.alias("key_kind", "key_value")
     ).filter(F.col("key_value").isNotNull())
+    so_far = CarryOver(schedule, HOT_KEY_SUMMARY)
 
     def handle(batch: MicroBatch) -> None:
         with cached(batch.rows.groupBy(*_DAY_AND_KIND, "key_value").count()) as counts:
-            merged = _merged_summaries(counts, summaries.read(without=batch.write_id), counters)
-            summaries.upsert(merged, batch.write_id, batch.number)
+            merged = so_far.save(_merged_summaries(counts, so_far.load(batch), counters), batch)
+        summaries.upsert(merged.filter("changed"), batch.write_id, batch.number)
 
     return start(keys, handle, schedule)
 

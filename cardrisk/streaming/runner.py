@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,21 +55,23 @@ def start(
     off, and with it the splitting of hot join keys.
     """
     spark = stream.sparkSession
+    stream_id: Future[str] = Future()
 
     def run(fresh: DataFrame, number: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with transient_tables():
             rows, count = materialize_counted(fresh, session=spark)
             if count:
                 log.info("micro-batch %d of %s: %d rows", number, schedule.checkpoint.path, count)
-                handle(MicroBatch(rows, number, f"{stream_id}-{number:010d}"))
+                handle(MicroBatch(rows, number, f"{stream_id.result()}-{number:010d}"))
 
     writer = stream.writeStream.foreachBatch(run).outputMode(mode)
     if schedule.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.every_seconds} seconds")
-    return writer.start(checkpointLocation=schedule.checkpoint.path)
+    query = writer.start(checkpointLocation=schedule.checkpoint.path)
+    stream_id.set_result(query.id)
+    return query
 
 
 def start_appending(stream: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -98,13 +101,14 @@ class CarryOver:
             return no_rows(self._folder.spark, self.schema)
         return self._table(latest).read(self.schema)
 
-    def save(self, rows: DataFrame, batch: MicroBatch) -> None:
-        """Replace the table, and remove copies from this run that no retry can need any more."""
-        if self._table(batch.number).exists():
-            return
-        table = pending_in(self._folder)
-        conform(rows, self.schema).write.parquet(table.path)
-        table.publish_as(self._table(batch.number))
-        self._written.append(table)
-        while len(self._written) > 2:
-            self._written.pop(0).discard()
+    def save(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Replace the table and read it back. This run's copies go once no retry can need them."""
+        target = self._table(batch.number)
+        if not target.exists():
+            table = pending_in(self._folder)
+            conform(rows, self.schema).write.parquet(table.path)
+            table.publish_as(target)
+            self._written.append(table)
+            if len(self._written) > 2:
+                self._written.pop(0).discard()
+        return target.read(self.schema)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import uuid
 from datetime import UTC, datetime
 
@@ -84,6 +85,40 @@ def test_each_dropped_message_has_its_cause(spark):
     assert decode(messages(spark, *causes)).isEmpty()
 
 
+def mutations(text: str, count: int) -> list[str]:
+    """Copies of a text, each with one or two pieces put in, swapped in or taken out."""
+    draw, found = random.Random(0), set()
+    pieces = ["", *'{}[]",:\\/ \n\t\x00-+.eE01', "null", "NaN", "Infinity", "INF", "true", "//"]
+    while len(found) < count:
+        changed = text
+        for _ in range(draw.choice([1, 2])):
+            at = draw.randrange(len(changed) + 1)
+            changed = changed[:at] + draw.choice(pieces) + changed[at + draw.choice([0, 1, 4]) :]
+        found.add(changed)
+    return sorted(found)
+
+
+def parsed(text: str):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+def test_a_message_is_malformed_exactly_if_pythons_parser_refuses_it(spark):
+    texts = mutations('{"card_id": "a\\u00e9", "amount": 12.5, "x": [NaN, {"y": "z"}]}', 20_000)
+    causes = by_key(dead_letters(messages(spark, *map(str.encode, texts))), "cause", "msg_value")
+    refused = {text for text in texts if not isinstance(parsed(text), dict)}
+    assert {text for text in texts if causes[text.encode()] == "malformed"} ^ refused == set()
+
+
+def test_a_file_is_broken_exactly_if_pythons_parser_refuses_it(spark):
+    texts = mutations('[{"card_id": "a", "amount": 12.5}, 3, [], {"x": {"y": "z"}}]', 10_000)
+    files = frame(spark, [{"file_name": text, "file_text": text} for text in texts], REPLAY_FILE)
+    broken = column(split_files(files).filter("status = 'broken'"), "file_name")
+    assert set(broken) ^ {text for text in texts if not isinstance(parsed(text), list)} == set()
+
+
 def test_a_bad_value_spoils_only_its_own_field(spark):
     values = [
         b'{"amount": "12.5", "timestamp": "soon", "transaction_id": 7, "country": "de"}',
