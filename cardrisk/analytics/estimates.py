@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.analytics.evidence import by_reason
+from cardrisk.folders import Folder
 from cardrisk.functions.times import utc_day
 from cardrisk.functions.values import currency_code, is_payment
 from cardrisk.operators.groups import attach
 from cardrisk.schemas import BYTES, DATE, LONG, TEXT, record
 from cardrisk.settings import DEFAULTS, RuleSettings
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import ParquetStore
 
 # 2**14 registers: at most 16 KiB per sketch, with a standard error of 0.8%.

@@ -10,7 +10,7 @@ from cardrisk.operators.ordering import with_previous
 from cardrisk.operators.trailing import Measure, row_count, with_mark_ahead, with_trailing
 from cardrisk.operators.velocity import timed
 from cardrisk.settings import DEFAULTS, RuleSettings
-from cardrisk.sources.workspace import materialize
+from cardrisk.workspace import materialize
 
 
 def split_payments(stored: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:

@@ -18,7 +18,7 @@ from cardrisk.functions.values import country_code, is_finite
 from cardrisk.operators.ordering import with_running_sums
 from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.sources.tables import listed_values
-from cardrisk.sources.workspace import materialize
+from cardrisk.workspace import materialize
 
 AMOUNT_BANDS = (0, 10, 100, 1_000, 10_000)
 HOUR_BANDS = (0, 6, 12, 18)

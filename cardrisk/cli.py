@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.folders import Folder
 from cardrisk.functions.times import ISO_MICROS
 from cardrisk.jobs import ingest, maintenance, publishing
 from cardrisk.operators import reads
@@ -17,16 +18,15 @@ from cardrisk.schemas import DEAD_LETTER, RAW_TRANSACTION, SKIPPED_FILE, SUBMISS
 from cardrisk.session import open_session
 from cardrisk.settings import RuleSettings
 from cardrisk.sources.feeds import Feed, FolderFeed
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.kafka import KafkaFeed, SaslLogin
 from cardrisk.sources.mongo import mongo_stores
 from cardrisk.sources.stores import ParquetStore, Store, Stores, new_write_id
 from cardrisk.sources.tables import read_replay_files
-from cardrisk.sources.workspace import transient_tables
 from cardrisk.streaming.hygiene import start_intake
 from cardrisk.streaming.live import TRIGGER_SECONDS, running_live
 from cardrisk.streaming.runner import Schedule
 from cardrisk.streaming.scoring import start_scoring
+from cardrisk.workspace import transient_tables
 
 # Secrets come from the environment, so that they don't show in process lists.
 KAFKA_PASSWORD = "CARDRISK_KAFKA_PASSWORD"

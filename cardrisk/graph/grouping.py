@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.graph.arcs import look_up
-from cardrisk.sources.workspace import materialize, materialize_counted
+from cardrisk.workspace import materialize, materialize_counted
 
 
 def _between_groups(arcs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from cardrisk.graph.arcs import both_ways, degrees, look_up
 from cardrisk.graph.grouping import communities, connected_components
 from cardrisk.graph.paths import diffuse, nearest_sources, two_core
 from cardrisk.operators.groups import attach
-from cardrisk.sources.workspace import materialize
+from cardrisk.workspace import materialize
 
 _ID_COLUMNS = {"card": "card_id", "user": "user_id", "merchant": "merchant"}
 

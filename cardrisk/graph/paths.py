@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.graph.arcs import degrees, look_up, without_nodes
-from cardrisk.sources.workspace import materialize, materialize_counted
+from cardrisk.workspace import materialize, materialize_counted
 
 # Plain pruning goes on for as long as a pass removes this share of the arcs.
 _BRISK_PRUNING = 0.15

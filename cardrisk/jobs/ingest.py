@@ -12,7 +12,7 @@ from cardrisk.operators.uniqueness import one_per_id, stored_ids, unseen
 from cardrisk.operators.wire import has_id, split_files
 from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.sources.stores import Store, Stores, new_write_id
-from cardrisk.sources.workspace import cached, materialize
+from cardrisk.workspace import cached, materialize
 
 Scorer = Callable[[DataFrame, Sequence[str]], DataFrame]
 

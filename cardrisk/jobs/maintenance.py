@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.folders import Folder
 from cardrisk.functions.times import ISO_MICROS
 from cardrisk.operators.groups import attach_salted, first_per_key
 from cardrisk.operators.ordering import spread_in_order
@@ -13,9 +14,8 @@ from cardrisk.operators.reads import MAX_LIMIT, alert_content_order, all_transac
 from cardrisk.operators.scoring import raise_alerts, score_batches
 from cardrisk.schemas import ALERT_FIELDS
 from cardrisk.settings import DEFAULTS, RuleSettings
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import ParquetStore, Store, new_write_id
-from cardrisk.sources.workspace import materialize, materialize_counted
+from cardrisk.workspace import materialize, materialize_counted
 
 # Stored rows of one micro-batch share their ingestion time. A store that was filled many batches
 # at a time also has a batch column, which callers should add to the scope.

@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.folders import Folder
 from cardrisk.operators.groups import attach
 from cardrisk.operators.validation import check_submissions, is_accepted
 from cardrisk.operators.wire import encode, file_messages, split_files
 from cardrisk.schemas import RECEIPT, REJECTION
 from cardrisk.sources.feeds import Feed
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import ParquetStore, Store
-from cardrisk.sources.workspace import materialize
+from cardrisk.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.analytics.evidence import labels, with_alert_score, with_label
+from cardrisk.folders import Folder
 from cardrisk.models.features import NO_VALUE, context_traits, row_traits, with_context
 from cardrisk.schemas import DOUBLE, TEXT, record
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import listed_values
-from cardrisk.sources.workspace import materialize
+from cardrisk.workspace import materialize
 
 PREDICTION = record(transaction_id=TEXT, probability=DOUBLE)
 

@@ -10,7 +10,7 @@ from cardrisk.analytics.evidence import with_alert_score, with_label
 from cardrisk.functions.values import total
 from cardrisk.operators.rules import WEIGHTS
 from cardrisk.schemas import DOUBLE
-from cardrisk.sources.workspace import materialize, materialize_counted
+from cardrisk.workspace import materialize, materialize_counted
 
 
 def learn_rule_weights(

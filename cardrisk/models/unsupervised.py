@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.values import country_code, is_payment
 from cardrisk.models.features import row_traits
 from cardrisk.operators.groups import attach
-from cardrisk.sources.workspace import materialize
+from cardrisk.workspace import materialize
 
 ANOMALY_TRAITS = ("amount_band", "hour_of_day", "country_code")
 BEHAVIOUR = ("log_count", "mean_log_amount", "away_share")

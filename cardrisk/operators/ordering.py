@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.times import floor_div
 from cardrisk.functions.values import total
-from cardrisk.sources.workspace import materialize
+from cardrisk.workspace import materialize
 
 Order = Sequence[Column | str]
 

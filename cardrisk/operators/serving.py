@@ -16,7 +16,7 @@ from cardrisk.operators import reads
 from cardrisk.operators.groups import attach, attach_salted
 from cardrisk.operators.ordering import key_extents, with_position
 from cardrisk.schemas import REFUSED_REQUEST, STORED_TRANSACTION
-from cardrisk.sources.workspace import materialize
+from cardrisk.workspace import materialize
 
 GET_TRANSACTION = "get_transaction"
 LIST_TRANSACTIONS = "list_transactions"

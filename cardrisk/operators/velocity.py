@@ -7,12 +7,7 @@ from cardrisk.functions.times import SECOND, event_micros, micros_between, slot
 from cardrisk.operators.groups import attach_salted
 from cardrisk.operators.rules import CARD_USES, apply_rules, card_rules, standard_rules
 from cardrisk.operators.scoring import with_card_uses
-from cardrisk.operators.trailing import (
-    row_count,
-    trailing_by_point,
-    with_mark_ahead,
-    with_trailing,
-)
+from cardrisk.operators.trailing import row_count, trailing_by_point, with_mark_ahead, with_trailing
 from cardrisk.settings import DEFAULTS, RuleSettings
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardrisk.analytics import estimates
 from cardrisk.sources.stores import ParquetStore
 from cardrisk.sources.tables import read_table, read_tables
-from cardrisk.sources.workspace import work_folder
+from cardrisk.workspace import work_folder
 
 
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from cardrisk.schemas import (
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore
 from cardrisk.sources.tables import read_table, read_tables
-from cardrisk.sources.workspace import work_folder
+from cardrisk.workspace import work_folder
 
 
 def submission_errors(spark: SparkSession, data_dir: str) -> DataFrame:

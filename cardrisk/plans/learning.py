@@ -8,7 +8,7 @@ from cardrisk.analytics.evidence import with_label
 from cardrisk.models import classifier, rule_models, unsupervised
 from cardrisk.plans import sql
 from cardrisk.sources.tables import read_table, read_tables
-from cardrisk.sources.workspace import save_report, work_folder
+from cardrisk.workspace import save_report, work_folder
 
 # Models learn from what was known at this moment, and score what came later.
 TRAINING_CUT = datetime(2025, 9, 22, tzinfo=UTC)

@@ -8,7 +8,7 @@ from cardrisk.jobs.maintenance import export_pages
 from cardrisk.operators import reads, serving
 from cardrisk.plans import sql
 from cardrisk.sources.tables import read_table, read_tables
-from cardrisk.sources.workspace import save_report, work_folder
+from cardrisk.workspace import save_report, work_folder
 
 # The moment as of which these plans read. It shows in place of a missing event time, and is fixed
 # so that a plan gives the same answer on every run.

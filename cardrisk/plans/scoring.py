@@ -12,7 +12,7 @@ from cardrisk.plans import sql
 from cardrisk.schemas import ALERT_FIELDS, INSTANT, STORED_ALERT, record
 from cardrisk.sources.stores import ParquetStore, Stores
 from cardrisk.sources.tables import read_table
-from cardrisk.sources.workspace import work_folder
+from cardrisk.workspace import work_folder
 
 SCORED = ("transaction_id", "batch_id", "card_id", "amount", "country", "reasons", "score")
 

@@ -24,11 +24,11 @@ from cardrisk.schemas import (
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore, Stores
 from cardrisk.sources.tables import read_table, read_tables
-from cardrisk.sources.workspace import work_folder
 from cardrisk.streaming.batching import ByBatchId, ByCount, ByInterval
 from cardrisk.streaming.recovery import recovery_drill
 from cardrisk.streaming.replay import drain, replay
 from cardrisk.streaming.scoring import start_scoring, versioned_settings
+from cardrisk.workspace import work_folder
 
 FIVE_SECONDS = ByInterval(5)
 

@@ -18,10 +18,10 @@ from cardrisk.schemas import RAW_TRANSACTION, TEXTS, TRANSACTION_FIELDS
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore
 from cardrisk.sources.tables import read_table, read_tables, stream_table
-from cardrisk.sources.workspace import work_folder
 from cardrisk.streaming import hygiene, notifications, profiles, velocity
 from cardrisk.streaming.predictions import start_model_scoring
 from cardrisk.streaming.replay import Job, drain, replay, replay_together
+from cardrisk.workspace import work_folder
 
 
 def _output_of(job: Job, table: DataFrame, order: str, label: str, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from cardrisk.schemas import ALERT_FIELDS, TRANSACTION_FIELDS
 from cardrisk.settings import RuleSettings
 from cardrisk.sources.stores import ParquetStore
 from cardrisk.sources.tables import read_table, read_tables
-from cardrisk.sources.workspace import work_folder
+from cardrisk.workspace import work_folder
 
 TIGHTENED = RuleSettings(
     amount_threshold=5_000.0, high_risk_countries=("KP", "IR", "SY"), rapid_count=3

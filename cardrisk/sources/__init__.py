@@ -1 +1 @@
-"""Where rows come from and where they go: tables, stores, feeds and working space."""
+"""Where rows come from and where they go: tables, stores and feeds."""

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardrisk.folders import Folder
 from cardrisk.functions.times import floor_div
 from cardrisk.operators.ordering import spread_in_order
 from cardrisk.schemas import FLAG, MESSAGE, record
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import pending_in, write_folder_name, write_whole
 from cardrisk.sources.tables import conform
 

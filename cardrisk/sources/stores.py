@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from cardrisk.folders import Folder, Scratch
 from cardrisk.operators.groups import first_per_key
 from cardrisk.schemas import BATCH_ID, LONG, STORED_ALERT, STORED_TRANSACTION, TEXT, record
-from cardrisk.sources.folders import Folder, Scratch
 from cardrisk.sources.tables import conform, no_rows
-from cardrisk.sources.workspace import write_counted
+from cardrisk.workspace import write_counted
 
 
 class Store(ABC):

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardrisk.folders import Folder
 from cardrisk.schemas import REPLAY_FILE, TABLES
-from cardrisk.sources.folders import Folder
 
 _BYTES_PER_CORE = 128 * 2**20
 

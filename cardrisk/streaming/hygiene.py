@@ -15,9 +15,9 @@ from cardrisk.operators.wire import has_id
 from cardrisk.schemas import DOUBLE, INSTANT, LONG, RAW_TRANSACTION, TEXTS, record
 from cardrisk.sources.feeds import Feed, records_of
 from cardrisk.sources.stores import Store
-from cardrisk.sources.workspace import cached
 from cardrisk.streaming.kernels import combined_in_task
 from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start
+from cardrisk.workspace import cached
 
 QUARANTINED_ROW = record(RAW_TRANSACTION, bad_fields=TEXTS)
 LATE_ROW = record(RAW_TRANSACTION, watermark_time=INSTANT, seconds_behind=DOUBLE)

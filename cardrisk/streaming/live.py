@@ -7,10 +7,10 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cardrisk.folders import Folder
 from cardrisk.jobs.publishing import Answers
 from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.sources.feeds import Feed
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import Store, Stores
 from cardrisk.streaming.hygiene import start_intake
 from cardrisk.streaming.runner import Schedule

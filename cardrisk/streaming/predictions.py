@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cardrisk.folders import Folder
 from cardrisk.models.classifier import FraudModel
 from cardrisk.models.features import row_traits
 from cardrisk.operators.wire import has_id
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import Store
 from cardrisk.streaming.runner import Schedule, start_appending
 

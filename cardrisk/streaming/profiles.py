@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
+from cardrisk.folders import Folder
 from cardrisk.functions.times import utc_day
 from cardrisk.functions.values import reaches, total
 from cardrisk.operators.groups import top_per_key
-from cardrisk.schemas import DATE, INSTANT, LONG, TEXT, record
+from cardrisk.schemas import DATE, FLAG, INSTANT, LONG, TEXT, record
 from cardrisk.settings import DEFAULTS, RuleSettings
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import KeyedStore
-from cardrisk.sources.workspace import cached
 from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start
+from cardrisk.workspace import cached
 
 CARD_PROFILE = record(
     card_id=TEXT,
@@ -116,7 +116,7 @@ def start_hot_keys(
     keys = stream.select(
         utc_day("arrived_at").alias("arrival_day"), kinds.alias("key_kind", "key_value")
     ).filter(F.col("key_value").isNotNull())
-    so_far = CarryOver(schedule, HOT_KEY_SUMMARY)
+    so_far = CarryOver(schedule, record(HOT_KEY_SUMMARY, changed=FLAG))
 
     def handle(batch: MicroBatch) -> None:
         with cached(batch.rows.groupBy(*_DAY_AND_KIND, "key_value").count()) as counts:

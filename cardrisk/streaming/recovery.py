@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from cardrisk.folders import Folder
 from cardrisk.sources.feeds import FolderFeed
-from cardrisk.sources.folders import Folder
 from cardrisk.sources.stores import Store, Stores
 from cardrisk.streaming.replay import Job, delivery_count, drain
 

@@ -6,9 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardrisk.folders import Folder
 from cardrisk.session import session_settings
 from cardrisk.sources.feeds import FolderFeed
-from cardrisk.sources.folders import Folder
 from cardrisk.streaming.runner import Schedule
 
 # A job takes one or more streams, then a schedule.

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cardrisk.sources.folders import Folder, Scratch
+from cardrisk.folders import Folder, Scratch
 from cardrisk.sources.stores import Store, pending_in
 from cardrisk.sources.tables import conform, no_rows
-from cardrisk.sources.workspace import materialize_counted, transient_tables
+from cardrisk.workspace import materialize_counted, transient_tables
 
 log = logging.getLogger(__name__)
 

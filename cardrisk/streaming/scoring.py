@@ -12,9 +12,9 @@ from cardrisk.operators.uniqueness import unseen
 from cardrisk.operators.wire import dead_letters, has_id, with_fields
 from cardrisk.settings import DEFAULTS, RuleSettings, load_versions
 from cardrisk.sources.stores import Store, Stores
-from cardrisk.sources.workspace import materialize
 from cardrisk.streaming.batching import Batching, ByTrigger
 from cardrisk.streaming.runner import MicroBatch, Schedule
+from cardrisk.workspace import materialize
 
 
 def versioned_settings(read_versions: Callable[[], DataFrame]) -> Scorer:

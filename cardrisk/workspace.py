@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.sources.folders import Folder, Scratch
+from cardrisk.folders import Folder, Scratch
 
 log = logging.getLogger(__name__)
 

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from cardrisk.folders import Folder
 from cardrisk.session import open_session
-from cardrisk.sources.folders import Folder
 from tests.awkward import awkward_tables, write_tables
 
 

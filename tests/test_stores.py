@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardrisk.schemas import LONG, record
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import KeyedStore, ParquetStore
-from cardrisk.sources.workspace import materialize, shared_folder, transient_tables
+from cardrisk.workspace import materialize, shared_folder, transient_tables
 from tests.rows import by_key, column
 
 IDS = record(id=LONG)
