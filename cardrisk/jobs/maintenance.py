@@ -92,17 +92,18 @@ def rescore_alerts(
     return changes
 
 
-def compact_alerts(alerts: ParquetStore) -> DataFrame:
-    """Keep only each transaction's latest alert, and return those with what they replace."""
-    current = alerts.read()
+def latest_alerts(alerts: DataFrame) -> DataFrame:
+    """Each transaction's latest alert, with its ``first_detected_at`` and number of ``copies``."""
     order = [F.desc("detected_at"), F.desc("score"), *alert_content_order()]
-    history = current.groupBy("transaction_id").agg(
+    history = alerts.groupBy("transaction_id").agg(
         F.min("detected_at").alias("first_detected_at"), F.count("*").alias("copies")
     )
-    latest = first_per_key(current, ["transaction_id"], order)
-    compacted = materialize(latest.join(history, "transaction_id"))
-    alerts.rewrite(lambda _: compacted)
-    return compacted
+    return first_per_key(alerts, ["transaction_id"], order).join(history, "transaction_id")
+
+
+def compact_alerts(alerts: ParquetStore) -> DataFrame:
+    """Replace the store's content by its ``latest_alerts``, and return those."""
+    return alerts.rewrite(lambda current: materialize(latest_alerts(current)))
 
 
 def cluster_transactions(transactions: ParquetStore) -> None:

@@ -102,20 +102,25 @@ class ParquetStore(Store):
             rows = rows.filter(F.col("write_id") != without)
         return rows.drop("write_id")
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], **parquet_options: str) -> None:
-        """Replace the content by ``change(content)``. A stop midway leaves the old content.
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], **parquet_options: str
+    ) -> DataFrame:
+        """Replace the content by ``change(content)``, and return that frame.
 
-        Writers should pause meanwhile. If one is seen to have written, the rewrite is abandoned.
+        A stop midway leaves the old content. Writers should pause meanwhile; if one is seen to have
+        written, the rewrite is abandoned.
         """
         number = self._versions()[-1]
         writes = self._version(number).names("write_id=")
         pending = pending_in(self.folder)
-        writer = conform(change(self.read()), self.schema).write.options(**parquet_options)
+        changed = change(self.read())
+        writer = conform(changed, self.schema).write.options(**parquet_options)
         writer.parquet((pending / write_folder_name(new_write_id("rewrite"))).path)
         if self._version(number).names("write_id=") != writes:
             pending.discard()
             raise RuntimeError(f"{self.folder.path} was written to while it was being rewritten")
         pending.publish_as(self._version(number + 1))
+        return changed
 
 
 class KeyedStore:

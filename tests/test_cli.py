@@ -1,11 +1,14 @@
 """The command line, from a file of made-up transactions to pages of alerts."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from cardrisk.cli import main
 from cardrisk.plans.catalog import PLANS
+from cardrisk.schemas import TABLES
 
 
 @pytest.fixture
@@ -57,6 +60,11 @@ def test_all_plans_are_listed(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)
 
 
+def test_the_guide_describes_every_plan():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == PLANS.keys() | TABLES.keys()
+
+
 @pytest.mark.parametrize(
     "command", ["transaction unknown --stores @none", "alerts --stores @none --limit 501"]
 )

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardrisk.models.classifier import PREDICTION, FraudModel
+from cardrisk.models.features import row_traits
 from cardrisk.plans.catalog import PLANS
 from cardrisk.schemas import RAW_TRANSACTION, STORED_ALERT, STORED_TRANSACTION
 from cardrisk.session import session_settings
@@ -10,6 +12,7 @@ from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore, new_write_id
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import hygiene, notifications, profiles, replay, velocity
+from cardrisk.streaming.predictions import start_model_scoring
 from cardrisk.streaming.runner import Schedule
 from tests.compare import bag, check_against_sql, run_sql
 from tests.rows import alert, at, by_key, column, frame, txn
@@ -145,6 +148,21 @@ def test_validation_survives_a_stop_between_its_two_writes(folder, monkeypatch):
     assert by_key(quarantine.read(), "bad_fields") == {"bad": ["amount"]}
 
 
+def test_a_stream_scores_like_a_table_and_a_restart_doubles_nothing(spark, folder, monkeypatch):
+    known = frame(spark, [txn("honest"), txn("fraud", merchant="front")])
+    examples = known.withColumn("is_fraud", known.merchant == "front")
+    model = FraudModel.train(examples, row_traits())
+    model.save(folder / "model")
+    output = ParquetStore(folder / "output", PREDICTION)
+    step = stepper(folder, start_model_scoring, folder / "model", output)
+    rows = [txn("a", merchant="front"), txn("b", merchant="unseen"), {"transaction_id": "bare"}]
+    fail_once_after(monkeypatch, output, "append")
+    with pytest.raises(StreamingQueryException):
+        step(rows[0])
+    step(*rows[1:])
+    assert bag(output.read()) == bag(model.predict(frame(spark, rows)))
+
+
 @pytest.mark.parametrize(
     ("job", "open_store", "count"),
     [
