@@ -14,7 +14,7 @@ limited by the clock and not by traffic.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import MINUTE, event_micros, floor_div, slot
+from cardrisk.functions.values import items_where
 from cardrisk.operators.groups import attach_salted
 
 MAX_SLICE = 30 * MINUTE
@@ -41,6 +42,10 @@ class Measure:
     value: Column
     reach: int | None
 
+    def exceeds(self, width: int) -> bool:
+        """Whether a window can hold whole slices of this width."""
+        return self.reach is None or self.reach > width
+
     def aggregate(self, value: Column | str) -> Column:
         return _AGGREGATES[self.kind](value)
 
@@ -58,46 +63,21 @@ def row_count(reach: int | None, where: Column | None = None) -> Measure:
     return Measure("count", F.lit(1) if where is None else where.cast("int"), reach)
 
 
-def _edges(
-    points: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Measure],
-    width: int,
-    inclusive: bool,
-) -> DataFrame:
-    """Per point, each measure over the head and the tail of its window."""
-    shifts = sorted({0} | {measure.reach or 0 for measure in measures.values()})
-    moved = (
-        points.withColumn("_shift", F.explode(F.lit(shifts)))
-        .withColumn("point", F.col("point") + F.col("_shift"))
-        .withColumn("_slice", floor_div(F.col("point"), width))
-    )
-    in_slice = Window.partitionBy(*keys, "_slice")
-    head = in_slice.orderBy("point").rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    tail = in_slice.orderBy(F.desc("point"))
-
-    def edge(name: str, measure: Measure) -> Column:
-        if measure.reach == 0:
-            return F.when(F.lit(inclusive), F.col(name))
-        frames = {0: head} if measure.reach is None else {0: head, measure.reach: tail}
-        return measure.combine(
-            [
-                measure.aggregate(F.when(F.col("_shift") == shift, F.col(name))).over(frame)
-                for shift, frame in frames.items()
-            ]
-        )
-
-    edges = [edge(name, measure).alias(name) for name, measure in measures.items()]
-    windows = moved.select(*keys, "point", "tied_rows", "_slice", "_shift", *edges)
-    return windows.filter(F.col("_shift") == 0)
+def _shifts(measures: Mapping[str, Measure]) -> list[int]:
+    return sorted({0} | {measure.reach or 0 for measure in measures.values()})
 
 
-def _whole_slices(
+def _slices(
     points: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], width: int
 ) -> DataFrame:
-    """Per slice, each measure over the whole slices in its points' windows, in ``_between``."""
-    slices = points.groupBy(*keys, floor_div(F.col("point"), width).alias("_slice")).agg(
-        *(measure.aggregate(name).alias(name) for name, measure in measures.items())
+    """One row per key and occupied slice.
+
+    ``_between`` has each long measure over the whole slices in the windows that end there.
+    ``_shifts`` lists the moves that lead to an occupied slice; a quiet key needs hardly any copies.
+    """
+    long = {name: measure for name, measure in measures.items() if measure.exceeds(width)}
+    slices = points.groupBy(*keys, "_slice").agg(
+        *(measure.aggregate(name).alias(name) for name, measure in long.items())
     )
     history = Window.partitionBy(*keys).orderBy("_slice")
 
@@ -114,8 +94,46 @@ def _whole_slices(
             return over(Window.unboundedPreceding, -1) - expired
         return over(1 - steps, -1)
 
-    values = (between(name, measure).alias(name) for name, measure in measures.items())
-    return slices.select(*keys, "_slice", F.struct(*values).alias("_between"))
+    def is_occupied(steps: int) -> Column:
+        return F.count("*").over(history.rangeBetween(steps, steps)) > 0 if steps else F.lit(True)
+
+    wholes = F.struct(*(between(name, measure).alias(name) for name, measure in long.items()))
+    useful = items_where((F.lit(shift), is_occupied(shift // width)) for shift in _shifts(measures))
+    return slices.select(*keys, "_slice", wholes.alias("_between"), useful.alias("_shifts"))
+
+
+def _windows(
+    points: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure],
+    width: int,
+    inclusive: bool,
+) -> DataFrame:
+    """Per point, each measure over the head, the tail and the whole slices of its window."""
+    own = F.col("_shift") == 0
+    moved = (
+        points.withColumn("_shift", F.explode("_shifts"))
+        .withColumn("point", F.col("point") + F.col("_shift"))
+        .withColumn("_slice", floor_div(F.col("point"), width))
+        .withColumn("_between", F.when(own, F.col("_between")))
+    )
+    in_slice = Window.partitionBy(*keys, "_slice")
+    head = in_slice.orderBy("point").rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    tail = in_slice.orderBy(F.desc("point"))
+
+    def parts(name: str, measure: Measure) -> Iterator[Column]:
+        value = F.col(name)
+        if measure.reach == 0:
+            yield F.when(F.lit(inclusive), value)
+            return
+        yield measure.aggregate(F.when(own, value)).over(head)
+        if measure.reach is not None:
+            yield measure.aggregate(F.when(F.col("_shift") == measure.reach, value)).over(tail)
+        if measure.exceeds(width):
+            yield F.col("_between")[name]
+
+    merged = (each.combine(list(parts(name, each))).alias(name) for name, each in measures.items())
+    return moved.select(*keys, "point", "tied_rows", "_shift", *merged).filter(own).drop("_shift")
 
 
 def trailing_by_point(
@@ -143,16 +161,12 @@ def trailing_by_point(
         F.count("*").alias("tied_rows"),
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()),
     )
-
-    windows = _edges(points, keys, measures, width, inclusive)
-    parts = {name: [F.col(name)] for name in measures}
-    long = {name: m for name, m in measures.items() if m.reach is None or m.reach > width}
-    if long:
-        windows = windows.join(_whole_slices(points, keys, long, width), [*keys, "_slice"], "left")
-        for name in long:
-            parts[name].append(F.col("_between")[name])
-    merged = (measure.combine(parts[name]).alias(name) for name, measure in measures.items())
-    return windows.select(*keys, "point", "tied_rows", *merged)
+    if any(measure.exceeds(width) for measure in measures.values()):
+        points = points.withColumn("_slice", floor_div(F.col("point"), width))
+        points = points.join(_slices(points, keys, measures, width), [*keys, "_slice"], "left")
+    else:
+        points = points.withColumns({"_between": F.lit(None), "_shifts": F.lit(_shifts(measures))})
+    return _windows(points, keys, measures, width, inclusive)
 
 
 def with_trailing(
