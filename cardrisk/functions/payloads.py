@@ -14,6 +14,7 @@ from cardrisk.schemas import FLAG, TEXT, TEXTS, record
 ANY_VALUE = VariantType()
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_BRACE_AFTER_QUOTE = r'"(\{|\\u007[bB])'
 _DECIMAL_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # JSON has no spelling for these numbers, so writers, Spark's among them, put them in quotes.
@@ -48,12 +49,11 @@ def parse_whole(text: Column, schema: DataType) -> Column:
 def array_objects(text: Column) -> Column:
     """The text of each object in a JSON array, or null unless ``text`` is one complete array.
 
-    By default variants refuse an object that repeats a key; such an array is read again as text.
+    Read as text, an element loses its quotes, so a string could pass for an object. The rare array
+    in which a string starts with a brace is read as variants, which keep the two apart.
     """
-    elements = F.coalesce(
-        F.transform(parse_whole(text, ArrayType(ANY_VALUE)), lambda value: F.to_json(value)),
-        parse_whole(text, TEXTS),
-    )
+    typed = F.transform(parse_whole(text, ArrayType(ANY_VALUE)), lambda value: F.to_json(value))
+    elements = F.coalesce(F.when(text.rlike(_BRACE_AFTER_QUOTE), typed), parse_whole(text, TEXTS))
     return F.filter(elements, lambda element: element.startswith("{"))
 
 
