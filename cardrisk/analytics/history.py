@@ -80,7 +80,7 @@ def unusual_for_card(
     """
     visited = (
         stored.filter(F.col("card_id").isNotNull())
-        .groupBy("card_id", country_code().alias("place"))
+        .groupBy("card_id", country_code().alias("country_code"))
         .agg(F.count("*").alias("visits"))
     )
     established = (
@@ -89,10 +89,10 @@ def unusual_for_card(
         .filter(F.col("history") >= min_history)
         .select("card_id")
     )
-    rows = feed.withColumns({"currency": currency_code(), "place": country_code()})
-    keys = ["card_id", "currency", "place"]
+    rows = feed.withColumns({"currency": currency_code(), "country_code": country_code()})
+    keys = ["card_id", "currency", "country_code"]
     habits = attach(rows.groupBy(*keys).count(), established, ["card_id"], "inner")
-    habits = attach(habits, visited, ["card_id", "place"])
+    habits = attach(habits, visited, ["card_id", "country_code"])
     habits = attach(habits, usual_amounts(stored, min_history), ["card_id", "currency"])
     rows = attach_salted(rows, habits, keys, "count", "inner")
     high = is_finite("amount") & (F.col("amount") > F.col("usual_amount") * factor)
@@ -103,5 +103,5 @@ def unusual_for_card(
         "country",
         "usual_amount",
         F.coalesce(high, F.lit(False)).alias("high_amount"),
-        (F.col("place").isNotNull() & F.col("visits").isNull()).alias("new_country"),
+        (F.col("country").isNotNull() & F.col("visits").isNull()).alias("new_country"),
     ).filter(F.col("high_amount") | F.col("new_country"))

@@ -62,7 +62,7 @@ def _within_reach(listed: DataFrame, pages: DataFrame, time: str) -> DataFrame:
     listed = listed.withColumn("hour", F.coalesce(slot(time, HOUR), F.lit(_NO_HOUR)))
     depths = pages.groupBy("list").agg(F.max("depth").alias("depth"))
     newer = F.sum("count").over(Window.partitionBy("list").orderBy(F.desc("hour"))) - F.col("count")
-    horizons = (
+    horizons = materialize(
         listed.groupBy("list", "hour")
         .count()
         .join(depths, "list")
@@ -73,7 +73,11 @@ def _within_reach(listed: DataFrame, pages: DataFrame, time: str) -> DataFrame:
             F.sum("count").alias("size"),
         )
     )
-    joined = attach_salted(listed, materialize(horizons), ["list"], "size", "inner")
+    # The unfiltered list holds a copy of every row, so it is cut before the join shuffles it.
+    unfiltered = F.col("list") == _EVERYTHING
+    in_reach = F.col("hour") >= horizons.filter(unfiltered).select("horizon").scalar()
+    candidates = listed.filter(~unfiltered | in_reach)
+    joined = attach_salted(candidates, horizons, ["list"], "size", "inner")
     return joined.filter(F.col("hour") >= F.col("horizon")).drop("hour", "horizon", "size")
 
 
