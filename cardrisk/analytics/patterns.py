@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.analytics.evidence import with_label
-from cardrisk.functions.times import DAY, SECOND, event_micros, micros_between, seconds_between
+from cardrisk.functions.times import (
+    DAY,
+    MINUTE,
+    SECOND,
+    event_micros,
+    micros_between,
+    seconds_between,
+)
 from cardrisk.functions.values import currency_code, is_finite, is_payment
 from cardrisk.operators.ordering import with_previous
 from cardrisk.operators.trailing import Measure, row_count, with_mark_ahead, with_trailing
@@ -59,6 +66,8 @@ def card_testing(
         having=F.col("trials") >= min_trials,
         how="inner",
         inclusive=False,
+        # Few rows are trials, so slices can be wide enough to spare the pass over whole slices.
+        max_slice=10 * MINUTE,
     )
     return found.select("transaction_id", "card_id", "amount", "event_time", *measures)
 

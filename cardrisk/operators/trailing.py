@@ -19,14 +19,14 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import MINUTE, event_micros, floor_div, slot
 from cardrisk.functions.values import items_where
 from cardrisk.operators.groups import attach_salted
 
-MAX_SLICE = 30 * MINUTE
+MAX_SLICE = MINUTE
 
 _AGGREGATES = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
@@ -67,6 +67,33 @@ def _shifts(measures: Mapping[str, Measure]) -> list[int]:
     return sorted({0} | {measure.reach or 0 for measure in measures.values()})
 
 
+def _whole_slices(keys: Sequence[str], name: str, measure: Measure, width: int) -> Column:
+    """On one row per key and slice: the measure over the slices between tail and head.
+
+    Only growing frames are used, since Spark extends those instead of adding them up afresh.
+    """
+
+    def running(window: WindowSpec, until: int) -> Column:
+        return measure.aggregate(name).over(window.rangeBetween(Window.unboundedPreceding, until))
+
+    by_key = Window.partitionBy(*keys)
+    earlier = running(by_key.orderBy("_slice"), -1)
+    if measure.reach is None:
+        return earlier
+    steps = measure.reach // width
+    if measure.kind == "count":
+        return earlier - F.zeroifnull(running(by_key.orderBy("_slice"), -steps))
+
+    # Only integers subtract exactly. The others get a head and a tail again, in blocks of slices.
+    block = floor_div(F.col("_slice"), steps)
+    by_block = Window.partitionBy(*keys, block)
+    rest = running(by_block.orderBy(F.desc("_slice")), 0)
+    in_reach = by_key.orderBy(F.desc("_slice")).rangeBetween(Window.unboundedPreceding, steps - 1)
+    oldest = F.last(F.struct(block.alias("block"), rest.alias("rest"))).over(in_reach)
+    tail = F.when(oldest["block"] < block, oldest["rest"])
+    return measure.combine([running(by_block.orderBy("_slice"), -1), tail])
+
+
 def _slices(
     points: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], width: int
 ) -> DataFrame:
@@ -81,25 +108,14 @@ def _slices(
     )
     history = Window.partitionBy(*keys).orderBy("_slice")
 
-    def between(name: str, measure: Measure) -> Column:
-        def over(first: int, last: int) -> Column:
-            return measure.aggregate(name).over(history.rangeBetween(first, last))
-
-        if measure.reach is None:
-            return over(Window.unboundedPreceding, -1)
-        steps = measure.reach // width
-        if measure.kind == "count":
-            # Integers subtract exactly, so two running sums can replace the sliding frame.
-            expired = F.zeroifnull(over(Window.unboundedPreceding, -steps))
-            return over(Window.unboundedPreceding, -1) - expired
-        return over(1 - steps, -1)
-
     def is_occupied(steps: int) -> Column:
         return F.count("*").over(history.rangeBetween(steps, steps)) > 0 if steps else F.lit(True)
 
-    wholes = F.struct(*(between(name, measure).alias(name) for name, measure in long.items()))
+    wholes = (_whole_slices(keys, name, each, width).alias(name) for name, each in long.items())
     useful = items_where((F.lit(shift), is_occupied(shift // width)) for shift in _shifts(measures))
-    return slices.select(*keys, "_slice", wholes.alias("_between"), useful.alias("_shifts"))
+    return slices.select(
+        *keys, "_slice", F.struct(*wholes).alias("_between"), useful.alias("_shifts")
+    )
 
 
 def _windows(
