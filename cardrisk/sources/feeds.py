@@ -12,7 +12,7 @@ from cardrisk.folders import Folder
 from cardrisk.functions.times import floor_div
 from cardrisk.operators.ordering import spread_in_order
 from cardrisk.schemas import FLAG, MESSAGE, record
-from cardrisk.sources.stores import pending_in, write_folder_name, write_whole
+from cardrisk.sources.stores import Sink, pending_in, write_folder_name, write_whole
 from cardrisk.sources.tables import conform
 
 END_OF_FEED = "end_of_feed"
@@ -42,7 +42,7 @@ def records_of(rows: DataFrame) -> DataFrame:
     return rows.filter(~is_end_of_feed(rows)).drop(END_OF_FEED)
 
 
-class FolderFeed:
+class FolderFeed(Sink):
     """A feed of Parquet files. Subscribers see each publication whole or not at all.
 
     Unlike a broker's topic it can be closed. Jobs that wait for what may still come, such as open
@@ -69,6 +69,10 @@ class FolderFeed:
             self._check_open()
             write_whole(conform(rows, self.schema), self.folder, target)
 
+    def append(self, rows: DataFrame, write_id: str) -> None:
+        """Publish a job's results, so that another job can read them as a stream."""
+        self.publish(rows, write_id)
+
     def close(self) -> None:
         """Tell subscribers that nothing follows."""
         target = self.folder / END_OF_FEED

@@ -19,12 +19,16 @@ from cardrisk.sources.tables import conform, no_rows
 from cardrisk.workspace import write_counted
 
 
-class Store(ABC):
-    """What a job needs from a destination."""
+class Sink(ABC):
+    """Where a job can put its results."""
 
     @abstractmethod
     def append(self, rows: DataFrame, write_id: str) -> None:
-        """Add rows. Repeating a write under the same id leaves the store as after the first."""
+        """Add rows. Repeating a write under the same id has the effect of a single one."""
+
+
+class Store(Sink):
+    """A sink that can be read back."""
 
     @abstractmethod
     def read(self, without: str | None = None) -> DataFrame:

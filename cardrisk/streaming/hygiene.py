@@ -14,7 +14,7 @@ from cardrisk.operators.validation import is_accepted, validate
 from cardrisk.operators.wire import has_id
 from cardrisk.schemas import DOUBLE, INSTANT, LONG, RAW_TRANSACTION, TEXTS, record
 from cardrisk.sources.feeds import Feed, records_of
-from cardrisk.sources.stores import Store
+from cardrisk.sources.stores import Sink
 from cardrisk.streaming.kernels import combined_in_task
 from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start
 from cardrisk.workspace import cached
@@ -37,7 +37,7 @@ def start_intake(
 
 
 def start_validation(
-    stream: DataFrame, schedule: Schedule, clean: Store, quarantine: Store
+    stream: DataFrame, schedule: Schedule, clean: Sink, quarantine: Sink
 ) -> StreamingQuery:
     """Apply the intake checks to rows that bypassed them, and part the clean from the rest."""
 
@@ -49,7 +49,7 @@ def start_validation(
 
 
 def start_deduplication(
-    stream: DataFrame, schedule: Schedule, output: Store, retention_seconds: int = 86_400
+    stream: DataFrame, schedule: Schedule, output: Sink, retention_seconds: int = 86_400
 ) -> StreamingQuery:
     """Pass on the earliest row of each id, and drop its resends for the retention time.
 
@@ -76,7 +76,7 @@ def start_deduplication(
 
 
 def start_late_row_split(
-    stream: DataFrame, schedule: Schedule, main: Store, late: Store, delay_seconds: int = 600
+    stream: DataFrame, schedule: Schedule, main: Sink, late: Sink, delay_seconds: int = 600
 ) -> StreamingQuery:
     """Send rows behind the event-time watermark to ``late`` instead of dropping them.
 

@@ -11,7 +11,7 @@ from cardrisk.folders import Folder
 from cardrisk.jobs.publishing import Answers
 from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.sources.feeds import Feed
-from cardrisk.sources.stores import Store, Stores
+from cardrisk.sources.stores import Sink, Stores
 from cardrisk.streaming.hygiene import start_intake
 from cardrisk.streaming.runner import Schedule
 from cardrisk.streaming.scoring import start_scoring
@@ -36,7 +36,7 @@ def running_live(
     settings: RuleSettings = DEFAULTS,
     *,
     every_seconds: int = TRIGGER_SECONDS,
-    quarantine: Store | None = None,
+    quarantine: Sink | None = None,
 ) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
     """Keep the intake and the scoring stream running for the length of a block.
 

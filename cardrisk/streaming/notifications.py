@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from cardrisk.functions.times import SECOND
 from cardrisk.operators.groups import repeat_rows
 from cardrisk.schemas import DOUBLE, FLAG, INSTANT, LONG, STORED_ALERT, TEXT, pick, record
-from cardrisk.sources.stores import Store
+from cardrisk.sources.stores import Sink
 from cardrisk.streaming.kernels import combined_in_task, quiet_periods
 from cardrisk.streaming.runner import MicroBatch, Schedule, start, start_appending
 from cardrisk.streaming.watermarks import keep, lane, watermarked, with_closing_time
@@ -30,7 +30,7 @@ def start_alert_context(
     alerts: DataFrame,
     transactions: DataFrame,
     schedule: Schedule,
-    output: Store,
+    output: Sink,
     wait_seconds: int = 600,
     disorder_seconds: int = 0,
 ) -> StreamingQuery:
@@ -67,7 +67,7 @@ def start_alert_context(
 def start_throttle(
     alerts: DataFrame,
     schedule: Schedule,
-    output: Store,
+    output: Sink,
     quiet_seconds: int = 600,
     shards: int | None = None,
 ) -> StreamingQuery:

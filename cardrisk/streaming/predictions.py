@@ -7,12 +7,12 @@ from cardrisk.folders import Folder
 from cardrisk.models.classifier import FraudModel
 from cardrisk.models.features import row_traits
 from cardrisk.operators.wire import has_id
-from cardrisk.sources.stores import Store
+from cardrisk.sources.stores import Sink
 from cardrisk.streaming.runner import Schedule, start_appending
 
 
 def start_model_scoring(
-    stream: DataFrame, schedule: Schedule, model_folder: Folder, output: Store
+    stream: DataFrame, schedule: Schedule, model_folder: Folder, output: Sink
 ) -> StreamingQuery:
     """Append each transaction's fraud probability under a saved model of ``row_traits``.
 

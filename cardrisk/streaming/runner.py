@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardrisk.folders import Folder, Scratch
-from cardrisk.sources.stores import Store, pending_in
+from cardrisk.sources.stores import Sink, pending_in
 from cardrisk.sources.tables import conform, no_rows
 from cardrisk.workspace import materialize_counted, transient_tables
 
@@ -74,7 +74,7 @@ def start(
     return query
 
 
-def start_appending(stream: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
+def start_appending(stream: DataFrame, store: Sink, schedule: Schedule) -> StreamingQuery:
     """Append a stream's rows to a store."""
     return start(stream, lambda batch: store.append(batch.rows, batch.write_id), schedule)
 

@@ -11,7 +11,7 @@ from cardrisk.operators.scoring import score_under_versions
 from cardrisk.operators.uniqueness import unseen
 from cardrisk.operators.wire import dead_letters, has_id, with_fields
 from cardrisk.settings import DEFAULTS, RuleSettings, load_versions
-from cardrisk.sources.stores import Store, Stores
+from cardrisk.sources.stores import Sink, Stores
 from cardrisk.streaming.batching import Batching, ByTrigger
 from cardrisk.streaming.runner import MicroBatch, Schedule
 from cardrisk.workspace import materialize
@@ -43,7 +43,7 @@ def start_scoring(
     *,
     batching: Batching = ByTrigger(),
     unique_ids: bool = False,
-    quarantine: Store | None = None,
+    quarantine: Sink | None = None,
 ) -> StreamingQuery:
     """Score a stream of binary messages, or of decoded transactions, into the stores.
 

@@ -18,7 +18,7 @@ from cardrisk.operators.trailing import Measure, with_trailing
 from cardrisk.schemas import DOUBLE, INSTANT, LONG, TEXT, TEXTS, record
 from cardrisk.session import session_settings
 from cardrisk.settings import DEFAULTS, RuleSettings
-from cardrisk.sources.stores import Store
+from cardrisk.sources.stores import Sink
 from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start, start_appending
 from cardrisk.streaming.watermarks import TOLERANCE_SECONDS, in_event_order, keep, punctual
 
@@ -47,7 +47,7 @@ Transform = Callable[[DataFrame], DataFrame]
 def start_window_counts(
     stream: DataFrame,
     schedule: Schedule,
-    output: Store,
+    output: Sink,
     settings: RuleSettings = DEFAULTS,
     slide_seconds: int | None = None,
     tolerance_seconds: int = TOLERANCE_SECONDS,
@@ -69,7 +69,7 @@ def start_window_counts(
 def start_card_sessions(
     stream: DataFrame,
     schedule: Schedule,
-    output: Store,
+    output: Sink,
     settings: RuleSettings = DEFAULTS,
     tolerance_seconds: int = TOLERANCE_SECONDS,
 ) -> StreamingQuery:
@@ -94,7 +94,7 @@ def _start_with_history(
     stream: DataFrame,
     columns: Sequence[str],
     schedule: Schedule,
-    output: Store,
+    output: Sink,
     reach: int,
     judge: Transform,
     condense: Transform = lambda rows: rows,
@@ -121,7 +121,7 @@ def _start_with_history(
 def start_velocity_alerts(
     stream: DataFrame,
     schedule: Schedule,
-    output: Store,
+    output: Sink,
     settings: RuleSettings = DEFAULTS,
     tolerance_seconds: int = TOLERANCE_SECONDS,
 ) -> StreamingQuery:
@@ -143,7 +143,7 @@ def start_velocity_alerts(
 def start_country_hops(
     stream: DataFrame,
     schedule: Schedule,
-    output: Store,
+    output: Sink,
     within_seconds: int = 3_600,
     tolerance_seconds: int = TOLERANCE_SECONDS,
 ) -> StreamingQuery:

@@ -9,6 +9,7 @@ import pytest
 from cardrisk.cli import main
 from cardrisk.plans.catalog import PLANS
 from cardrisk.schemas import TABLES
+from cardrisk.sources.tables import read_table
 
 
 @pytest.fixture
@@ -44,6 +45,15 @@ def test_replay_score_read_and_rescore(cardrisk, tmp_path):
     assert [row["row_count"] for row in cardrisk("counts --stores @stores")] == [2, 2]
 
 
+def test_intake_feeds_scoring_with_what_it_accepts(cardrisk, spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "submissions").write.parquet(f"{tmp_path}/inbox")
+    topic = "--topic-folder @topic --once"
+    cardrisk(f"intake --submissions @inbox --answers @answers --checkpoint @intake {topic}")
+    cardrisk(f"score --stores @stores --keep-resends --checkpoint @scoring {topic}")
+    receipts = spark.read.parquet(f"{tmp_path}/answers/receipts").count()
+    assert cardrisk("counts --stores @stores")[0]["row_count"] == receipts > 0
+
+
 def test_a_backfill_leaves_nothing_to_repair(cardrisk, awkward_dir):
     cardrisk(f"backfill {awkward_dir}/raw_transactions.parquet --load-id week --stores @stores")
     assert len(cardrisk("alerts --stores @stores --limit 3")) == 3

@@ -10,6 +10,7 @@ from cardrisk.schemas import DEAD_LETTER, LOGGED_MESSAGE, RAW_TRANSACTION, SETTI
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore, Stores, new_write_id
 from cardrisk.streaming.batching import ByBatchId, ByCount, ByInterval, ByTrigger
+from cardrisk.streaming.hygiene import start_deduplication
 from cardrisk.streaming.recovery import UnavailableStore, recovery_drill
 from cardrisk.streaming.runner import Schedule
 from cardrisk.streaming.scoring import start_scoring, versioned_settings
@@ -109,6 +110,14 @@ def test_resends_raise_no_card_alert_when_ids_are_unique(folder):
     assert (rig.stored(), rig.scores()) == (["a", "b"], {})
 
 
+def test_deduplication_can_feed_the_scoring_job(spark, folder):
+    rig, source = Rig(folder), FolderFeed(folder / "source", RAW_TRANSACTION)
+    source.publish(frame(spark, [txn("a"), txn("a"), txn("b", amount=1e6)]), "sent")
+    start_deduplication(source.subscribe(), Schedule(folder / "ids"), rig.feed).awaitTermination()
+    rig.drain()
+    assert (rig.stored(), rig.scores()) == (["a", "b"], {"b": 0.5})
+
+
 def test_a_new_checkpoint_doesnt_mistake_old_writes_for_its_own(folder):
     first = Rig(folder)
     first.step(txn("a"))
