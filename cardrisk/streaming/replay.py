@@ -1,7 +1,8 @@
 """Run stream jobs over tables: to catch up on a backlog, or to try a job on history."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +39,18 @@ def drain(stream: DataFrame, folder: Folder, job: Job) -> None:
     job(stream, Schedule(folder / "checkpoint")).awaitTermination()
 
 
+def _keep_up(arrivals: Iterable, started: Callable[[], StreamingQuery]) -> None:
+    """Let one run of a query finish each delivery before the next is made."""
+    query = None
+    try:
+        for _ in arrivals:
+            query = query or started()
+            query.processAllAvailable()
+    finally:
+        if query:
+            query.stop()
+
+
 def replay_together(
     tables: Sequence[tuple[DataFrame, Sequence[str]]],
     folder: Folder,
@@ -48,14 +61,19 @@ def replay_together(
     spark, sizes = folder.spark, [table.count() for table, _ in tables]
     parts = deliveries or delivery_count(spark, sum(sizes))
     feeds = [FolderFeed(folder / f"feed_{n}", table.schema) for n, (table, _) in enumerate(tables)]
-    steps = (
+    senders = (
         feed.deliver(table, order, parts, size)
         for feed, (table, order), size in zip(feeds, tables, sizes)
     )
-    for _ in zip(*steps):
+
+    def started() -> StreamingQuery:
+        streams = (feed.subscribe() for feed in feeds)
         with session_settings(spark, _state_partitions(spark, sum(sizes))):
-            query = job(*(feed.subscribe() for feed in feeds), Schedule(folder / "checkpoint"))
-        query.awaitTermination()
+            return job(*streams, Schedule(folder / "checkpoint", every_seconds=0))
+
+    arrivals = zip(*senders)
+    _keep_up(islice(arrivals, 1), started)
+    _keep_up(arrivals, started)
 
 
 def replay(
@@ -63,7 +81,8 @@ def replay(
 ) -> None:
     """Run a stream job over a whole table, as if its rows arrived in ``order``.
 
-    The table comes in several ``deliveries``, by default as many as its size calls for. The job
-    drains each and stops, and resumes from its checkpoint for the next.
+    The table comes in several ``deliveries``, by default as many as its size calls for. The job is
+    stopped after the first and resumed from its checkpoint, so a job that can't recover shows it
+    early, while its state is still cheap to load.
     """
     replay_together([(table, order)], folder, job, deliveries)
