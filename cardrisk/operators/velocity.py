@@ -1,6 +1,6 @@
 """The card rules over event time, where batch edges and arrival order play no part."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import SECOND, event_micros, micros_between, slot
@@ -10,12 +10,19 @@ from cardrisk.operators.scoring import with_card_uses
 from cardrisk.operators.trailing import row_count, trailing_by_point, with_mark_ahead, with_trailing
 from cardrisk.settings import DEFAULTS, RuleSettings
 
+TOLERANCE_SECONDS = 600
+
 
 def timed(rows: DataFrame) -> DataFrame:
     """The rows that have both a card and an event time."""
     return rows.filter(F.col("card_id").isNotNull() & F.col("event_time").isNotNull())
 
 
+def is_punctual(tolerance_seconds: int = TOLERANCE_SECONDS) -> Column:
+    """True for a row that arrived within the tolerance of its event time, before or after."""
+    return F.abs(micros_between("event_time", "arrived_at")) <= tolerance_seconds * SECOND
+
+
 def with_window_count(rows: DataFrame, seconds: int, name: str = "window_count") -> DataFrame:
     """Add the number of the card's rows in the ``seconds`` up to each row, ends and ties included.
 
@@ -99,3 +106,17 @@ def rapid_disagreements(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> D
     finding = F.when(by_batch, "batch_only").otherwise("missed_by_batch")
     differing = compared.filter(by_batch != F.col("in_burst"))
     return differing.withColumn("finding", finding).drop(CARD_USES, "in_burst")
+
+
+def rapid_but_late(
+    rows: DataFrame, settings: RuleSettings = DEFAULTS, tolerance_seconds: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """The rapid rows that a stream misses, because they or others in their window weren't punctual.
+
+    ``window_count`` counts the whole window, and ``punctual_count`` what the stream saw of it.
+    """
+    punctual, reach = is_punctual(tolerance_seconds), settings.window_seconds * SECOND
+    measures = {"window_count": row_count(reach), "punctual_count": row_count(reach, punctual)}
+    enough = F.col("window_count") >= settings.rapid_count
+    rapid = with_trailing(rows, ["card_id"], event_micros(), measures, having=enough, how="inner")
+    return rapid.filter(~punctual | (F.col("punctual_count") < settings.rapid_count))

@@ -72,6 +72,18 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     return dropped.withColumn("cause", cause).drop("_object")
 
 
+def repaired(letters: DataFrame) -> DataFrame:
+    """The transactions in ``dead_letters`` that can be recovered without guessing.
+
+    That is so if the sender wrapped them in an array, or wrote the id's name in another case.
+    """
+    text = F.try_validate_utf8("msg_value")
+    renamed = F.regexp_replace(text, r'(?i)(?<!\\)"transaction_id"(?=\s*:)', '"transaction_id"')
+    objects = F.explode(F.coalesce(array_objects(renamed), F.array(renamed)))
+    candidates = letters.withColumn("text", objects).drop("msg_key", "msg_value")
+    return with_fields(candidates, "text").filter(has_id()).drop("text")
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Split files of JSON arrays into one row per object, with its text and its eight fields.
 

@@ -10,6 +10,7 @@ from cardrisk.plans import sql
 from cardrisk.schemas import (
     DEAD_LETTER,
     INSTANT,
+    LOGGED_MESSAGE,
     LONG,
     MESSAGE,
     SKIPPED_FILE,
@@ -99,6 +100,28 @@ DEAD_LETTER_MESSAGES_SQL = f"""
     FROM {sql.PARSED_MESSAGES} WHERE transaction_id IS NULL"""
 
 
+def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the dropped messages that allow it, publish them again, and return them decoded."""
+    folder = work_folder(spark, "redrive_dead_letters")
+    topic = FolderFeed(folder / "topic", record(LOGGED_MESSAGE, cause=TEXT))
+    letters = wire.dead_letters(read_table(spark, data_dir, "topic_messages"))
+    topic.publish(wire.encode(wire.repaired(letters)), "redrive")
+    return wire.decode(topic.read()).select("message_id", "cause", *TRANSACTION_FIELDS)
+
+
+REDRIVE_DEAD_LETTERS_SQL = rf"""
+    WITH renamed AS (
+        SELECT message_id, cause, regexp_replace(try(decode(msg_value)),
+            '([^\\])"transaction_id"(\s*:)', '\1"transaction_id"\2', 'gi') AS text
+        FROM ({DEAD_LETTER_MESSAGES_SQL})),
+    candidates AS (
+        SELECT message_id, cause, {sql.json_of_kind("text", "OBJECT")} AS doc FROM renamed
+        UNION ALL
+        SELECT message_id, cause, unnest(json_extract({sql.json_of_kind("text", "ARRAY")}, '$[*]'))
+        FROM renamed)
+    SELECT message_id, cause, {sql.JSON_FIELDS} FROM candidates WHERE transaction_id IS NOT NULL"""
+
+
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw feed as keyed JSON messages, and return them from the topic."""
     tagged = record(MESSAGE, transaction_id=TEXT, event_time=INSTANT)

@@ -143,3 +143,18 @@ BATCH_VS_EVENT_TIME_RAPID_SQL = f"""
     WHERE card_id IS NOT NULL AND (uses >= 5) <> EXISTS (
         SELECT 1 FROM spans s
         WHERE s.card_id = t.card_id AND epoch_us(t.event_time) - opens BETWEEN 0 AND 60000000)"""
+
+
+def late_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The velocity alerts that late rows keep from the stream, for a sweep after the fact."""
+    missed = velocity.rapid_but_late(read_table(spark, data_dir, "raw_transactions"))
+    counts = ("window_count", "punctual_count")
+    return missed.select("transaction_id", "card_id", "event_time", "arrived_at", *counts)
+
+
+LATE_VELOCITY_ALERTS_SQL = f"""
+    SELECT transaction_id, card_id, event_time, arrived_at, count(*) OVER recent AS window_count,
+        count(*) FILTER ({sql.PUNCTUAL}) OVER recent AS punctual_count
+    FROM raw_transactions WHERE {sql.TIMED}
+    WINDOW recent AS (PARTITION BY card_id ORDER BY epoch_us(event_time) RANGE 60000000 PRECEDING)
+    QUALIFY window_count >= 5 AND NOT ({sql.PUNCTUAL} AND punctual_count >= 5)"""

@@ -4,6 +4,7 @@ FIELDS = "transaction_id, card_id, user_id, amount, currency, merchant, country,
 ALERT = "transaction_id, card_id, user_id, amount, currency, country, reasons, score"
 
 TIMED = "card_id IS NOT NULL AND event_time IS NOT NULL"
+PUNCTUAL = "abs(epoch_us(event_time) - epoch_us(arrived_at)) <= 600000000"
 PAYMENT = "amount > 0 AND isfinite(amount)"
 CURRENCY = "upper(coalesce(currency, 'USD'))"
 

@@ -37,9 +37,7 @@ def _card_uses(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     return feed.select("card_id", "event_time", "arrived_at", *others)
 
 
-_PUNCTUAL = """(
-    SELECT * FROM raw_transactions
-    WHERE card_id IS NOT NULL AND abs(epoch_us(event_time) - epoch_us(arrived_at)) <= 600000000)"""
+_PUNCTUAL = f"(SELECT * FROM raw_transactions WHERE card_id IS NOT NULL AND {sql.PUNCTUAL})"
 
 
 def _rapid_windows_sql(slide: int) -> str:

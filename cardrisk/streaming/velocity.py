@@ -15,12 +15,13 @@ from cardrisk.functions.values import country_code
 from cardrisk.operators.groups import first_per_key, repeat_rows
 from cardrisk.operators.rules import CARD_USES, apply_rules, card_rules
 from cardrisk.operators.trailing import Measure, with_trailing
+from cardrisk.operators.velocity import TOLERANCE_SECONDS
 from cardrisk.schemas import DOUBLE, INSTANT, LONG, TEXT, TEXTS, record
 from cardrisk.session import session_settings
 from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.sources.stores import Sink
 from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start, start_appending
-from cardrisk.streaming.watermarks import TOLERANCE_SECONDS, in_event_order, keep, punctual
+from cardrisk.streaming.watermarks import in_event_order, keep, punctual
 
 RAPID_WINDOW = record(card_id=TEXT, window_start=INSTANT, window_end=INSTANT, txn_count=LONG)
 CARD_SESSION = record(

@@ -6,11 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.times import SECOND, micros_between
+from cardrisk.operators.velocity import TOLERANCE_SECONDS, is_punctual
 from cardrisk.sources.feeds import END_OF_FEED, is_end_of_feed
 
-TOLERANCE_SECONDS = 600
-
 # The time given to the record that closes a feed. It moves the watermark past all real rows, and
 # since no watermark ever passes the record itself, it shows in no result.
 _END_OF_TIME = datetime(2200, 1, 1, tzinfo=UTC)
@@ -42,8 +40,7 @@ def punctual(stream: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> D
     is days ahead can't push everyone else behind the watermark. A row may be early and the next one
     late by the tolerance, so the watermark allows for twice that.
     """
-    near = F.abs(micros_between("event_time", "arrived_at")) <= tolerance_seconds * SECOND
-    rows = keep(stream, F.col("card_id").isNotNull() & near)
+    rows = keep(stream, F.col("card_id").isNotNull() & is_punctual(tolerance_seconds))
     return watermarked(rows, "event_time", 2 * tolerance_seconds)
 
 

@@ -103,6 +103,14 @@ def test_a_result_waits_for_the_latest_possible_row_and_comes_once(
     assert column(output.read(), name) == [value]
 
 
+def test_the_stream_and_the_late_sweep_together_find_every_rapid_row(spark, awkward_dir):
+    streamed, swept, whole = (
+        bag(PLANS[name](spark, awkward_dir).filter("window_count >= 5").select("transaction_id"))
+        for name in ("stream_velocity_alerts", "late_velocity_alerts", "velocity_trailing")
+    )
+    assert streamed and swept and streamed + swept == whole
+
+
 def test_ids_are_remembered_for_a_day_and_then_forgotten(folder):
     output = ParquetStore(folder / "output", RAW_TRANSACTION)
     step = stepper(folder, hygiene.start_deduplication, output)
