@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.graph.arcs import look_up
-from cardrisk.workspace import materialize, materialize_counted
+from cardrisk.workspace import LoopTable, materialize, materialize_counted
 
 
 def _between_groups(arcs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def connected_components(arcs: DataFrame) -> DataFrame:
     "Connected Components at Scale via Local Contractions", 2018). The graph shrinks by a constant
     factor per pass, whatever its diameter.
     """
-    arcs, passes = materialize(arcs), []
+    graph, passes = LoopTable(), []
+    arcs = graph.replace(arcs)
     while True:
         lowest = F.min_by("group", F.xxhash64("group", F.lit(len(passes)))).alias("group")
         node = F.col("src").alias("node")
@@ -41,8 +42,8 @@ def connected_components(arcs: DataFrame) -> DataFrame:
         offered = look_up(arcs, "dst", near, group="group").select(node, "group").union(near)
         passes.append(materialize(offered.groupBy("node").agg(lowest)))
         outer = _between_groups(arcs, passes[-1]).filter(F.col("src") != F.col("dst"))
-        arcs, remaining = materialize_counted(outer.distinct())
-        if not remaining:
+        arcs = graph.replace(outer.distinct())
+        if not graph.count:
             return _composed(passes)
 
 
@@ -71,10 +72,10 @@ def communities(arcs: DataFrame, min_affinity: float = 0.05, max_passes: int = 2
     The second test doesn't weaken as the graph grows, and it keeps hubs from gluing strangers
     together. In each pass, mutual favourites merge and take in those who favour either of them.
     """
-    passes = []
+    graph, favourites, passes = LoopTable(), LoopTable(), []
     for _ in range(max_passes):
-        arcs = materialize(arcs)
-        choices = materialize(_favourites(arcs, min_affinity))
+        arcs = graph.replace(arcs)
+        choices = favourites.replace(_favourites(arcs, min_affinity))
         pairs = (
             look_up(choices, "favourite", choices, returned="favourite")
             .filter(F.col("returned") == F.col("node"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.graph.arcs import degrees, look_up, without_nodes
-from cardrisk.workspace import materialize, materialize_counted
+from cardrisk.workspace import LoopTable, materialize
 
 # Plain pruning goes on for as long as a pass removes this share of the arcs.
 _BRISK_PRUNING = 0.15
@@ -21,8 +21,9 @@ def _chain_ends(passages: DataFrame) -> DataFrame:
     """
     ways = F.stack(F.lit(2), "least", "greatest", "greatest", "least").alias("behind", "end")
     first_step = {"last": F.col("node"), "steps": F.lit(1).cast("long")}
-    walks, unfinished = passages.select("node", ways).withColumns(first_step), None
+    walks, table = passages.select("node", ways).withColumns(first_step), LoopTable()
     while True:
+        unfinished = table.count
         onward = walks.select(
             F.col("node").alias("end"),
             F.col("behind").alias("last"),
@@ -37,11 +38,10 @@ def _chain_ends(passages: DataFrame) -> DataFrame:
                 (F.col("steps") + F.zeroifnull("onward.steps")).alias("steps"),
                 F.col("onward").isNotNull().alias("moving"),
             )
-        walks, moving = materialize_counted(walks, F.col("moving"))
+        walks = table.replace(walks, F.col("moving"))
         # A pass finishes some walks of every chain, so a steady count means only loops are left.
-        if moving in (0, unfinished):
+        if table.count in (0, unfinished):
             return walks.select("node", "end", "steps")
-        unfinished = moving
 
 
 def two_core(arcs: DataFrame) -> DataFrame:
@@ -49,16 +49,18 @@ def two_core(arcs: DataFrame) -> DataFrame:
 
     Leaves are pruned pass by pass. Once that slows down, each leaf takes its whole chain with it.
     """
-    arcs, size = materialize_counted(arcs)
+    arc_table, node_table = LoopTable(), LoopTable()
+    arcs = arc_table.replace(arcs)
     while True:
-        nodes, leaf_count = materialize_counted(degrees(arcs), F.col("degree") == 1)
+        nodes = node_table.replace(degrees(arcs), F.col("degree") == 1)
+        leaf_count = node_table.count
         if not leaf_count:
             return arcs
         loose = leaves = nodes.filter(F.col("degree") == 1).select("node")
-        if 2 * leaf_count < _BRISK_PRUNING * size:
+        if 2 * leaf_count < _BRISK_PRUNING * arc_table.count:
             walks = _chain_ends(nodes.filter(F.col("degree") == 2))
             loose = leaves.union(look_up(walks, "end", leaves, "left_semi").select("node"))
-        arcs, size = materialize_counted(without_nodes(arcs, loose))
+        arcs = arc_table.replace(without_nodes(arcs, loose))
 
 
 def nearest_sources(arcs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -92,12 +94,12 @@ def nearest_sources(arcs: DataFrame, sources: DataFrame) -> DataFrame:
         )
 
     at_source = {"distance": F.lit(0), "source": F.col("node"), "improved": F.lit(True)}
-    known = sources.withColumns(at_source)
+    known, table = sources.withColumns(at_source), LoopTable()
     while True:
         near = best_of(offers(known.filter("improved")))
         answers = known.withColumn("improved", F.lit(False)).union(near).union(offers(near))
-        known, improved = materialize_counted(best_of(answers), F.col("improved"))
-        if not improved:
+        known = table.replace(best_of(answers), F.col("improved"))
+        if not table.count:
             return known.drop("improved")
 
 
@@ -110,10 +112,10 @@ def diffuse(arcs: DataFrame, seeds: DataFrame, steps: int, damping: float) -> Da
     marked = look_up(arcs, "dst", seeds.withColumn("base", F.lit(1.0)), base="base")
     arcs = materialize(marked.fillna({"base": 0.0}))
     node = F.col("dst").alias("node")
-    values = arcs.groupBy(node).agg(F.max("base").alias("value"))
+    values, table = arcs.groupBy(node).agg(F.max("base").alias("value")), LoopTable()
     for step in range(steps):
         if step % _STEPS_PER_PASS == 0:
-            values = materialize(values)
+            values = table.replace(values)
         mixed = (1 - damping) * F.max("base") + damping * F.avg("value")
         sent = look_up(arcs, "src", values, "inner", value="value")
         values = sent.groupBy(node).agg(mixed.alias("value"))

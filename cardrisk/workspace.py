@@ -80,6 +80,22 @@ def materialize_counted(
     return folder.read(rows.schema), count
 
 
+class LoopTable:
+    """A materialized table that each pass of a loop replaces, so that only one copy is kept."""
+
+    def __init__(self) -> None:
+        self.count = 0
+        self._folder: Scratch | None = None
+
+    def replace(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
+        """Write the next content, ``count`` its rows that satisfy ``where``, and read it back."""
+        previous, self._folder = self._folder, _intermediate_folder(rows.sparkSession)
+        self.count = write_counted(rows, self._folder, where)
+        if previous is not None:
+            previous.discard()
+        return self._folder.read(rows.schema)
+
+
 @contextmanager
 def transient_tables() -> Iterator[None]:
     """Remove the tables materialized inside the block, so that they don't pile up.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardrisk.schemas import LONG, record
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import KeyedStore, ParquetStore
-from cardrisk.workspace import materialize, shared_folder, transient_tables
+from cardrisk.workspace import LoopTable, materialize, shared_folder, transient_tables
 from tests.rows import by_key, column
 
 IDS = record(id=LONG)
@@ -104,6 +104,14 @@ def test_only_tables_made_inside_the_block_are_transient(spark):
     assert lasting.count() == 1
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    table = LoopTable()
+    first = table.replace(spark.range(4))
+    second = table.replace(first.filter("id > 0"), where=F.col("id") > 1)
+    assert not any(Path(urlparse(name).path).exists() for name in first.inputFiles())
+    assert (column(second, "id"), table.count) == ([1, 2, 3], 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
