@@ -12,7 +12,7 @@ from cardrisk.functions.times import SECOND, event_micros, floor_div, slot
 from cardrisk.functions.values import total
 from cardrisk.operators.rules import CARD_USES, any_fires, card_rules, standard_rules
 from cardrisk.operators.scoring import with_card_uses
-from cardrisk.operators.trailing import row_count, trailing_by_point
+from cardrisk.operators.trailing import row_count, with_trailing
 from cardrisk.schemas import DOUBLE, LONG, record
 from cardrisk.settings import DEFAULTS, RuleSettings, SettingsVersion
 from cardrisk.sources.tables import listed_values, no_rows
@@ -66,16 +66,17 @@ def velocity_load(feed: DataFrame, versions: Sequence[SettingsVersion]) -> DataF
 
     def flagged_rows(version: SettingsVersion) -> Column:
         rapid = F.col(f"within_{seconds(version)}") >= version.settings.rapid_count
-        return F.sum(F.when(rapid, F.col("tied_rows")))
+        return F.count_if(rapid)
 
     lengths = sorted(set(map(seconds, versions)))
     measures = {f"within_{length}": row_count(length * SECOND) for length in lengths}
-    points = trailing_by_point(feed, ["card_id"], event_micros(), measures)
-    cards = points.groupBy("card_id").agg(F.array(*map(flagged_rows, versions)).alias("flagged"))
+    counted = with_trailing(feed, ["card_id"], event_micros(), measures)
+    cards = counted.groupBy("card_id").agg(F.array(*map(flagged_rows, versions)).alias("flagged"))
 
     def load(index: int, version: SettingsVersion) -> Column:
         rows = F.col("flagged")[index]
-        return _result(version, {"flagged_rows": total(rows), "flagged_cards": F.count(rows)})
+        flagged = {"flagged_rows": total(rows), "flagged_cards": F.count_if(rows > 0)}
+        return _result(version, flagged)
 
     loads = cards.agg(F.array(*(load(*pair) for pair in enumerate(versions))).alias("loads"))
     return loads.select(F.inline("loads"))

@@ -9,6 +9,7 @@ from cardrisk.operators.groups import attach, attach_salted
 from cardrisk.operators.ordering import values_at
 from cardrisk.operators.trailing import Measure, row_count, with_trailing
 from cardrisk.operators.velocity import timed
+from cardrisk.workspace import materialize
 
 WEEK = 7 * DAY
 
@@ -33,24 +34,22 @@ def _country_changes(rows: DataFrame, reach: int) -> DataFrame:
 def card_history_features(stored: DataFrame) -> DataFrame:
     """Per transaction with a card and a time, the card's strictly earlier activity."""
     rows = timed(stored).withColumn("point", event_micros())
-    events = rows.select("card_id", "point", "event_time", "amount").unionByName(
-        _country_changes(rows, DAY), allowMissingColumns=True
-    )
+    changes = materialize(_country_changes(rows, DAY))
+    events = rows.unionByName(changes, allowMissingColumns=True)
     is_use = F.col("change").isNull()
     counts = {
         "count_1h": row_count(HOUR, is_use),
         "count_24h": row_count(DAY, is_use),
         "count_7d": row_count(WEEK, is_use),
-        "countries_24h": Measure("count", F.col("change"), None),
+        "countries_24h": Measure("exact_sum", F.col("change"), None),
     }
     measures = counts | {
         "payments": row_count(WEEK, is_payment()),
         "paid": Measure("sum", F.when(is_payment(), F.col("amount")), WEEK),
         "last_time": Measure("max", F.col("event_time"), None),
     }
-    point = F.col("point")
-    history = with_trailing(rows, ["card_id"], point, measures, among=events, inclusive=False)
-    return history.select(
+    history = with_trailing(events, ["card_id"], F.col("point"), measures, inclusive=False)
+    return history.filter(is_use).select(
         "transaction_id",
         *counts,
         F.try_divide("paid", "payments").alias("mean_amount_7d"),

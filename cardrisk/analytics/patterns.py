@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.analytics.evidence import with_label
-from cardrisk.functions.times import (
-    DAY,
-    MINUTE,
-    SECOND,
-    event_micros,
-    micros_between,
-    seconds_between,
-)
+from cardrisk.functions.times import DAY, SECOND, event_micros, micros_between, seconds_between
 from cardrisk.functions.values import currency_code, is_finite, is_payment
 from cardrisk.operators.ordering import with_previous
 from cardrisk.operators.trailing import Measure, row_count, with_mark_ahead, with_trailing
@@ -32,11 +25,11 @@ def split_payments(stored: DataFrame, settings: RuleSettings = DEFAULTS) -> Data
     # Decimals make the total, and so its rounding, independent of the order of addition.
     measures = {
         "window_count": row_count(reach),
-        "window_total": Measure("sum", F.col("amount").cast("decimal(38, 12)"), reach),
+        "window_total": Measure("exact_sum", F.col("amount").cast("decimal(38, 12)"), reach),
     }
     total = F.round("window_total", 2).cast("double")
     reaching = (F.col("window_count") > 1) & (total >= limit)
-    found = with_trailing(parts, keys, event_micros(), measures, having=reaching, how="inner")
+    found = with_trailing(parts, keys, event_micros(), measures).filter(reaching)
     return found.select(
         "transaction_id", *keys, "event_time", "window_count", total.alias("window_total")
     )
@@ -57,18 +50,9 @@ def card_testing(
         "trials": row_count(reach, trial),
         "first_trial_time": Measure("min", F.when(trial, F.col("event_time")), reach),
     }
-    found = with_trailing(
-        rows.filter(large),
-        ["card_id"],
-        event_micros(),
-        measures,
-        among=rows.filter(trial | large),
-        having=F.col("trials") >= min_trials,
-        how="inner",
-        inclusive=False,
-        # Few rows are trials, so slices can be wide enough to spare the pass over whole slices.
-        max_slice=10 * MINUTE,
-    )
+    relevant = rows.filter(trial | large)
+    tried = with_trailing(relevant, ["card_id"], event_micros(), measures, inclusive=False)
+    found = tried.filter(large & (F.col("trials") >= min_trials))
     return found.select("transaction_id", "card_id", "amount", "event_time", *measures)
 
 
@@ -113,8 +97,7 @@ def common_purchase_points(
     rows = with_label(timed(stored), verdicts).fillna({"is_fraud": False})
     rows = materialize(rows.select("card_id", "merchant", "event_time", "is_fraud"))
     visits = rows.filter(F.col("merchant").isNotNull() & ~F.col("is_fraud"))
-    frauds = rows.filter("is_fraud").withColumn("point", event_micros())
-    reach = within_days * DAY
+    frauds, reach = rows.filter("is_fraud"), within_days * DAY
     merchants = (
         with_mark_ahead(visits, frauds, ["card_id"], reach, "fraud_follows", inclusive=False)
         .groupBy("merchant", "card_id")

@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A salted join finds large keys in a sample and gives each a lane per 40 sampled rows, or about
-# 2,000 rows. It salts only the largest keys, but no other can hold more than about 0.01% of all.
+# Only this many of the largest keys are ever broadcast. No other can hold over 0.01% of the rows.
+MAX_HOT_KEYS = 10_000
+
+# Below this many rows, a key is no burden for one task.
+HOT_KEY_ROWS = 20_000
+
+# A salted join gives a key one lane per 40 rows in a sample, or about 2,000 rows in all.
 SAMPLED_SHARE = 0.02
 SAMPLED_ROWS_PER_LANE = 40
 MAX_LANES = 10_000
-MAX_SALTED_KEYS = 10_000
 
 
 def attach(
@@ -51,13 +55,23 @@ def attach_salted(
     """
     sample = (rows if counted is None else counted).select(*keys).sample(SAMPLED_SHARE, seed=0)
     large = sample.groupBy(*keys).count().select(*keys, _lanes("count").alias("_lanes"))
-    salted = large.filter(F.col("_lanes") > 1).sort(F.desc("_lanes")).limit(MAX_SALTED_KEYS)
+    salted = large.filter(F.col("_lanes") > 1).sort(F.desc("_lanes")).limit(MAX_HOT_KEYS)
     lane = F.zeroifnull(F.spark_partition_id() % F.col("_lanes"))
     dealt = attach(rows, F.broadcast(salted), keys).withColumn("_lane", lane).drop("_lanes")
     copied = summary.withColumn("_lane", F.explode(F.sequence(F.lit(0), _lanes(size) - 1)))
     return attach(dealt, copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part the rows of ordinary keys, which fit a window each, from the rows of hot keys.
+
+    Counts are exact and ties are broken, so both parts agree on the keys even after a retry.
+    """
+    large = rows.groupBy(*keys).count().filter(F.col("count") >= HOT_KEY_ROWS)
+    hot = F.broadcast(large.sort(F.desc("count"), *keys).limit(MAX_HOT_KEYS).select(*keys))
+    return attach(rows, hot, keys, "left_anti"), attach(rows, hot, keys, "left_semi")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -1,8 +1,10 @@
 """Exact aggregates over the recent past of each key, in linear time and without a hot task.
 
-A ``RANGE`` window frame sends all rows of a key to one task and adds up the frame afresh for every
-row. Instead, rows are first reduced to one per key and point, and the axis is cut into slices whose
-width divides every reach. The window that ends at a point then has three parts::
+A sliding ``RANGE`` frame sends all rows of a key to one task and adds up the frame afresh for every
+row. Here ordinary keys get a window each, built from running aggregates only.
+
+A hot key is reduced to one row per point, and its axis is cut into slices whose width divides every
+reach. The window that ends at a point then has three parts::
 
          | slice     | slice     | slice     | slice     |
                [ tail |      whole slices     | head ]
@@ -14,8 +16,8 @@ limited by the clock and not by traffic.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
 
@@ -23,35 +25,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import MINUTE, event_micros, floor_div, slot
-from cardrisk.functions.values import items_where
-from cardrisk.operators.groups import attach_salted
+from cardrisk.operators.groups import attach_salted, split_hot_keys
 
 MAX_SLICE = MINUTE
 
-_AGGREGATES = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+_AGGREGATES = {"exact_sum": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
 
 @dataclass(frozen=True)
 class Measure:
     """An aggregate of ``value`` over the points at most ``reach`` back; ``None`` is unlimited.
 
-    A ``count`` adds up integers and is 0 for an empty window, where the other kinds are null.
+    An ``exact_sum`` takes integers or decimals. It is the cheapest kind, and is 0 for an empty
+    window, where the others are null.
     """
 
-    kind: Literal["count", "sum", "min", "max"]
+    kind: Literal["exact_sum", "sum", "min", "max"]
     value: Column
     reach: int | None
 
-    def exceeds(self, width: int) -> bool:
-        """Whether a window can hold whole slices of this width."""
-        return self.reach is None or self.reach > width
-
     def aggregate(self, value: Column | str) -> Column:
         return _AGGREGATES[self.kind](value)
 
     def combine(self, parts: Sequence[Column]) -> Column:
         """Merge the aggregates of disjoint parts of a window, any of which may be null."""
-        if self.kind == "count":
+        if self.kind == "exact_sum":
             return reduce(lambda a, b: a + b, map(F.zeroifnull, parts))
         if self.kind == "sum":
             return reduce(lambda a, b: F.coalesce(a + b, a, b), parts)
@@ -60,129 +58,109 @@ class Measure:
 
 def row_count(reach: int | None, where: Column | None = None) -> Measure:
     """The number of rows within reach, or of those that satisfy ``where``."""
-    return Measure("count", F.lit(1) if where is None else where.cast("int"), reach)
-
-
-def _shifts(measures: Mapping[str, Measure]) -> list[int]:
-    return sorted({0} | {measure.reach or 0 for measure in measures.values()})
+    return Measure("exact_sum", F.lit(1) if where is None else where.cast("int"), reach)
 
 
-def _whole_slices(keys: Sequence[str], name: str, measure: Measure, width: int) -> Column:
-    """On one row per key and slice: the measure over the slices between tail and head.
+def _in_window(keys: Sequence[str], axis: str, measure: Measure, inclusive: bool) -> Column:
+    """A measure by window functions over each key.
 
     Only growing frames are used, since Spark extends those instead of adding them up afresh.
     """
 
     def running(window: WindowSpec, until: int) -> Column:
-        return measure.aggregate(name).over(window.rangeBetween(Window.unboundedPreceding, until))
-
-    by_key = Window.partitionBy(*keys)
-    earlier = running(by_key.orderBy("_slice"), -1)
-    if measure.reach is None:
-        return earlier
-    steps = measure.reach // width
-    if measure.kind == "count":
-        return earlier - F.zeroifnull(running(by_key.orderBy("_slice"), -steps))
-
-    # Only integers subtract exactly. The others get a head and a tail again, in blocks of slices.
-    block = floor_div(F.col("_slice"), steps)
+        frame = window.rangeBetween(Window.unboundedPreceding, until)
+        return measure.aggregate(measure.value).over(frame)
+
+    by_key, end, reach = Window.partitionBy(*keys), 0 if inclusive else -1, measure.reach
+    so_far = measure.combine([running(by_key.orderBy(axis), end)])
+    if reach is None:
+        return so_far
+    if measure.kind == "exact_sum":
+        return so_far - F.zeroifnull(running(by_key.orderBy(axis), -reach - 1))
+
+    # Other kinds can't be subtracted. For them the axis is cut into blocks as long as a window,
+    # which then covers the start of the row's own block and the rest of its oldest row's block.
+    block = floor_div(F.col(axis), reach + 1)
     by_block = Window.partitionBy(*keys, block)
-    rest = running(by_block.orderBy(F.desc("_slice")), 0)
-    in_reach = by_key.orderBy(F.desc("_slice")).rangeBetween(Window.unboundedPreceding, steps - 1)
+    rest = running(by_block.orderBy(F.desc(axis)), 0)
+    in_reach = by_key.orderBy(F.desc(axis)).rangeBetween(Window.unboundedPreceding, reach)
     oldest = F.last(F.struct(block.alias("block"), rest.alias("rest"))).over(in_reach)
-    tail = F.when(oldest["block"] < block, oldest["rest"])
-    return measure.combine([running(by_block.orderBy("_slice"), -1), tail])
-
-
-def _slices(
-    points: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], width: int
-) -> DataFrame:
-    """One row per key and occupied slice.
-
-    ``_between`` has each long measure over the whole slices in the windows that end there.
-    ``_shifts`` lists the moves that lead to an occupied slice; a quiet key needs hardly any copies.
-    """
-    long = {name: measure for name, measure in measures.items() if measure.exceeds(width)}
-    slices = points.groupBy(*keys, "_slice").agg(
-        *(measure.aggregate(name).alias(name) for name, measure in long.items())
-    )
-    history = Window.partitionBy(*keys).orderBy("_slice")
-
-    def is_occupied(steps: int) -> Column:
-        return F.count("*").over(history.rangeBetween(steps, steps)) > 0 if steps else F.lit(True)
-
-    wholes = (_whole_slices(keys, name, each, width).alias(name) for name, each in long.items())
-    useful = items_where((F.lit(shift), is_occupied(shift // width)) for shift in _shifts(measures))
-    return slices.select(
-        *keys, "_slice", F.struct(*wholes).alias("_between"), useful.alias("_shifts")
-    )
+    older_block = F.when(oldest["block"] < block, oldest["rest"])
+    return measure.combine([running(by_block.orderBy(axis), end), older_block])
 
 
-def _windows(
+def _heads_and_tails(
     points: DataFrame,
     keys: Sequence[str],
     measures: Mapping[str, Measure],
     width: int,
     inclusive: bool,
 ) -> DataFrame:
-    """Per point, each measure over the head, the tail and the whole slices of its window."""
-    own = F.col("_shift") == 0
+    """Per point, each measure over the head and the tail of its window."""
+    shifts = sorted({0} | {measure.reach or 0 for measure in measures.values()})
     moved = (
-        points.withColumn("_shift", F.explode("_shifts"))
-        .withColumn("point", F.col("point") + F.col("_shift"))
-        .withColumn("_slice", floor_div(F.col("point"), width))
-        .withColumn("_between", F.when(own, F.col("_between")))
+        points.withColumn("_shift", F.explode(F.lit(shifts)))
+        .withColumn("_point", F.col("_point") + F.col("_shift"))
+        .withColumn("_slice", floor_div(F.col("_point"), width))
     )
-    in_slice = Window.partitionBy(*keys, "_slice")
-    head = in_slice.orderBy("point").rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    tail = in_slice.orderBy(F.desc("point"))
+    in_slice, end = Window.partitionBy(*keys, "_slice"), 0 if inclusive else -1
+    head = in_slice.orderBy("_point").rangeBetween(Window.unboundedPreceding, end)
+    tail = in_slice.orderBy(F.desc("_point"))
 
-    def parts(name: str, measure: Measure) -> Iterator[Column]:
-        value = F.col(name)
+    def edges(measure: Measure) -> Column:
         if measure.reach == 0:
-            yield F.when(F.lit(inclusive), value)
-            return
-        yield measure.aggregate(F.when(own, value)).over(head)
-        if measure.reach is not None:
-            yield measure.aggregate(F.when(F.col("_shift") == measure.reach, value)).over(tail)
-        if measure.exceeds(width):
-            yield F.col("_between")[name]
+            return F.when(F.lit(inclusive), measure.value)
+        frames = {0: head} if measure.reach is None else {0: head, measure.reach: tail}
+        return measure.combine(
+            [
+                measure.aggregate(F.when(F.col("_shift") == shift, measure.value)).over(frame)
+                for shift, frame in frames.items()
+            ]
+        )
 
-    merged = (each.combine(list(parts(name, each))).alias(name) for name, each in measures.items())
-    return moved.select(*keys, "point", "tied_rows", "_shift", *merged).filter(own).drop("_shift")
+    windows = moved.withColumns({name: edges(measure) for name, measure in measures.items()})
+    return windows.filter(F.col("_shift") == 0).drop("_shift")
 
 
-def trailing_by_point(
+def _whole_slices(
+    points: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], width: int
+) -> DataFrame:
+    """Per slice, in ``_between``, each measure over the slices between a tail and that head."""
+    slices = points.groupBy(*keys, floor_div(F.col("_point"), width).alias("_slice")).agg(
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    )
+
+    def between(measure: Measure) -> Column:
+        steps = None if measure.reach is None else measure.reach // width - 1
+        return _in_window(keys, "_slice", replace(measure, reach=steps), inclusive=False)
+
+    values = (between(measure).alias(name) for name, measure in measures.items())
+    return slices.select(*keys, "_slice", F.struct(*values).alias("_between"))
+
+
+def _in_slices(
     rows: DataFrame,
     keys: Sequence[str],
-    point: Column,
     measures: Mapping[str, Measure],
-    *,
-    inclusive: bool = True,
-    max_slice: int = MAX_SLICE,
+    inclusive: bool,
+    max_slice: int,
 ) -> DataFrame:
-    """One row per key and distinct integer ``point``, with its ``tied_rows`` and its measures.
-
-    The far end of a window is always inside it. The point itself, and so every row tied with it,
-    is inside if ``inclusive``. Rows with a null key or point take no part.
-    """
-    reaches = [measure.reach for measure in measures.values() if measure.reach is not None]
-    if any(reach < 0 for reach in reaches):
-        raise ValueError("a reach can't be negative")
-    width = math.gcd(max_slice, *reaches)
-    placed = rows.withColumn("point", point)
-    for name in (*keys, "point"):
-        placed = placed.filter(F.col(name).isNotNull())
-    points = placed.groupBy(*keys, "point").agg(
-        F.count("*").alias("tied_rows"),
+    """Add the measures to the rows of hot keys."""
+    width = math.gcd(max_slice, *(measure.reach or 0 for measure in measures.values()))
+    points = rows.groupBy(*keys, "_point").agg(
+        F.count("*").alias("_rows"),
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()),
     )
-    if any(measure.exceeds(width) for measure in measures.values()):
-        points = points.withColumn("_slice", floor_div(F.col("point"), width))
-        points = points.join(_slices(points, keys, measures, width), [*keys, "_slice"], "left")
-    else:
-        points = points.withColumns({"_between": F.lit(None), "_shifts": F.lit(_shifts(measures))})
-    return _windows(points, keys, measures, width, inclusive)
+    of_points = {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
+    windows = _heads_and_tails(points, keys, of_points, width, inclusive)
+    parts = {name: [F.col(name)] for name in measures}
+    if long := {name: m for name, m in of_points.items() if m.reach is None or m.reach > width}:
+        windows = windows.join(_whole_slices(points, keys, long, width), [*keys, "_slice"], "left")
+        for name in long:
+            parts[name].append(F.col("_between")[name])
+    merged = (measure.combine(parts[name]).alias(name) for name, measure in measures.items())
+    summary = windows.select(*keys, "_point", "_rows", *merged)
+    return attach_salted(rows, summary, [*keys, "_point"], "_rows").drop("_rows")
 
 
 def with_trailing(
@@ -191,30 +169,23 @@ def with_trailing(
     point: Column,
     measures: Mapping[str, Measure],
     *,
-    among: DataFrame | None = None,
-    having: Column | None = None,
-    how: str = "left",
     inclusive: bool = True,
     max_slice: int = MAX_SLICE,
 ) -> DataFrame:
-    """Add the measures of ``trailing_by_point`` to each row, counted ``among`` others if given.
+    """Add measures over each row's past on the integer axis ``point``, within its key.
 
-    They are null for a row without a key or a point, or whose measures fail ``having``; an inner
-    ``how`` leaves such rows out. The fewer windows pass ``having``, the cheaper the join.
+    The far end of a window is always inside it. The row itself, and every row tied with it, is
+    inside if ``inclusive``. A row without a key or a point counts for nothing, and gets nulls.
     """
-    counted = rows if among is None else among
-    windows = trailing_by_point(
-        counted, keys, point, measures, inclusive=inclusive, max_slice=max_slice
-    )
-    joined = attach_salted(
-        rows.withColumn("point", point),
-        windows if having is None else windows.filter(having),
-        [*keys, "point"],
-        "tied_rows",
-        how,
-        counted.withColumn("point", point),
-    )
-    return joined.drop("point", "tied_rows")
+    placed = reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in (*keys, "_point")))
+    counted = {name: replace(m, value=F.when(placed, m.value)) for name, m in measures.items()}
+    rows = rows.withColumn("_point", point)
+    ordinary, hot = split_hot_keys(rows, keys) if keys else (rows.limit(0), rows)
+    framed = {name: _in_window(keys, "_point", m, inclusive) for name, m in counted.items()}
+    sliced = _in_slices(hot, keys, counted, inclusive, max_slice)
+    measured = ordinary.withColumns(framed).unionByName(sliced)
+    known = {name: F.when(placed, F.col(name)) for name in measures}
+    return measured.withColumns(known).drop("_point")
 
 
 def with_mark_ahead(
@@ -228,24 +199,23 @@ def with_mark_ahead(
 ) -> DataFrame:
     """Add whether the row's key has a mark at most ``reach`` microseconds after its event time.
 
-    Marks have the keys and a ``point`` in epoch microseconds. With slots as wide as the reach, only
-    the last mark of the row's own slot and the first of the next can matter.
+    Marks have the keys and an event time too. With slots as wide as the reach, only the last mark
+    of the row's own slot and the first of the next can matter.
     """
-    width, point, back = max(reach, 1), F.col("point"), F.col("_back")
+    width, time, back = max(reach, 1), event_micros(), F.col("_back")
     slotted = rows.withColumn("_slot", slot("event_time", width))
     covered = (
-        marks.select(*keys, "point", F.explode(F.lit([0, 1])).alias("_back"))
-        .withColumn("_slot", floor_div(point, width) - back)
+        marks.select(*keys, "event_time", F.explode(F.lit([0, 1])).alias("_back"))
+        .withColumn("_slot", floor_div(time, width) - back)
         .unionByName(slotted.select(*keys, "_slot"), allowMissingColumns=True)
         .groupBy(*keys, "_slot")
         .agg(
-            F.max(F.when(back == 0, point if inclusive else point - 1)).alias("_until"),
-            F.min(F.when(back == 1, point - reach)).alias("_from"),
+            F.max(F.when(back == 0, time if inclusive else time - 1)).alias("_until"),
+            F.min(F.when(back == 1, time - reach)).alias("_from"),
             F.count_if(back.isNull()).alias("_rows"),
         )
         .filter((F.col("_rows") > 0) & F.coalesce("_until", "_from").isNotNull())
     )
-    time = event_micros()
     ahead = F.coalesce((time <= F.col("_until")) | (time >= F.col("_from")), F.lit(False))
     joined = attach_salted(slotted, covered, [*keys, "_slot"], "_rows")
     return joined.withColumn(name, ahead).drop("_slot", "_until", "_from", "_rows")

@@ -7,7 +7,7 @@ from cardrisk.functions.times import SECOND, event_micros, micros_between, slot
 from cardrisk.operators.groups import attach_salted
 from cardrisk.operators.rules import CARD_USES, apply_rules, card_rules, standard_rules
 from cardrisk.operators.scoring import with_card_uses
-from cardrisk.operators.trailing import row_count, trailing_by_point, with_mark_ahead, with_trailing
+from cardrisk.operators.trailing import row_count, with_mark_ahead, with_trailing
 from cardrisk.settings import DEFAULTS, RuleSettings
 
 TOLERANCE_SECONDS = 600
@@ -26,13 +26,9 @@ def is_punctual(tolerance_seconds: int = TOLERANCE_SECONDS) -> Column:
 def with_window_count(rows: DataFrame, seconds: int, name: str = "window_count") -> DataFrame:
     """Add the number of the card's rows in the ``seconds`` up to each row, ends and ties included.
 
-    It is null without a card or a time. Most rows are alone in their window, so only counts above
-    one are joined back.
+    It is null without a card or a time.
     """
-    measures = {name: row_count(seconds * SECOND)}
-    counted = with_trailing(rows, ["card_id"], event_micros(), measures, having=F.col(name) > 1)
-    alone = F.when(F.col("card_id").isNotNull() & F.col("event_time").isNotNull(), 1)
-    return counted.withColumn(name, F.coalesce(name, alone))
+    return with_trailing(rows, ["card_id"], event_micros(), {name: row_count(seconds * SECOND)})
 
 
 def flag_velocity(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
@@ -92,10 +88,8 @@ def with_burst_flag(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataF
     Such a window can be moved to end on a row, so a row is in a burst exactly if a trailing window
     that ends at most one window later is rapid.
     """
-    reach = settings.window_seconds * SECOND
-    windows = trailing_by_point(rows, ["card_id"], event_micros(), {"uses": row_count(reach)})
-    ends = windows.filter(F.col("uses") >= settings.rapid_count)
-    return with_mark_ahead(rows, ends, ["card_id"], reach, "in_burst")
+    ends = flag_velocity(rows.select("card_id", "event_time"), settings).filter("is_rapid")
+    return with_mark_ahead(rows, ends, ["card_id"], settings.window_seconds * SECOND, "in_burst")
 
 
 def rapid_disagreements(rows: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
@@ -118,5 +112,5 @@ def rapid_but_late(
     punctual, reach = is_punctual(tolerance_seconds), settings.window_seconds * SECOND
     measures = {"window_count": row_count(reach), "punctual_count": row_count(reach, punctual)}
     enough = F.col("window_count") >= settings.rapid_count
-    rapid = with_trailing(rows, ["card_id"], event_micros(), measures, having=enough, how="inner")
+    rapid = with_trailing(rows, ["card_id"], event_micros(), measures).filter(enough)
     return rapid.filter(~punctual | (F.col("punctual_count") < settings.rapid_count))

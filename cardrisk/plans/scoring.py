@@ -12,7 +12,7 @@ from cardrisk.plans import sql
 from cardrisk.schemas import ALERT_FIELDS, INSTANT, STORED_ALERT, record
 from cardrisk.sources.stores import ParquetStore, Stores
 from cardrisk.sources.tables import read_table
-from cardrisk.workspace import work_folder
+from cardrisk.workspace import materialize, work_folder
 
 SCORED = ("transaction_id", "batch_id", "card_id", "amount", "country", "reasons", "score")
 
@@ -101,7 +101,7 @@ VELOCITY_TRAILING_SQL = f"""
 
 def event_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return alerts that neither resends nor batch edges distort."""
-    unique = one_per_id(read_table(spark, data_dir, "raw_transactions"))
+    unique = materialize(one_per_id(read_table(spark, data_dir, "raw_transactions")))
     folder = work_folder(spark, "event_time_alerts")
     alerts = ParquetStore(folder / "alerts", record(STORED_ALERT, event_time=INSTANT))
     alerts.append(scoring.raise_alerts(velocity.score_by_event_time(unique)), "raw_transactions")

@@ -88,19 +88,15 @@ def start_late_row_split(
 
     def handle(batch: MicroBatch) -> None:
         credible = F.when(F.col("event_time") <= F.col("arrived_at"), event_micros())
-        times = batch.rows.select("batch_id", credible.alias("latest")).union(carried.load(batch))
+        times = batch.rows.withColumns({"latest": credible, "is_row": F.lit(True)}).unionByName(
+            carried.load(batch), allowMissingColumns=True
+        )
         measures = {"before": Measure("max", F.col("latest"), None)}
-        rows = with_trailing(
-            batch.rows,
-            [],
-            F.col("batch_id"),
-            measures,
-            among=times,
-            inclusive=False,
-            max_slice=_BATCHES_PER_SLICE,
+        marked = with_trailing(
+            times, [], F.col("batch_id"), measures, inclusive=False, max_slice=_BATCHES_PER_SLICE
         )
         watermark = F.timestamp_micros(F.col("before") - delay_seconds * SECOND)
-        rows = rows.withColumn("watermark_time", watermark)
+        rows = marked.filter("is_row").withColumn("watermark_time", watermark)
         rows = rows.withColumn("seconds_behind", seconds_between("event_time", "watermark_time"))
         is_late = F.coalesce(F.col("seconds_behind") > 0, F.lit(False))
         with cached(rows):
@@ -110,6 +106,7 @@ def start_late_row_split(
         # The newest batch may go on in the next micro-batch, so it is kept apart from the rest.
         is_newest = F.col("batch_id") == times.agg(F.max("batch_id")).scalar()
         summary = times.withColumn("is_newest", is_newest).groupBy("is_newest")
-        carried.save(summary.agg(*(F.max(name).alias(name) for name in times.columns)), batch)
+        maxima = (F.max(name).alias(name) for name in carried.schema.names)
+        carried.save(summary.agg(*maxima), batch)
 
     return start(records_of(stream), handle, schedule)

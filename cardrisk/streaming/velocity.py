@@ -130,12 +130,9 @@ def start_velocity_alerts(
     reach = settings.window_seconds * SECOND
 
     def rapid(rows: DataFrame) -> DataFrame:
-        measures = {"window_count": Measure("count", F.col("copies"), reach)}
-        enough = F.col("window_count") >= settings.rapid_count
-        found = with_trailing(
-            rows, ["card_id"], event_micros(), measures, having=enough, how="inner"
-        )
-        return repeat_rows(found, "copies")
+        measures = {"window_count": Measure("exact_sum", F.col("copies"), reach)}
+        counted = with_trailing(rows, ["card_id"], event_micros(), measures)
+        return repeat_rows(counted.filter(F.col("window_count") >= settings.rapid_count), "copies")
 
     uses = punctual(stream, tolerance_seconds)
     return _start_with_history(uses, ["card_id", "transaction_id"], schedule, output, reach, rapid)

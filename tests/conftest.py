@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cardrisk.folders import Folder
+from cardrisk.operators import groups
 from cardrisk.session import open_session
 from tests.awkward import awkward_tables, write_tables
 
@@ -46,5 +47,10 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request) -> str:
+def data_dir(request, monkeypatch) -> str:
+    """Each data folder. On the edge cases, a few dozen rows already make a key hot."""
+    if request.param == "awkward":
+        monkeypatch.setattr(groups, "HOT_KEY_ROWS", 36)
+        monkeypatch.setattr(groups, "SAMPLED_SHARE", 0.5)
+        monkeypatch.setattr(groups, "SAMPLED_ROWS_PER_LANE", 2)
     return request.getfixturevalue(f"{request.param}_dir")

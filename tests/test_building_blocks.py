@@ -15,7 +15,7 @@ from cardrisk.operators.ordering import (
     with_previous,
     with_running_sums,
 )
-from cardrisk.operators.trailing import Measure, trailing_by_point, with_mark_ahead
+from cardrisk.operators.trailing import Measure, with_mark_ahead, with_trailing
 from cardrisk.schemas import DOUBLE, LONG, TEXT, record
 from cardrisk.session import session_settings
 from tests.compare import bag, records
@@ -23,7 +23,7 @@ from tests.rows import by_key, column, frame
 
 POINTS = record(id=LONG, key=TEXT, at=LONG, value=LONG)
 BRUTE_FORCE = {
-    "count": sum,
+    "exact_sum": sum,
     "sum": lambda values: sum(values) if values else None,
     "min": lambda values: min(values, default=None),
     "max": lambda values: max(values, default=None),
@@ -59,40 +59,44 @@ def rows() -> list[dict]:
     ("reaches", "max_slice"),
     [([12], 60), ([12, 36, 120, None], 60), ([60], 10), ([0, 7, 30], 60), ([None], 25)],
 )
-def test_trailing_measures(spark, rows, reaches, max_slice, inclusive):
+def test_trailing_measures(spark, rows, monkeypatch, reaches, max_slice, inclusive):
+    monkeypatch.setattr(groups, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(groups, "MAX_HOT_KEYS", 3)
     measures = {
         f"{kind}_{reach}": Measure(kind, F.col("value"), reach)
         for kind in BRUTE_FORCE
         for reach in reaches
     }
-    found = trailing_by_point(
+    found = with_trailing(
         frame(spark, rows, POINTS),
         ["key"],
         F.col("at"),
         measures,
         inclusive=inclusive,
         max_slice=max_slice,
-    ).drop("tied_rows")
+    )
     placed = [row for row in rows if None not in (row["key"], row["at"])]
 
-    def expected(key: str, point: int, measure: Measure):
+    def expected(key: str | None, point: int | None, measure: Measure):
+        if None in (key, point):
+            return None
         farthest = 10**9 if measure.reach is None else measure.reach
         distances = range(0 if inclusive else 1, farthest + 1)
         window = (row for row in placed if row["key"] == key and point - row["at"] in distances)
         return BRUTE_FORCE[measure.kind](values_of(window))
 
-    assert sorted(tuple(row.values()) for row in records(found)) == [
-        (key, point, *(expected(key, point, measure) for measure in measures.values()))
-        for key, point in sorted({(row["key"], row["at"]) for row in placed})
-    ]
+    assert bag(found.select("id", *measures)) == {
+        (row["id"], *(expected(row["key"], row["at"], measure) for measure in measures.values())): 1
+        for row in rows
+    }
 
 
-def test_a_huge_value_leaves_no_trace_in_later_sums(spark):
-    rows = [{"at": at, "value": 1e300 if at == 0 else 0.5} for at in range(0, 100, 10)]
-    points = frame(spark, rows, record(at=LONG, value=DOUBLE))
+@pytest.mark.parametrize("keys", [["key"], []], ids=["in a window", "in slices"])
+def test_a_huge_value_leaves_no_trace_in_later_sums(spark, keys):
+    rows = [{"key": "", "at": at, "value": 1e300 if at == 0 else 0.5} for at in range(0, 100, 10)]
+    points = frame(spark, rows, record(key=TEXT, at=LONG, value=DOUBLE))
     measures = {"total": Measure("sum", F.col("value"), 30)}
-    windows = trailing_by_point(points, [], F.col("at"), measures, max_slice=10)
-    sums = by_key(windows, "total", "point")
+    sums = by_key(with_trailing(points, keys, F.col("at"), measures, max_slice=10), "total", "at")
     assert (sums[30], sums[40]) == (1e300, 2.0)
 
 
@@ -101,14 +105,11 @@ def test_a_huge_value_leaves_no_trace_in_later_sums(spark):
 def test_marks_ahead(spark, rows, reach, inclusive):
     rows = [row for row in rows if row["at"] is not None]
     marks = rows[::9]
-    found = with_mark_ahead(
-        frame(spark, rows, POINTS).withColumn("event_time", F.timestamp_micros("at")),
-        frame(spark, marks, POINTS).withColumnRenamed("at", "point"),
-        ["key"],
-        reach,
-        "ahead",
-        inclusive=inclusive,
+    timed = (
+        frame(spark, some, POINTS).withColumn("event_time", F.timestamp_micros("at"))
+        for some in (rows, marks)
     )
+    found = with_mark_ahead(*timed, ["key"], reach, "ahead", inclusive=inclusive)
     distances = range(0 if inclusive else 1, reach + 1)
     assert by_key(found, "ahead", "id") == {
         row["id"]: any(m["key"] == row["key"] and m["at"] - row["at"] in distances for m in marks)
@@ -164,7 +165,7 @@ def test_attach_matches_null_keys(spark, rows):
 def test_it_doesnt_matter_which_keys_count_as_hot(spark, rows, monkeypatch, hot_keys, share):
     monkeypatch.setattr(groups, "SAMPLED_ROWS_PER_LANE", 10)
     monkeypatch.setattr(groups, "SAMPLED_SHARE", share)
-    monkeypatch.setattr(groups, "MAX_SALTED_KEYS", hot_keys)
+    monkeypatch.setattr(groups, "MAX_HOT_KEYS", hot_keys)
     points = frame(spark, rows, POINTS)
     summary = points.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("first"))
     summary = summary.filter("key IS DISTINCT FROM 'a'")
