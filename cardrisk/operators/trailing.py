@@ -44,6 +44,10 @@ class Measure:
     value: Column
     reach: int | None
 
+    def __post_init__(self) -> None:
+        if self.reach is not None and self.reach < 0:
+            raise ValueError(f"a reach can't be negative: {self.reach}")
+
     def aggregate(self, value: Column | str) -> Column:
         return _AGGREGATES[self.kind](value)
 

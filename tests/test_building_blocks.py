@@ -91,6 +91,11 @@ def test_trailing_measures(spark, rows, monkeypatch, reaches, max_slice, inclusi
     }
 
 
+def test_a_negative_reach_is_refused(spark):
+    with pytest.raises(ValueError):
+        Measure("max", F.col("value"), -1)
+
+
 @pytest.mark.parametrize("keys", [["key"], []], ids=["in a window", "in slices"])
 def test_a_huge_value_leaves_no_trace_in_later_sums(spark, keys):
     rows = [{"key": "", "at": at, "value": 1e300 if at == 0 else 0.5} for at in range(0, 100, 10)]
