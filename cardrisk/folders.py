@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,6 +60,12 @@ class Scratch(Folder):
         """A folder inside this one."""
         return Scratch(self.spark, (self / name).path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a small file."""
+        system, location = self._resolve()
+        with closing(system.create(location, False)) as stream:
+            stream.write(content)
+
     def publish_as(self, target: Folder) -> None:
         """Make the folder's files appear at ``target``, all at once."""
         system, source = self._resolve()

@@ -1,10 +1,14 @@
 """Working space in the cluster's shared folder, where intermediate results outlive executors."""
 
+import io
 import logging
 import tempfile
-from collections.abc import Iterator
+import zipfile
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +17,7 @@ from cardrisk.folders import Folder, Scratch
 
 log = logging.getLogger(__name__)
 
+_ARCHIVE = "cardrisk-library.zip"
 _transient: ContextVar[list[Scratch] | None] = ContextVar("transient_tables", default=None)
 
 
@@ -35,13 +40,33 @@ def work_folder(spark: SparkSession, label: str) -> Scratch:
     return folder
 
 
-def _intermediate_folder(spark: SparkSession) -> Scratch:
-    folder = (shared_folder(spark) / "cardrisk" / "intermediate").scratch("table")
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, though it isn't installed there.
+
+    It is sent once per application, and not at all if it was itself submitted as an archive.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    target = (shared_folder(spark) / "cardrisk" / "code").scratch("library").inner(_ARCHIVE)
+    target.write_bytes(content.getvalue())
+    context.addPyFile(target.path)
+
+
+def _tracked(folder: Scratch) -> Scratch:
     if (tables := _transient.get()) is not None:
         tables.append(folder)
     return folder
 
 
+def _intermediate_folder(spark: SparkSession) -> Scratch:
+    return _tracked((shared_folder(spark) / "cardrisk" / "intermediate").scratch("table"))
+
+
 def _saved(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
     return folder.read(rows.schema)
@@ -112,6 +137,20 @@ def transient_tables() -> Iterator[None]:
             table.discard()
 
 
+def settled[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function materialize its result, and remove the tables that led up to it."""
+
+    @wraps(build)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with transient_tables():
+            result = materialize(build(*args, **kwargs))
+            kept = _transient.get().pop()
+        _tracked(kept)
+        return result
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions inside the block read them."""
