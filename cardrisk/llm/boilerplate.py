@@ -8,9 +8,10 @@ site, and only lines whose estimate is near the threshold are counted exactly.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.payloads import evaluated_once
 from cardrisk.llm.columns import digest, document_key, whole_text
 from cardrisk.operators.groups import attach
 from cardrisk.workspace import materialize, settled
@@ -23,17 +24,16 @@ _DOUBT = 6 * 1.04 / math.sqrt(2**_SKETCH_BITS)
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """One narrow row per line that isn't blank."""
-    split = docs.select(
-        document_key().alias("document"),
+    keyed = docs.select(
+        evaluated_once(document_key()).alias("document"),
         "doc_id",
         F.xxhash64("source").alias("site"),
-        F.split(whole_text(), "\n").alias("lines"),
-    )
-    lines = split.select("document", "doc_id", "site", F.posexplode_outer("lines"))
-    bare = F.btrim("col", F.lit(" \t\r"))
-    return lines.filter(bare != "").select("document", "doc_id", "site", "pos", digest(bare)).toDF(
-        "document", "doc_id", "site", "position", "line"
+        "text",
     )
+    lines = F.posexplode_outer(F.split(whole_text(), "\n")).alias("position", "line")
+    split = keyed.select("document", "doc_id", "site", lines)
+    bare = F.btrim("line", F.lit(" \t\r"))
+    return split.filter(bare != "").withColumn("line", digest(bare))
 
 
 def _widespread(occurrences: DataFrame, min_sites: int) -> DataFrame:
@@ -59,19 +59,22 @@ def _removals(docs: DataFrame, min_sites: int, spare_first: bool) -> DataFrame:
     return found.groupBy("document").agg(F.collect_set("position").alias("positions"))
 
 
+def _remaining(lines: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "positions")
+    return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+
 def _cleaned(docs: DataFrame, min_sites: int, spare_first: bool) -> DataFrame:
     """Each ``row`` as a struct with its new text, and ``n_removed``."""
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     marked = rows.join(_removals(docs, min_sites, spare_first), "document", "left")
-    touched = F.col("positions").isNotNull()
-    split = marked.withColumn("lines", F.when(touched, F.split(whole_text("row.text"), "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
-    rest = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
-    text = F.when(touched, rest).otherwise(F.col("row.text"))
-    return split.select(
-        F.col("row").withField("text", text).alias("row"),
+    # The lambda binds the lines, which the optimizer would else split anew for each position.
+    rest = F.transform(F.array(F.split(whole_text("row.text"), "\n")), _remaining)[0]
+    text = evaluated_once(F.when(F.col("positions").isNull(), F.col("row.text")).otherwise(rest))
+    return marked.withColumn("text", text).select(
+        F.col("row").withField("text", F.col("text")).alias("row"),
         F.zeroifnull(F.array_size("positions")).alias("n_removed"),
     )
 
