@@ -4,21 +4,35 @@ Fields whose JSON type matters are read as variants. A variant tells ``12`` from
 explicit null from an absent field, and a value of the wrong type can't spoil its neighbours.
 """
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from cardrisk.functions.times import from_epoch_seconds, from_iso
-from cardrisk.schemas import FLAG, TEXT, TEXTS, record
+from cardrisk.schemas import TEXT, TEXTS, record
 
 ANY_VALUE = VariantType()
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 _BRACE_AFTER_QUOTE = r'"(\{|\\u007[bB])'
-_DECIMAL_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMERIC_TEXT = r"\A([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity)\z"
+
+# A word that no sender can know, and so no text can hold.
+_SEAL = f"seal{secrets.token_hex(12)}"
+
+# Spark writes these numbers in quotes, which makes them text. The bare forms read back as numbers.
+BARE_NUMBERS = {"NaN": "NaN", "Infinity": "1e999", "-Infinity": "-1e999"}
 
-# JSON has no spelling for these numbers, so writers, Spark's among them, put them in quotes.
-_QUOTED_NUMBERS = ("NaN", "Infinity", "-Infinity")
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a variant hold an object that repeats a key, which would else fail the text around it.
+
+    Spark offers this only as a setting of the session, so every operator that parses sets it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def evaluated_once(value: Column) -> Column:
@@ -26,24 +40,42 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse_whole(text: Column, schema: DataType) -> Column:
-    """Parse text that is exactly one JSON value of the given shape. Other text gives null.
+def parse_whole(text: Column, schema: StructType | ArrayType) -> Column:
+    """Parse text that is exactly one JSON object or array of the given shape, or else give null.
 
     ``from_json`` alone ignores whatever follows the first value and salvages parts of broken
-    text. Inside an envelope, either fault breaks the envelope, so one pass finds both.
+    text. Here the text is the first of two elements in a sealed envelope: either fault, and any
+    attempt to close the envelope early, keeps the seal from being the second.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}')),
-        record(values=ArrayType(schema), closed=FLAG, corrupt=TEXT),
-        _STRICT,
-    )
+    is_object = isinstance(schema, StructType)
+    seal = f'{{"seal":"{_SEAL}"}}' if is_object else f'["{_SEAL}"]'
+    element = record(schema, seal=TEXT) if is_object else schema
+    envelope = record(**{_SEAL: ArrayType(element)}, corrupt=TEXT)
+
+    def parse(body: Column) -> Column:
+        enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f",{seal}]}}"))
+        return F.when(~_has_odd_infinity(body), F.from_json(enclosed, envelope, _STRICT))
 
     def content(parsed: Column) -> Column:
-        values = parsed["values"]
-        intact = parsed["closed"] & parsed["corrupt"].isNull()
-        return F.when(intact & (F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+        first, second = (F.get(parsed[_SEAL], place) for place in range(2))
+        sealed = (second["seal"] if is_object else F.get(second, 0).try_cast(TEXT)) == _SEAL
+        return F.when(sealed & parsed["corrupt"].isNull(), first)
+
+    return F.get(F.transform(F.transform(F.array(text), parse), content), 0)
 
-    return F.get(F.transform(F.array(envelope), content), 0)
+
+def _has_odd_infinity(text: Column) -> Column:
+    """Whether the text has a spelling of infinity that only Spark's parser knows, such as +INF."""
+
+    def spelled_in(part: Column) -> Column:
+        return part.contains("INF") | part.contains("+Infinity")
+
+    return spelled_in(text) & spelled_in(F.regexp_replace(text, _STRING, ""))
+
+
+def _any_spelling(word: str) -> str:
+    """A pattern for a word in a JSON string, where each character may be written as an escape."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in word)
 
 
 def array_objects(text: Column) -> Column:
@@ -51,10 +83,24 @@ def array_objects(text: Column) -> Column:
 
     Read as text, an element loses its quotes, so a string could pass for an object. The rare array
     in which a string starts with a brace is read as variants, which keep the two apart.
+
+    Spark writes each element anew and thereby quotes the ``BARE_NUMBERS``. Strings that look like
+    those carry an extra tilde meanwhile, so that the numbers can be told from them and unquoted.
     """
-    typed = F.transform(parse_whole(text, ArrayType(ANY_VALUE)), lambda value: F.to_json(value))
-    elements = F.coalesce(F.when(text.rlike(_BRACE_AFTER_QUOTE), typed), parse_whole(text, TEXTS))
-    return F.filter(elements, lambda element: element.startswith("{"))
+    numbers, tilde = "|".join(map(_any_spelling, BARE_NUMBERS)), _any_spelling("~")
+    marked = F.regexp_replace(text, rf'(?<!\\)"((?:{numbers}){tilde}*+)"', '"$1~"')
+
+    def restored(element: Column) -> Column:
+        bare = element
+        for quoted, number in BARE_NUMBERS.items():
+            bare = F.regexp_replace(bare, rf'(?<!\\)"{quoted}"', number)
+        unmarked = F.regexp_replace(bare, rf'(?<!\\)"((?:{"|".join(BARE_NUMBERS)})~*)~"', '"$1"')
+        affected = element.contains("NaN") | element.contains("Infinity")
+        return F.when(affected, unmarked).otherwise(element)
+
+    typed = F.transform(parse_whole(marked, ArrayType(ANY_VALUE)), lambda value: F.to_json(value))
+    elements = F.coalesce(F.when(text.rlike(_BRACE_AFTER_QUOTE), typed), parse_whole(marked, TEXTS))
+    return F.transform(F.filter(elements, lambda element: element.startswith("{")), restored)
 
 
 def as_text(value: Column) -> Column:
@@ -65,9 +111,7 @@ def as_text(value: Column) -> Column:
 def as_number(value: Column, *, allow_text: bool = False) -> Column:
     """A JSON number as a double, and with ``allow_text`` also a numeric string."""
     kind, text = F.schema_of_variant(value), value.try_cast("string")
-    numeric_text = text.isin(*_QUOTED_NUMBERS)
-    if allow_text:
-        numeric_text |= text.rlike(_DECIMAL_TEXT)
+    numeric_text = text.rlike(_NUMERIC_TEXT) if allow_text else F.lit(False)
     return F.when(~kind.isin("STRING", "BOOLEAN") | numeric_text, value.try_cast("double"))
 
 

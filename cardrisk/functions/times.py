@@ -16,6 +16,15 @@ _CLOCK = r"[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 _FULL_FORM = _DATE + r"T\d\d:\d\d:\d\d(\.\d+)?" + _ZONE + r"\z"
 
+# The basic format, such as 20250929T120000Z, and what turns it into the extended one.
+_BASIC_DATE = r"\A(\d{4})(\d\d)(\d\d)"
+_EXTENSIONS = {
+    _BASIC_DATE + r"T(\d\d)(\d\d)(\d\d)": "$1-$2-$3T$4:$5:$6",
+    _BASIC_DATE + r"T(\d\d)(\d\d)(?!:)": "$1-$2-$3T$4:$5",
+    _BASIC_DATE + r"\z": "$1-$2-$3",
+    _DATE + r"\z": "$0T00:00",
+}
+
 # Epoch seconds of the first and the last second in the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -61,15 +70,15 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def from_iso(text: Column) -> Column:
-    """Read ISO-8601 text, taking a missing zone for UTC. Anything else gives null.
+    """Read basic or extended ISO-8601, taking a missing zone for UTC. Anything else gives null.
 
     A plain cast would accept fragments such as ``2025`` and apply the session's zone.
     """
-    zoned = (
-        F.when(text.rlike(_DATE + _CLOCK + _ZONE + r"\z"), text)
-        .when(text.rlike(_DATE + _CLOCK + r"\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_DATE + r"\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
+    extended = text
+    for pattern, replacement in _EXTENSIONS.items():
+        extended = F.regexp_replace(extended, pattern, replacement)
+    valid = F.regexp_extract(extended, _DATE + _CLOCK + _ZONE + r"?\z", 0)
+    zoned = F.regexp_replace(valid, _DATE + _CLOCK + r"\z", "$0Z")
     with_seconds = F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00")
     completed = F.replace(with_seconds, F.lit(","), F.lit("."))
     return F.when(text.rlike(_FULL_FORM), text).otherwise(completed).try_cast("timestamp_ltz")

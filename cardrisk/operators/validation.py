@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.payloads import (
     ANY_VALUE,
+    allow_repeated_keys,
     as_instant,
     as_number,
     as_text,
@@ -117,6 +118,7 @@ def check_submissions(submissions: DataFrame) -> DataFrame:
     fields, which are completed and normalised if accepted and null otherwise. Only an absent field
     gets its default; an explicit null is a fault.
     """
+    allow_repeated_keys(submissions.sparkSession)
     values = {name: as_text(_sent(name)) for name in TRANSACTION_FIELDS} | {
         "amount": as_number(_sent("amount"), allow_text=True),
         "event_time": as_instant(_sent("event_time")),

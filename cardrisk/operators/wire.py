@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.payloads import (
     ANY_VALUE,
+    BARE_NUMBERS,
+    allow_repeated_keys,
     array_objects,
     as_instant,
     as_number,
@@ -12,6 +14,7 @@ from cardrisk.functions.payloads import (
     parse_whole,
 )
 from cardrisk.functions.times import ISO_MICROS
+from cardrisk.functions.values import is_finite
 from cardrisk.schemas import TEXT, WIRE_NAMES, record
 
 # The key of a replayed record that names no card.
@@ -22,6 +25,7 @@ _OBJECT = record(**{name: ANY_VALUE if name in _READERS else TEXT for name in WI
 
 
 def _with_object(rows: DataFrame, value: str) -> DataFrame:
+    allow_repeated_keys(rows.sparkSession)
     parsed = parse_whole(F.try_validate_utf8(value), _OBJECT)
     return rows.withColumn("_object", evaluated_once(parsed))
 
@@ -34,11 +38,12 @@ def _field(name: str) -> Column:
 def encode(transactions: DataFrame) -> DataFrame:
     """Add ``msg_key`` and ``msg_value``. Decoding gives back all eight fields exactly."""
     fields = F.struct(*(F.col(name).alias(wire) for name, wire in WIRE_NAMES.items()))
+    bare = written = F.to_json(fields, ISO_MICROS)
+    for quoted, number in BARE_NUMBERS.items():
+        bare = F.replace(bare, F.lit(f'"amount":"{quoted}"'), F.lit(f'"amount":{number}'))
+    value = F.when(~is_finite("amount"), bare).otherwise(written)
     return transactions.withColumns(
-        {
-            "msg_key": F.col("card_id").cast("binary"),
-            "msg_value": F.to_json(fields, ISO_MICROS).cast("binary"),
-        }
+        {"msg_key": F.col("card_id").cast("binary"), "msg_value": value.cast("binary")}
     )
 
 

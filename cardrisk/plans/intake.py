@@ -21,7 +21,7 @@ from cardrisk.schemas import (
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore
 from cardrisk.sources.tables import read_table, read_tables
-from cardrisk.workspace import work_folder
+from cardrisk.workspace import settled, transient_tables, work_folder
 
 
 def submission_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def submission_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _PAYLOADS = rf"""(
     SELECT *, coalesce({sql.JSON_AMOUNT}, CASE
-        WHEN regexp_full_match(doc ->> 'amount', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        WHEN regexp_full_match(
+            doc ->> 'amount', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity')
         THEN TRY_CAST(doc ->> 'amount' AS DOUBLE) END) AS amount, {sql.JSON_TIME} AS sent_time
     FROM (SELECT *, {sql.json_of_kind("payload", "OBJECT")} AS doc FROM submissions))"""
 
@@ -130,6 +131,7 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().select("transaction_id", "event_time", "msg_key", "msg_value")
 
 
+@transient_tables()
 def replay_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records of all replay files, and return them as read back from the topic."""
     folder = work_folder(spark, "replay_json_files")
@@ -150,6 +152,7 @@ REPLAY_JSON_FILES_SQL = f"""
     SELECT file_id, coalesce(card_id, 'seed') AS msg_key, {sql.FIELDS} FROM {FILE_RECORDS}"""
 
 
+@settled
 def replay_files_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the replay files into a copy of the store, and report on each file.
 

@@ -122,7 +122,6 @@ def json_of_kind(text: str, kind: str) -> str:
 
 JSON_AMOUNT = """
     CASE WHEN json_type(doc, 'amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-            OR (doc ->> 'amount') IN ('NaN', 'Infinity', '-Infinity')
         THEN TRY_CAST(doc ->> 'amount' AS DOUBLE) END"""
 
 JSON_TIME = r"""

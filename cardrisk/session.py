@@ -12,8 +12,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Without this, a message counts as malformed if a field holds an object that repeats a key.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site per column slows down the plan building of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

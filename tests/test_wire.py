@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.times import from_iso
 from cardrisk.operators.validation import check_submissions, validate
-from cardrisk.operators.wire import dead_letters, decode, split_files
+from cardrisk.operators.wire import dead_letters, decode, file_messages, split_files
 from cardrisk.plans.intake import encode_messages
 from cardrisk.schemas import (
     LOGGED_MESSAGE,
@@ -73,6 +73,11 @@ def test_each_dropped_message_has_its_cause(spark):
         b'{"transaction_id": "a"} junk': "malformed",
         b'{"transaction_id": "a"}, {"transaction_id": "b"}': "malformed",
         b'{"transaction_id": "a"}]}': "malformed",
+        b'{"transaction_id":"d"},null],"closed":true} junk': "malformed",
+        b'{"transaction_id":"d"},{"seal":"guess"}],"other":[{}': "malformed",
+        b'{"transaction_id": "a", "amount": +INF}': "malformed",
+        b'{"transaction_id": "a", "amount": -INF}': "malformed",
+        b'{"transaction_id": "a", "other": [+Infinity]}': "malformed",
         b'[{"transaction_id": "a"}]': "malformed",
         b"{'transaction_id': 'a'}": "malformed",
         b'{"transaction_id": "a", "amount": [oops]}': "malformed",
@@ -131,6 +136,51 @@ def test_a_bad_value_spoils_only_its_own_field(spark):
     assert bag(found.select("amount", "event_time", "country")) == {(None, None, "de"): 4}
 
 
+AMOUNTS = {
+    "NaN": "nan",
+    "1e999": "inf",
+    "-1e999": "-inf",
+    "12.5": "12.5",
+    '"NaN"': "None",
+    '"\\u004eaN"': "None",
+    '"Infinity"': "None",
+    '"-Infinity"': "None",
+    '"+INF"': "None",
+}
+
+
+@pytest.mark.parametrize("other", ["", ', "{ in a string"'])
+def test_only_bare_amounts_are_numbers_in_messages_and_in_replayed_files(spark, other):
+    objects = [f'{{"transaction_id": {json.dumps(text)}, "amount": {text}}}' for text in AMOUNTS]
+    files = frame(spark, [{"file_text": f"[{', '.join(objects)}{other}]"}], REPLAY_FILE)
+    replayed = file_messages(split_files(files)).select("msg_value")
+    for sent in (messages(spark, *map(str.encode, objects)), replayed):
+        amounts = by_key(decode(sent), "amount")
+        assert {text: str(amount) for text, amount in amounts.items()} == AMOUNTS
+
+
+def test_replay_keeps_strings_that_look_like_numbers(spark):
+    sent = {"NaN": "NaN", "a": "NaN~", "b": ["-Infinity~~", math.inf], "c": 'said "NaN'}
+    files = frame(spark, [{"file_text": json.dumps([sent])}], REPLAY_FILE)
+    assert json.loads(file_messages(split_files(files)).first().msg_value) == sent
+
+
+def test_nothing_depends_on_the_settings_that_a_session_came_with(spark):
+    repeating = '{"transaction_id":"c","amount":{"v":1,"v":2}}'
+    assert spark.newSession().conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert by_key(decode(messages(spark.newSession(), repeating.encode())), "amount") == {"c": None}
+    assert dead_letters(messages(spark.newSession(), repeating.encode())).isEmpty()
+
+    valid = json.dumps(MINIMAL)
+    payloads = [valid.replace("100", '{"v":1,"v":2}'), valid + ',null],"closed":true} junk']
+    rows = [{"submission_id": n, "payload": payload} for n, payload in enumerate(payloads)]
+    checked = check_submissions(frame(spark.newSession(), rows, SUBMISSION))
+    assert by_key(checked, "errors", "submission_id") == {
+        0: [{"field": "amount", "error": "wrong_type"}],
+        1: [{"field": "payload", "error": "malformed"}],
+    }
+
+
 def test_iso_times(spark):
     noon = datetime(2025, 9, 29, 12, tzinfo=UTC)
     times = {
@@ -142,6 +192,11 @@ def test_iso_times(spark):
         "2025-09-29T14:00:00.123456789+02": noon.replace(microsecond=123_456),
         "2025-09-29T12:00:00,5Z": noon.replace(microsecond=500_000),
         "2025-09-29": noon.replace(hour=0),
+        "20250929T120000Z": noon,
+        "20250929T173000.25+0530": noon.replace(microsecond=250_000),
+        "20250929T1200": noon,
+        "20250929": noon.replace(hour=0),
+        **dict.fromkeys(["20250230T120000Z", "20250929T12000Z", "20250929T1200:00"]),
         **dict.fromkeys(["2025", "yesterday", "now", "12:00:00", "1759147200", ""]),
         **dict.fromkeys(["2025-02-30T00:00:00Z", "2025-09-29T25:00:00Z", " 2025-09-29"]),
     }
@@ -190,6 +245,8 @@ def test_typed_rows_may_lack_the_optional_columns(spark):
         ("[]", "read", [None]),
         ('[{"transaction_id": "a"}, {"tr', "broken", [None]),
         ('{"transaction_id": "a"}', "broken", [None]),
+        ('[{"transaction_id": "a"}],null],"closed":true} junk', "broken", [None]),
+        ('[{"transaction_id": "a", "amount": +INF}]', "broken", [None]),
         (None, "missing", [None]),
     ],
 )
