@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.graph.arcs import look_up
-from cardrisk.workspace import LoopTable, materialize, materialize_counted
+from cardrisk.workspace import LoopTable, materialize
 
 
 def _between_groups(arcs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -64,31 +64,39 @@ def _favourites(arcs: DataFrame, min_affinity: float) -> DataFrame:
     )
 
 
-def communities(arcs: DataFrame, min_affinity: float = 0.05, max_passes: int = 20) -> DataFrame:
+def _mergers(choices: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``group`` that it joins in one pass.
+
+    Mutual favourites merge and take in those who favour either of them. Where ties are graded, few
+    are mutual, so every other node tosses a coin, and on tails follows a favourite that has heads.
+    A quarter of them thus move in each pass, whatever the graph's shape.
+    """
+    pairs = (
+        look_up(choices, "favourite", choices, returned="favourite")
+        .filter(F.col("returned") == F.col("node"))
+        .select("node", F.least("node", "favourite").alias("pair"))
+    )
+    joined = look_up(choices, "favourite", pairs, pair="pair")
+    own_heads, its_heads = (F.xxhash64(end, F.lit(seed)) < 0 for end in ("node", "favourite"))
+    followed = F.when(~own_heads & its_heads, F.coalesce("its_pair", "favourite"))
+    group = F.coalesce("pair", followed, "node").alias("group")
+    return look_up(joined, "favourite", joined, its_pair="pair").select("node", group)
+
+
+def communities(arcs: DataFrame, min_affinity: float = 0.05) -> DataFrame:
     """Each ``node`` of a graph with arc ``weight``s, with the ``group`` that it is close-knit with.
 
     Two groups may merge if their tie is stronger than chance, which raises modularity, and if it
     matters to both: its weight over the geometric mean of their volumes reaches ``min_affinity``.
     The second test doesn't weaken as the graph grows, and it keeps hubs from gluing strangers
-    together. In each pass, mutual favourites merge and take in those who favour either of them.
+    together. Passes go on until no two groups may merge.
     """
     graph, favourites, passes = LoopTable(), LoopTable(), []
-    for _ in range(max_passes):
+    while True:
         arcs = graph.replace(arcs)
-        choices = favourites.replace(_favourites(arcs, min_affinity))
-        pairs = (
-            look_up(choices, "favourite", choices, returned="favourite")
-            .filter(F.col("returned") == F.col("node"))
-            .select("node", F.least("node", "favourite").alias("pair"))
-        )
-        joined = look_up(choices, "favourite", pairs, pair="pair")
-        groups, moved = materialize_counted(
-            joined.select("node", F.coalesce("pair", "node").alias("group")),
-            F.col("node") != F.col("group"),
-        )
-        passes.append(groups)
-        if not moved:
-            break
-        merged = _between_groups(arcs, groups).groupBy("src", "dst")
+        choices = favourites.replace(_favourites(arcs, min_affinity), F.isnotnull("favourite"))
+        if not favourites.count:
+            return _composed(passes or [choices.select("node", F.col("node").alias("group"))])
+        passes.append(materialize(_mergers(choices, len(passes))))
+        merged = _between_groups(arcs, passes[-1]).groupBy("src", "dst")
         arcs = merged.agg(F.sum("weight").alias("weight"))
-    return _composed(passes)

@@ -11,7 +11,7 @@ from cardrisk.graph.arcs import both_ways, degrees, look_up
 from cardrisk.graph.grouping import communities, connected_components
 from cardrisk.graph.paths import diffuse, nearest_sources, two_core
 from cardrisk.operators.groups import attach
-from cardrisk.workspace import materialize
+from cardrisk.workspace import materialize, settled
 
 _ID_COLUMNS = {"card": "card_id", "user": "user_id", "merchant": "merchant"}
 
@@ -43,6 +43,7 @@ def sharing_arcs(stored: DataFrame) -> DataFrame:
     return both_ways(links.dropna().distinct())
 
 
+@settled
 def card_rings(stored: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each linked card with its ring: all cards and users that a chain of links leads to."""
     alerted = _cards(alerts).withColumn("alerted", F.lit(True))
@@ -59,6 +60,7 @@ def card_rings(stored: DataFrame, alerts: DataFrame) -> DataFrame:
     return attach(cards, rings, ["group"]).drop("group")
 
 
+@settled
 def hops_from_flagged(stored: DataFrame, alerts: DataFrame, min_score: float = 0.9) -> DataFrame:
     """How many shared users lie between each card and the nearest one with a high-scoring alert."""
     flagged = _cards(alerts.filter(is_finite("score") & (F.col("score") >= min_score)))
@@ -70,6 +72,7 @@ def hops_from_flagged(stored: DataFrame, alerts: DataFrame, min_score: float = 0
     )
 
 
+@settled
 def risk_spread(
     stored: DataFrame, verdicts: DataFrame, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -79,12 +82,14 @@ def risk_spread(
     return risks.select(*_described(), F.col("value").alias("risk"))
 
 
+@settled
 def sharing_core(stored: DataFrame) -> DataFrame:
     """The largest set in which every card has two users or more, and every user two cards."""
     core = degrees(two_core(sharing_arcs(stored)))
     return core.select(*_described(), F.col("degree").alias("core_links"))
 
 
+@settled
 def alert_communities(stored: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each card, user and merchant of an alerted transaction, with its likely campaign.
 

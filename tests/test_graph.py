@@ -1,19 +1,19 @@
 """Graph algorithms against brute force, on shapes that defeat a fixed number of passes."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
 
 from cardrisk.graph.arcs import both_ways
-from cardrisk.graph.grouping import connected_components
+from cardrisk.graph.grouping import communities, connected_components
 from cardrisk.graph.networks import alert_communities
 from cardrisk.graph.paths import nearest_sources, two_core
 from cardrisk.plans.catalog import PLANS
-from cardrisk.schemas import STORED_TRANSACTION, TEXT, record
+from cardrisk.schemas import LONG, STORED_TRANSACTION, TEXT, record
 from tests.compare import assert_same_rows, bag, records, run_sql
-from tests.rows import frame, txn
+from tests.rows import by_key, frame, txn
 
 
 def chain(name: str, length: int, *, start: str | None = None, end: str | None = None) -> list:
@@ -93,6 +93,24 @@ def test_nearest_sources(spark, arcs):
     assert bag(found) == {(node, *best): 1 for node, best in expected.items()}
 
 
+def test_communities_of_a_graded_chain_come_to_a_standstill(spark):
+    ties = [{"src": n, "dst": n + 1, "weight": round(1000 * 1.01**n)} for n in range(1_999)]
+    arcs = both_ways(frame(spark, ties, record(src=LONG, dst=LONG, weight=LONG)))
+    group = by_key(communities(arcs), "group", "node")
+    between, volume = Counter(), Counter()
+    for tie in ties:
+        ends = sorted(group[tie[end]] for end in ("src", "dst"))
+        between[tuple(ends)] += tie["weight"]
+        for end in ends:
+            volume[end] += tie["weight"]
+    whole = volume.total()
+    inside = sum(2 * weight for (a, b), weight in between.items() if a == b)
+    assert inside / whole - sum((own / whole) ** 2 for own in volume.values()) > 0.8
+    for (a, b), weight in between.items():
+        product = volume[a] * volume[b]
+        assert a == b or weight <= product / whole or weight < 0.05 * product**0.5
+
+
 def test_planted_campaigns_are_found_although_all_use_one_big_shop(spark):
     draw, rows = random.Random(5), []
 
