@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from cardrisk.analytics.evidence import labels, with_alert_score, with_label
 from cardrisk.folders import Folder
+from cardrisk.models.convergence import fit_to_tolerance
 from cardrisk.models.features import NO_VALUE, context_traits, row_traits, with_context
 from cardrisk.schemas import DOUBLE, TEXT, record
 from cardrisk.sources.tables import listed_values
-from cardrisk.workspace import materialize
+from cardrisk.workspace import materialize, transient_tables
 
 PREDICTION = record(transaction_id=TEXT, probability=DOUBLE)
 
 HASHED_FEATURES = 2**16
 
+# Training ends when the loss has stopped falling, or its gradient has vanished, to this share.
+TOLERANCE = 1e-5
+
 # The variance of a Gaussian prior on each weight. Its pull fades as examples accumulate.
 _PRIOR_VARIANCE = 0.5
 
@@ -59,14 +63,15 @@ class FraudModel:
             dict.fromkeys(traits, F.lit(NO_VALUE))
         )
         rows = examples.withColumns(traits).select(label, *traits).unionByName(blanks)
-        known = materialize(rows.groupBy(*rows.columns).count().sortWithinPartitions(*rows.columns))
-        estimator = LogisticRegression(
-            weightCol="count",
-            regParam=1 / (_PRIOR_VARIANCE * known.agg(F.sum("count")).first()[0]),
-            standardization=False,
-            maxIter=30,
-        )
-        return cls(traits, estimator.fit(cls._vectors(known, traits)))
+        merged = rows.groupBy(*rows.columns).count().sortWithinPartitions(*rows.columns)
+        with transient_tables():
+            known = materialize(merged)
+            estimator = LogisticRegression(
+                weightCol="count",
+                regParam=1 / (_PRIOR_VARIANCE * known.agg(F.sum("count")).first()[0]),
+                standardization=False,
+            )
+            return cls(traits, fit_to_tolerance(estimator, cls._vectors(known, traits), TOLERANCE))
 
     def save(self, folder: Folder) -> None:
         """Write the model to a new folder."""

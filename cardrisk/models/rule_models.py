@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.analytics.evidence import with_alert_score, with_label
 from cardrisk.functions.values import total
+from cardrisk.models.convergence import fit_to_tolerance
 from cardrisk.operators.rules import WEIGHTS
 from cardrisk.schemas import DOUBLE
 from cardrisk.workspace import materialize, materialize_counted
@@ -35,10 +36,10 @@ def learn_rule_weights(
     weights = dict.fromkeys([*codes, "intercept"])
     if patterns.select("label").distinct().count() == 2:
         estimator = LogisticRegression(
-            weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500
+            weightCol="count", regParam=2 * penalty, standardization=False
         )
         vectors = VectorAssembler(inputCols=codes, outputCol="features").transform(patterns)
-        model = estimator.fit(vectors)
+        model = fit_to_tolerance(estimator, vectors, 1e-10)
         weights = dict(zip(weights, [*model.coefficients.toArray().tolist(), model.intercept]))
 
     terms = (

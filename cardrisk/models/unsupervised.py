@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.values import country_code, is_payment
+from cardrisk.models.convergence import fit_to_tolerance
 from cardrisk.models.features import row_traits
 from cardrisk.operators.groups import attach
 from cardrisk.workspace import materialize
@@ -67,8 +68,8 @@ def card_segments(stored: DataFrame, segments: int = 5, starts: int = 2) -> Data
     if not measures:
         return cards.withColumn("segment", F.lit(0))
     scaled = cards.withColumn("features", array_to_vector(F.array(*measures)))
-    estimator = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
-    models = [estimator.setSeed(seed).fit(scaled) for seed in range(starts)]
+    estimator = KMeans(k=segments, predictionCol="segment")
+    models = [fit_to_tolerance(estimator.setSeed(seed), scaled, 0.01) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).drop("features")
 

@@ -8,7 +8,7 @@ from cardrisk.analytics.evidence import with_label
 from cardrisk.models import classifier, rule_models, unsupervised
 from cardrisk.plans import sql
 from cardrisk.sources.tables import read_table, read_tables
-from cardrisk.workspace import save_report, work_folder
+from cardrisk.workspace import save_report, transient_tables, work_folder
 
 # Models learn from what was known at this moment, and score what came later.
 TRAINING_CUT = datetime(2025, 9, 22, tzinfo=UTC)
@@ -16,12 +16,14 @@ TRAINING_CUT = datetime(2025, 9, 22, tzinfo=UTC)
 _HISTORY = ("stored_transactions", "stored_alerts", "fraud_labels")
 
 
+@transient_tables()
 def learn_rule_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn weights for the four rules from verdicts, and write them to a table."""
     weights = rule_models.learn_rule_weights(*read_tables(spark, data_dir, *_HISTORY))
     return save_report(weights, "rule_weights")
 
 
+@transient_tables()
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table that turns a rule score into a fraud probability."""
     table = rule_models.calibrate_scores(*read_tables(spark, data_dir, *_HISTORY))
@@ -50,7 +52,9 @@ def fraud_classifier(spark: SparkSession, data_dir: str, cut: datetime = TRAININ
     stored, alerts, verdicts = read_tables(spark, data_dir, *_HISTORY)
     model = work_folder(spark, "fraud_model")
     predictions = classifier.train_and_predict(stored, alerts, verdicts, cut, model)
-    save_report(classifier.held_out_quality(predictions, alerts, verdicts), "fraud_model_quality")
+    with transient_tables():
+        quality = classifier.held_out_quality(predictions, alerts, verdicts)
+        save_report(quality, "fraud_model_quality")
     return predictions
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cardrisk.models import classifier, convergence
 from cardrisk.models.classifier import held_out_quality
 from cardrisk.models.unsupervised import BEHAVIOUR, anomaly_scores, card_segments
 from cardrisk.operators.rules import WEIGHTS
@@ -37,7 +38,29 @@ def probabilities(spark, name: str, data_dir: str) -> dict[str, float]:
     return found
 
 
-def test_the_classifier_beats_the_rule_score_and_says_so(spark, sample_dir):
+@pytest.fixture
+def training_settles(monkeypatch):
+    """Check afterwards that a classifier was trained, and until its loss had stopped falling."""
+    losses = []
+
+    def fit(*arguments):
+        model = convergence.fit_to_tolerance(*arguments)
+        losses.extend(model.summary.objectiveHistory)
+        return model
+
+    monkeypatch.setattr(classifier, "fit_to_tolerance", fit)
+    yield
+    assert len(losses) < convergence.MAX_ITERATIONS
+    assert losses[-2] - losses[-1] < classifier.TOLERANCE * losses[-1]
+
+
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(convergence, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="no convergence"):
+        PLANS["stream_model_scoring"](spark, awkward_dir)
+
+
+def test_the_classifier_beats_the_rule_score_and_says_so(spark, sample_dir, training_settles):
     predictions = PLANS["fraud_classifier"](spark, sample_dir)
     evidence = read_tables(spark, sample_dir, "stored_alerts", "fraud_labels")
     quality = held_out_quality(predictions, *evidence).first()
@@ -46,7 +69,7 @@ def test_the_classifier_beats_the_rule_score_and_says_so(spark, sample_dir):
     assert area > 0.85 > quality.rule_score_auc > 0.5
 
 
-def test_the_stream_model_ranks_held_out_fraud_first(spark, sample_dir):
+def test_the_stream_model_ranks_held_out_fraud_first(spark, sample_dir, training_settles):
     found = probabilities(spark, "stream_model_scoring", sample_dir)
     assert area_under_curve(found, sample_dir) > 0.85
 
