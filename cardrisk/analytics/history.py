@@ -35,7 +35,8 @@ def card_history_features(stored: DataFrame) -> DataFrame:
     """Per transaction with a card and a time, the card's strictly earlier activity."""
     rows = timed(stored).withColumn("point", event_micros())
     changes = materialize(_country_changes(rows, DAY))
-    events = rows.unionByName(changes, allowMissingColumns=True)
+    uses = rows.select("transaction_id", "card_id", "amount", "event_time", "point")
+    events = uses.unionByName(changes, allowMissingColumns=True)
     is_use = F.col("change").isNull()
     counts = {
         "count_1h": row_count(HOUR, is_use),

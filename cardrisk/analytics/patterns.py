@@ -12,6 +12,8 @@ from cardrisk.operators.velocity import timed
 from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.workspace import materialize
 
+_PAYMENT = ("transaction_id", "card_id", "amount", "event_time")
+
 
 def split_payments(stored: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Payments under the large-amount threshold that reach it together within the rapid window.
@@ -21,7 +23,7 @@ def split_payments(stored: DataFrame, settings: RuleSettings = DEFAULTS) -> Data
     keys, limit = ["card_id", "currency"], settings.amount_threshold
     reach = settings.window_seconds * SECOND
     parts = timed(stored).filter(is_payment() & (F.col("amount") < limit))
-    parts = parts.withColumn("currency", currency_code())
+    parts = parts.select(*_PAYMENT, currency_code().alias("currency"))
     # Decimals make the total, and so its rounding, independent of the order of addition.
     measures = {
         "window_count": row_count(reach),
@@ -50,7 +52,7 @@ def card_testing(
         "trials": row_count(reach, trial),
         "first_trial_time": Measure("min", F.when(trial, F.col("event_time")), reach),
     }
-    relevant = rows.filter(trial | large)
+    relevant = rows.filter(trial | large).select(*_PAYMENT)
     tried = with_trailing(relevant, ["card_id"], event_micros(), measures, inclusive=False)
     found = tried.filter(large & (F.col("trials") >= min_trials))
     return found.select("transaction_id", "card_id", "amount", "event_time", *measures)

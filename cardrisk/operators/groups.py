@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.workspace import materialize
+
 # Only this many of the largest keys are ever broadcast. No other can hold over 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -36,6 +38,26 @@ def _lanes(count: str) -> Column:
     return F.least(F.ceil(F.col(count) / SAMPLED_ROWS_PER_LANE), F.lit(MAX_LANES)).cast("int")
 
 
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+
+
+def _salted_keys(sampled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The largest keys, with their number of ``_lanes``."""
+    large = sampled.select(*keys, _lanes("count").alias("_lanes"))
+    return large.filter(F.col("_lanes") > 1).sort(F.desc("_lanes")).limit(MAX_HOT_KEYS)
+
+
+def _join_in_lanes(
+    rows: DataFrame, salted: DataFrame, other: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Deal rows into the lanes of their ``salted`` key, and copy ``other`` to its ``_lanes``."""
+    lane = F.zeroifnull(F.spark_partition_id() % F.col("_lanes"))
+    dealt = attach(rows, F.broadcast(salted), keys).withColumn("_lane", lane).drop("_lanes")
+    copied = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    return attach(dealt, copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+
+
 def attach_salted(
     rows: DataFrame,
     summary: DataFrame,
@@ -53,23 +75,46 @@ def attach_salted(
 
     If the sizes are those of another frame than ``rows``, name it as ``counted``.
     """
-    sample = (rows if counted is None else counted).select(*keys).sample(SAMPLED_SHARE, seed=0)
-    large = sample.groupBy(*keys).count().select(*keys, _lanes("count").alias("_lanes"))
-    salted = large.filter(F.col("_lanes") > 1).sort(F.desc("_lanes")).limit(MAX_HOT_KEYS)
-    lane = F.zeroifnull(F.spark_partition_id() % F.col("_lanes"))
-    dealt = attach(rows, F.broadcast(salted), keys).withColumn("_lane", lane).drop("_lanes")
-    copied = summary.withColumn("_lane", F.explode(F.sequence(F.lit(0), _lanes(size) - 1)))
-    return attach(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+    salted = _salted_keys(_sampled_counts(rows if counted is None else counted, keys), keys)
+    return _join_in_lanes(rows, salted, summary.withColumn("_lanes", _lanes(size)), keys, how)
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Part the rows of ordinary keys, which fit a window each, from the rows of hot keys.
+def join_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: str | None = None,
+) -> DataFrame:
+    """A salted join whose large keys are fetched when it is called, so both sides agree on them.
 
-    Counts are exact and ties are broken, so both parts agree on the keys even after a retry.
+    They are found in a sample of ``rows``, unless ``other`` has one row per key with that key's
+    number of rows as ``size``. Without large keys this is ``attach``.
+    """
+    if size is None:
+        sampled = _sampled_counts(rows, keys)
+    else:
+        sampled = other.select(*keys, (F.col(size) * SAMPLED_SHARE).alias("count"))
+    found = _salted_keys(sampled, keys).toArrow()
+    if not found.num_rows:
+        return attach(rows, other, keys, how)
+    salted = rows.sparkSession.createDataFrame(found)
+    with_lanes = attach(other, F.broadcast(salted), keys).fillna({"_lanes": 1})
+    return _join_in_lanes(rows, salted, with_lanes, keys, how)
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Part the rows of ordinary keys, which fit a window each, from those of hot keys, if any.
+
+    The keys are counted when this is called, and the hot rows are written to a table, with all
+    their columns. So the input is read three times at most, however often the hot rows are.
     """
     large = rows.groupBy(*keys).count().filter(F.col("count") >= HOT_KEY_ROWS)
-    hot = F.broadcast(large.sort(F.desc("count"), *keys).limit(MAX_HOT_KEYS).select(*keys))
-    return attach(rows, hot, keys, "left_anti"), attach(rows, hot, keys, "left_semi")
+    found = large.sort(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys).toArrow()
+    if not found.num_rows:
+        return rows, None
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found))
+    return attach(rows, hot, keys, "left_anti"), materialize(attach(rows, hot, keys, "left_semi"))
 
 
 def top_per_key(

@@ -1,7 +1,8 @@
 """Answer a whole table of read requests in one pass over a store.
 
 Requests are never joined to all the rows that match their filter. Each requested list is numbered
-once, as deep as anyone asks, and a request then fetches just the positions on its page.
+once, as deep as anyone asks. Each distinct page then fetches just its positions, and is handed to
+all who asked for it.
 """
 
 from collections.abc import Sequence
@@ -26,6 +27,9 @@ LIST_ALERTS = "list_alerts"
 _EVERYTHING = ""
 _NO_HOUR = -(2**62)
 
+# About this many rows of answers come from one copy of a page.
+ROWS_PER_LANE = 10_000
+
 
 def _paged(requests: DataFrame, routes: Sequence[str]) -> DataFrame:
     paged = requests.filter(F.col("route").isin(*routes)).fillna(
@@ -81,10 +85,10 @@ def _within_reach(listed: DataFrame, pages: DataFrame, time: str) -> DataFrame:
     return joined.filter(F.col("hour") >= F.col("horizon")).drop("hour", "horizon", "size")
 
 
-def _serve(
+def _filled(
     pages: DataFrame, rows: DataFrame, lists: Column, time: str, order: Sequence[Column]
 ) -> DataFrame:
-    """Fill pages from rows that each belong to some ``lists``, newest ``time`` first."""
+    """Fill distinct pages from rows that each belong to some ``lists``, newest ``time`` first."""
     listed = rows.withColumn("list", F.explode(F.array_union(lists, F.lit([_EVERYTHING]))))
     numbered = with_position(_within_reach(listed, pages, time), ["list", *order])
     length = (F.least("depth", "size") - F.col("skip")).cast("int")
@@ -93,9 +97,23 @@ def _serve(
         .filter(F.col("skip") < F.col("size"))
         .withColumn("page_row", F.explode(F.sequence(F.lit(1), length)))
         .withColumn("position", F.col("before") + F.col("skip") + F.col("page_row"))
-        .select("request_id", "page_row", "position")
+        .select(*pages.columns, "page_row", "position")
     )
-    return places.join(numbered, "position")
+    return places.join(numbered.drop("list"), "position")
+
+
+def _serve(
+    requests: DataFrame, rows: DataFrame, lists: Column, time: str, order: Sequence[Column]
+) -> DataFrame:
+    """Hand each request its page. Requests for a popular page are dealt into lanes by their id."""
+    page = ["list", "skip", "depth"]
+    lanes = F.ceil(F.col("count") * (F.col("depth") - F.col("skip")) / ROWS_PER_LANE)
+    pages = requests.groupBy(*page).count().withColumn("lanes", lanes)
+    lane = F.pmod(F.xxhash64("request_id"), "lanes").alias("lane")
+    dealt = attach_salted(requests, pages, page, "count", "inner").select("request_id", *page, lane)
+    filled = _filled(pages.drop("count"), rows, lists, time, order)
+    copied = filled.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return dealt.join(copied, [*page, "lane"])
 
 
 def serve_transaction_pages(

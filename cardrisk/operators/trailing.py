@@ -180,14 +180,16 @@ def with_trailing(
 
     The far end of a window is always inside it. The row itself, and every row tied with it, is
     inside if ``inclusive``. A row without a key or a point counts for nothing, and gets nulls.
+    Hot rows are written out with all their columns, so select the needed ones first.
     """
     placed = reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in (*keys, "_point")))
     counted = {name: replace(m, value=F.when(placed, m.value)) for name, m in measures.items()}
     rows = rows.withColumn("_point", point)
     ordinary, hot = split_hot_keys(rows, keys) if keys else (rows.limit(0), rows)
     framed = {name: _in_window(keys, "_point", m, inclusive) for name, m in counted.items()}
-    sliced = _in_slices(hot, keys, counted, inclusive, max_slice)
-    measured = ordinary.withColumns(framed).unionByName(sliced)
+    measured = ordinary.withColumns(framed)
+    if hot is not None:
+        measured = measured.unionByName(_in_slices(hot, keys, counted, inclusive, max_slice))
     known = {name: F.when(placed, F.col(name)) for name in measures}
     return measured.withColumns(known).drop("_point")
 

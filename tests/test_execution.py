@@ -5,14 +5,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.functions.times import HOUR, event_micros
 from cardrisk.operators import reads
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import attach, join_salted
 from cardrisk.operators.scoring import score_batches
+from cardrisk.operators.serving import serve_alert_pages
+from cardrisk.operators.trailing import Measure, row_count, with_trailing
 from cardrisk.operators.uniqueness import one_per_id
 from cardrisk.operators.velocity import flag_velocity, score_sessions, with_burst_flag
 from cardrisk.plans.catalog import PLANS
+from cardrisk.schemas import READ_REQUEST
 from cardrisk.session import session_settings
-from cardrisk.sources.tables import read_table
+from cardrisk.sources.tables import conform, read_table
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -62,12 +66,47 @@ def test_the_card_rules_spread_a_hot_group_over_tasks(spark, lopsided, operator)
         assert rows_in_fullest_task(operator(lopsided)) < 6_000
 
 
+@pytest.mark.parametrize("size", [None, "count"])
+def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, lopsided, size):
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        joined = join_salted(lopsided, lopsided.groupBy("card_id").count(), ["card_id"], size=size)
+        assert rows_in_fullest_task(joined) < 6_000
+
+
 def test_adaptive_execution_can_split_a_join_to_an_aggregate(spark, lopsided):
     with session_settings(spark, AS_ON_A_CLUSTER | SKEW_FROM_32_KB):
         joined = attach(lopsided, lopsided.groupBy("card_id").count(), ["card_id"])
         assert rows_in_fullest_task(joined) < 6_000
 
 
+def test_trailing_windows_with_a_hot_card_read_their_input_three_times(spark, lopsided, folder):
+    lopsided.write.parquet((folder / "input").path)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = (folder / "input").read(lopsided.schema)
+    measures = {"hour": row_count(HOUR), "total": Measure("sum", F.col("amount"), None)}
+    rows = rows.mapInArrow(counting, rows.schema)
+    assert len(with_trailing(rows, ["card_id"], event_micros(), measures).toArrow()) == 60_000
+    assert rows_read.value == 3 * 60_000
+
+
+def test_requests_for_the_same_page_are_spread_over_tasks(spark, sample_dir):
+    asked = spark.range(3_000, numPartitions=1).select(
+        F.col("id").alias("request_id"), F.lit("list_alerts").alias("route")
+    )
+    alerts = read_table(spark, sample_dir, "stored_alerts")
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        served = serve_alert_pages(conform(asked, READ_REQUEST), alerts)
+        first_rows = served.withColumn("task", F.spark_partition_id()).filter("page_row = 1")
+        tasks = Counter(first_rows.toArrow()["task"].to_pylist())
+    assert tasks.total() == 3_000 and max(tasks.values()) < 750
+
+
 def test_copies_of_an_id_are_dropped_before_the_shuffle(spark, sample_dir, explain):
     plan = explain(one_per_id(read_table(spark, sample_dir, "raw_transactions")))
     assert "Partial" in plan.split("Exchange")[1]
