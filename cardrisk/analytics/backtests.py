@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.times import SECOND, event_micros, floor_div, slot
 from cardrisk.functions.values import total
+from cardrisk.operators.ordering import with_running_maxima
 from cardrisk.operators.rules import CARD_USES, any_fires, card_rules, standard_rules
 from cardrisk.operators.scoring import with_card_uses
 from cardrisk.operators.trailing import row_count, with_trailing
@@ -70,7 +71,8 @@ def velocity_load(feed: DataFrame, versions: Sequence[SettingsVersion]) -> DataF
 
     lengths = sorted(set(map(seconds, versions)))
     measures = {f"within_{length}": row_count(length * SECOND) for length in lengths}
-    counted = with_trailing(feed, ["card_id"], event_micros(), measures)
+    uses = feed.select("card_id", "event_time")
+    counted = with_trailing(uses, ["card_id"], event_micros(), measures)
     cards = counted.groupBy("card_id").agg(F.array(*map(flagged_rows, versions)).alias("flagged"))
 
     def load(index: int, version: SettingsVersion) -> Column:
@@ -117,3 +119,38 @@ def trigger_sensitivity(
     )
     wanted = listed_values(feed.sparkSession, "interval_seconds", intervals)
     return wanted.join(results, "interval_seconds", "left").fillna(0)
+
+
+def backlog_under_caps(
+    feed: DataFrame,
+    caps: Sequence[int] = (1, 10, 100, 1_000, 10_000),
+    trigger_seconds: int = 5,
+    retention_seconds: int = 86_400,
+) -> DataFrame:
+    """Per cap on the rows of a trigger, how long rows would wait in the topic and how many at once.
+
+    Under a cap, trigger ``t`` has the seats from ``t * cap`` on. A row gets the seat after that of
+    the row before it, or else the first of the trigger after its arrival. Its seat less its
+    position is therefore a running maximum, so no queue has to be stepped through.
+    """
+    if min(caps) < 1:
+        raise ValueError("a cap must be at least 1")
+    interval, position = trigger_seconds * SECOND, F.col("position")
+    due = floor_div(F.col("arrival"), interval) + 1
+    leads = {f"lead_{cap}": due * cap - position for cap in caps}
+    arrivals = feed.select(F.unix_micros("arrived_at").alias("arrival"))
+
+    def outcome(cap: int) -> Column:
+        seat = F.col(f"lead_{cap}") + position
+        wait = floor_div(seat, cap) * interval - F.col("arrival")
+        return F.struct(
+            F.lit(cap).alias("batch_cap"),
+            F.count_if(wait > interval).alias("delayed_rows"),
+            F.count_if(wait > retention_seconds * SECOND).alias("over_retention"),
+            F.greatest(F.max(seat + 1 - (due + 1) * cap), F.lit(0)).alias("peak_backlog"),
+            (F.avg(wait) / SECOND).alias("mean_wait_seconds"),
+            (F.max(wait) / SECOND).alias("max_wait_seconds"),
+        )
+
+    queued = with_running_maxima(arrivals, ["arrival"], leads)
+    return queued.agg(F.array(*map(outcome, caps)).alias("outcomes")).select(F.inline("outcomes"))

@@ -5,7 +5,7 @@ sorted ranges of about equal size, and only one small record per range is brough
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,12 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
 _ROWS_PER_BLOCK = 256
+_LEAST = -(2**63)
+
+
+def row_in_task() -> Column:
+    """The number of rows that come before this one in its partition."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS)
 
 
 def spread_in_order(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
@@ -44,27 +50,48 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     ).drop("_serial")
 
 
-def _sums_by_range(ranged: DataFrame, values: Sequence[Column]) -> list[list[int]]:
-    """For each integer value, its sum in range 0, range 1 and so on."""
-    sums = {row[0]: row[1:] for row in ranged.groupBy("_range").agg(*map(total, values)).collect()}
-    numbers = range(max(sums, default=0) + 1)
+def _by_range(ranged: DataFrame, aggregates: Sequence[Column], empty: int = 0) -> list[list[int]]:
+    """For each integer aggregate, its value in range 0, range 1 and so on."""
+    found = {row[0]: row[1:] for row in ranged.groupBy("_range").agg(*aggregates).collect()}
+    numbers = range(max(found, default=0) + 1)
     return [
-        [sums[number][index] if number in sums else 0 for number in numbers]
-        for index in range(len(values))
+        [found[number][index] if number in found else empty for number in numbers]
+        for index in range(len(aggregates))
     ]
 
 
+def _of_range(values: Iterable[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values))), "array<long>")[F.col("_range")]
+
+
 def _before_range(sums: Sequence[int]) -> Column:
-    starts = json.dumps(list(accumulate(sums, initial=0)))
-    return F.from_json(F.lit(starts), "array<long>")[F.col("_range")]
+    return _of_range(accumulate(sums, initial=0))
+
+
+def _numbered_ranges(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    ranged = _sorted_ranges(rows, order)
+    (sizes,) = _by_range(ranged, [F.count("*")])
+    return ranged.withColumn(name, _before_range(sizes) + F.col("_offset") + 1)
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1 without gaps. The sort runs when this is called."""
-    ranged = _sorted_ranges(rows, order)
-    (sizes,) = _sums_by_range(ranged, [F.lit(1)])
-    position = _before_range(sizes) + F.col("_offset") + 1
-    return ranged.withColumn(name, position).drop("_range", "_offset")
+    return _numbered_ranges(rows, order, name).drop("_range", "_offset")
+
+
+def with_running_maxima(rows: DataFrame, order: Order, values: Mapping[str, Column]) -> DataFrame:
+    """Add each row's ``position``, and the greatest of each value up to and including the row.
+
+    The values are integers that are never null, and may refer to the position.
+    """
+    ranged = _numbered_ranges(rows, order, "position")
+    peaks = _by_range(ranged, list(map(F.max, values.values())), empty=_LEAST)
+    so_far = Window.partitionBy("_range").orderBy("_offset")
+    maxima = {
+        name: F.greatest(_of_range(accumulate(own, max, initial=_LEAST)), F.max(value).over(so_far))
+        for (name, value), own in zip(values.items(), peaks)
+    }
+    return ranged.withColumns(maxima).drop("_range", "_offset")
 
 
 def with_running_sums(rows: DataFrame, order: Order, names: Sequence[str]) -> DataFrame:
@@ -73,7 +100,7 @@ def with_running_sums(rows: DataFrame, order: Order, names: Sequence[str]) -> Da
     The struct ``totals`` holds their sums over all rows.
     """
     ranged = _sorted_ranges(rows, order)
-    by_range = dict(zip(names, _sums_by_range(ranged, [F.col(name) for name in names])))
+    by_range = dict(zip(names, _by_range(ranged, [total(name) for name in names])))
     so_far = Window.partitionBy("_range").orderBy("_offset")
     sums = {name: _before_range(by_range[name]) + F.sum(name).over(so_far) for name in names}
     totals = F.struct(*(F.lit(sum(by_range[name])).cast("long").alias(name) for name in names))

@@ -63,6 +63,32 @@ TRIGGER_INTERVAL_SENSITIVITY_SQL = " UNION ALL ".join(
 )
 
 
+def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog and the waits that caps of 1 to 10,000 rows per trigger would cause."""
+    return backtests.backlog_under_caps(read_table(spark, data_dir, "raw_transactions"))
+
+
+TOPIC_BACKLOG_SQL = """
+    WITH caps AS (SELECT unnest([1, 10, 100, 1000, 10000]) AS cap),
+    queue AS (
+        SELECT epoch_us(arrived_at) AS arrival, CAST(floor(arrival / 5e6) AS BIGINT) + 1 AS due,
+            row_number() OVER (ORDER BY arrived_at) AS n
+        FROM raw_transactions),
+    served AS (
+        SELECT cap, due, taken, taken * 5000000 - arrival AS wait FROM (
+            SELECT *, CAST(floor((n + max(due * cap - n) OVER (PARTITION BY cap ORDER BY n)) / cap)
+                AS BIGINT) AS taken
+            FROM caps LEFT JOIN queue ON true)),
+    backlogs AS (
+        SELECT cap, sum(change) OVER (PARTITION BY cap ORDER BY moment) AS waiting
+        FROM (SELECT cap, unnest([due, taken]) AS moment, unnest([1, -1]) AS change FROM served))
+    SELECT cap AS batch_cap, count(*) FILTER (wait > 5e6) AS delayed_rows,
+        count(*) FILTER (wait > 86400e6) AS over_retention,
+        (SELECT CAST(max(waiting) AS BIGINT) FROM backlogs b WHERE b.cap = s.cap) AS peak_backlog,
+        avg(wait) / 1e6 AS mean_wait_seconds, max(wait) / 1e6 AS max_wait_seconds
+    FROM served s GROUP BY cap"""
+
+
 def amount_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert load, precision and recall for large-amount thresholds from 500 to 50,000."""
     stored, verdicts = read_tables(spark, data_dir, "stored_transactions", "fraud_labels")

@@ -6,6 +6,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.analytics.backtests import backlog_under_caps
 from cardrisk.operators import groups
 from cardrisk.operators.groups import attach, repeat_rows, top_per_key
 from cardrisk.operators.ordering import (
@@ -141,6 +142,20 @@ def test_running_sums(spark, rows):
     assert sums.first().totals.value == expected[-1]
 
 
+def test_the_backlog_is_that_of_a_queue_served_trigger_by_trigger(spark, rows):
+    arrivals = sorted(row["at"] for row in rows if row["at"] is not None)
+    feed = frame(spark, rows, POINTS).select(F.timestamp_seconds("at").alias("arrived_at")).dropna()
+    for found in backlog_under_caps(feed, [1, 8, 9, 100], retention_seconds=20).collect():
+        waiting, waits, peak = list(arrivals), [], 0
+        for trigger in range(-150, 3_000, 5):
+            ready = sum(arrival < trigger for arrival in waiting)
+            taken = min(ready, found.batch_cap)
+            waits += [trigger - arrival for arrival in waiting[:taken]]
+            waiting, peak = waiting[taken:], max(peak, ready - taken)
+        above = [sum(wait > limit for wait in waits) for limit in (5, 20)]
+        assert found[1:] == pytest.approx((*above, peak, sum(waits) / len(waits), max(waits)))
+
+
 def test_previous_rows_stay_within_their_key(spark, rows):
     found = with_previous(frame(spark, rows, POINTS), ["key"], ["id"], ["id"])
     assert by_key(found, "previous", "id") == {
@@ -175,7 +190,10 @@ def test_it_doesnt_matter_which_keys_count_as_hot(spark, rows, monkeypatch, hot_
     summary = points.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("first"))
     summary = summary.filter("key IS DISTINCT FROM 'a'")
     salted = groups.attach_salted(points, summary, ["key"], "size")
-    assert bag(salted) == bag(attach(points, summary, ["key"]))
+    expected = bag(attach(points, summary, ["key"]))
+    assert bag(salted) == expected
+    for size in (None, "size"):
+        assert bag(groups.join_salted(points, summary, ["key"], "left", size)) == expected
 
 
 def test_top_rows_and_repeats(spark):
