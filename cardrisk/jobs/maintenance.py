@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.folders import Folder
-from cardrisk.functions.times import ISO_MICROS
+from cardrisk.functions.times import ISO_MICROS, utc_day
 from cardrisk.operators.groups import attach_salted, first_per_key
-from cardrisk.operators.ordering import spread_in_order
 from cardrisk.operators.reads import MAX_LIMIT, alert_content_order, all_transaction_pages
 from cardrisk.operators.scoring import raise_alerts, score_batches
 from cardrisk.schemas import ALERT_FIELDS
 from cardrisk.settings import DEFAULTS, RuleSettings
-from cardrisk.sources.stores import ParquetStore, Store, new_write_id
+from cardrisk.sources.stores import DailyStore, ParquetStore, Store, new_write_id
 from cardrisk.workspace import materialize, materialize_counted
 
 # Stored rows of one micro-batch share their ingestion time. A store that was filled many batches
@@ -107,15 +106,30 @@ def compact_alerts(alerts: ParquetStore) -> DataFrame:
 
 
 def cluster_transactions(transactions: ParquetStore) -> None:
-    """Rewrite the store in order of card and time.
+    """Rewrite the store in order of card and time, within each day if it is kept by day.
 
     This merges the small files that a stream leaves, and stands in for two indexes: a read of one
     card skips nearly all files by their statistics, and a read of one id by their Bloom filters.
     """
-    order = ["card_id", "event_time"]
-    transactions.rewrite(
-        lambda rows: spread_in_order(rows, order).sortWithinPartitions(*order), **_ID_BLOOM_FILTERS
+    transactions.rewrite(lambda rows: rows, ["card_id", "event_time"], **_ID_BLOOM_FILTERS)
+
+
+def partition_by_day(store: DailyStore) -> DataFrame:
+    """Rewrite a store into day folders whose files follow their size, and return its catalogue.
+
+    That has one row per ``store_day``, with the null day as the oldest. ``newer_rows`` is the skip
+    at which an unfiltered page enters the day.
+    """
+    store.rewrite(lambda rows: rows)
+    days = store.read().groupBy(utc_day(store.time).alias("store_day"))
+    catalogue = days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("transaction_id").alias("distinct_ids"),
+        F.min(store.time).alias("first_time"),
+        F.max(store.time).alias("last_time"),
     )
+    up_to_here = F.sum("row_count").over(Window.orderBy(F.desc_nulls_last("store_day")))
+    return catalogue.withColumn("newer_rows", up_to_here - F.col("row_count"))
 
 
 def export_pages(

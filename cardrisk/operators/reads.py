@@ -71,6 +71,16 @@ def get_transaction(
     return found.select(*shown_transaction(read_time))
 
 
+def of_card(card_id: str | None) -> Column:
+    """True for the transactions of exactly this card, or for all if it is empty."""
+    return F.col("card_id") == card_id if card_id else F.lit(True)
+
+
+def with_reason(reason: str | None) -> Column:
+    """True for the alerts with this reason, given in any case, or for all if it is empty."""
+    return F.array_contains("reasons", reason.upper()) if reason else F.lit(True)
+
+
 def list_transactions(
     stored: DataFrame,
     limit: int = DEFAULT_LIMIT,
@@ -79,8 +89,7 @@ def list_transactions(
     read_time: datetime | None = None,
 ) -> DataFrame:
     """One page of transactions, newest first, of one card if ``card_id`` is not empty."""
-    matches = stored.filter(F.col("card_id") == card_id) if card_id else stored
-    page = _page(matches, transaction_order(), limit, skip)
+    page = _page(stored.filter(of_card(card_id)), transaction_order(), limit, skip)
     return page.select("page_row", *shown_transaction(read_time))
 
 
@@ -88,7 +97,7 @@ def list_alerts(
     alerts: DataFrame, limit: int = DEFAULT_LIMIT, skip: int = 0, reason: str | None = None
 ) -> DataFrame:
     """One page of alerts, newest first, with ``reason`` (in any case) if that is not empty."""
-    matches = alerts.filter(F.array_contains("reasons", reason.upper())) if reason else alerts
+    matches = alerts.filter(with_reason(reason))
     return _page(matches, alert_order(), limit, skip).select("page_row", *shown_alert())
 
 

@@ -1,15 +1,19 @@
 """Audit the feed and the stores, and mend copies of the alert store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.analytics import audits
+from cardrisk.analytics import audits, drift
 from cardrisk.jobs import maintenance
+from cardrisk.operators import reads
 from cardrisk.plans import sql
-from cardrisk.schemas import ALERT_FIELDS, TRANSACTION_FIELDS
+from cardrisk.schemas import ALERT_FIELDS, TRANSACTION_FIELDS, record
 from cardrisk.settings import RuleSettings
-from cardrisk.sources.stores import ParquetStore
+from cardrisk.sources.stores import DailyStore, ParquetStore, Stores
 from cardrisk.sources.tables import read_table, read_tables
-from cardrisk.workspace import work_folder
+from cardrisk.workspace import save_report, work_folder
 
 TIGHTENED = RuleSettings(
     amount_threshold=5_000.0, high_risk_countries=("KP", "IR", "SY"), rapid_count=3
@@ -70,6 +74,67 @@ COMPACT_ALERT_STORE_SQL = f"""
     QUALIFY row_number() OVER (same_id ORDER BY detected_at DESC, score DESC, {sql.ALERT}) = 1"""
 
 
+def partition_stores_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite copies of both stores by day, report their newest pages, and return the catalogue."""
+    existing = read_tables(spark, data_dir, "stored_transactions", "stored_alerts")
+    stores = Stores.under(work_folder(spark, "stores_by_day"), record()).starting_with(*existing)
+
+    def reorganised(name: str, store: DailyStore, page: Callable) -> DataFrame:
+        catalogue = maintenance.partition_by_day(store)
+        save_report(page(store.read_newest(reads.DEFAULT_LIMIT)), f"newest_{name}")
+        return catalogue.select(F.lit(name).alias("store"), "*")
+
+    transactions = reorganised("transactions", stores.transactions, reads.list_transactions)
+    return transactions.union(reorganised("alerts", stores.alerts, reads.list_alerts))
+
+
+PARTITION_STORES_BY_DAY_SQL = f"""
+    SELECT store, {sql.day("time")} AS store_day, count(*) AS row_count,
+        count(DISTINCT transaction_id) AS distinct_ids,
+        min(time) AS first_time, max(time) AS last_time,
+        CAST(sum(count(*)) OVER (PARTITION BY store ORDER BY store_day DESC NULLS LAST) - count(*)
+            AS BIGINT) AS newer_rows
+    FROM (
+        SELECT 'transactions' AS store, transaction_id, event_time AS time FROM stored_transactions
+        UNION ALL SELECT 'alerts', transaction_id, detected_at FROM stored_alerts)
+    GROUP BY store, store_day"""
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's amounts, countries, currencies and merchants are from the history's."""
+    feed, stored = read_tables(spark, data_dir, "raw_transactions", "stored_transactions")
+    return drift.feed_drift(feed, stored)
+
+
+def _bucket_shares(rows: str, day: str) -> str:
+    return f"""
+        SELECT arrival_day, feature, bucket, count(*) AS n,
+            count(*) / sum(count(*)) OVER (PARTITION BY arrival_day, feature) AS share
+        FROM (
+            SELECT {day} AS arrival_day,
+                unnest(['amount', 'country', 'currency', 'merchant']) AS feature,
+                unnest([CAST(list_max([edge FOR edge IN [0, 10, 100, 1000, 10000]
+                        IF isfinite(amount) AND edge <= amount]) AS VARCHAR),
+                    upper(country), {sql.CURRENCY}, merchant]) AS bucket
+            FROM {rows})
+        GROUP BY arrival_day, feature, bucket"""
+
+
+FEED_DRIFT_SQL = f"""
+    WITH days AS ({_bucket_shares("raw_transactions", sql.day("arrived_at"))}),
+    history AS ({_bucket_shares("stored_transactions", "NULL")}),
+    compared AS (
+        SELECT d.arrival_day, d.feature, CAST(sum(d.n) AS BIGINT) AS txn_count,
+            (sum(abs(d.share - coalesce(h.share, 0))) + 1 - coalesce(sum(h.share), 0)) / 2 AS apart,
+            coalesce(sum(d.share) FILTER (h.n IS NULL), 0) AS unseen
+        FROM days d LEFT JOIN history h
+            ON h.feature = d.feature AND h.bucket IS NOT DISTINCT FROM d.bucket
+        GROUP BY ALL)
+    SELECT arrival_day, feature, txn_count, if(EXISTS (FROM history), apart, NULL) AS distance,
+        if(EXISTS (FROM history), unseen, NULL) AS unseen_share
+    FROM compared"""
+
+
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that are orphaned, repeated, or differ from their transaction."""
     return audits.reconcile(*read_tables(spark, data_dir, "stored_alerts", "stored_transactions"))

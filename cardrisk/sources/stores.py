@@ -8,16 +8,25 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from cardrisk.folders import Folder, Scratch
+from cardrisk.functions.times import DAY, slot
 from cardrisk.operators.groups import first_per_key
-from cardrisk.schemas import BATCH_ID, LONG, STORED_ALERT, STORED_TRANSACTION, TEXT, record
+from cardrisk.operators.ordering import spread_in_order
+from cardrisk.schemas import BATCH_ID, LONG, STORED_ALERT, STORED_TRANSACTION, record
 from cardrisk.sources.tables import conform, no_rows
 from cardrisk.workspace import write_counted
 
+IDS_PER_BUCKET = 250_000
+MAX_PROBES = 5_000
+
+_DAY = "store_day"
+_REWRITE = "rewrite"
+_SINGLE_DAYS = 64
+
 
 class Sink(ABC):
     """Where a job can put its results."""
@@ -26,6 +35,10 @@ class Sink(ABC):
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add rows. Repeating a write under the same id has the effect of a single one."""
 
+    def has_write(self, write_id: str) -> bool:
+        """Whether appending under this id would return without looking at the rows."""
+        return False
+
 
 class Store(Sink):
     """A sink that can be read back."""
@@ -35,9 +48,13 @@ class Store(Sink):
         """All rows, except those of the write ``without``, which a retry must not see."""
 
     def read_for(self, rows: DataFrame, without: str | None = None) -> DataFrame:
-        """Like ``read``, but a store with an index may leave out ids that ``rows`` don't have."""
+        """At least the ``transaction_id`` of all stored rows whose id occurs in ``rows``."""
         return self.read(without)
 
+    def read_newest(self, depth: int, where: Column | None = None) -> DataFrame:
+        """At least the newest ``depth`` rows that satisfy ``where``."""
+        return self.read()
+
 
 def new_write_id(label: str) -> str:
     """An id for a write that works out for itself what the store still lacks."""
@@ -51,6 +68,21 @@ def write_folder_name(write_id: str) -> str:
     return f"write_id={write_id}"
 
 
+def _folder_value(name: str) -> Column:
+    """The value of the folder ``name=value`` that a row's file lies in, or else empty."""
+    return F.regexp_extract("_metadata.file_path", rf".*/version=\d+(?:.*/{name}=([^/]+))?/", 1)
+
+
+def _bloom_filters() -> dict[str, str]:
+    """Parquet options under which most buckets can rule out all probes of a batch unread."""
+    return {
+        "parquet.bloom.filter.enabled#transaction_id": "true",
+        "parquet.bloom.filter.expected.ndv#transaction_id": str(IDS_PER_BUCKET),
+        "parquet.bloom.filter.fpp#transaction_id": str(0.05 / MAX_PROBES),
+        "parquet.bloom.filter.max.bytes": str(2 * 2**20),
+    }
+
+
 def pending_in(folder: Folder) -> Scratch:
     """A place for unfinished files. The underscore hides it from Spark's readers."""
     return (folder / "_pending").scratch("write")
@@ -90,26 +122,41 @@ class ParquetStore(Store):
     def _version(self, number: int) -> Folder:
         return self.folder / f"version={number:08d}"
 
+    def _current(self) -> Folder:
+        return self._version(self._versions()[-1])
+
+    def has_write(self, write_id: str) -> bool:
+        name = write_folder_name(write_id)
+        return any((self._version(number) / name).exists() for number in self._versions())
+
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add rows, unless this or an earlier version already took the write."""
-        places = [self._version(n) / write_folder_name(write_id) for n in self._versions()]
-        if not any(place.exists() for place in places):
-            write_whole(conform(rows, self.schema), self.folder, places[-1])
+        if not self.has_write(write_id):
+            target = self._current() / write_folder_name(write_id)
+            write_whole(conform(rows, self.schema), self.folder, target)
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows stored at this moment; later writes don't show in the frame."""
-        current = self._version(self._versions()[-1])
+        return self._read_files(~_folder_value("write_id").eqNullSafe(without))
+
+    def _read_files(self, wanted: Column) -> DataFrame:
+        """The rows of the files whose folders satisfy a condition. No other file is opened."""
+        current = self._current()
         if not current.exists():
             return no_rows(current.spark, self.schema)
-        rows = current.read(record(self.schema, write_id=TEXT))
-        if without is not None:
-            rows = rows.filter(F.col("write_id") != without)
-        return rows.drop("write_id")
+        reader = current.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(current.path).filter(wanted)
+
+    def _writer(self, rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+        return (spread_in_order(rows, order).sortWithinPartitions(*order) if order else rows).write
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], **parquet_options: str
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        order: Sequence[str] = (),
+        **parquet_options: str,
     ) -> DataFrame:
-        """Replace the content by ``change(content)``, and return that frame.
+        """Replace the content by ``change(content)``, laid out in ``order``, and return that frame.
 
         A stop midway leaves the old content. Writers should pause meanwhile; if one is seen to have
         written, the rewrite is abandoned.
@@ -118,8 +165,8 @@ class ParquetStore(Store):
         writes = self._version(number).names("write_id=")
         pending = pending_in(self.folder)
         changed = change(self.read())
-        writer = conform(changed, self.schema).write.options(**parquet_options)
-        writer.parquet((pending / write_folder_name(new_write_id("rewrite"))).path)
+        writer = self._writer(conform(changed, self.schema), order).options(**parquet_options)
+        writer.parquet((pending / write_folder_name(new_write_id(_REWRITE))).path)
         if self._version(number).names("write_id=") != writes:
             pending.discard()
             raise RuntimeError(f"{self.folder.path} was written to while it was being rewritten")
@@ -127,6 +174,94 @@ class ParquetStore(Store):
         return changed
 
 
+class DailyStore(ParquetStore):
+    """A store that each rewrite partitions by the UTC day of ``time``, counted from the epoch."""
+
+    def __init__(self, folder: Folder, schema: StructType, time: str) -> None:
+        super().__init__(folder, schema)
+        self.time = time
+
+    def _writer(self, rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+        dated = rows.withColumn(_DAY, slot(self.time, DAY))
+        return super()._writer(dated, [_DAY, *(order or [self.time])]).partitionBy(_DAY)
+
+    def _days(self) -> list[int]:
+        """The days that have a folder, newest first."""
+        current = self._current()
+        rewrites = current.names(write_folder_name(_REWRITE))
+        values = (name.split("=")[1] for at in rewrites for name in (current / at).names(_DAY))
+        return sorted((int(value) for value in values if value[-1].isdigit()), reverse=True)
+
+    def read_newest(self, depth: int, where: Column | None = None) -> DataFrame:
+        """The rows written since the last rewrite, and those of as many days as ``depth`` needs.
+
+        Days are counted one by one at first, and then in ever larger steps. Rows without a time are
+        the oldest.
+        """
+        rows, day, days = self.read(), _folder_value(_DAY), self._days()
+        matches, found, done = rows if where is None else rows.filter(where), 0, 0
+        while done < len(days):
+            step = days[done : done + 1 if done < _SINGLE_DAYS else 2 * done]
+            found += matches.filter(day.try_cast(LONG).between(step[-1], step[0])).count()
+            done += len(step)
+            if found >= depth:
+                return rows.filter((day == "") | (day.try_cast(LONG) >= step[-1]))
+        return rows
+
+
+class TransactionStore(DailyStore):
+    """A daily store that finds the ids of a small batch without reading all of its own.
+
+    The ids of each large write, such as a compaction, are copied once into a table that is
+    partitioned by their hash. A write without such a table is scanned, so none is ever required.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType) -> None:
+        super().__init__(folder, schema, "event_time")
+        self._bucket_counts: dict[str, dict[str, int]] = {}
+
+    def _buckets(self, write_id: str, count: int) -> Folder:
+        return self.folder / "_ids" / f"{write_id}.{count}"
+
+    def _bucket_large_writes(self) -> dict[str, int]:
+        """Make the missing id tables, and give the number of buckets of each write that has one."""
+        write = _folder_value("write_id")
+        sizes = self.read().groupBy(write).count().filter(F.col("count") >= 2 * IDS_PER_BUCKET)
+        counts = {write_id: size // IDS_PER_BUCKET for write_id, size in sizes.collect()}
+        for write_id, count in counts.items():
+            if not self._buckets(write_id, count).exists():
+                bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(count)).alias("bucket")
+                ids = self._read_files(write == write_id).select("transaction_id", bucket)
+                pending = pending_in(self.folder)
+                writer = ids.repartition("bucket").write.partitionBy("bucket")
+                writer.options(**_bloom_filters()).parquet(pending.path)
+                pending.publish_as(self._buckets(write_id, count))
+        return counts
+
+    def read_for(self, rows: DataFrame, without: str | None = None) -> DataFrame:
+        """Open only the buckets that a small batch's ids fall into. A large batch takes a scan."""
+        current = self._current()
+        probes = rows.select("transaction_id", F.xxhash64("transaction_id")).take(MAX_PROBES + 1)
+        if len(probes) > MAX_PROBES or not current.exists():
+            self._bucket_counts.clear()
+            return self.read(without)
+        if current.path not in self._bucket_counts:
+            self._bucket_counts = {current.path: self._bucket_large_writes()}
+        counts = self._bucket_counts[current.path]
+        skipped = _folder_value("write_id").isin([*counts, without or ""])
+        scanned = self._read_files(~skipped).select("transaction_id")
+        paths = {
+            (self._buckets(write_id, count) / f"bucket={digest % count}").path
+            for write_id, count in counts.items()
+            if write_id != without
+            for _, digest in probes
+        }
+        if not paths:
+            return scanned
+        probed = current.spark.read.schema(scanned.schema).parquet(*paths)
+        return scanned.union(probed.filter(probed.transaction_id.isin([row[0] for row in probes])))
+
+
 class KeyedStore:
     """A table with one current row per key.
 
@@ -165,8 +300,8 @@ class Stores:
     def under(cls, folder: Folder, batch: StructType = BATCH_ID, **extra: DataType) -> Stores:
         """Parquet stores in one folder. Rows keep their ``batch`` and any ``extra`` columns."""
         return cls(
-            ParquetStore(folder / "transactions", record(STORED_TRANSACTION, batch, **extra)),
-            ParquetStore(folder / "alerts", record(STORED_ALERT, batch, **extra)),
+            TransactionStore(folder / "transactions", record(STORED_TRANSACTION, batch, **extra)),
+            DailyStore(folder / "alerts", record(STORED_ALERT, batch, **extra), "detected_at"),
             ParquetStore(folder / "progress", record(batch, alerts=LONG)),
         )
 

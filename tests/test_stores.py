@@ -8,11 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardrisk.schemas import LONG, record
+from cardrisk.jobs.maintenance import partition_by_day
+from cardrisk.operators.reads import list_transactions, of_card
+from cardrisk.schemas import LONG, STORED_TRANSACTION, record
+from cardrisk.sources import stores
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import KeyedStore, ParquetStore
-from cardrisk.workspace import LoopTable, materialize, shared_folder, transient_tables
-from tests.rows import by_key, column
+from cardrisk.workspace import LoopTable, materialize, settled, shared_folder, transient_tables
+from tests.rows import at, by_key, column, frame, txn
 
 IDS = record(id=LONG)
 
@@ -21,6 +24,16 @@ def failing(rows):
     return rows.withColumn("id", F.when(rows.id == 2, F.raise_error("planned")).otherwise(rows.id))
 
 
+def spoil(files) -> None:
+    """Overwrite files with made-up junk, so that any read of them fails."""
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
+def unseen(batch, stored):
+    return batch.join(stored, "transaction_id", "left_anti")
+
+
 @pytest.fixture
 def store(spark, folder) -> ParquetStore:
     return ParquetStore.copy_of(spark.range(3), folder)
@@ -76,6 +89,50 @@ def test_a_write_id_cant_leave_the_store(spark, store):
         store.append(spark.range(1), "../elsewhere")
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, folder, tmp_path, monkeypatch):
+    def transactions(*bounds: int):
+        return spark.range(*bounds).select(F.col("id").cast("string").alias("transaction_id"))
+
+    monkeypatch.setattr(stores, "IDS_PER_BUCKET", 500)
+    store = stores.TransactionStore(folder, STORED_TRANSACTION)
+    store.append(transactions(20_000), "large")
+    store.append(transactions(20_000, 20_002), "small")
+    batch = transactions(19_999, 20_003)
+    store.read_for(batch)
+    (large,) = tmp_path.glob("version=*/write_id=large")
+    spoil(large.glob("*.parquet"))
+
+    candidates = store.read_for(batch)
+    assert column(unseen(batch, candidates), "transaction_id") == ["20002"]
+    assert sum("bucket=" in name for name in candidates.inputFiles()) <= 4
+    assert len(list(tmp_path.glob("_ids/*/bucket=*"))) == 40
+    retried = {name: store.read_for(batch, without=name) for name in ("large", "small")}
+    assert column(retried["large"], "transaction_id") == ["20000", "20001"]
+    assert column(retried["small"], "transaction_id") == ["19999"]
+
+
+def test_the_newest_page_opens_only_the_days_that_it_needs(spark, folder, tmp_path):
+    store = stores.TransactionStore(folder, STORED_TRANSACTION)
+    rows = [txn(f"{n:02d}", card_id=str(n % 2), event_time=at(n * 21_600)) for n in range(40)]
+    for part in range(2):
+        timeless = txn(f"timeless{part}", event_time=None)
+        store.append(frame(spark, [*rows[part::2], timeless]), str(part))
+    for _ in range(2):
+        assert sum(column(partition_by_day(store), "row_count")) == 42
+    store.append(frame(spark, [txn("appended", event_time=at(37.5 * 21_600))]), "later")
+
+    def page(limit: int, card: str | None = None) -> list[str]:
+        newest = list_transactions(store.read_newest(limit, of_card(card)), limit, card_id=card)
+        return [row.transaction_id for row in newest.sort("page_row").collect()]
+
+    assert page(43)[-3:] == ["00", "timeless0", "timeless1"]
+    days = sorted(tmp_path.glob("version=*2/*/store_day=2*/*.parquet"))
+    assert len(days) == 10
+    spoil(days[:-3])
+    assert page(5) == ["39", "38", "appended", "37", "36"]
+    assert page(5, card="0") == ["38", "36", "34", "32", "30"]
+
+
 def test_a_keyed_store_shows_each_keys_latest_row(spark, folder):
     store = KeyedStore(folder, record(id=LONG, value=LONG), ["id"])
     store.upsert(spark.range(2).withColumn("value", F.lit(10)), "first", 0)
@@ -104,6 +161,18 @@ def test_only_tables_made_inside_the_block_are_transient(spark):
     assert lasting.count() == 1
 
 
+def test_a_settled_result_outlives_the_tables_behind_it(spark):
+    steps = []
+
+    @settled
+    def doubled():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].withColumn("id", 2 * F.col("id"))
+
+    assert column(doubled(), "id") == [0, 2, 4]
+    assert not any(Path(urlparse(name).path).exists() for name in steps[0].inputFiles())
+
+
 def test_a_loop_keeps_only_its_latest_table(spark):
     table = LoopTable()
     first = table.replace(spark.range(4))
