@@ -6,23 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardrisk.schemas import BATCH_ID, STORED_ALERT, STORED_TRANSACTION, TEXT, WIRE_NAMES, record
+from cardrisk.operators.uniqueness import unseen
+from cardrisk.schemas import (
+    BATCH_ID,
+    LONG,
+    STORED_ALERT,
+    STORED_TRANSACTION,
+    TEXT,
+    WIRE_NAMES,
+    record,
+)
 from cardrisk.sources.stores import Store, Stores
 from cardrisk.sources.tables import conform
 
 # Up to this many ids are sent to the database as one indexed query.
 MAX_IDS_PER_QUERY = 10_000
 
-_UPSERT_BY_ID = {
-    "operationType": "replace",
-    "upsertDocument": "true",
-    "idFieldList": "transaction_id",
-}
+# The clock differs when a write is repeated, so it is no part of a row's identity.
+_CLOCK = "detected_at"
 
 
 @dataclass(frozen=True)
 class MongoStore(Store):
-    """One document per transaction id. Index that field: every write looks it up."""
+    """A collection that takes every row, copies included.
+
+    A document's ``_id`` is made of the write id, the row's content and its number among the copies.
+    Repeating a half-finished write thus completes it and adds nothing else.
+    """
 
     spark: SparkSession
     uri: str = field(repr=False)
@@ -37,12 +47,18 @@ class MongoStore(Store):
     def _document(self) -> StructType:
         return record(**{WIRE_NAMES.get(f.name, f.name): f.dataType for f in self.schema})
 
+    def _upsert(self, documents: DataFrame, write_id: str, key: str) -> None:
+        upsert = {"operationType": "replace", "upsertDocument": "true", "idFieldList": key}
+        stamped = documents.withColumnsRenamed(WIRE_NAMES).withColumn("write_id", F.lit(write_id))
+        stamped.write.save(format="mongodb", mode="append", **self._location(), **upsert)
+
     def append(self, rows: DataFrame, write_id: str) -> None:
-        """Upsert by id, so that repeating a half-finished write completes it."""
-        documents = conform(rows, self.schema).toDF(*self._document().names)
-        documents.withColumn("write_id", F.lit(write_id)).write.save(
-            format="mongodb", mode="append", **self._location(), **_UPSERT_BY_ID
-        )
+        content = [name for name in self.schema.names if name != _CLOCK]
+        clock = [F.max(_CLOCK).alias(_CLOCK)] if _CLOCK in self.schema.names else []
+        counted = conform(rows, self.schema).groupBy(*content).agg(F.count("*").alias("n"), *clock)
+        copies = counted.withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+        key = F.concat_ws("/", F.lit(write_id), F.sha2(F.to_json(F.struct(*content)), 256), "n")
+        self._upsert(copies.select(key.alias("_id"), *self.schema.names), write_id, "_id")
 
     def read(self, without: str | None = None) -> DataFrame:
         """The documents as rows of the schema, which leaves out the database's own ``_id``."""
@@ -53,6 +69,15 @@ class MongoStore(Store):
             documents = documents.filter(~F.col("write_id").eqNullSafe(without))
         return documents.drop("write_id").toDF(*self.schema.names)
 
+
+class MongoTransactions(MongoStore):
+    """One document per transaction id. Index that field: every write looks it up."""
+
+    def append(self, rows: DataFrame, write_id: str) -> None:
+        """Add the first row of each id that no other write has stored."""
+        rows = conform(rows, self.schema)
+        self._upsert(unseen(rows, self.read_for(rows, write_id)), write_id, "transaction_id")
+
     def read_for(self, rows: DataFrame, without: str | None = None) -> DataFrame:
         """Ask the index for the ids of a small batch. A large one takes a scan."""
         ids = rows.select("transaction_id").take(MAX_IDS_PER_QUERY + 1)
@@ -67,9 +92,11 @@ def mongo_stores(
     database: str,
     transactions: str = "transactions",
     alerts: str = "fraud_alerts",
+    progress: str = "alert_counts",
 ) -> Stores:
-    """The two collections that a scoring job writes."""
+    """The collections that a scoring job writes."""
     return Stores(
-        MongoStore(spark, uri, database, transactions, record(STORED_TRANSACTION, BATCH_ID)),
+        MongoTransactions(spark, uri, database, transactions, record(STORED_TRANSACTION, BATCH_ID)),
         MongoStore(spark, uri, database, alerts, STORED_ALERT),
+        MongoStore(spark, uri, database, progress, record(BATCH_ID, alerts=LONG)),
     )

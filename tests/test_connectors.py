@@ -1,8 +1,8 @@
 """The broker and database adapters, and the live job that uses both.
 
-No server runs here. Spark's generic ``load`` and ``save`` are redirected to Parquet folders, so
-these tests cover what the adapters ask of the connectors, not the connectors themselves. All host
-names and credentials are made up.
+No server runs here. Spark's generic ``load`` and ``save`` are redirected: a topic is a Parquet
+folder, and a collection is a dictionary by the upsert key. So these tests cover what the adapters
+ask of the connectors, not the connectors themselves. All host names and credentials are made up.
 """
 
 import json
@@ -12,37 +12,47 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from cardrisk.jobs.ingest import backfill
 from cardrisk.jobs.publishing import Answers
 from cardrisk.schemas import BYTES, INSTANT, INT, LONG, SUBMISSION, record
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.kafka import KafkaFeed, SaslLogin
 from cardrisk.sources.mongo import mongo_stores
 from cardrisk.streaming.live import running_live
-from tests.rows import START, by_key, frame
+from tests.compare import records
+from tests.rows import START, by_key, column, frame, txn
 
 BROKER_RECORD = record(key=BYTES, value=BYTES, partition=INT, offset=LONG, timestamp=INSTANT)
 
 
 @pytest.fixture
-def asked(monkeypatch, folder) -> dict:
+def collections() -> dict:
+    return defaultdict(dict)
+
+
+@pytest.fixture
+def asked(spark, monkeypatch, folder, collections) -> dict:
     """Stand in for both connectors, and note the options of each kind of call."""
     seen = defaultdict(dict)
 
-    def place(call: str, options: dict) -> str:
-        seen[call] |= options
-        name = options.get("collection") or options.get("topic") or options["subscribe"]
-        target = folder / name
-        target.create()
-        return target.path
-
     def save(writer, format, mode, **options):
-        writer.parquet(place(f"write {format}", options), mode)
+        seen[f"write {options.get('collection', format)}"] |= options
+        if format == "kafka":
+            writer.parquet((folder / options["topic"]).path, mode)
+            return
+        sent = folder.scratch("sent").path
+        writer.parquet(sent)
+        for document in records(spark.read.parquet(sent)):
+            collections[options["collection"]][document[options["idFieldList"]]] = document
 
     def load(reader, format, schema, **options):
-        return reader.schema(schema).parquet(place(f"read {format}", options))
+        return frame(spark, list(collections[options["collection"]].values()), schema)
 
     def load_stream(reader, format, **options):
-        return load(reader, format, BROKER_RECORD, **options)
+        seen[f"read {format}"] |= options
+        topic = folder / options["subscribe"]
+        topic.create()
+        return reader.schema(BROKER_RECORD).parquet(topic.path)
 
     monkeypatch.setattr(DataFrameWriter, "save", save)
     monkeypatch.setattr(DataFrameReader, "load", load)
@@ -50,7 +60,9 @@ def asked(monkeypatch, folder) -> dict:
     return seen
 
 
-def test_a_submission_becomes_an_alert_and_its_resend_changes_nothing(spark, folder, asked):
+def test_a_submission_becomes_an_alert_and_its_resend_changes_nothing(
+    spark, folder, asked, collections
+):
     login = SaslLogin("reader", "not-a-secret")
     topic = KafkaFeed(spark, "broker.invalid:9093", "payments", "SASL_SSL", login)
     stores = mongo_stores(spark, "mongodb://database.invalid", "risk")
@@ -70,12 +82,24 @@ def test_a_submission_becomes_an_alert_and_its_resend_changes_nothing(spark, fol
     assert not any(query.isActive for query in queries)
     assert by_key(stores.alerts.read(), "amount") == {"t": 20_000}
     assert by_key(stores.transactions.read(), "event_time") == {"t": START}
-    assert "timestamp" in spark.read.parquet((folder / "transactions").path).columns
+    assert "timestamp" in collections["transactions"]["t"]
+    assert column(stores.progress.read(), "alerts") == [1]
     reader, writer = asked["read kafka"], asked["write kafka"]
     assert (reader["startingOffsets"], reader["maxOffsetsPerTrigger"]) == ("latest", "1000")
     assert (writer["kafka.acks"], writer["kafka.enable.idempotence"]) == ("all", "true")
     assert reader["kafka.sasl.jaas.config"] == writer["kafka.sasl.jaas.config"]
-    assert asked["write mongodb"]["idFieldList"] == "transaction_id"
+    assert asked["write transactions"]["idFieldList"] == "transaction_id"
+
+
+def test_repeated_ids_keep_all_alerts_and_stored_transactions_win(spark, asked):
+    stores = mongo_stores(spark, "mongodb://database.invalid", "risk")
+    history = [txn("t", amount=2e4), txn("t", amount=2e4), txn("t", amount=3e4, batch_id=2)]
+    for _ in range(2):
+        backfill(frame(spark, history), stores, "history")
+    backfill(frame(spark, [txn("t", amount=4e4, batch_id=0)]), stores, "resend")
+    assert column(stores.alerts.read(), "amount") == [2e4, 2e4, 3e4, 4e4]
+    assert by_key(stores.transactions.read(), "amount") == {"t": 2e4}
+    assert by_key(stores.progress.read(), "alerts", "batch_id") == {0: 1, 1: 2, 2: 1}
 
 
 def test_credentials_are_escaped_and_never_printed(spark):
