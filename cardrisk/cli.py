@@ -21,7 +21,7 @@ from cardrisk.sources.feeds import Feed, FolderFeed
 from cardrisk.sources.kafka import KafkaFeed, SaslLogin
 from cardrisk.sources.mongo import mongo_stores
 from cardrisk.sources.stores import ParquetStore, Store, Stores, new_write_id
-from cardrisk.sources.tables import read_replay_files
+from cardrisk.sources.tables import read_replay_files, trigger_bytes
 from cardrisk.streaming.hygiene import start_intake
 from cardrisk.streaming.live import TRIGGER_SECONDS, running_live
 from cardrisk.streaming.runner import Schedule
@@ -51,12 +51,22 @@ def _topic_options(parser: Parser) -> None:
     parser.add_argument("--kafka-user", help=f"SASL user; the password is in ${KAFKA_PASSWORD}")
     parser.add_argument("--kafka-mechanism", default="PLAIN")
     parser.add_argument("--starting-offsets", default="latest")
-    parser.add_argument("--max-per-trigger", type=int, default=1_000, help="0 lifts the cap")
+    parser.add_argument(
+        "--max-per-trigger", type=int, help="messages from a broker; 1000 unless given, 0 for all"
+    )
+    parser.add_argument(
+        "--max-bytes-per-trigger", type=int, help="from a folder; 128 MiB per core unless given"
+    )
 
 
 def _topic(spark: SparkSession, args: Args) -> Feed:
     if args.topic_folder:
-        return FolderFeed(Folder(spark, args.topic_folder))
+        if args.max_per_trigger is not None:
+            raise ValueError("a folder is read in whole files: use --max-bytes-per-trigger")
+        cap = args.max_bytes_per_trigger or trigger_bytes(spark)
+        return FolderFeed(Folder(spark, args.topic_folder), max_bytes_per_trigger=cap)
+    if args.max_bytes_per_trigger is not None:
+        raise ValueError("a broker is read in messages: use --max-per-trigger")
     login = None
     if args.kafka_user:
         login = SaslLogin(args.kafka_user, _secret(KAFKA_PASSWORD), args.kafka_mechanism)
@@ -67,7 +77,7 @@ def _topic(spark: SparkSession, args: Args) -> Feed:
         args.kafka_protocol,
         login,
         args.starting_offsets,
-        args.max_per_trigger,
+        KafkaFeed.max_per_trigger if args.max_per_trigger is None else args.max_per_trigger,
     )
 
 
@@ -120,8 +130,8 @@ def _submission_options(parser: Parser) -> None:
 
 
 def _submissions(spark: SparkSession, args: Args) -> tuple[DataFrame, publishing.Answers]:
-    stream = FolderFeed(Folder(spark, args.submissions), SUBMISSION).subscribe()
-    return stream, publishing.Answers.under(Folder(spark, args.answers))
+    inbox = FolderFeed(Folder(spark, args.submissions), SUBMISSION, trigger_bytes(spark))
+    return inbox.subscribe(), publishing.Answers.under(Folder(spark, args.answers))
 
 
 def _quarantine_options(parser: Parser) -> None:
@@ -207,13 +217,15 @@ def transaction(spark: SparkSession, args: Args) -> None:
 
 def transactions(spark: SparkSession, args: Args) -> None:
     """Show a page of stored transactions, newest first."""
-    stored = _stores(spark, args).transactions.read()
+    store = _stores(spark, args).transactions
+    stored = store.read_newest(args.skip + args.limit, reads.of_card(args.card))
     _print_page(reads.list_transactions(stored, args.limit, args.skip, args.card).sort("page_row"))
 
 
 def alerts(spark: SparkSession, args: Args) -> None:
     """Show a page of stored alerts, newest first."""
-    stored = _stores(spark, args).alerts.read()
+    store = _stores(spark, args).alerts
+    stored = store.read_newest(args.skip + args.limit, reads.with_reason(args.reason))
     _print_page(reads.list_alerts(stored, args.limit, args.skip, args.reason).sort("page_row"))
 
 
@@ -244,7 +256,7 @@ def rescore(spark: SparkSession, args: Args) -> None:
 
 
 def compact(spark: SparkSession, args: Args) -> None:
-    """Keep one alert per transaction, and merge the small files that streams leave."""
+    """Keep one alert per transaction, and merge the streams' small files into day folders."""
     stores = _stores(spark, args)
     maintenance.compact_alerts(stores.alerts)
     maintenance.cluster_transactions(stores.transactions)

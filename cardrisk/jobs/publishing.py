@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.folders import Folder
-from cardrisk.operators.groups import attach
 from cardrisk.operators.validation import check_submissions, is_accepted
 from cardrisk.operators.wire import encode, file_messages, split_files
 from cardrisk.schemas import RECEIPT, REJECTION
@@ -59,19 +58,16 @@ def take_in(submissions: DataFrame, topic: Feed, answers: Answers, write_id: str
 
 
 def replay_files(
-    files: DataFrame, topic: Feed, skipped: Store, write_id: str, *, backdated: bool = False
+    files: DataFrame, topic: Feed, skipped: Store, write_id: str, sendings: DataFrame | None = None
 ) -> None:
     """Publish every object of some JSON array files, and report missing and broken files.
 
-    Messages arrive now, or with ``backdated`` at the latest event time in their file (the epoch if
-    it has none), so that many days' files aren't scored as one burst. A broker sets its own times
-    regardless.
+    Each file's messages arrive once and now, or else at every ``published_at`` that ``sendings``
+    has for its ``file_id``. A broker sets its own times regardless.
     """
     records = materialize(split_files(files))
-    messages, arrival = file_messages(records), F.current_timestamp()
-    if backdated:
-        exported = records.groupBy("file_id").agg(F.max("event_time").alias("exported_at"))
-        messages = attach(messages, exported, ["file_id"])
-        arrival = F.coalesce("exported_at", F.timestamp_seconds(F.lit(0)))
-    topic.publish(messages.withColumn("arrived_at", arrival), write_id)
+    messages = file_messages(records).withColumn("published_at", F.current_timestamp())
+    if sendings is not None:
+        messages = file_messages(records).join(sendings, "file_id")
+    topic.publish(messages.withColumnRenamed("published_at", "arrived_at"), write_id)
     skipped.append(records.filter(F.col("status") != "read"), write_id)

@@ -26,9 +26,9 @@ from cardrisk.sources.stores import ParquetStore, Stores
 from cardrisk.sources.tables import read_table, read_tables
 from cardrisk.streaming.batching import ByBatchId, ByCount, ByInterval
 from cardrisk.streaming.recovery import recovery_drill
-from cardrisk.streaming.replay import drain, replay
+from cardrisk.streaming.replay import replay
 from cardrisk.streaming.scoring import start_scoring, versioned_settings
-from cardrisk.workspace import work_folder
+from cardrisk.workspace import transient_tables, work_folder
 
 FIVE_SECONDS = ByInterval(5)
 
@@ -131,9 +131,7 @@ def stream_ingest_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = read_tables(spark, data_dir, "stored_transactions", "stored_alerts")
     stores = Stores.under(folder).starting_with(*existing)
     job = partial(start_scoring, stores=stores, batching=ByBatchId(), unique_ids=True)
-    # Each micro-batch scans the stored ids, so a backlog is best taken in a few large ones.
-    feed = read_table(spark, data_dir, "raw_transactions")
-    replay(feed, ["batch_id"], folder, job, deliveries=2)
+    replay(read_table(spark, data_dir, "raw_transactions"), ["batch_id"], folder, job)
     return _admitted(stores, "batch_id").select(
         "transaction_id", "batch_id", "card_id", "amount", "event_time", "reasons", "score"
     )
@@ -145,13 +143,14 @@ STREAM_INGEST_UNIQUE_SQL = f"""
     FROM {sql.scored(sql.in_batches(_UNSEEN))}"""
 
 
+@transient_tables()
 def submissions_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in all submissions, stream the published ones into the stores, and return the alerts."""
     folder = work_folder(spark, "submissions_to_alerts")
     topic, stores = FolderFeed(folder / "topic"), Stores.under(folder, FIVE_SECONDS.schema)
     take_in(read_table(spark, data_dir, "submissions"), topic, Answers.under(folder), "intake")
-    topic.close()
-    drain(topic.subscribe(), folder, partial(start_scoring, stores=stores, batching=FIVE_SECONDS))
+    job = partial(start_scoring, stores=stores, batching=FIVE_SECONDS)
+    replay(topic.read(), ["arrived_at"], folder, job)
     return stores.alerts.read().select("batch_start", *ALERT_FIELDS)
 
 
@@ -161,6 +160,7 @@ SUBMISSIONS_TO_ALERTS_SQL = f"""
     WHERE len(reasons) > 0"""
 
 
+@transient_tables()
 def all_feeds_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system: three publishers, one topic, and scoring into the existing stores.
 
@@ -169,11 +169,12 @@ def all_feeds_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     remainder are resends.
     """
     folder = work_folder(spark, "all_feeds_to_stores")
-    submissions, files, direct, *existing = read_tables(
+    submissions, files, sendings, direct, *existing = read_tables(
         spark,
         data_dir,
         "submissions",
         "replay_files",
+        "replay_publications",
         "topic_messages",
         "stored_transactions",
         "stored_alerts",
@@ -181,9 +182,8 @@ def all_feeds_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderFeed(folder / "topic", record(LOGGED_MESSAGE, submission_id=LONG, file_id=LONG))
     take_in(submissions, topic, Answers.under(folder), "intake")
     skipped = ParquetStore(folder / "skipped_files", SKIPPED_FILE)
-    replay_files(files, topic, skipped, "replay", backdated=True)
+    replay_files(files, topic, skipped, "replay", sendings)
     topic.publish(direct, "direct")
-    topic.close()
 
     feed = (
         F.when(F.col("submission_id").isNotNull(), "intake")
@@ -198,7 +198,7 @@ def all_feeds_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
         unique_ids=True,
         quarantine=ParquetStore(folder / "dead_letters", DEAD_LETTER),
     )
-    drain(topic.subscribe().withColumn("feed", feed), folder, job)
+    replay(topic.read().withColumn("feed", feed), ["arrived_at"], folder, job)
     admitted = _admitted(stores, "batch_start")
     return admitted.select("feed", "batch_start", *TRANSACTION_FIELDS, "reasons", "score")
 
@@ -208,9 +208,8 @@ _ADMITTED_FROM_ALL_FEEDS = f"""(
         SELECT 'direct' AS feed, arrived_at, {sql.FIELDS} FROM {sql.PARSED_MESSAGES}
         UNION ALL SELECT 'intake', received_at, {sql.FIELDS} FROM {ACCEPTED_SUBMISSIONS}
         UNION ALL
-        SELECT 'replay', coalesce(max(event_time) OVER (PARTITION BY file_id), to_timestamp(0)),
-            {sql.FIELDS}
-        FROM {FILE_RECORDS})
+        SELECT 'replay', published_at, {sql.FIELDS}
+        FROM {FILE_RECORDS} JOIN replay_publications USING (file_id))
     QUALIFY if(transaction_id IS NULL, feed = 'intake', NOT {sql.IS_STORED} AND row_number() OVER (
         PARTITION BY transaction_id
         ORDER BY {sql.interval_start("arrived_at", 5)}, event_time, {sql.FIELDS},

@@ -186,8 +186,8 @@ def stream_card_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each card's activity up to date from the stream, and return the final table."""
     folder = work_folder(spark, "card_profiles")
     table = profiles.profile_store(folder / "profiles")
-    uses = _card_uses(spark, data_dir, "transaction_id", "amount", "country")
-    replay(uses, ["arrived_at"], folder, partial(profiles.start_card_profiles, profiles=table))
+    uses = _card_uses(spark, data_dir, "transaction_id", "amount", "country").drop("arrived_at")
+    replay(uses, [], folder, partial(profiles.start_card_profiles, profiles=table))
     return table.read()
 
 
@@ -208,7 +208,7 @@ def stream_approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = profiles.hot_key_store(folder / "summaries")
     feed = read_table(spark, data_dir, "raw_transactions")
     keys = feed.select("card_id", "merchant", "arrived_at")
-    replay(keys, ["arrived_at"], folder, partial(profiles.start_hot_keys, summaries=summaries))
+    replay(keys, [], folder, partial(profiles.start_hot_keys, summaries=summaries))
     return profiles.hot_keys(summaries.read())
 
 
@@ -235,7 +235,7 @@ def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per card and 10-minute quiet period of the alert stream."""
     alerts = read_table(spark, data_dir, "stored_alerts")
     alerts = alerts.select("transaction_id", "card_id", "score", "detected_at")
-    job = partial(notifications.start_throttle, shards=16 * spark.sparkContext.defaultParallelism)
+    job = notifications.start_throttle
     return _output_of(job, alerts, "detected_at", "alert_throttle", notifications.NOTIFICATION)
 
 

@@ -77,6 +77,7 @@ RECEIPT = record(submission_id=LONG, transaction_id=TEXT, status=TEXT)
 REJECTION = record(SUBMISSION, errors=ArrayType(record(field=TEXT, error=TEXT)))
 
 REPLAY_FILE = record(file_id=LONG, file_name=TEXT, file_text=TEXT)
+REPLAY_PUBLICATION = record(publication_id=LONG, file_id=LONG, published_at=INSTANT)
 SKIPPED_FILE = record(file_id=LONG, file_name=TEXT, status=TEXT)
 
 VERDICT = record(transaction_id=TEXT, is_fraud=FLAG, labelled_at=INSTANT)
@@ -108,6 +109,7 @@ TABLES = {
     "topic_messages": LOGGED_MESSAGE,
     "submissions": SUBMISSION,
     "replay_files": REPLAY_FILE,
+    "replay_publications": REPLAY_PUBLICATION,
     "stored_transactions": STORED_TRANSACTION,
     "stored_alerts": STORED_ALERT,
     "fraud_labels": VERDICT,

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cardrisk.folders import Folder
 from cardrisk.functions.times import floor_div
-from cardrisk.operators.ordering import spread_in_order
+from cardrisk.operators.ordering import row_in_task, spread_in_order
 from cardrisk.schemas import FLAG, MESSAGE, record
 from cardrisk.sources.stores import Sink, pending_in, write_folder_name, write_whole
 from cardrisk.sources.tables import conform
@@ -34,12 +34,35 @@ class Feed(Protocol):
 
 def is_end_of_feed(rows: DataFrame) -> Column:
     """True for the record that closes a finite feed. A live feed has none."""
-    return F.col(END_OF_FEED).isNotNull() if END_OF_FEED in rows.columns else F.lit(False)
+    return F.col(END_OF_FEED).eqNullSafe(True) if END_OF_FEED in rows.columns else F.lit(False)
 
 
 def records_of(rows: DataFrame) -> DataFrame:
-    """The rows of a feed without its closing record."""
-    return rows.filter(~is_end_of_feed(rows)).drop(END_OF_FEED)
+    """The rows of a feed without its closing record and heartbeats."""
+    if END_OF_FEED not in rows.columns:
+        return rows
+    return rows.filter(F.col(END_OF_FEED).isNull()).drop(END_OF_FEED)
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add a record per second that only tells the time, so that a quiet feed still has triggers."""
+    ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    beats = ticks.select(F.col("timestamp").alias("arrived_at"), F.lit(False).alias(END_OF_FEED))
+    return stream.unionByName(beats, allowMissingColumns=True)
+
+
+def _in_parts(table: DataFrame, order: Sequence[str], parts: int, rows: int) -> DataFrame:
+    """Give each row the number of its ``part``. The parts are of about equal size."""
+    rows_per_part, task = max(math.ceil(rows / parts), 1), F.spark_partition_id()
+    if not order:
+        run = floor_div(row_in_task(), min(rows_per_part, MAX_ROWS_PER_FILE))
+        return table.withColumn("part", (task + run) % parts)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files = max(
+        min(cores, rows_per_part // MIN_ROWS_PER_FILE, MAX_DELIVERY_FILES // parts),
+        math.ceil(rows_per_part / MAX_ROWS_PER_FILE),
+    )
+    return spread_in_order(table, order, parts * files).withColumn("part", floor_div(task, files))
 
 
 class FolderFeed(Sink):
@@ -47,11 +70,17 @@ class FolderFeed(Sink):
 
     Unlike a broker's topic it can be closed. Jobs that wait for what may still come, such as open
     windows, then give their remaining results.
+
+    With ``max_bytes_per_trigger`` a subscriber takes the oldest files up to that size, and at least
+    one, per micro-batch. The files of one publication may then come in any order.
     """
 
-    def __init__(self, folder: Folder, schema: StructType = MESSAGE) -> None:
+    def __init__(
+        self, folder: Folder, schema: StructType = MESSAGE, max_bytes_per_trigger: int | None = None
+    ) -> None:
         self.folder = folder
         self.schema = schema
+        self._cap = {"maxBytesPerTrigger": max_bytes_per_trigger} if max_bytes_per_trigger else {}
 
     def _load(self, reader) -> DataFrame:
         self.folder.create()
@@ -62,11 +91,14 @@ class FolderFeed(Sink):
         if (self.folder / END_OF_FEED).exists():
             raise RuntimeError(f"the feed {self.folder.path} is closed")
 
+    def has_write(self, write_id: str) -> bool:
+        return (self.folder / write_folder_name(write_id)).exists()
+
     def publish(self, rows: DataFrame, write_id: str) -> None:
         """Add rows, unless this write was published before."""
-        target = self.folder / write_folder_name(write_id)
-        if not target.exists():
+        if not self.has_write(write_id):
             self._check_open()
+            target = self.folder / write_folder_name(write_id)
             write_whole(conform(rows, self.schema), self.folder, target)
 
     def append(self, rows: DataFrame, write_id: str) -> None:
@@ -81,7 +113,7 @@ class FolderFeed(Sink):
             write_whole(signal, self.folder, target)
 
     def subscribe(self) -> DataFrame:
-        return self._load(self.folder.spark.readStream)
+        return self._load(self.folder.spark.readStream.options(**self._cap))
 
     def read(self) -> DataFrame:
         """Everything published so far, as a table."""
@@ -92,20 +124,13 @@ class FolderFeed(Sink):
     ) -> Iterator[int]:
         """Publish a table of about ``rows`` rows in ``order``, one part per step, then close.
 
-        The table is shuffled and written once, by all cores; a step only renames a folder.
+        The table is written once, by all cores; a step only renames a folder. Without an ``order``
+        it is not shuffled either.
         """
         self._check_open()
-        cores = self.folder.spark.sparkContext.defaultParallelism
-        rows_per_part = rows / parts
-        files = max(
-            min(cores, int(rows_per_part / MIN_ROWS_PER_FILE), MAX_DELIVERY_FILES // parts),
-            math.ceil(rows_per_part / MAX_ROWS_PER_FILE),
-            1,
-        )
         pending = pending_in(self.folder)
-        ordered = spread_in_order(conform(table, self.schema), order, parts * files)
-        ordered = ordered.withColumn("part", floor_div(F.spark_partition_id(), files))
-        ordered.write.partitionBy("part").parquet(pending.path)
+        parted = _in_parts(conform(table, self.schema), order, parts, rows)
+        parted.write.partitionBy("part").parquet(pending.path)
         for part in range(parts):
             written = pending.inner(f"part={part}")
             if written.exists():

@@ -22,14 +22,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def trigger_bytes(spark: SparkSession) -> int:
+    """How many bytes of files make a micro-batch that the cluster handles comfortably."""
+    return _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table in place as a stream, for jobs to which the order of rows doesn't matter."""
     table = Folder(spark, data_dir) / f"{name}.parquet"
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     path = f"{data_dir}/{{{name}}}.parquet" if table.is_file() else table.path
-    batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(TABLES[name])
+    return reader.option("maxBytesPerTrigger", trigger_bytes(spark)).parquet(path)
 
 
 def read_replay_files(folder: Folder) -> DataFrame:

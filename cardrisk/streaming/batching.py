@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
-from cardrisk.functions.times import SECOND, floor_div, slot_start
+from cardrisk.functions.times import SECOND, floor_div, seconds_between, slot_start
 from cardrisk.operators.ordering import with_position
 from cardrisk.schemas import INSTANT, LONG, record
-from cardrisk.sources.feeds import is_end_of_feed, records_of
+from cardrisk.sources.feeds import is_end_of_feed, records_of, with_heartbeat
 from cardrisk.streaming.runner import CarryOver, Handler, MicroBatch, Schedule, start
 
 
@@ -58,14 +58,19 @@ class ByData(Batching):
     def label(self, fresh: DataFrame, held: DataFrame) -> DataFrame:
         """Unite new rows with those of the waiting batch, each with its batch."""
 
+    def is_complete(self, fresh: DataFrame, held: DataFrame) -> bool:
+        """Whether nothing more will come for the newest batch."""
+        return not fresh.filter(is_end_of_feed(fresh)).isEmpty()
+
     def start(self, stream: DataFrame, handle: Handler, schedule: Schedule) -> StreamingQuery:
         plain = records_of(stream).drop(self.column).schema
         waiting = CarryOver(schedule, record(plain, self.schema))
 
         def whole_batches(batch: MicroBatch) -> None:
-            rows = self.label(records_of(batch.rows), waiting.load(batch))
+            held = waiting.load(batch)
+            rows = self.label(records_of(batch.rows), held)
             number, is_open = F.col(self.column).cast(LONG), F.lit(False)
-            if batch.rows.filter(is_end_of_feed(batch.rows)).isEmpty():
+            if not self.is_complete(batch.rows, held):
                 is_open = number.eqNullSafe(rows.agg(F.max(number)).first()[0])
             waiting.save(rows.filter(is_open), batch)
             handle(replace(batch, rows=rows.filter(~is_open)))
@@ -82,9 +87,15 @@ class ByBatchId(ByData):
 
 @dataclass(frozen=True)
 class ByInterval(ByData):
-    """A batch is one epoch-aligned interval of arrival time."""
+    """A batch is one epoch-aligned interval of arrival time.
+
+    A live feed needs ``grace_seconds``, or its newest batch waits for as long as it is quiet. That
+    batch is then handled by the first trigger that brings nothing, once the clock is so many
+    seconds past its end. Whether there is a grace time must not change under one checkpoint.
+    """
 
     seconds: int = 5
+    grace_seconds: int | None = None
 
     column = "batch_start"
     kind = INSTANT
@@ -97,6 +108,17 @@ class ByInterval(ByData):
         begins = slot_start("arrived_at", self.seconds * SECOND)
         return fresh.withColumn(self.column, begins).unionByName(held)
 
+    def is_complete(self, fresh: DataFrame, held: DataFrame) -> bool:
+        closed = super().is_complete(fresh, held)
+        if closed or self.grace_seconds is None or not records_of(fresh).isEmpty():
+            return closed
+        waited = seconds_between(self.column, fresh.agg(F.max("arrived_at")).scalar())
+        return held.filter(waited < self.seconds + self.grace_seconds).isEmpty()
+
+    def start(self, stream: DataFrame, handle: Handler, schedule: Schedule) -> StreamingQuery:
+        ticking = stream if self.grace_seconds is None else with_heartbeat(stream)
+        return super().start(ticking, handle, schedule)
+
 
 @dataclass(frozen=True)
 class ByCount(ByData):

@@ -17,6 +17,7 @@ from cardrisk.sources.feeds import Feed, records_of
 from cardrisk.sources.stores import Sink
 from cardrisk.streaming.kernels import combined_in_task
 from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start
+from cardrisk.streaming.watermarks import shifted
 from cardrisk.workspace import cached
 
 QUARANTINED_ROW = record(RAW_TRANSACTION, bad_fields=TEXTS)
@@ -61,6 +62,7 @@ def start_deduplication(
     delay = f"{math.ceil(retention_seconds / 2)} seconds"
     new_ids = (
         combined_in_task(rows, ["transaction_id"], {"arrived_at": "min"})
+        .withColumn("arrived_at", shifted("arrived_at"))
         .withWatermark("arrived_at", delay)
         .dropDuplicatesWithinWatermark(["transaction_id"])
         .select("transaction_id", F.lit(True).alias("is_new"))

@@ -4,20 +4,17 @@ They are sent along with the job, so executors need pandas and pyarrow but not t
 that to hold, this module imports nothing from the package.
 """
 
-import math
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PERIOD_FIELDS = ["card_id", "start", "transaction_id", "alerts", "max_score"]
-
 
 def combined_in_task(
     stream: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]
@@ -39,45 +36,38 @@ def combined_in_task(
     return rows.mapInArrow(combine, rows.schema.toNullable())
 
 
-def quiet_periods(length: int):
-    """The state function that folds alerts into periods of ``length`` microseconds per card.
+def _openers(gaps: np.ndarray, length: int) -> np.ndarray:
+    """For rows that are ``gaps`` after the row before, the row that opens each one's period.
+
+    A row after a whole period's gap opens one for certain. All chains that begin at such rows are
+    then followed together, one period per step.
+    """
+    opens, axis = np.append(gaps >= length, True), np.cumsum(np.minimum(gaps, length))
+    latest = np.flatnonzero(opens[:-1])
+    while len(latest):
+        latest = np.searchsorted(axis, axis[latest] + length)
+        latest = latest[~opens[latest]]
+        opens[latest] = True
+    return np.maximum.accumulate(np.arange(len(gaps)) * opens[:-1])
+
+
+def with_period_start(instants: DataFrame, length: int) -> DataFrame:
+    """Add the ``period_start`` of rows with a ``start``, which are partitioned by ``card_id``.
 
-    Its input has the ``PERIOD_FIELDS`` for each card and instant. Its state has one array for each
-    of those fields, which together hold the open period of each card in the group.
+    A card's first row opens a period of ``length``, and so does its first row after each period.
+    Rows stream through in Arrow batches, so a busy card is never held whole.
     """
 
-    def ends_ms(period: tuple) -> int:
-        return (period[1] + length) // 1_000 + 1
-
-    def fold(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState):
-        instants = [
-            instant
-            for chunk in chunks
-            for instant in zip(*(chunk[name].tolist() for name in PERIOD_FIELDS))
-        ]
-        latest = {period[0]: period for period in zip(*state.get)} if state.exists else {}
-        closed = []
-        for instant in sorted(instants, key=lambda instant: instant[1]):
-            card, time, transaction_id, alerts, score = instant
-            if card in latest and time < latest[card][1] + length:
-                _, start, opener, count, best = latest[card]
-                opener = min(opener, transaction_id) if time == start else opener
-                best = score if score > best or math.isnan(score) else best
-                latest[card] = (card, start, opener, count + alerts, best)
-            else:
-                if card in latest:
-                    closed.append(latest[card])
-                latest[card] = instant
-
-        still_open, watermark = [], state.getCurrentWatermarkMs()
-        for period in latest.values():
-            (closed if ends_ms(period) <= watermark else still_open).append(period)
-        if still_open:
-            state.update(tuple(map(list, zip(*still_open))))
-            state.setTimeoutTimestamp(min(map(ends_ms, still_open)))
-        else:
-            state.remove()
-        if closed:
-            yield pd.DataFrame(closed, columns=PERIOD_FIELDS, dtype=object)
-
-    return fold
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        card, opened = None, 0
+        for batch in batches:
+            cards = pa.concat_arrays([pa.array([card], batch["card_id"].type), batch["card_id"]])
+            times = np.append(opened, batch["start"].to_numpy())
+            same = pc.equal(cards[1:], cards[:-1]).fill_null(False).to_numpy(zero_copy_only=False)
+            gaps = np.append(length, np.where(same, np.diff(times), length))
+            starts = times[_openers(gaps, length)]
+            card, opened = cards[-1].as_py(), starts[-1]
+            yield batch.append_column("period_start", pa.array(starts[1:]))
+
+    labelled = instants.schema.toNullable().add("period_start", "long")
+    return instants.sortWithinPartitions("card_id", "start").mapInArrow(label, labelled)

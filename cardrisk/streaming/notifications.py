@@ -1,26 +1,23 @@
 """Prepare a stream of alerts for the people who read it."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType
 
 from cardrisk.functions.times import SECOND
 from cardrisk.operators.groups import repeat_rows
 from cardrisk.schemas import DOUBLE, FLAG, INSTANT, LONG, STORED_ALERT, TEXT, pick, record
+from cardrisk.sources.feeds import is_end_of_feed
 from cardrisk.sources.stores import Sink
-from cardrisk.streaming.kernels import combined_in_task, quiet_periods
-from cardrisk.streaming.runner import MicroBatch, Schedule, start, start_appending
-from cardrisk.streaming.watermarks import keep, lane, watermarked, with_closing_time
+from cardrisk.streaming.kernels import with_period_start
+from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start
+from cardrisk.streaming.watermarks import keep, lane, true_time, watermarked
+from cardrisk.workspace import materialize
 
 _ALERT = pick(STORED_ALERT, "transaction_id", "detected_at", "reasons", "score")
 ALERT_WITH_CONTEXT = record(_ALERT, is_matched=FLAG, merchant=TEXT, event_time=INSTANT)
 
 _PERIOD = record(card_id=TEXT, start=LONG, transaction_id=TEXT, alerts=LONG, max_score=DOUBLE)
-_OPEN_PERIODS = record(**{field.name: ArrayType(field.dataType) for field in _PERIOD})
 NOTIFICATION = record(
     card_id=TEXT, notified_at=INSTANT, transaction_id=TEXT, alerts=LONG, max_score=DOUBLE
 )
@@ -57,62 +54,60 @@ def start_alert_context(
     joined = counted.join(stored, (F.col("transaction_id") == F.col("stored_id")) & in_time, "left")
 
     def handle(batch: MicroBatch) -> None:
-        rows = batch.rows.withColumn("is_matched", F.col("stored_id").isNotNull())
+        rows = batch.rows.withColumns(
+            {"is_matched": F.col("stored_id").isNotNull(), "detected_at": true_time("detected_at")}
+        )
         spread = rows.repartition("transaction_id", "detected_at", "lane")
         output.append(repeat_rows(spread, "copies"), batch.write_id)
 
     return start(joined, handle, schedule)
 
 
+def _merged(alerts: DataFrame, begins: str) -> DataFrame:
+    """Merge the rows of a card that have the same ``begins`` into one period."""
+    return alerts.groupBy("card_id", F.col(begins).alias("start")).agg(
+        F.min(F.struct("start", "transaction_id"))["transaction_id"].alias("transaction_id"),
+        F.sum("alerts").alias("alerts"),
+        F.max("max_score").alias("max_score"),
+    )
+
+
+def _quiet_periods(alerts: DataFrame, length: int) -> DataFrame:
+    """Fold alerts and open periods into periods. Only instants near another one leave the JVM."""
+    in_order, time = Window.partitionBy("card_id").orderBy("start"), F.col("start")
+    nearest = F.least(time - F.lag(time).over(in_order), F.lead(time).over(in_order) - time)
+    instants = _merged(alerts, "start").withColumn("near", (nearest < length).eqNullSafe(True))
+    chained = with_period_start(instants.filter("near").drop("near"), length)
+    return _merged(chained, "period_start").unionByName(instants.filter("NOT near").drop("near"))
+
+
 def start_throttle(
-    alerts: DataFrame,
-    schedule: Schedule,
-    output: Sink,
-    quiet_seconds: int = 600,
-    shards: int | None = None,
+    alerts: DataFrame, schedule: Schedule, output: Sink, quiet_seconds: int = 600
 ) -> StreamingQuery:
     """Append one notification per card and quiet period, when the period is over.
 
-    Where a period starts depends on where the last one did, which no window can express, so this
-    job keeps its own state. Alerts of a batch share their time and are combined first: a card's
-    task sees rows in proportion to the batches, not to the card's alerts.
-
-    Alerts must come in order of detection. State is kept per card, which suits short triggers. For
-    large micro-batches, ``shards`` pools the cards into that many groups and so saves most calls to
-    Python. It must not change during the life of a checkpoint.
+    Where a period starts depends on where the last one did, which no window can express, so each
+    micro-batch hands its open periods to the next. Alerts of a batch share their time and are
+    combined first: a card's task sees rows in proportion to the batches, not to the card's alerts.
+    Alerts must come in order of detection.
     """
-    carded = with_closing_time(keep(alerts, F.col("card_id").isNotNull()), "detected_at")
-    # Arrow's maximum passes over NaN, which ranks above every score, so it is kept apart.
-    singles = carded.withColumns(
-        {"is_nan": F.isnan("score"), "alerts": F.lit(1).cast(LONG), "max_score": F.col("score")}
-    )
-    instants = combined_in_task(
-        singles,
-        ["card_id", "detected_at", "is_nan"],
-        {"transaction_id": "min", "alerts": "sum", "max_score": "max"},
-    ).withColumns(
-        {
-            "start": F.unix_micros("detected_at"),
-            "max_score": F.when(F.col("is_nan"), math.nan).otherwise(F.col("max_score")),
-        }
-    )
-    group = F.col("card_id") if shards is None else F.pmod(F.xxhash64("card_id"), F.lit(shards))
-    periods = (
-        watermarked(instants.drop("is_nan").withColumn("group", group), "detected_at", 0)
-        .groupBy("group")
-        .applyInPandasWithState(
-            quiet_periods(quiet_seconds * SECOND),
-            _PERIOD,
-            _OPEN_PERIODS,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    length, carried = quiet_seconds * SECOND, CarryOver(schedule, _PERIOD)
+    singles = keep(alerts, F.col("card_id").isNotNull()).select(
+        "card_id",
+        F.unix_micros("detected_at").alias("start"),
+        "transaction_id",
+        F.lit(1).cast(LONG).alias("alerts"),
+        F.col("score").alias("max_score"),
+        is_end_of_feed(alerts).alias("closing"),
     )
-    # pandas hands NaN back as null, and no period is without a score.
-    notifications = periods.withColumns(
-        {
-            "notified_at": F.timestamp_micros("start"),
-            "max_score": F.coalesce("max_score", F.lit(math.nan)),
-        }
-    )
-    return start_appending(notifications, output, schedule)
+
+    def handle(batch: MicroBatch) -> None:
+        now, closing = batch.rows.agg(F.max("start"), F.bool_or("closing")).first()
+        rows = batch.rows.filter("NOT closing").drop("closing").unionByName(carried.load(batch))
+        periods = materialize(_quiet_periods(rows, length))
+        is_over = F.lit(True) if closing else F.col("start") <= now - length
+        notified = periods.filter(is_over).withColumn("notified_at", F.timestamp_micros("start"))
+        output.append(notified, batch.write_id)
+        carried.save(periods.filter(~is_over), batch)
+
+    return start(singles, handle, schedule)

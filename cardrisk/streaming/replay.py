@@ -79,7 +79,7 @@ def replay_together(
 def replay(
     table: DataFrame, order: Sequence[str], folder: Folder, job: Job, deliveries: int | None = None
 ) -> None:
-    """Run a stream job over a whole table, as if its rows arrived in ``order``.
+    """Run a stream job over a whole table, as if its rows arrived in ``order``, which may be empty.
 
     The table comes in several ``deliveries``, by default as many as its size calls for. The job is
     stopped after the first and resumed from its checkpoint, so a job that can't recover shows it

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +44,24 @@ class MicroBatch:
 Handler = Callable[[MicroBatch], None]
 
 
+def _start_uncopied(
+    stream: DataFrame, handle: Handler, schedule: Schedule, mode: str = "append"
+) -> StreamingQuery:
+    stream_id: Future[str] = Future()
+
+    def run(rows: DataFrame, number: int) -> None:
+        handle(MicroBatch(rows, number, f"{stream_id.result()}-{number:010d}"))
+
+    writer = stream.writeStream.foreachBatch(run).outputMode(mode)
+    if schedule.every_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{schedule.every_seconds} seconds")
+    query = writer.start(checkpointLocation=schedule.checkpoint.path)
+    stream_id.set_result(query.id)
+    return query
+
+
 def start(
     stream: DataFrame, handle: Handler, schedule: Schedule, mode: str = "append"
 ) -> StreamingQuery:
@@ -54,29 +72,29 @@ def start(
     The handler also gets the caller's session back: a stateful stream's own has adaptive execution
     off, and with it the splitting of hot join keys.
     """
-    spark = stream.sparkSession
-    stream_id: Future[str] = Future()
 
-    def run(fresh: DataFrame, number: int) -> None:
+    def copied(batch: MicroBatch) -> None:
         with transient_tables():
-            rows, count = materialize_counted(fresh, session=spark)
+            rows, count = materialize_counted(batch.rows, session=stream.sparkSession)
             if count:
-                log.info("micro-batch %d of %s: %d rows", number, schedule.checkpoint.path, count)
-                handle(MicroBatch(rows, number, f"{stream_id.result()}-{number:010d}"))
+                place = schedule.checkpoint.path
+                log.info("micro-batch %d of %s: %d rows", batch.number, place, count)
+                handle(replace(batch, rows=rows))
 
-    writer = stream.writeStream.foreachBatch(run).outputMode(mode)
-    if schedule.every_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{schedule.every_seconds} seconds")
-    query = writer.start(checkpointLocation=schedule.checkpoint.path)
-    stream_id.set_result(query.id)
-    return query
+    return _start_uncopied(stream, copied, schedule, mode)
 
 
 def start_appending(stream: DataFrame, store: Sink, schedule: Schedule) -> StreamingQuery:
-    """Append a stream's rows to a store."""
-    return start(stream, lambda batch: store.append(batch.rows, batch.write_id), schedule)
+    """Append a stream's rows to a store. They are read once, so they need no copy."""
+
+    def append(batch: MicroBatch) -> None:
+        if store.has_write(batch.write_id):
+            # The rows must still be computed, or the stream's state would miss this micro-batch.
+            batch.rows.write.format("noop").mode("append").save()
+        else:
+            store.append(batch.rows, batch.write_id)
+
+    return _start_uncopied(stream, append, schedule)
 
 
 class CarryOver:

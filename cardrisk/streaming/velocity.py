@@ -21,7 +21,7 @@ from cardrisk.session import session_settings
 from cardrisk.settings import DEFAULTS, RuleSettings
 from cardrisk.sources.stores import Sink
 from cardrisk.streaming.runner import CarryOver, MicroBatch, Schedule, start, start_appending
-from cardrisk.streaming.watermarks import in_event_order, keep, punctual
+from cardrisk.streaming.watermarks import SHIFT, in_event_order, keep, punctual, true_time
 
 RAPID_WINDOW = record(card_id=TEXT, window_start=INSTANT, window_end=INSTANT, txn_count=LONG)
 CARD_SESSION = record(
@@ -54,14 +54,15 @@ def start_window_counts(
     tolerance_seconds: int = TOLERANCE_SECONDS,
 ) -> StreamingQuery:
     """Append the windows in which a card is rapid. They overlap if ``slide_seconds`` is given."""
-    length = settings.window_seconds
-    window = F.window("event_time", f"{length} seconds", f"{slide_seconds or length} seconds")
+    length, slide = settings.window_seconds, slide_seconds or settings.window_seconds
+    spans = (f"{seconds} seconds" for seconds in (length, slide, SHIFT // SECOND % slide))
+    window = F.window("event_time", *spans)
     rapid = (
         punctual(stream, tolerance_seconds)
         .groupBy("card_id", window)
         .agg(F.count("*").alias("txn_count"))
         .filter(F.col("txn_count") >= settings.rapid_count)
-        .select("card_id", "window.start", "window.end", "txn_count")
+        .select("card_id", true_time("window.start"), true_time("window.end"), "txn_count")
         .toDF(*RAPID_WINDOW.names)
     )
     return start_appending(rapid, output, schedule)
@@ -85,7 +86,7 @@ def start_card_sessions(
         )
     )
     flagged = apply_rules(sessions, card_rules(settings)).filter(F.array_size("reasons") > 0)
-    times = map(F.timestamp_micros, ("first", "last"))
+    times = (true_time(F.timestamp_micros(name)) for name in ("first", "last"))
     results = flagged.select("card_id", *times, CARD_USES, "reasons").toDF(*CARD_SESSION.names)
     with session_settings(stream.sparkSession, _MERGE_SESSIONS_EARLY):
         return start_appending(results, output, schedule)

@@ -1,17 +1,24 @@
-"""Watermarks whose results don't depend on where a stream is cut."""
+"""Watermarks whose results don't depend on where a stream is cut, or on how its rows are dated.
+
+Spark's first watermark is the epoch, and it drops every row up to there. Times are therefore moved
+far into the future while they are watermarked, and results are moved back with ``true_time``.
+"""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.times import DAY
 from cardrisk.operators.velocity import TOLERANCE_SECONDS, is_punctual
 from cardrisk.sources.feeds import END_OF_FEED, is_end_of_feed
 
+# About 137,000 years. A time further than that from the epoch fails the stream.
+SHIFT = 50_000_000 * DAY
+
 # The time given to the record that closes a feed. It moves the watermark past all real rows, and
 # since no watermark ever passes the record itself, it shows in no result.
-_END_OF_TIME = datetime(2200, 1, 1, tzinfo=UTC)
+_END_OF_TIME = 2 * SHIFT + 1_000_000 * DAY
 
 
 def keep(stream: DataFrame, wanted: Column) -> DataFrame:
@@ -19,18 +26,27 @@ def keep(stream: DataFrame, wanted: Column) -> DataFrame:
     return stream.filter(wanted | is_end_of_feed(stream))
 
 
-def with_closing_time(stream: DataFrame, time: str) -> DataFrame:
-    """Turn the end of the feed into a record whose ``time`` lies after all others."""
-    closing = F.when(is_end_of_feed(stream), F.lit(_END_OF_TIME)).otherwise(F.col(time))
-    return stream.withColumn(time, closing).drop(END_OF_FEED)
+def shifted(time: str) -> Column:
+    """A time as it is while watermarked."""
+    micros = F.unix_micros(time)
+    refusal = F.raise_error(f"{time} is too far from the epoch for a watermark")
+    in_range = F.when(F.abs(micros) >= SHIFT - DAY, refusal).otherwise(micros)
+    return F.timestamp_micros(in_range + SHIFT)
+
+
+def true_time(time: Column | str) -> Column:
+    """A watermarked time as it really is."""
+    return F.timestamp_micros(F.unix_micros(time) - SHIFT)
 
 
 def watermarked(stream: DataFrame, time: str, disorder_seconds: int) -> DataFrame:
-    """Set a watermark for rows that are at most ``disorder_seconds`` behind an earlier row.
+    """Shift ``time``, and watermark it for rows at most ``disorder_seconds`` behind an earlier one.
 
     Spark drops a row that is exactly on the watermark, hence the extra second.
     """
-    return with_closing_time(stream, time).withWatermark(time, f"{disorder_seconds + 1} seconds")
+    closing = F.when(is_end_of_feed(stream), F.timestamp_micros(F.lit(_END_OF_TIME)))
+    moved = stream.withColumn(time, closing.otherwise(shifted(time))).drop(END_OF_FEED)
+    return moved.withWatermark(time, f"{disorder_seconds + 1} seconds")
 
 
 def punctual(stream: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
@@ -57,4 +73,5 @@ def in_event_order(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     tasks. Identical rows come out with their number of ``copies``.
     """
     rows = stream.select("event_time", *columns, lane())
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).drop("lane")
+    released = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).drop("lane")
+    return released.withColumn("event_time", true_time("event_time"))

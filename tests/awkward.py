@@ -117,6 +117,10 @@ class _Maker:
         items += self.pick([[], [], [3, None, [{}], '{"transaction_id": "in a string"}']])
         return {"file_id": number, "file_name": f"{number}.json", "file_text": self.text(items)}
 
+    def publication(self, number: int) -> dict:
+        sent = {"publication_id": number, "file_id": self.random.randrange(90)}
+        return sent | {"published_at": self.instant([0, 0, 2])}
+
     def request(self, number: int) -> dict:
         return {
             "request_id": number,
@@ -177,6 +181,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "fraud_labels": make.with_copies(verdicts),
         "read_requests": [make.request(n) for n in range(200)],
         "rule_settings": _settings(),
+        "replay_publications": [make.publication(n) for n in range(120)],
     }
 
 

@@ -76,9 +76,14 @@ def test_the_guide_describes_every_plan():
 
 
 @pytest.mark.parametrize(
-    "command", ["transaction unknown --stores @none", "alerts --stores @none --limit 501"]
+    "command",
+    [
+        "transaction unknown --stores @none",
+        "alerts --stores @none --limit 501",
+        "score --topic-folder @topic --stores @none --checkpoint @state --once --max-per-trigger 9",
+    ],
 )
-def test_a_miss_and_a_bad_page_exit_with_an_error(cardrisk, command):
+def test_a_miss_and_bad_arguments_exit_with_an_error(cardrisk, command):
     with pytest.raises(SystemExit) as stop:
         cardrisk(command)
     assert stop.value.code

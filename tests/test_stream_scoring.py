@@ -71,6 +71,29 @@ def test_a_batch_that_is_cut_in_three_is_scored_whole(folder, batching):
     assert (rig.stored(), rig.scores()) == (["a", "b", "c", "next"], {"a": 0.3, "c": 0.3})
 
 
+def test_the_last_batch_of_a_quiet_feed_is_scored_after_the_grace_time(folder):
+    rig = Rig(folder, ByInterval(5, grace_seconds=1))
+    rig.send(txn("a", card_id="c"), txn("b", card_id="c"))
+    schedule = replace(rig.schedule, every_seconds=1)
+    query = start_scoring(rig.feed.subscribe(), schedule, rig.stores, **rig.options)
+    try:
+        for _ in range(120):
+            if query.awaitTermination(1) or rig.scores():
+                break
+    finally:
+        query.stop()
+    assert (rig.stored(), rig.scores()) == (["a", "b"], {"a": 0.3, "b": 0.3})
+
+
+def test_a_capped_folder_gives_a_backlog_in_several_micro_batches(folder):
+    rig = Rig(folder)
+    rig.feed = FolderFeed(rig.feed.folder, RAW_TRANSACTION, max_bytes_per_trigger=1)
+    for name in "abc":
+        rig.send(txn(name, card_id="c"))
+    rig.drain()
+    assert len(set(column(rig.stores.transactions.read(), "batch_id"))) == 3
+
+
 def test_dropped_messages_count_towards_the_cap_and_are_quarantined(folder):
     quarantine = ParquetStore(folder / "quarantine", DEAD_LETTER)
     rig = Rig(folder, ByCount(2), LOGGED_MESSAGE, quarantine=quarantine)

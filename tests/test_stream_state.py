@@ -1,19 +1,23 @@
 """Stateful stream jobs: when results come, what is forgotten, and that cuts don't matter."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardrisk.models.classifier import PREDICTION, FraudModel
 from cardrisk.models.features import row_traits
-from cardrisk.plans.catalog import PLANS
+from cardrisk.plans.catalog import PLANS, expected_sql
 from cardrisk.schemas import RAW_TRANSACTION, STORED_ALERT, STORED_TRANSACTION
 from cardrisk.session import session_settings
+from cardrisk.settings import RuleSettings
 from cardrisk.sources.feeds import FolderFeed
 from cardrisk.sources.stores import ParquetStore, new_write_id
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import hygiene, notifications, profiles, replay, velocity
 from cardrisk.streaming.predictions import start_model_scoring
 from cardrisk.streaming.runner import Schedule
+from tests.awkward import write_tables
 from tests.compare import bag, check_against_sql, run_sql
 from tests.rows import alert, at, by_key, column, frame, txn
 
@@ -64,6 +68,9 @@ def fail_once_after(monkeypatch, store, method: str) -> None:
         "stream_score_messages",
         "stream_capped_catchup",
         "stream_settings_changes",
+        "stream_ingest_unique",
+        "submissions_to_alerts",
+        "all_feeds_to_stores",
         "stream_sliding_card_counts",
         "stream_card_sessions",
         "stream_velocity_alerts",
@@ -78,6 +85,53 @@ def test_more_cuts_give_the_same_result(spark, awkward_dir, monkeypatch, name):
     check_against_sql(spark, name, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def ancient_and_future_dir(tmp_path_factory) -> str:
+    """The same burst on one card in the year 2, in 1969, at the epoch, in 2250 and in 9999."""
+    rows = [
+        alert(f"{year}.{n}", card_id="c", country=["US", "DE"][n % 2])
+        | dict.fromkeys(
+            ["event_time", "arrived_at", "ingested_at", "detected_at"],
+            datetime(year, 1, 1, second=n, tzinfo=UTC),
+        )
+        for year in (2, 1969, 1970, 2025, 2250, 9999)
+        for n in range(5)
+    ]
+    tables = dict.fromkeys(["raw_transactions", "stored_transactions", "stored_alerts"], rows)
+    return write_tables(tmp_path_factory.mktemp("dates"), tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_tumbling_card_counts",
+        "stream_sliding_card_counts",
+        "stream_card_sessions",
+        "stream_velocity_alerts",
+        "stream_country_hops",
+        "stream_alert_context",
+        "stream_alert_throttle",
+    ],
+)
+def test_no_date_is_too_early_or_too_late_for_a_stream(spark, ancient_and_future_dir, name):
+    assert run_sql(ancient_and_future_dir, expected_sql(name)).num_rows >= 6
+    check_against_sql(spark, name, ancient_and_future_dir)
+
+
+def test_deduplication_loses_no_id_of_any_date(spark, ancient_and_future_dir):
+    feed = read_table(spark, ancient_and_future_dir, "raw_transactions").drop("batch_id")
+    assert bag(PLANS["stream_dedupe_ids"](spark, ancient_and_future_dir)) == bag(feed)
+
+
+def test_windows_of_any_length_are_aligned_to_the_epoch(folder):
+    output = ParquetStore(folder / "output", velocity.RAPID_WINDOW)
+    settings = RuleSettings(rapid_count=1, window_seconds=7)
+    step = stepper(folder, velocity.start_window_counts, output, settings)
+    step(use("a", 0, 0), use("b", DAY, DAY))
+    (start,) = column(output.read(), "window_start")
+    assert start.timestamp() % 7 == 0 and at(-7) < start <= at(0)
+
+
 @pytest.mark.parametrize(
     ("job", "schema", "name", "value"),
     [
@@ -197,8 +251,22 @@ def test_a_quiet_period_is_reported_when_it_is_over(folder):
     step(alert("a", card_id="c"), alert("inside", card_id="c", detected_at=at(599), score=0.9))
     assert output.read().isEmpty()
     step(alert("next", card_id="c", detected_at=at(600)))
-    assert step(alert("elsewhere", detected_at=at(HOUR))) == 1
+    step(alert("elsewhere", detected_at=at(HOUR)))
     assert bag(output.read()) == {("c", at(0), "a", 3, 0.9): 1, ("c", at(600), "next", 1, 0.5): 1}
+    carried = folder / "checkpoint" / "carry_over"
+    still_open = folder.spark.read.parquet((carried / carried.names("after=")[-1]).path)
+    assert column(still_open, "transaction_id") == ["elsewhere"]
+
+
+def test_a_busy_cards_periods_run_through_arrow_batches_and_a_restart(spark, folder, monkeypatch):
+    output = ParquetStore(folder / "output", notifications.NOTIFICATION)
+    step = stepper(folder, notifications.start_throttle, output, schema=STORED_ALERT)
+    fail_once_after(monkeypatch, output, "append")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        with pytest.raises(StreamingQueryException):
+            step(*(alert(str(n), card_id="c", detected_at=at(250 * n)) for n in range(60)))
+        step(alert("elsewhere", detected_at=at(DAY)))
+    assert bag(output.read()) == {("c", at(250 * n), str(n), 3, 0.5): 1 for n in range(0, 60, 3)}
 
 
 def test_an_alert_waits_for_a_lagging_transaction_stream(spark, folder):
