@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.payloads import evaluated_once
 from cardrisk.llm.columns import digest, document_key, whole_text
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import join_salted
 from cardrisk.workspace import materialize, settled
 
 _SKETCH_BITS = 12
@@ -37,23 +37,27 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _widespread(occurrences: DataFrame, min_sites: int) -> DataFrame:
-    """Each ``line`` that is on at least ``min_sites`` sites, with the ``first_id`` that has it."""
+    """Each ``line`` on at least ``min_sites`` sites, with its ``copies`` and ``first_id``."""
     margin = math.ceil(_DOUBT * min_sites)
-    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", _SKETCH_BITS)).alias("sites")
-    estimates = occurrences.groupBy("line").agg(sites, F.min("doc_id").alias("first_id"))
+    estimates = occurrences.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", _SKETCH_BITS)).alias("sites"),
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("copies"),
+    )
     likely = materialize(estimates.filter(F.col("sites") >= min_sites - margin))
     certain = F.col("sites") >= min_sites + margin
-    doubtful = attach(occurrences.select("line", "site"), likely.filter(~certain), ["line"], "inner")
-    exact = doubtful.groupBy("line", "first_id").agg(F.count_distinct("site").alias("sites"))
-    confirmed = exact.filter(F.col("sites") >= min_sites)
-    return likely.filter(certain).unionByName(confirmed).drop("sites")
+    doubtful = join_salted(occurrences, likely.filter(~certain), ["line"], size="copies")
+    sites = F.count_distinct("site").alias("sites")
+    exact = doubtful.groupBy("line", "first_id", "copies").agg(sites)
+    return likely.filter(certain).unionByName(exact.filter(F.col("sites") >= min_sites))
 
 
 @settled
 def _removals(docs: DataFrame, min_sites: int, spare_first: bool) -> DataFrame:
     """Each ``document`` that loses lines, with their ``positions``."""
     occurrences = materialize(_occurrences(docs))
-    found = attach(occurrences, _widespread(occurrences, min_sites), ["line"], "inner")
+    widespread = materialize(_widespread(occurrences, min_sites))
+    found = join_salted(occurrences, widespread, ["line"], size="copies")
     if spare_first:
         found = found.filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
     return found.groupBy("document").agg(F.collect_set("position").alias("positions"))

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from cardrisk.functions.times import floor_div
 from cardrisk.llm.batches import prepare_workers
 from cardrisk.llm.columns import whole_text
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import join_salted
 from cardrisk.operators.ordering import with_running_sums
 from cardrisk.workspace import materialize_counted
 
@@ -102,16 +102,18 @@ def _conversations(turns: DataFrame, part_chars: int) -> DataFrame:
         F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("turn"),
         (F.length(role) + F.length(text) + len("".join(MARKERS))).cast("long").alias("size"),
     )
-    sizes = rows.groupBy("conv_id").agg(F.sum("size").alias("size"))
-    overlong, count = materialize_counted(sizes.filter(F.col("size") > part_chars).drop("size"))
+    sizes = rows.groupBy("conv_id").agg(F.sum("size").alias("chars"), F.count("*").alias("rows"))
+    overlong, count = materialize_counted(sizes.filter(F.col("chars") > part_chars))
     if not count:
         return _gathered(rows, F.lit(0).cast("long"), True)
-    long_rows = attach(rows, overlong, ["conv_id"], "left_semi").withColumn("end", F.col("size"))
-    placed = with_running_sums(long_rows, ["conv_id", "turn"], ["end"])
+    ordinary, long_rows = (
+        join_salted(rows, overlong, ["conv_id"], how, "rows") for how in ("left_anti", "left_semi")
+    )
+    placed = with_running_sums(long_rows.withColumn("end", F.col("size")), rows.columns, ["end"])
     start = F.col("end") - F.col("size")
-    placed = attach(placed, placed.groupBy("conv_id").agg(F.min(start).alias("base")), ["conv_id"])
-    parts = _gathered(placed, floor_div(start - F.col("base"), part_chars), False)
-    ordinary = attach(rows, overlong, ["conv_id"], "left_anti")
+    bases = placed.groupBy("conv_id").agg(F.min(start).alias("base"))
+    part = floor_div(start - F.col("base"), part_chars)
+    parts = _gathered(join_salted(placed, bases, ["conv_id"]), part, False)
     return _gathered(ordinary, F.lit(0).cast("long"), True).unionByName(parts)
 
 
@@ -123,14 +125,14 @@ def format_conversations(
 ) -> DataFrame:
     """Render and tokenize conversations, given as rows of conv_id, turn, role and text.
 
-    Gives per ``conv_id`` the ``formatted`` text, its ``token_ids``, and a ``loss_mask`` that is true
-    for exactly the tokens of the texts of ``trained_roles``. The tokenizer must be lossless, as
-    byte-level ones are.
+    Gives per ``conv_id`` the ``formatted`` text, its ``token_ids``, and a ``loss_mask`` that is
+    true for exactly the tokens of the texts of ``trained_roles``. The tokenizer must be lossless,
+    as byte-level ones are.
 
     A conversation of more than ``part_chars`` is not ``whole``: it is cut between turns into rows
     with ascending ``part``, which put end to end equal the uncut result. Null roles and texts are
-    empty. Turns without a number come last, equal numbers go by role and text, and repeated rows are
-    all kept. Rows without a ``conv_id`` are one conversation. An empty table stays empty.
+    empty. Turns without a number come last, equal numbers go by role and text, and repeated rows
+    are all kept. Rows without a ``conv_id`` are one conversation. An empty table stays empty.
     """
     prepare_workers(turns.sparkSession)
     roles = frozenset(trained_roles)

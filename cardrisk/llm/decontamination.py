@@ -27,7 +27,7 @@ from cardrisk.llm.batches import (
 from cardrisk.llm.columns import digest, document_key, row_key, whole_text
 from cardrisk.llm.tiling import greedy_tiles
 from cardrisk.llm.words import bare_words, run_hashes
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import attach, join_salted
 from cardrisk.workspace import materialize, settled
 
 _BITS_PER_SEED = 1024
@@ -36,6 +36,7 @@ _MAX_BITMAP_BITS = 2**28
 # A seed in more items than this is a stock phrase, such as the opening of a question.
 _STOCK_ITEMS = 16
 
+_EXCERPT = "document binary, doc_id long, seeds array<long>, words array<long>, places array<int>"
 _TILES = pa.list_(pa.struct(dict.fromkeys(("item_start", "doc_start", "length"), pa.int32())))
 
 
@@ -73,10 +74,11 @@ def _items(benchmark: DataFrame, tiling: Tiling) -> DataFrame:
         return pa.StructArray.from_arrays(fields, ["item_words", "seeds"])
 
     words = map_texts(benchmark.sparkSession, hashed, "item_words array<long>, seeds array<long>")
+    key = row_key("item_id", digest(F.col("text")))
     return (
         benchmark.select("item_id", whole_text().alias("text"))
         .distinct()
-        .select(row_key("item_id", digest(F.col("text"))).alias("item"), "item_id", words.alias("w"))
+        .select(key.alias("item"), "item_id", words.alias("w"))
         .select("item", "item_id", "w.*", tiling.needed(F.size("w.item_words")).alias("needed"))
         .filter(F.size("seeds") > 0)
     )
@@ -94,7 +96,7 @@ def _seed_bitmap(items: DataFrame, seed_count: int) -> np.ndarray:
 
 
 def _excerpts(texts: pa.Array, bitmap: np.ndarray, min_match: int) -> dict[str, pa.Array]:
-    """Per text: the ``seeds`` in the bitmap, and the ``words`` in them with their ``positions``.
+    """Per text: the ``seeds`` in the bitmap, and the ``words`` in them with their ``places``.
 
     A zero follows each stretch of words, so that no tile bridges what was left out.
     """
@@ -110,12 +112,12 @@ def _excerpts(texts: pa.Array, bitmap: np.ndarray, min_match: int) -> dict[str,
     return {
         "seeds": to_lists(seeds[hits].view(np.int64), np.searchsorted(hits, offsets)),
         "words": to_lists(np.insert(words[kept].view(np.int64), breaks + 1, 0), ends),
-        "positions": to_lists((spaced - offsets[owner[spaced]]).astype(np.int32), ends),
+        "places": to_lists((spaced - offsets[owner[spaced]]).astype(np.int32), ends),
     }
 
 
 def _suspects(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
-    """The excerpts of the distinct documents that have enough words for the least demanding item."""
+    """The excerpts of the distinct documents with enough words for the least demanding item."""
     seed_count, least = items.agg(F.sum(F.size("seeds")), F.min("needed")).first()
     bitmap = docs.sparkSession.sparkContext.broadcast(_seed_bitmap(items, seed_count or 0))
 
@@ -131,8 +133,7 @@ def _suspects(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
     keyed = docs.select(
         document_key().alias("document"), F.col("doc_id").cast("long"), whole_text().alias("text")
     )
-    schema = "document binary, doc_id long, seeds array<long>, words array<long>, positions array<int>"
-    return keyed.mapInArrow(scan, schema).dropDuplicates(["document"])
+    return keyed.mapInArrow(scan, _EXCERPT).dropDuplicates(["document"])
 
 
 def _seed_index(items: DataFrame, min_match: int) -> DataFrame:
@@ -161,21 +162,21 @@ def _tiles(min_match: int) -> Column:
             found.append([(i, places[j], length) for i, j, length in tiles])
         return pa.array(found, _TILES)
 
-    return F.arrow_udf(tile, from_arrow_type(_TILES))("item_words", "words", "positions")
+    return F.arrow_udf(tile, from_arrow_type(_TILES))("item_words", "words", "places")
 
 
 @settled
 def _leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     items = materialize(_items(benchmark, tiling))
     suspects = materialize(_suspects(docs, items, tiling.min_match))
-    pairs = (
-        suspects.select("document", F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(_seed_index(items, tiling.min_match), "seed")
+    seeds = suspects.select("document", F.explode(F.array_distinct("seeds")).alias("seed"))
+    pairs = materialize(
+        join_salted(seeds, _seed_index(items, tiling.min_match), ["seed"])
         .groupBy("document", "item")
         .agg((F.sum("cover") >= F.max("missing")).alias("possible"))
         .filter("possible")
     )
-    both = pairs.join(suspects, "document").join(items.drop("seeds"), "item")
+    both = join_salted(pairs, items.drop("seeds"), ["item"]).join(suspects, "document")
     named = ("document", "doc_id", "item_id")
     tiles = _tiles(tiling.min_match).alias("tiles")
     tiled = materialize(both.select(*named, "needed", F.size("item_words").alias("size"), tiles))
@@ -185,7 +186,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` that it leaks, with the item's ``coverage`` and the ``tiles``.
+    """Each ``doc_id`` and ``item_id`` that it leaks, with the ``coverage`` and the ``tiles``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. A tile has its starts and its length in words.
     Null and empty texts on either side match nothing, and neither does an empty table. Null ids

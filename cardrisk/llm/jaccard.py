@@ -6,9 +6,9 @@ link if their intersection is at least ``threshold`` of their union. A null text
 words, has an empty set and links with nothing.
 
 Only texts that share a signature can link. To keep a mass of near copies from being paired with
-itself, each is first verified against one hub. Those that link with the same hub are a family, which
-needs no more checks inside; those that fail form the hub's loose family. Families are cut into
-blocks of bounded size, and blocks that share a signature are verified against each other.
+itself, each is first verified against one hub. Those that link with the same hub are a family,
+which needs no more checks inside; those that fail form the hub's loose family. Families are cut
+into blocks of bounded size, and blocks that share a signature are verified against each other.
 """
 
 from fractions import Fraction
@@ -23,7 +23,7 @@ from cardrisk.graph.grouping import connected_components
 from cardrisk.llm.batches import from_lists, numbered, owners
 from cardrisk.llm.columns import digest, document_key, row_key, whole_text
 from cardrisk.llm.shingle_index import index_texts
-from cardrisk.operators.groups import attach, first_per_key
+from cardrisk.operators.groups import first_per_key, join_salted
 from cardrisk.session import session_settings
 from cardrisk.workspace import materialize, settled
 
@@ -52,7 +52,7 @@ def _postings(texts: DataFrame, threshold: Fraction) -> DataFrame:
         F.min("size").alias("least"),
         F.bool_or("marked").alias("open"),
     )
-    met = attach(postings, holders.filter("holders > 1 AND open"), ["signature"], "inner")
+    met = join_salted(postings, holders.filter("holders > 1 AND open"), ["signature"])
     within_reach = _similar(F.col("shared"), F.col("size") + F.col("least"), threshold)
     return met.filter(within_reach).select("node", "signature", "marked", "leader")
 
@@ -62,13 +62,13 @@ def _members(texts: DataFrame, postings: DataFrame, threshold: Fraction, trust:
 
     Without ``trust`` in the hubs, all families are loose.
     """
-    hubs = postings.groupBy("node").agg(F.min("leader").alias("hub"))
-    members = hubs.join(texts.select("node", "tokens", "size"), "node")
+    hubs = materialize(postings.groupBy("node").agg(F.min("leader").alias("hub")))
+    sets = texts.filter(F.size("tokens") > 0).select("node", "tokens", "size")
     loose = -1 - F.col("hub")
     if not trust:
-        return members.select("node", "tokens", "size", loose.alias("family"))
-    sets = texts.filter(F.size("tokens") > 0)
-    paired = look_up(members, "hub", sets, "inner", hub_tokens="tokens", hub_size="size")
+        return hubs.join(sets, "node").select("node", "tokens", "size", loose.alias("family"))
+    hub_sets = sets.toDF("hub", "hub_tokens", "hub_size")
+    paired = join_salted(hubs, hub_sets, ["hub"]).join(sets, "node")
     overlap = F.size(F.array_intersect("tokens", "hub_tokens")).cast("long")
     linked = _similar(overlap, F.col("size") + F.col("hub_size"), threshold)
     family = F.when(linked, F.col("hub")).otherwise(loose)
@@ -80,7 +80,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     weight = F.sum(F.greatest("size", F.lit(_LEAST_TOKENS)))
     slices = members.groupBy("family").agg(F.ceil(weight / BLOCK_TOKENS).alias("slices"))
     block = F.struct("family", F.pmod(F.xxhash64("node"), "slices").alias("slice"))
-    return attach(members, slices, ["family"], "inner").select("node", block.alias("block"))
+    return join_salted(members, slices, ["family"]).select("node", block.alias("block"))
 
 
 def _block_pairs(postings: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ def _block_pairs(postings: DataFrame, blocks: DataFrame) -> DataFrame:
     marked = held.filter("marked").select("signature", "block.family", F.col("block").alias("mate"))
     met = held.join(families, "signature").filter(other).join(marked, ["signature", "family"])
     met = met.filter((F.col("block") != F.col("mate")) | (F.col("holders") > 1))
-    return met.select(F.array_distinct(F.array_sort(F.array("block", "mate"))).alias("pair")).distinct()
+    pair = F.array_distinct(F.array_sort(F.array("block", "mate")))
+    return met.select(pair.alias("pair")).distinct()
 
 
 def _overlaps(sets: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -153,16 +154,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, every: boo
     return tasks.applyInArrow(verify, "src long, dst long, similarity double")
 
 
-def _links(texts: DataFrame, threshold: Fraction, every: bool) -> DataFrame:
-    """Links from ``src`` to ``dst``: all with their ``similarity``, or enough for the groups."""
+def _candidates(texts: DataFrame, threshold: Fraction, trust: bool) -> tuple[DataFrame, DataFrame]:
+    """The pairs of blocks that are left to verify, and the members with their ``block``."""
     postings = materialize(_postings(texts, threshold))
-    members = materialize(_members(texts, postings, threshold, trust=not every))
+    members = materialize(_members(texts, postings, threshold, trust))
     blocks = materialize(_blocks(members))
-    found = _verified(_block_pairs(postings, blocks), members.join(blocks, "node"), threshold, every)
-    if every:
-        return found
-    spokes = members.filter((F.col("family") >= 0) & (F.col("family") != F.col("node")))
-    return found.drop("similarity").union(spokes.select("node", "family"))
+    return _block_pairs(postings, blocks), members.join(blocks, "node")
+
+
+def _groups(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each candidate ``node`` with its ``group``. In the graph, a hub stands for its family."""
+    pairs, members = _candidates(texts, threshold, trust=True)
+    stand_in = F.when(F.col("family") >= 0, F.col("family")).otherwise(F.col("node"))
+    links = _verified(pairs, members.withColumn("node", stand_in), threshold, every=False)
+    spokes = materialize(members.select("node", stand_in.alias("hub")))
+    between_hubs = spokes.join(spokes.select("hub").toDF("node").distinct(), "node", "left_semi")
+    edges = links.drop("similarity").union(between_hubs).filter("src <> dst")
+    components = connected_components(both_ways(edges)).toDF("hub", "group")
+    grouped = join_salted(spokes, components, ["hub"], "left")
+    return grouped.select("node", F.coalesce("group", "hub").alias("group"))
 
 
 def _checked(length: int, threshold: float) -> Fraction:
@@ -173,15 +183,15 @@ def _checked(length: int, threshold: float) -> Fraction:
 
 @settled
 def _grouped_texts(docs: DataFrame, length: int, threshold: Fraction) -> DataFrame:
-    """Each distinct text's ``digest``, ``size``, ``first_id``, and the ``head`` of its group."""
+    """Each text's ``digest``, ``copies``, ``size`` and ``first_id``, and its group's ``head``."""
     with session_settings(docs.sparkSession, _FREE_SHUFFLES):
         texts = materialize(index_texts(docs, length, threshold))
-        groups = connected_components(both_ways(_links(texts, threshold, every=False)))
         own = F.struct(F.isnull("first_id").alias("nameless"), "first_id", "digest").alias("own")
-        named = texts.select("node", "size", own).join(groups, "node", "left")
-        named = materialize(named.select("size", "own", F.coalesce("group", "node").alias("group")))
+        group = F.coalesce("group", "node").alias("group")
+        grouped = texts.join(_groups(texts, threshold), "node", "left")
+        named = materialize(grouped.select("copies", "size", own, group))
     heads = named.groupBy("group").agg(F.min("own").alias("head"))
-    return attach(named, heads, ["group"]).select("own.digest", "size", "own.first_id", "head")
+    return join_salted(named, heads, ["group"]).select("own.*", "copies", "size", "head")
 
 
 def similarity_groups(docs: DataFrame, length: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -194,7 +204,7 @@ def similarity_groups(docs: DataFrame, length: int = 5, threshold: float = 0.8)
     texts = _grouped_texts(docs, length, _checked(length, threshold))
     rows = docs.select(F.col("doc_id").cast("long"), digest(whole_text()).alias("digest"))
     component = F.when(F.col("size") > 0, F.col("head.first_id")).otherwise(F.col("doc_id"))
-    return attach(rows, texts, ["digest"], "inner").select(
+    return join_salted(rows, texts, ["digest"], size="copies").select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
     )
 
@@ -224,7 +234,7 @@ def similar_pairs(docs: DataFrame, length: int = 5, threshold: float = 0.8) -> D
     exact = _checked(length, threshold)
     with session_settings(docs.sparkSession, _FREE_SHUFFLES):
         texts = materialize(index_texts(docs, length, exact))
-        links = _links(texts, exact, every=True)
+        links = _verified(*_candidates(texts, exact, trust=False), exact, every=True)
     named = look_up(look_up(links, "src", texts, one="first_id"), "dst", texts, other="first_id")
     ends = F.sort_array(F.array("one", "other"))
     return named.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")

@@ -57,7 +57,7 @@ def _trigram_bits(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All trigrams as integers, and their texts. Each run of non-letters, and each end, is a gap."""
+    """All trigrams as integers, and their texts. Runs of non-letters and both ends are gaps."""
     points, offsets = code_points(texts)
     letters = np.insert(translate(points, _letter), np.repeat(offsets, 2)[1:-1], _GAP)
     owner = owners(offsets + 2 * np.arange(len(offsets)))
@@ -114,6 +114,11 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
+def _check_count(languages: int) -> None:
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+
+
 def fit_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
     """Bundle every ``text`` into the prototype of its ``lang``.
 
@@ -125,15 +130,18 @@ def fit_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
     prepare_workers(docs.sparkSession)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
         for batch in batches:
-            sums, done = {}, 0
+            done = 0
             for texts in slices(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
                 coded = batch["lang"][done : done + len(texts)].dictionary_encode()
                 members = np.arange(len(coded.dictionary))[:, None] == coded.indices.to_numpy()
                 bundles = _bundle(texts, dimensions, members).astype(float)
                 for language, bundle in zip(coded.dictionary.to_pylist(), bundles):
                     sums[language] = sums.get(language, 0) + bundle
+                _check_count(len(sums))
                 done += len(texts)
+        if sums:
             yield pa.record_batch({"lang": list(sums), "profile": list(sums.values())})
 
     examples = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
@@ -146,8 +154,7 @@ def fit_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
         .agg(F.sort_array(F.collect_list("entry"))["value"])
         .take(MAX_LANGUAGES + 1)
     )
-    if len(learned) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    _check_count(len(learned))
     sums = {language: profile for language, profile in sorted(learned) if any(profile)}
     prototypes = np.array(list(sums.values()), np.float32).reshape(len(sums), dimensions)
     return LanguageModel(tuple(sums), _unit(prototypes))

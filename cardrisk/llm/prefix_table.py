@@ -2,8 +2,8 @@
 
 A sequence of tokens is the byte pair encoding of its bytes just if every two neighbours are the
 encoding of theirs (van Antwerpen and Neubeck, "So many tokens, so little time", 2024). Each prefix
-of a text thus has exactly one valid last token: the one that may follow the last token of what comes
-before it.
+of a text thus has exactly one valid last token: the one that may follow the last token of what
+comes before it.
 """
 
 import base64

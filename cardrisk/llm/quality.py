@@ -32,6 +32,8 @@ STATISTICS = (
     "repeated_word_pairs",
 )
 
+MAX_BROADCAST_LABELS = 1_000_000
+
 _SLICE_BYTES = 2**18
 _LETTER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL, _LINE_BREAK, _SPACE = _KINDS = range(7)
 
@@ -157,8 +159,13 @@ def fit_quality(
         return to_lists(rows.reshape(-1), np.arange(len(texts) + 1) * width)
 
     measured = map_texts(docs.sparkSession, with_constant, "array<double>", _SLICE_BYTES)
-    known = labels.select("doc_id", F.col("quality").cast("int")).filter("quality IN (0, 1)")
-    examples = docs.select("doc_id", measured.alias("x")).join(known.distinct(), "doc_id")
+    usable = labels.select("doc_id", F.col("quality").cast("int")).filter("quality IN (0, 1)")
+    # Few labels pick their texts in place. With many, all are measured so that none is shuffled.
+    if usable.count() <= MAX_BROADCAST_LABELS:
+        labelled = docs.select("doc_id", "text").join(F.broadcast(usable.distinct()), "doc_id")
+        examples = labelled.withColumn("x", measured)
+    else:
+        examples = docs.select("doc_id", measured.alias("x")).join(usable.distinct(), "doc_id")
     upper = np.triu_indices(width)
     sums = (F.expr(f"sum(x[{i}] * x[{j}])") for i, j in zip(*upper))
     moments = {}

@@ -1,8 +1,10 @@
 """Count in how many texts each shingle is, and give every distinct text its signatures.
 
 A row per shingle would be many times the size of the corpus. Instead, texts are dealt into chunks.
-Each chunk sends its distinct shingles with their counts to the buckets that own them, packed at
-about four bytes each, and gets back one byte each. A hot shingle thus costs one entry per chunk.
+Each chunk sends its distinct shingles with their counts to the buckets that own them, in one row
+per bucket and five bytes per shingle, and gets back one byte each. A hot shingle thus costs one
+entry per chunk. Beyond some terabytes a row holds a single shingle, and the cost is a plain
+count's.
 """
 
 from fractions import Fraction
@@ -10,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.batches import (
@@ -33,6 +35,10 @@ CHUNK_BYTES = 6 * 2**20
 _ROW_BYTES = 64
 _MAX_COUNT = 255
 _SERIAL_BITS = 49
+_INDEXED = (
+    "digest binary, first_id long, copies long, node long, size long, shared long,"
+    " signatures array<long>, tokens array<long>"
+)
 
 
 def _column(rows: pa.Table, name: str) -> pa.Array:
@@ -86,6 +92,7 @@ def _signed(
         {
             "digest": chunk["digest"],
             "first_id": chunk["first_id"],
+            "copies": chunk["copies"],
             "node": oddness << _SERIAL_BITS | serial,
             "size": sizes,
             "shared": np.bincount(owner[levels > 0], minlength=len(chunk)),
@@ -95,29 +102,26 @@ def _signed(
     )
 
 
-def _one_task_each(rows: DataFrame, key: str, count: int) -> GroupedData:
-    return rows.repartitionById(count, key).groupBy(key)
-
-
 def index_texts(docs: DataFrame, length: int, threshold: Fraction) -> DataFrame:
     """One row per distinct text, so that exact copies are dealt with once.
 
-    It has the text's ``digest``, its least ``first_id``, the ``size`` of its shingle set, how many
-    of those are ``shared`` with other texts, its ``signatures`` and, if it has any, the set's
-    ``tokens``. ``node`` is a unique number that is lower for texts of more frequent shingles, so
-    the least of a group of near copies is the most typical.
+    It has the text's ``digest``, its ``copies`` and their least ``first_id``, the ``size`` of its
+    shingle set, how many of those are ``shared`` with other texts, its ``signatures`` and, if it
+    has any, the set's ``tokens``. ``node`` is a unique number that is lower for texts of more
+    frequent shingles, so the least of a group of near copies is the most typical.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
+    tasks = min(chunks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = (
         docs.groupBy(whole_text().alias("text"))
-        .agg(F.min(F.col("doc_id").cast("long")).alias("first_id"))
+        .agg(F.min(F.col("doc_id").cast("long")).alias("first_id"), F.count("*").alias("copies"))
         .withColumn("digest", digest(F.col("text")))
         .withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(chunks)).cast("int"))
     )
-    dealt = texts.repartitionById(chunks, "chunk")
+    dealt = texts.repartitionById(tasks, "chunk")
 
     def ask(chunk: pa.Table) -> pa.Table:
         return _questions(length, chunks, chunk)
@@ -128,12 +132,7 @@ def index_texts(docs: DataFrame, length: int, threshold: Fraction) -> DataFrame:
     questions = dealt.groupBy("chunk").applyInArrow(
         ask, "bucket int, chunk int, shingles binary, counts binary"
     )
-    answers = _one_task_each(questions, "bucket", chunks).applyInArrow(
-        _answers, "bucket int, chunk int, levels binary"
-    )
-    together = dealt.groupBy("chunk").cogroup(_one_task_each(answers, "chunk", chunks))
-    return together.applyInArrow(
-        sign,
-        "digest binary, first_id long, node long, size long, shared long,"
-        " signatures array<long>, tokens array<long>",
-    )
+    buckets = questions.repartitionById(tasks, "bucket").groupBy("bucket")
+    answers = buckets.applyInArrow(_answers, "bucket int, chunk int, levels binary")
+    returned = answers.repartitionById(tasks, "chunk").groupBy("chunk")
+    return dealt.groupBy("chunk").cogroup(returned).applyInArrow(sign, _INDEXED)

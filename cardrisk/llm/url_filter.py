@@ -3,7 +3,7 @@
 With its labels reversed, a host is a prefix of all its subdomains: ``net.example.`` and
 ``net.example.www.``. The keys that share a prefix are one interval of the sort order, and such
 intervals nest. One sweep finds the rule hosts around each host, and a second the rule paths around
-each path. Rules are a table of any size; nothing is broadcast.
+each path. Rules are a table of any size.
 """
 
 import string
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import floor_div
-from cardrisk.operators.groups import attach
+from cardrisk.operators.groups import join_salted
 from cardrisk.operators.ordering import with_position
 from cardrisk.workspace import materialize, settled
 
@@ -47,13 +47,13 @@ def _path_key(host_key: Column | str) -> Column:
 
 def _after(stacks: Column, event: Column) -> Column:
     """Add the stack after one more event: pop the intervals that have ended, and push a new one."""
-    active = F.filter(F.element_at(stacks, -1), lambda prefix: event["key"].startswith(prefix))
-    stack = F.when(event["address"].isNull(), F.array_append(active, event["key"]))
+    active = F.filter(F.element_at(stacks, -1), lambda outer: event["key"].startswith(outer["key"]))
+    stack = F.when(event["address"].isNull(), F.array_append(active, event))
     return F.array_append(stacks, stack.otherwise(active))
 
 
 def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each point's ``address`` with the ``stack`` of prefixes of its ``key``, shortest first.
+    """Each point's ``address`` with the ``stack`` of the prefixes of its ``key``, shortest first.
 
     Points and distinct prefixes are sorted together and swept in runs of fixed length, so a busy
     host is spread like any other. A run first opens the prefixes that enclose its first key.
@@ -64,18 +64,18 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     ordered = ordered.withColumn("run", floor_div(place, _EVENTS_PER_RUN))
     longest = prefixes.agg(F.max(F.length("key"))).first()[0] or 0
     lengths = F.sequence(F.lit(0), F.least(F.length("key"), F.lit(longest)))
-    enclosing = (
+    beginnings = (
         ordered.filter(place % _EVENTS_PER_RUN == 0)
         .select("run", "key", F.explode(lengths).alias("length"))
         .select("run", F.left("key", "length").alias("key"))
-        .join(prefixes, "key")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "key", "address")))
-    runs = ordered.unionByName(enclosing, allowMissingColumns=True).groupBy("run")
-    stacks = F.aggregate("event", F.array(F.array()).cast("array<array<string>>"), _after)
+    enclosing = join_salted(beginnings, prefixes, ["key"])
+    in_order = F.sort_array(F.collect_list(F.struct("position", *events.columns))).alias("event")
+    runs = ordered.unionByName(enclosing, allowMissingColumns=True).groupBy("run").agg(in_order)
+    stack_type = runs.schema["event"].dataType.simpleString()
+    stacks = F.aggregate("event", F.array(F.array()).cast(f"array<{stack_type}>"), _after)
     return (
-        runs.agg(in_order.alias("event"))
-        .select("event", F.slice(stacks, 2, F.size("event")).alias("stack"))
+        runs.select("event", F.slice(stacks, 2, F.size("event")).alias("stack"))
         .select(F.inline(F.arrays_zip("event", "stack")))
         .select("event.address", "stack")
         .filter(F.col("address").isNotNull() & (F.size("stack") > 0))
@@ -102,20 +102,18 @@ def _keyed(rules: DataFrame) -> DataFrame:
 @settled
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rule`` and ``verdict`` of each distinct ``host`` and ``path`` that a rule fits."""
-    rules = materialize(_keyed(rules))
-    hosts = addresses.distinct().select(
-        _host_key(F.col("host")).alias("key"), F.struct("host", "path").alias("address")
-    )
+    rules, address = materialize(_keyed(rules)), F.struct("host", "path").alias("address")
+    hosts = addresses.distinct().select(_host_key(F.col("host")).alias("key"), address)
     paths = (
         _sweep(hosts, rules.select(F.col("host_key").alias("key")).distinct())
-        .select("address", "address.path", F.explode("stack").alias("host_key"))
+        .select("address", "address.path", F.explode("stack.key").alias("host_key"))
         .select(_path_key("host_key").alias("key"), "address")
     )
-    innermost = F.element_at("stack", -1).alias("key")
-    fitting = _sweep(paths, rules.select("key")).select("address.*", innermost)
-    rank = F.struct(F.length("rule"), F.length("host_key"), "rule", "verdict")
-    best = attach(fitting, rules, ["key"], "inner").groupBy("host", "path").agg(F.max(rank))
-    return best.toDF("host", "path", "best").select("host", "path", "best.rule", "best.verdict")
+    top = F.element_at("stack", -1).alias("top")
+    fitting = _sweep(paths, rules).select("address", top).select("address.*", "top.*")
+    best = F.max(F.struct(F.length("rule"), F.length("host_key"), "rule", "verdict")).alias("best")
+    ranked = fitting.groupBy("host", "path").agg(best)
+    return ranked.select("host", "path", "best.rule", "best.verdict")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -135,5 +133,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     located = pages.drop(*added).select(
         F.struct("*").alias("row"), host_of(url).alias("host"), path_of(url).alias("path")
     )
-    judged = attach(located, _best_rules(located.drop("row"), rules), ["host", "path"])
+    best = _best_rules(located.drop("row"), rules)
+    judged = join_salted(located, best, ["host", "path"], "left")
     return judged.fillna({"verdict": default}).select("row.*", *added)

@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is kept as Parquet in the shared folder."""
+    """Apply the stages to ``documents``. Each result is kept as Parquet in the shared folder."""
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with transient_tables():

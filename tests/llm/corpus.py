@@ -13,7 +13,7 @@ from tests.rows import frame
 DOCUMENT = record(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT)
 
 # Names that the operators use for their own intermediate columns.
-CLASHING = ("row", "document", "digest", "line", "lines", "position", "positions", "key", "x", "size")
+CLASHING = ("row", "document", "digest", "line", "position", "positions", "key", "x", "size")
 
 ODD_TEXTS = [
     None,

@@ -53,8 +53,8 @@ def test_a_prefix_table_stays_exact_under_appends_and_edits_whatever_the_ranks(s
     def some(least: int, most: int) -> bytes:
         return bytes(draw.choices(b"aab", k=draw.randint(least, most)))
 
-    tokens = dict.fromkeys([*(bytes([byte]) for byte in range(256)), *(some(2, 5) for _ in range(30))])
-    ranks = {token: rank for rank, token in enumerate(tokens)}
+    tokens = [bytes([byte]) for byte in range(256)] + [some(2, 5) for _ in range(30)]
+    ranks = {token: rank for rank, token in enumerate(dict.fromkeys(tokens))}
     table, data = PrefixTable(Vocabulary(ranks)), b""
     for _ in range(30):
         table.append(more := some(0, 6))
@@ -104,8 +104,9 @@ def test_odd_rows_encode_as_the_library_does_and_decode_back(spark, ranks_path,
 
 
 def test_edited_ids_are_those_of_the_edited_text(spark, ranks_path, expected_ids):
-    draw, schema = random.Random(1), record(text=TEXT, edit_start=INT, edit_stop=INT, edit_text=TEXT)
-    edits = [(None, None, None, None), ("it", None, None, "'s"), ("abc", 2, 1, "-"), ("ab", 1, 9, "")]
+    draw = random.Random(1)
+    schema = record(text=TEXT, edit_start=INT, edit_stop=INT, edit_text=TEXT)
+    edits = [(None,) * 4, ("it", None, None, "'s"), ("abc", 2, 1, "-"), ("ab", 1, 9, "")]
     for _ in range(500):
         text, new = ("".join(draw.choices(TRICKY, k=size)) for size in (30, draw.randint(0, 3)))
         start = draw.randint(0, 30)

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from cardrisk.llm.chat import format_conversations, read_back
 from cardrisk.llm.pieces import tokenizer_file
 from cardrisk.llm.queries import TOKENIZER
@@ -33,7 +31,7 @@ def test_the_format_and_its_escapes(spark):
 
 def test_no_text_can_forge_a_turn_or_leak_out_of_the_mask(spark):
     draw = random.Random(0)
-    pieces = ["<turn>", "</turn>", "<text>", "<|endoftext|>", "<", "\\", "turn>", " ", "\n", "😀", "a"]
+    pieces = ["<turn>", "</turn>", "<text>", "<|endoftext|>", "turn>", *"<\\ \n😀a"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(400)]
     roles = ["user", "assistant", "assistant", "<text>assistant", None]
     turns = [

@@ -56,7 +56,8 @@ def test_no_filter_on_the_way_loses_a_leak(spark, monkeypatch, stock_items, bitm
         if covered >= max(math.ceil(len(item) / 2), min(len(item), 4)):
             expected[doc_id, item_id, covered / len(item), tuple(tiles)] = 1
     docs = documents(spark, list(enumerate(map(" ".join, texts))))
-    found = find_leaks(docs, benchmark(spark, list(enumerate(map(" ".join, items)))), Tiling(3, 0.5, 4))
+    tests = benchmark(spark, list(enumerate(map(" ".join, items))))
+    found = find_leaks(docs, tests, Tiling(min_match=3, min_words=4))
     assert len(expected) > 20 and bag(found) == expected
 
 
@@ -78,7 +79,8 @@ def test_odd_rows_and_disguised_passages(spark):
     assert bag(report.filter("contaminated").drop("coverage")) == {
         (doc_id, True, 2, 8): 2 if doc_id is None else 1 for doc_id, _ in leaking
     }
-    assert bag(report.filter("NOT contaminated").drop("doc_id")) == {(False, 0, None, 0): len(clean)}
+    untouched = report.filter("NOT contaminated").drop("doc_id")
+    assert bag(untouched) == {(False, 0, None, 0): len(clean)}
 
 
 def test_empty_tables(spark):

@@ -92,9 +92,9 @@ def test_groups_are_what_links_reach(spark, texts, sets, links, small_pieces):
 def test_a_mass_of_near_copies_is_never_paired_with_itself(spark, monkeypatch):
     verified, block_pairs = jaccard._verified, []
 
-    def counting(pairs, *others):
+    def counting(pairs, *others, every):
         block_pairs.append(pairs.count())
-        return verified(pairs, *others)
+        return verified(pairs, *others, every)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
     base = prose(0, 60)

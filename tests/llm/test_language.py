@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from cardrisk.llm import language
 from cardrisk.llm.language import fit_languages, identify_languages
@@ -46,7 +47,9 @@ def model(spark):
 
 
 def test_odd_rows_get_the_cosine_of_plainly_built_vectors(spark, model):
-    prototypes = {name: sum(profile(t) for _, t, own in EXAMPLES if own == name) for name in SYLLABLES}
+    prototypes = {
+        name: sum(profile(text) for _, text, own in EXAMPLES if own == name) for name in SYLLABLES
+    }
     rows = [*enumerate(ODD_TEXTS), *EXAMPLES, (7, "ko"), (7, "ko"), (8, "я")]
     docs = with_clashes(documents(spark, rows), "score", "lang_pred")
     found = identify_languages(docs, model)
@@ -89,5 +92,5 @@ def test_without_examples_nothing_is_determined(spark):
 
 def test_a_column_that_is_no_language_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
-    with pytest.raises(ValueError, match="different values"):
+    with pytest.raises((ValueError, PythonException), match="different values"):
         fit_languages(documents(spark, EXAMPLES), DIMENSIONS)

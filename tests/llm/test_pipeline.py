@@ -23,8 +23,8 @@ LEAK = (50, f"{prose(50, 90)} {ITEM}")
 
 def data_folder(tmp_path, docs, labels: dict[int, int]) -> str:
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    known = {"doc_id": pa.array(list(labels), pa.int64()), "quality": pa.array(labels.values(), "i4")}
-    pq.write_table(pa.table(known), tmp_path / "labels.parquet")
+    known = [pa.array(list(values), pa.int64()) for values in (labels, labels.values())]
+    pq.write_table(pa.table(known, ["doc_id", "quality"]), tmp_path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), tmp_path / "benchmark.parquet")
     return str(tmp_path)
 
@@ -47,7 +47,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     decoded = bpe.decode(encoded, tokenizer_file(MULTILINGUAL_RANKS))
     expected = [*CLEAN, FOOTED[0][:2], *((n, prose(n, 90)) for n in range(21, 25))]
-    assert bag(decoded.select("doc_id", F.col("decoded").cast("string"))) == dict.fromkeys(expected, 1)
+    assert bag(decoded.select("doc_id", "decoded")) == {(n, t.encode()): 1 for n, t in expected}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, "word"), (3, prose(3, 50_000))]])

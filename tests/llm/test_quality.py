@@ -28,12 +28,14 @@ def labels(spark, pairs):
     return frame(spark, rows, record(doc_id=LONG, quality=INT))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+@pytest.fixture(scope="module", params=[0, 1_000], ids=["many labels", "few labels"])
+def model(spark, request):
     known = list(enumerate([1] * len(GOOD) + [0] * len(BAD)))
     useless = [(None, 0), (900, None), (901, 7), (902, 1), known[0]]
     docs = documents(spark, [*enumerate(GOOD + BAD), (None, "a"), (900, "b"), (901, "c")])
-    return fit_quality(with_clashes(docs, "quality"), labels(spark, known + useless))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("cardrisk.llm.quality.MAX_BROADCAST_LABELS", request.param)
+        return fit_quality(with_clashes(docs, "quality"), labels(spark, known + useless))
 
 
 def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark, model):
@@ -49,7 +51,8 @@ def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark, model):
         distances = (away @ np.linalg.inv(covariance) * away).sum(axis=1)
         densities.append(len(own) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
     expected = densities[1] / sum(densities)
-    scores = by_key(score_quality(documents(spark, list(enumerate(blends))), model), "score", "doc_id")
+    docs = documents(spark, list(enumerate(blends)))
+    scores = by_key(score_quality(docs, model), "score", "doc_id")
     assert any(0.01 < score < 0.99 for score in expected)
     assert scores == pytest.approx(dict(enumerate(expected)), abs=1e-6)
 
@@ -83,7 +86,8 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
 @pytest.mark.parametrize(("known", "score"), [([], 1), ([(1, 1)], 1), ([(1, 0)], 0)])
 def test_a_class_without_examples_is_never_predicted(spark, known, score):
     docs = documents(spark, [(1, "word"), (2, None)])
-    assert column(score_quality(docs, fit_quality(docs, labels(spark, known))), "score") == [score] * 2
+    model = fit_quality(docs, labels(spark, known))
+    assert column(score_quality(docs, model), "score") == [score] * 2
 
 
 def test_one_text_with_both_labels_is_an_even_chance(spark):

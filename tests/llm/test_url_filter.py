@@ -54,15 +54,16 @@ def test_odd_urls(spark):
         ("http://example.net/EN/\n", "example.net", "/EN/\n", "net/", "block"),
         ("http://example.net:80/", "example.net:80", "/", None, "allow"),
         ("://org/fr/http://a.net/", "org", "/fr/http://a.net/", "org/fr/", "allow"),
-        (f"http://a.example.net{long_path}", "a.example.net", long_path, "example.net/en/", "allow"),
+        (f"x://a.example.net{long_path}", "a.example.net", long_path, "example.net/en/", "allow"),
     ]
     urls = [url for url, *_ in expected] * 2
     assert judged(spark, urls, queries.URL_RULES) == dict.fromkeys(expected, 2)
 
 
 def test_odd_rules(spark):
-    rules = [(None, "/p", "block"), ("A", None, "allow"), ("b", "", None), *[("c", "/", "allow")] * 2]
-    found = judged(spark, ["x://a", "x://b/p", "x://b", "x://c/"], [*rules, ("c", "/", "block")])
+    rules = [(None, "/p", "block"), ("A", None, "allow"), ("b", "", None), ("c", "/", "allow")]
+    urls = ["x://a", "x://b/p", "x://b", "x://c/"]
+    found = judged(spark, urls, rules * 2 + [("c", "/", "block")])
     assert {row[0]: row[-2:] for row in found} == {
         "x://a": ("a", "allow"),
         "x://b/p": ("/p", "block"),
@@ -73,7 +74,8 @@ def test_odd_rules(spark):
 
 def test_empty_tables(spark):
     assert judged(spark, [], queries.URL_RULES) == {}
-    assert judged(spark, ["x://a/"], [], default="block") == {("x://a/", "a", "/", None, "block"): 1}
+    without_rules = judged(spark, ["x://a/"], [], default="block")
+    assert without_rules == {("x://a/", "a", "/", None, "block"): 1}
 
 
 def test_the_sample(spark, sample_dir):
