@@ -6,10 +6,12 @@ therefore be cut wherever the pattern is sure to split, and the same short stret
 
 import os
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cardrisk.llm.batches import from_binary, to_binary
 
@@ -19,7 +21,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-_CACHE_BYTES = 96 * 2**20
+_CACHE_BYTES = 192 * 2**20
 _ENTRY_BYTES = 130
 
 
@@ -55,10 +57,15 @@ def safe_cuts(data: bytes) -> np.ndarray:
     return cuts
 
 
+def _weight(stretches: Collection[bytes], packed: Iterable[bytes]) -> int:
+    return _ENTRY_BYTES * len(stretches) + sum(map(len, stretches)) + sum(map(len, packed))
+
+
 class StretchCache:
-    """Encodes texts through a function that gives the packed ids of stretches not seen before.
+    """Encodes texts through a function that gives the packed ids of new stretches, in sorted order.
 
-    Packed ids are little-endian 32-bit integers. The cache starts afresh when it is full.
+    Packed ids are little-endian 32-bit integers. A full cache keeps its older half, since frequent
+    stretches are the first to turn up.
     """
 
     def __init__(self, encode_stretches: Callable[[list[bytes]], Iterable[bytes]]) -> None:
@@ -73,16 +80,21 @@ class StretchCache:
         cuts[offsets] = True
         ends = np.flatnonzero(cuts)
         coded = to_binary(data, ends).dictionary_encode()
-        packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_ends = from_binary(pa.array(packed, pa.binary()).take(coded.indices))
+        ids, id_ends = from_binary(self._look_up(coded.dictionary).take(coded.indices))
         return ids.view("<i4"), id_ends[np.searchsorted(ends, offsets)] // 4
 
-    def _look_up(self, stretches: list[bytes]) -> list[bytes]:
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        fresh = sorted(stretch for stretch in stretches if stretch not in known)
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        while self._bytes > _CACHE_BYTES:
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._bytes = _weight(self._known, self._known.values())
+        stretches = distinct.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, stretches)), pa.binary())
+        missing = pc.indices_nonzero(found.is_null())
+        missing = missing.take(pc.sort_indices(distinct.take(missing))).to_numpy()
+        fresh = stretches[missing].tolist()
         packed = list(self._encode_stretches(fresh))
-        known.update(zip(fresh, packed, strict=True))
-        self._bytes += _ENTRY_BYTES * len(fresh) + sum(map(len, fresh)) + sum(map(len, packed))
-        return list(map(known.__getitem__, stretches))
+        self._known.update(zip(fresh, packed, strict=True))
+        self._bytes += _weight(fresh, packed)
+        places = np.arange(len(found))
+        places[missing] = len(found) + np.arange(len(fresh))
+        return pa.concat_arrays([found, pa.array(packed, pa.binary())]).take(places)

@@ -43,7 +43,7 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
-_STRETCHES_PER_CALL = 2_000
+_STRETCHES_PER_CALL = 256
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 Document = tuple[int | None, np.ndarray]
@@ -107,9 +107,9 @@ def write_token_files(
     """Tokenize documents and write their ids to a new folder, in ascending order of ``doc_id``.
 
     Every document ends with ``end_id``, so a null or empty text is that id alone. Special tokens
-    that are spelled out in a text are ordinary text. Null ids come first, equal ids are ordered by a
-    hash of the text, and repeated rows are all written. A block ends with the document that reaches
-    ``block_ids``, however long that is. An empty table gives a folder without blocks.
+    that are spelled out in a text are ordinary text. Null ids come first, equal ids are ordered by
+    a hash of the text, and repeated rows are all written. A block ends with the document that
+    reaches ``block_ids``, however long that is. An empty table gives a folder without blocks.
     """
     prepare_workers(docs.sparkSession)
 
