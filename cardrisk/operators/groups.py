@@ -42,6 +42,11 @@ def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).count()
 
 
+def _scaled_counts(summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The counts that a sample would be expected to give."""
+    return summary.select(*keys, (F.col(size) * SAMPLED_SHARE).alias("count"))
+
+
 def _salted_keys(sampled: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The largest keys, with their number of ``_lanes``."""
     large = sampled.select(*keys, _lanes("count").alias("_lanes"))
@@ -64,7 +69,7 @@ def attach_salted(
     keys: Sequence[str],
     size: str,
     how: str = "left",
-    counted: DataFrame | None = None,
+    sample: bool = True,
 ) -> DataFrame:
     """``attach`` for a summary whose ``size`` is each key's number of rows.
 
@@ -73,9 +78,11 @@ def attach_salted(
     take their number of lanes from a sample and the summary from the full count, which is never
     lower, so the result doesn't depend on the sample.
 
-    If the sizes are those of another frame than ``rows``, name it as ``counted``.
+    Without ``sample`` both take it from the summary. That saves a scan if it is a plain aggregate,
+    whose shuffle Spark reuses.
     """
-    salted = _salted_keys(_sampled_counts(rows if counted is None else counted, keys), keys)
+    counts = _sampled_counts(rows, keys) if sample else _scaled_counts(summary, keys, size)
+    salted = _salted_keys(counts, keys)
     return _join_in_lanes(rows, salted, summary.withColumn("_lanes", _lanes(size)), keys, how)
 
 
@@ -91,11 +98,8 @@ def join_salted(
     They are found in a sample of ``rows``, unless ``other`` has one row per key with that key's
     number of rows as ``size``. Without large keys this is ``attach``.
     """
-    if size is None:
-        sampled = _sampled_counts(rows, keys)
-    else:
-        sampled = other.select(*keys, (F.col(size) * SAMPLED_SHARE).alias("count"))
-    found = _salted_keys(sampled, keys).toArrow()
+    counts = _scaled_counts(other, keys, size) if size else _sampled_counts(rows, keys)
+    found = _salted_keys(counts, keys).toArrow()
     if not found.num_rows:
         return attach(rows, other, keys, how)
     salted = rows.sparkSession.createDataFrame(found)

@@ -36,7 +36,7 @@ def with_card_uses(
     among = rows if among is None else among
     uses = among.groupBy(*keys).agg(F.count("*").alias(CARD_USES))
     repeated = uses.filter(F.col(CARD_USES) > 1)
-    counted = attach_salted(rows, repeated, keys, CARD_USES, counted=among)
+    counted = attach_salted(rows, repeated, keys, CARD_USES, sample=False)
     return counted.withColumn(CARD_USES, F.coalesce(CARD_USES, F.lit(1)))
 
 

@@ -70,7 +70,9 @@ def write_folder_name(write_id: str) -> str:
 
 def _folder_value(name: str) -> Column:
     """The value of the folder ``name=value`` that a row's file lies in, or else empty."""
-    return F.regexp_extract("_metadata.file_path", rf".*/version=\d+(?:.*/{name}=([^/]+))?/", 1)
+    path, lead = F.col("_metadata.file_path"), f"/{name}="
+    value = F.substring_index(F.substring_index(path, lead, -1), "/", 1)
+    return F.when(path.contains(lead), value).otherwise("")
 
 
 def _bloom_filters() -> dict[str, str]:
@@ -137,7 +139,7 @@ class ParquetStore(Store):
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows stored at this moment; later writes don't show in the frame."""
-        return self._read_files(~_folder_value("write_id").eqNullSafe(without))
+        return self._read_files(_folder_value("write_id") != without if without else F.lit(True))
 
     def _read_files(self, wanted: Column) -> DataFrame:
         """The rows of the files whose folders satisfy a condition. No other file is opened."""
