@@ -5,10 +5,14 @@ distinct runs of ``length`` words, as 64-bit hashes; with fewer words, the whole
 link if their intersection is at least ``threshold`` of their union. A null text, or one without
 words, has an empty set and links with nothing.
 
-Only texts that share a signature can link. To keep a mass of near copies from being paired with
-itself, each is first verified against one hub. Those that link with the same hub are a family,
-which needs no more checks inside; those that fail form the hub's loose family. Families are cut
-into blocks of bounded size, and blocks that share a signature are verified against each other.
+Only texts that share a signature can link. A mass of near copies is not paired with itself:
+
+1. Each text is verified against one hub. Those that link with the same hub are a family, which
+   needs no more checks inside. Those that fail form the hub's loose family.
+2. Families are cut into blocks of bounded size. Where two share a signature, the blocks of the
+   smaller are verified against the first block of the larger. That settles all small families.
+3. Around large families, texts are regrouped by the links found so far, and all blocks that share
+   a signature but no group are verified against each other.
 """
 
 from fractions import Fraction
@@ -57,46 +61,78 @@ def _postings(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return met.filter(within_reach).select("node", "signature", "marked", "leader")
 
 
-def _members(texts: DataFrame, postings: DataFrame, threshold: Fraction, trust: bool) -> DataFrame:
-    """Each candidate ``node`` with its ``tokens`` and ``family``: its hub, negated if loose.
+def _sets(texts: DataFrame) -> DataFrame:
+    return texts.filter(F.size("tokens") > 0).select("node", "tokens", "size")
 
-    Without ``trust`` in the hubs, all families are loose.
+
+def _members(texts: DataFrame, postings: DataFrame, threshold: Fraction | None) -> DataFrame:
+    """Each candidate ``node`` with its ``size``, its ``family`` and its ``group`` so far.
+
+    Both are its hub if it links with that. Otherwise, and always without a ``threshold``, its
+    family is the hub's loose one, which is negative, and it is a group of its own.
     """
     hubs = materialize(postings.groupBy("node").agg(F.min("leader").alias("hub")))
-    sets = texts.filter(F.size("tokens") > 0).select("node", "tokens", "size")
-    loose = -1 - F.col("hub")
-    if not trust:
-        return hubs.join(sets, "node").select("node", "tokens", "size", loose.alias("family"))
-    hub_sets = sets.toDF("hub", "hub_tokens", "hub_size")
-    paired = join_salted(hubs, hub_sets, ["hub"]).join(sets, "node")
-    overlap = F.size(F.array_intersect("tokens", "hub_tokens")).cast("long")
-    linked = _similar(overlap, F.col("size") + F.col("hub_size"), threshold)
-    family = F.when(linked, F.col("hub")).otherwise(loose)
-    return paired.select("node", "tokens", "size", family.alias("family"))
+    linked = F.lit(False)
+    if threshold is not None:
+        hubs = join_salted(hubs, _sets(texts).toDF("hub", "hub_tokens", "hub_size"), ["hub"])
+        overlap = F.size(F.array_intersect("tokens", "hub_tokens")).cast("long")
+        linked = _similar(overlap, F.col("size") + F.col("hub_size"), threshold)
+    family = F.when(linked, F.col("hub")).otherwise(-1 - F.col("hub"))
+    members = hubs.join(_sets(texts), "node").select("node", "size", family.alias("family"))
+    return members.withColumn("group", F.expr("if(family < 0, node, family)"))
+
+
+def _slices(members: DataFrame, key: str) -> DataFrame:
+    """How many blocks the members with each ``key`` fill."""
+    weight = F.sum(F.greatest("size", F.lit(_LEAST_TOKENS)))
+    return members.groupBy(key).agg(F.ceil(weight / BLOCK_TOKENS).alias("slices"))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``block``: its family, and a slice of it."""
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_TOKENS)))
-    slices = members.groupBy("family").agg(F.ceil(weight / BLOCK_TOKENS).alias("slices"))
-    block = F.struct("family", F.pmod(F.xxhash64("node"), "slices").alias("slice"))
-    return join_salted(members, slices, ["family"]).select("node", block.alias("block"))
+    """Each ``node`` with its ``group`` and ``block``: one slice of its family."""
+    block = F.struct("family", "slices", F.pmod(F.xxhash64("node"), "slices").alias("slice"))
+    sized = join_salted(members, _slices(members, "family"), ["family"])
+    return materialize(sized.select("node", "group", block.alias("block")))
 
 
-def _block_pairs(postings: DataFrame, blocks: DataFrame) -> DataFrame:
+def _block_pairs(postings: DataFrame, blocks: DataFrame, first_only: bool = False) -> DataFrame:
     """Each ``pair`` of blocks that share a signature, except within a family that is linked.
 
-    Families are matched first, so that the blocks of a large linked family never meet.
+    With ``first_only``, the larger family takes part with just its first block. Blocks are matched
+    to families before their blocks, so that pairs which are left out are never listed.
     """
     held = postings.join(blocks, "node").groupBy("signature", "block")
     held = materialize(held.agg(F.bool_or("marked").alias("marked"), F.count("*").alias("holders")))
-    families = held.filter("marked").select("signature", "block.family").distinct()
-    other = (F.col("block.family") != F.col("family")) | (F.col("family") < 0)
-    marked = held.filter("marked").select("signature", "block.family", F.col("block").alias("mate"))
-    met = held.join(families, "signature").filter(other).join(marked, ["signature", "family"])
-    met = met.filter((F.col("block") != F.col("mate")) | (F.col("holders") > 1))
-    pair = F.array_distinct(F.array_sort(F.array("block", "mate")))
-    return met.select(pair.alias("pair")).distinct()
+    mates = held.filter("block.slice = 0" if first_only else "marked").select(
+        "signature", "block.family", "block.slices", F.struct("block", "marked").alias("mate")
+    )
+    wanted = (F.col("block.family") != F.col("family")) | (F.col("family") < 0)
+    if first_only:
+        wanted &= F.col("block.slices") <= F.col("slices")
+    pair = F.array_distinct(F.array_sort(F.array("block", "mate.block")))
+    return (
+        held.join(mates.drop("mate").distinct(), "signature")
+        .filter(wanted)
+        .join(mates, ["signature", "family"])
+        .filter("(marked OR mate.marked) AND (block <> mate.block OR holders > 1)")
+        .select(pair.alias("pair"))
+        .distinct()
+    )
+
+
+def _crowds(postings: DataFrame, blocks: DataFrame, members: DataFrame) -> DataFrame:
+    """The members that share a signature with a family of several blocks, in new families.
+
+    A group of several blocks is a linked family. The rest are pooled into loose ones.
+    """
+    loose = F.least("block.family", -1 - F.col("block.family"))
+    crowded = postings.join(blocks.filter("block.slices > 1"), "node")
+    pools = crowded.groupBy("signature").agg(F.min(loose).alias("pool"))
+    near = join_salted(postings, pools, ["signature"]).groupBy("node")
+    crowds = materialize(members.join(near.agg(F.min("pool").alias("pool")), "node"))
+    sized = join_salted(crowds, _slices(crowds, "group"), ["group"])
+    family = F.when(F.col("slices") > 1, F.col("group")).otherwise(F.col("pool"))
+    return materialize(sized.select("node", "size", "group", family.alias("family")))
 
 
 def _overlaps(sets: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -132,11 +168,13 @@ def _spanning(firsts: np.ndarray, seconds: np.ndarray, count: int) -> np.ndarray
     return np.concatenate([crossing, *picked])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, every: bool) -> DataFrame:
-    """The links between the blocks of each pair: ``every`` one, or enough to connect the same."""
+def _verified(
+    pairs: DataFrame, blocks: DataFrame, texts: DataFrame, threshold: Fraction, every: bool = False
+) -> DataFrame:
+    """Links between the groups in each pair of blocks: ``every`` one, or enough to connect them."""
 
     def verify(rows: pa.Table) -> pa.Table:
-        nodes, sizes, side = (rows[name].to_numpy() for name in ("node", "size", "side"))
+        groups, sizes, side = (rows[name].to_numpy() for name in ("group", "size", "side"))
         left, right = side == 0, side == side.max()
         overlaps = _overlaps(rows["tokens"], left, right)
         both = sizes[left, None] + sizes[right]
@@ -146,33 +184,37 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, every: boo
             picked = _spanning(np.flatnonzero(left)[i], np.flatnonzero(right)[j], len(rows))
             i, j = i[picked], j[picked]
         similarity = overlaps[i, j] / (both[i, j] - overlaps[i, j])
-        return pa.table({"src": nodes[left][i], "dst": nodes[right][j], "similarity": similarity})
+        return pa.table({"src": groups[left][i], "dst": groups[right][j], "similarity": similarity})
 
     sides = pairs.select("pair", F.posexplode("pair").alias("side", "block"))
-    rows = sides.join(sets, "block").select(F.to_json("pair"), "side", "node", "size", "tokens")
-    tasks = rows.toDF("pair", *rows.columns[1:]).groupBy("pair")
-    return tasks.applyInArrow(verify, "src long, dst long, similarity double")
+    rows = sides.join(blocks, "block").join(_sets(texts), "node")
+    tasks = rows.select(F.to_json("pair").alias("pair"), "side", "group", "size", "tokens")
+    return tasks.groupBy("pair").applyInArrow(verify, "src long, dst long, similarity double")
 
 
-def _candidates(texts: DataFrame, threshold: Fraction, trust: bool) -> tuple[DataFrame, DataFrame]:
-    """The pairs of blocks that are left to verify, and the members with their ``block``."""
-    postings = materialize(_postings(texts, threshold))
-    members = materialize(_members(texts, postings, threshold, trust))
-    blocks = materialize(_blocks(members))
-    return _block_pairs(postings, blocks), members.join(blocks, "node")
+def _regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members, with the groups that links connect made one."""
+    arcs = both_ways(links.select("src", "dst").filter("src <> dst").distinct())
+    components = connected_components(arcs).toDF("group", "new")
+    merged = join_salted(members, components, ["group"], "left")
+    return merged.withColumn("group", F.coalesce("new", "group")).drop("new")
 
 
 def _groups(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each candidate ``node`` with its ``group``. In the graph, a hub stands for its family."""
-    pairs, members = _candidates(texts, threshold, trust=True)
-    stand_in = F.when(F.col("family") >= 0, F.col("family")).otherwise(F.col("node"))
-    links = _verified(pairs, members.withColumn("node", stand_in), threshold, every=False)
-    spokes = materialize(members.select("node", stand_in.alias("hub")))
-    between_hubs = spokes.join(spokes.select("hub").toDF("node").distinct(), "node", "left_semi")
-    edges = links.drop("similarity").union(between_hubs).filter("src <> dst")
-    components = connected_components(both_ways(edges)).toDF("hub", "group")
-    grouped = join_salted(spokes, components, ["hub"], "left")
-    return grouped.select("node", F.coalesce("group", "hub").alias("group"))
+    """Each candidate ``node`` with its final ``group``."""
+    postings = materialize(_postings(texts, threshold))
+    members = materialize(_members(texts, postings, threshold))
+    blocks = _blocks(members)
+    links = _verified(_block_pairs(postings, blocks, first_only=True), blocks, texts, threshold)
+    # A hub may itself have linked with another hub.
+    hubs = members.join(members.select("group").distinct().toDF("node"), "node", "left_semi")
+    members = _regrouped(members, links.select("src", "dst").union(hubs.select("node", "group")))
+    if not blocks.filter("block.slices > 1").isEmpty():
+        members = materialize(members)
+        blocks = _blocks(_crowds(postings, blocks, members))
+        links = _verified(_block_pairs(postings, blocks), blocks, texts, threshold)
+        members = _regrouped(members, links)
+    return members.select("node", "group")
 
 
 def _checked(length: int, threshold: float) -> Fraction:
@@ -234,7 +276,9 @@ def similar_pairs(docs: DataFrame, length: int = 5, threshold: float = 0.8) -> D
     exact = _checked(length, threshold)
     with session_settings(docs.sparkSession, _FREE_SHUFFLES):
         texts = materialize(index_texts(docs, length, exact))
-        links = _verified(*_candidates(texts, exact, trust=False), exact, every=True)
+        postings = materialize(_postings(texts, exact))
+        blocks = _blocks(materialize(_members(texts, postings, None)))
+        links = _verified(_block_pairs(postings, blocks), blocks, texts, exact, every=True)
     named = look_up(look_up(links, "src", texts, one="first_id"), "dst", texts, other="first_id")
     ends = F.sort_array(F.array("one", "other"))
     return named.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")

@@ -89,18 +89,37 @@ def test_groups_are_what_links_reach(spark, texts, sets, links, small_pieces):
     assert bag(found) == {(n, len(own), least[n]): 1 for n, own in enumerate(sets)}
 
 
-def test_a_mass_of_near_copies_is_never_paired_with_itself(spark, monkeypatch):
-    verified, block_pairs = jaccard._verified, []
+@pytest.fixture
+def block_pairs(monkeypatch) -> list[int]:
+    """How many pairs of blocks each step of verification gets."""
+    verified, counts = jaccard._verified, []
 
-    def counting(pairs, *others, every):
-        block_pairs.append(pairs.count())
-        return verified(pairs, *others, every)
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verified(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+def test_a_mass_of_near_copies_is_never_paired_with_itself(spark, block_pairs):
     base = prose(0, 60)
     docs = documents(spark, [(number, f"{base} {number}") for number in range(3_000)])
     assert bag(similarity_groups(docs).select("component_id")) == {(0,): 3_000}
-    assert block_pairs == [0]
+    assert block_pairs == [0, 0]
+
+
+def test_copies_that_link_only_through_others_cost_few_checks(spark, block_pairs, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TOKENS", 100 * 512)
+    draw = random.Random(0)
+
+    def copy(number: int) -> str:
+        changed = draw.sample(range(20), 1 + number % 2)
+        return " ".join(f"{at}.{number}" if at in changed else str(at) for at in range(20))
+
+    docs = documents(spark, [(number, copy(number)) for number in range(4_000)])
+    assert bag(similarity_groups(docs, length=1).select("component_id")) == {(0,): 4_000}
+    assert sum(block_pairs) < 4 * 40
 
 
 LONG_TEXT = " ".join(map(str, range(60_000)))
