@@ -6,9 +6,9 @@ its first character, as in ``<\\/turn>``, and one more if it has some there alre
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Collection
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -45,19 +45,20 @@ class _Template:
         # A post-processor may trim white space from offsets.
         tokenizer.post_processor = None
         added = tokenizer.get_added_tokens_decoder().values()
-        controls = [token.content for token in added if token.special]
+        controls = self._controls = [token.content for token in added if token.special]
         around = [(f"(?<={re.escape(c[0])})", rf"(?=\\*{re.escape(c[1:])})") for c in controls]
         self._to_escape = re.compile("|".join(before + after for before, after in around))
         self._escaped = re.compile("|".join(before + r"\\" + after for before, after in around))
 
     def _escape(self, text: str) -> str:
-        return self._to_escape.sub(r"\\", text)
+        suspect = any(control[1:] in text for control in self._controls)
+        return self._to_escape.sub(r"\\", text) if suspect else text
 
     def _unescape(self, text: str) -> str:
         return self._escaped.sub("", text) if "\\" in text else text
 
-    def _decode(self, ids: list[int]) -> str:
-        return self._tokenizer.decode(ids, skip_special_tokens=False)
+    def _decode(self, ids: np.ndarray) -> str:
+        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
     def format(self, turns: list[dict], trained_roles: Collection[str]) -> tuple:
         rendered, spans, length = [], [], 0
@@ -70,18 +71,24 @@ class _Template:
             length += len(rendered[-1])
         formatted = "".join(rendered)
         encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts = [start for start, _ in encoding.offsets]
-        mask = np.zeros(len(token_starts), bool)
-        for first, beyond in np.searchsorted(token_starts, spans):
-            mask[first:beyond] = True
-        return formatted, encoding.ids, mask
+        tokens = range(len(encoding))
 
-    def read_back(self, ids: list[int] | None, mask: list[bool] | None) -> tuple:
-        found = _TURN.findall(self._decode(ids or []))
-        turns = [(self._unescape(role), self._unescape(text)) for role, text in found]
-        runs = groupby(zip(ids or [], mask or []), key=lambda token: token[1])
-        trained = (self._decode([token for token, _ in run]) for masked, run in runs if masked)
-        return turns, "".join(map(self._unescape, trained))
+        def first_token_from(place: int) -> int:
+            return bisect_left(tokens, place, key=lambda token: encoding.token_to_chars(token)[0])
+
+        mask = np.zeros(len(tokens), bool)
+        for start, end in spans:
+            mask[first_token_from(start) : first_token_from(end)] = True
+        return formatted, np.array(encoding.ids, np.int32), mask
+
+    def read_back(self, ids: np.ndarray | None, mask: np.ndarray | None) -> tuple:
+        if ids is None or mask is None:
+            return [], ""
+        # The runs alternate, and the first lies outside the mask.
+        borders = np.flatnonzero(np.diff(mask, prepend=False))
+        runs = [self._decode(run) for run in np.split(ids, borders)]
+        turns = [tuple(map(self._unescape, turn)) for turn in _TURN.findall("".join(runs))]
+        return turns, "".join(map(self._unescape, runs[1::2]))
 
 
 @lru_cache(1)
@@ -139,8 +146,8 @@ def format_conversations(
 
     def formatted(conversations: pa.Array) -> pa.Array:
         template = _template(tokenizer_path)
-        results = (template.format(turns, roles) for turns in conversations.to_pylist())
-        return pa.concat_arrays([pa.array([result], _FORMATTED) for result in results])
+        results = [template.format(turns, roles) for turns in conversations.to_pylist()]
+        return pa.array(results, _FORMATTED)
 
     result = F.arrow_udf(formatted, from_arrow_type(_FORMATTED))("turns").alias("result")
     keys = ("conv_id", "part", "whole")
@@ -157,8 +164,7 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     def decoded(ids: pa.Array, masks: pa.Array) -> pa.Array:
         template = _template(tokenizer_path)
         rows = zip(*(column.to_numpy(zero_copy_only=False) for column in (ids, masks)))
-        lists = ([None if values is None else values.tolist() for values in row] for row in rows)
-        return pa.array([template.read_back(*row) for row in lists], _READ_BACK)
+        return pa.array([template.read_back(*row) for row in rows], _READ_BACK)
 
     found = F.arrow_udf(decoded, from_arrow_type(_READ_BACK))("token_ids", "loss_mask")
     return formatted.withColumns({"turns": found["turns"], "loss_text": found["loss_text"]})
