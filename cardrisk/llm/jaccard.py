@@ -34,7 +34,7 @@ from cardrisk.workspace import materialize, settled
 # A block holds about this many tokens, where no set counts as fewer than the second number.
 BLOCK_TOKENS = 2**19
 _LEAST_TOKENS = 512
-_TOKENS_PER_PRODUCT = 2048
+_CELLS_PER_PRODUCT = 2**22
 
 # Every step is written to a table, so its shuffle files need not wait for a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -144,8 +144,9 @@ def _overlaps(sets: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.
     kept = np.flatnonzero(useful[places])
     owner, column = owner[kept], (np.cumsum(useful) - 1)[places[kept]]
     overlaps = np.zeros((left.sum(), right.sum()), np.int64)
-    for start in range(0, useful.sum(), _TOKENS_PER_PRODUCT):
-        some = (column >= start) & (column < start + _TOKENS_PER_PRODUCT)
+    width = _CELLS_PER_PRODUCT // len(sets)
+    for start in range(0, useful.sum(), width):
+        some = (column >= start) & (column < start + width)
         holds = np.zeros((len(sets), column[some].max() - start + 1), np.float32)
         holds[owner[some], column[some] - start] = 1
         overlaps += (holds[left] @ holds[right].T).astype(np.int64)
