@@ -232,14 +232,19 @@ class TransactionStore(DailyStore):
         counts = {write_id: size // IDS_PER_BUCKET for write_id, size in sizes.collect()}
         for write_id, count in counts.items():
             if not self._buckets(write_id, count).exists():
-                bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(count)).alias("bucket")
-                ids = self._read_files(write == write_id).select("transaction_id", bucket)
-                pending = pending_in(self.folder)
-                writer = ids.repartition("bucket").write.partitionBy("bucket")
-                writer.options(**_bloom_filters()).parquet(pending.path)
-                pending.publish_as(self._buckets(write_id, count))
+                self._write_buckets(write_id, count)
         return counts
 
+    def _write_buckets(self, write_id: str, count: int) -> None:
+        bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(count)).alias("bucket")
+        rows = self._read_files(_folder_value("write_id") == write_id)
+        # A row without an id gives every bucket a folder, even if the write repeats a few ids.
+        fillers = self.folder.spark.range(count).select(F.lit(None), "id")
+        ids, pending = rows.select("transaction_id", bucket).union(fillers), pending_in(self.folder)
+        writer = ids.distinct().repartition("bucket").write.partitionBy("bucket")
+        writer.options(**_bloom_filters()).parquet(pending.path)
+        pending.publish_as(self._buckets(write_id, count))
+
     def read_for(self, rows: DataFrame, without: str | None = None) -> DataFrame:
         """Open only the buckets that a small batch's ids fall into. A large batch takes a scan."""
         current = self._current()

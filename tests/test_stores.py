@@ -111,6 +111,14 @@ def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, folder, tmp_pa
     assert column(retried["small"], "transaction_id") == ["19999"]
 
 
+def test_ids_are_looked_up_in_a_large_write_of_a_single_id(spark, folder, monkeypatch):
+    monkeypatch.setattr(stores, "IDS_PER_BUCKET", 2)
+    store = stores.TransactionStore(folder, STORED_TRANSACTION)
+    store.append(frame(spark, [txn("a")] * 20), "resends")
+    batch = frame(spark, [txn(name) for name in "abc"])
+    assert column(unseen(batch, store.read_for(batch)), "transaction_id") == ["b", "c"]
+
+
 def test_the_newest_page_opens_only_the_days_that_it_needs(spark, folder, tmp_path):
     store = stores.TransactionStore(folder, STORED_TRANSACTION)
     rows = [txn(f"{n:02d}", card_id=str(n % 2), event_time=at(n * 21_600)) for n in range(40)]
