@@ -28,6 +28,8 @@ from cardrisk.llm.columns import whole_text
 from cardrisk.llm.pieces import SPLIT_PATTERN, StretchCache, safe_cuts
 from cardrisk.llm.prefix_table import PrefixTable, Vocabulary
 
+_CACHE_BYTES = 48 * 2**20
+
 # A cut this many bytes after an edit no longer depends on it.
 _CUT_CONTEXT = 4
 
@@ -37,7 +39,7 @@ class _Codec:
         self._vocabulary = Vocabulary.from_file(ranks_path)
         tokens = self._vocabulary.tokens
         self._spellings = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
-        self.encode = StretchCache(self._encode_stretches).encode
+        self.encode = StretchCache(self._encode_stretches, _CACHE_BYTES).encode
 
     def _encode_stretches(self, stretches: list[bytes]) -> Iterator[bytes]:
         matches, table = regex.compile(SPLIT_PATTERN).findall, PrefixTable(self._vocabulary)

@@ -21,7 +21,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-_CACHE_BYTES = 192 * 2**20
 _ENTRY_BYTES = 130
 
 
@@ -68,8 +67,10 @@ class StretchCache:
     stretches are the first to turn up.
     """
 
-    def __init__(self, encode_stretches: Callable[[list[bytes]], Iterable[bytes]]) -> None:
-        self._encode_stretches = encode_stretches
+    def __init__(
+        self, encode_stretches: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int
+    ) -> None:
+        self._encode_stretches, self._max_bytes = encode_stretches, max_bytes
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
@@ -84,7 +85,7 @@ class StretchCache:
         return ids.view("<i4"), id_ends[np.searchsorted(ends, offsets)] // 4
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        while self._bytes > _CACHE_BYTES:
+        while self._bytes > self._max_bytes:
             self._known = dict(islice(self._known.items(), len(self._known) // 2))
             self._bytes = _weight(self._known, self._known.values())
         stretches = distinct.to_numpy(zero_copy_only=False)

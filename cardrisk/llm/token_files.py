@@ -44,6 +44,7 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "1",
 }
 _STRETCHES_PER_CALL = 256
+_CACHE_BYTES = 192 * 2**20
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 Document = tuple[int | None, np.ndarray]
@@ -77,7 +78,9 @@ def _encoder(tokenizer_path: str) -> Encoder:
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
 
-    return StretchCache(encode_stretches).encode if _splits_by_pattern(tokenizer) else encode_texts
+    if _splits_by_pattern(tokenizer):
+        return StretchCache(encode_stretches, _CACHE_BYTES).encode
+    return encode_texts
 
 
 def _tokenized(batch: pa.RecordBatch, encode: Encoder, end_id: int) -> Iterator[Document]:

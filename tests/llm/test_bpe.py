@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardrisk.llm import bpe, pieces
+from cardrisk.llm import bpe
 from cardrisk.llm.batches import to_lists
 from cardrisk.llm.pieces import SPLIT_PATTERN, StretchCache, safe_cuts, tokenizer_file
 from cardrisk.llm.prefix_table import PrefixTable, Vocabulary
@@ -84,9 +84,8 @@ def test_a_safe_cut_changes_no_match(text):
         assert matches(data[:cut].decode()) + matches(data[cut:].decode()) == matches(text)
 
 
-def test_a_full_cache_changes_no_result(monkeypatch):
-    monkeypatch.setattr(pieces, "_CACHE_BYTES", 0)
-    cache = StretchCache(lambda stretches: [struct.pack("<i", len(one)) for one in stretches])
+def test_a_full_cache_changes_no_result():
+    cache = StretchCache(lambda stretches: [struct.pack("<i", len(one)) for one in stretches], 0)
     for _ in range(2):
         assert to_lists(*cache.encode(pa.array(["a bb, a", ""]))).to_pylist() == [[1, 3, 1, 2], []]
 
