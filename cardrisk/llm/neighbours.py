@@ -1,7 +1,7 @@
 """Find the vectors with the largest inner product, in one vantage-point tree per shard.
 
 Vectors are rows with an integer ``vec_id`` and an ``embedding``. They are dealt into shards and the
-queries into blocks, both of bounded size, and each task searches one shard for one block.
+queries into blocks, both of bounded size, and a task holds one shard and one block at a time.
 """
 
 import math
@@ -16,6 +16,9 @@ from cardrisk.llm.vantage_tree import VantageTree
 from cardrisk.operators.groups import top_per_key
 from cardrisk.workspace import materialize_counted
 
+# Beyond this many tasks for each core, a task searches several shards, one after the other.
+_TASKS_PER_CORE = 64
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     def finite(value: Column) -> Column:
@@ -78,11 +81,13 @@ def nearest_neighbours(
     shards, blocks = vector_count // shard_rows + 1, query_count // block_rows + 1
     cell = ("dimensions", "shard", "block")
     # Tasks are bound by arithmetic, not by bytes, so their number is not left to the optimizer.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = min(2 * shards * blocks, _TASKS_PER_CORE * cores)
     sides = (
         _dealt(vectors, "shard", shards, "block", blocks),
         _dealt(queries, "block", blocks, "shard", shards),
     )
-    sharded, blocked = (side.repartition(2 * shards * blocks, *cell) for side in sides)
+    sharded, blocked = (side.repartition(tasks, *cell) for side in sides)
     found = (
         sharded.groupBy(*cell)
         .cogroup(blocked.groupBy(*cell))

@@ -1,8 +1,9 @@
 """A vantage-point tree over one shard of vectors, searched by many queries at once.
 
-The largest inner product is no metric. One more coordinate puts all vectors on a sphere, where it
-becomes the least Euclidean distance (Bachrach and others, "Speeding Up the Xbox Recommender System
-Using a Euclidean Transformation for Inner-Product Spaces", 2014).
+The largest inner product is no metric, so the tree is built on the vectors' directions, and each
+subtree knows the range of its lengths. The triangle inequality bounds a query's cosine with a
+subtree, and the lengths turn that into a bound on the score. A very long vector thus affects
+only the subtrees that hold it.
 """
 
 from dataclasses import dataclass
@@ -18,6 +19,11 @@ def _chord(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, without the squares that would overflow or vanish for extreme values."""
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 @dataclass
 class _Node:
     """The vectors whose distance from the parent's vantage point is from ``near`` to ``far``."""
@@ -25,16 +31,30 @@ class _Node:
     near: float
     far: float
     rows: np.ndarray
+    shortest: float
+    longest: float
     vantage: np.ndarray | None = None
     halves: tuple["_Node", ...] = ()
 
+    def ceiling(self, distances: np.ndarray, factor: float) -> np.ndarray:
+        """The highest score here for unit queries at these distances from the vantage point.
+
+        ``factor`` stretches the least distance that the triangle inequality allows. It fades to 1
+        as lengths differ, since direction then says little about which vectors score best.
+        """
+        stretch = 1 + (factor - 1) * (self.shortest / self.longest) ** 2
+        least = np.maximum(self.near - distances, distances - self.far) - _DISTANCE_SLACK
+        cosines = 1 - np.square(np.clip(stretch * least, 0, 2)) / 2
+        highest = np.maximum(cosines * self.longest, cosines * self.shortest)
+        return highest + _PRODUCT_SLACK * self.longest
+
 
 class _Best:
     """The queries of a search, and the best ids and scores that each has found so far."""
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> None:
         self.query_ids, self.queries = query_ids, queries
-        self.lengths = np.linalg.norm(queries, axis=1)
+        self.lengths = _lengths(queries)
         self.ids = np.zeros((len(queries), count), np.int64)
         self.scores = np.full((len(queries), count), -np.inf)
 
@@ -57,30 +77,30 @@ class VantageTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = 128) -> None:
         self._ids, self._vectors, self._leaf_rows = ids, vectors, leaf_rows
-        squares = np.square(vectors).sum(axis=1)
-        self._radius = np.sqrt(squares.max())
-        self._points = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / self._radius
+        self._lengths = _lengths(vectors)
+        self._points = vectors / self._lengths[:, None]
         self._root = self._grow(0.0, np.inf, np.argsort(ids))
         self.products = 0
 
     def _grow(self, near: float, far: float, rows: np.ndarray) -> _Node:
+        shortest, longest = self._lengths[rows].min(), self._lengths[rows].max()
         if len(rows) <= self._leaf_rows:
-            return _Node(near, far, rows)
+            return _Node(near, far, rows, shortest, longest)
         points = self._points[rows]
         # Distances from a point at the rim vary most, and so separate best.
         vantage = points[np.argmin(points @ points.mean(axis=0))].copy()
         distances = _chord(points @ vantage)
         halves = np.array_split(np.argsort(distances, kind="stable"), 2)
         grown = (self._grow(*distances[half[[0, -1]]], rows[half]) for half in halves)
-        return _Node(near, far, rows, vantage[:-1], tuple(grown))
+        return _Node(near, far, rows, shortest, longest, vantage, tuple(grown))
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, count: int, factor: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ids and scores of its best others. Unfilled places score minus infinity.
 
-        A subtree is skipped if ``factor`` times the least distance that the triangle inequality
-        allows it exceeds that of the worst kept result. Each query first visits its own leaf.
+        A subtree is skipped if its ceiling, relaxed by ``factor``, is below the worst kept score.
+        Each query first goes down to one leaf, always into the half that may score higher.
         """
         best, everyone = _Best(query_ids, queries, count), np.arange(len(queries))
         directions, homes = queries / best.lengths[:, None], np.zeros(len(queries), np.int64)
@@ -88,38 +108,38 @@ class VantageTree:
         def descend(node: _Node, asking: np.ndarray) -> None:
             if not node.halves:
                 homes[asking] = node.rows[0]
-                self._scan(node.rows, asking, best)
+                self._scan(node, asking, best)
             elif len(asking):
-                inside = _chord(directions[asking] @ node.vantage) <= node.halves[0].far
+                distances = _chord(directions[asking] @ node.vantage)
+                inside = np.greater_equal(*(half.ceiling(distances, 1) for half in node.halves))
                 descend(node.halves[0], asking[inside])
                 descend(node.halves[1], asking[~inside])
 
         def visit(node: _Node, asking: np.ndarray) -> None:
             if not node.halves:
-                self._scan(node.rows, asking[homes[asking] != node.rows[0]], best)
+                self._scan(node, asking[homes[asking] != node.rows[0]], best)
             elif len(asking):
                 distances = _chord(directions[asking] @ node.vantage)
                 for half in node.halves:
-                    least = np.maximum(half.near - distances, distances - half.far)
-                    worst = _chord(best.scores[asking, -1] / (best.lengths[asking] * self._radius))
-                    visit(half, asking[factor * (least - _DISTANCE_SLACK) <= worst])
+                    ceilings = half.ceiling(distances, factor) * best.lengths[asking]
+                    visit(half, asking[ceilings >= best.scores[asking, -1]])
 
         descend(self._root, everyone)
         visit(self._root, everyone)
         return best.ids, best.scores
 
-    def _scan(self, rows: np.ndarray, asking: np.ndarray, best: _Best) -> None:
+    def _scan(self, leaf: _Node, asking: np.ndarray, best: _Best) -> None:
         """Screen a leaf with one matrix product, and sum the contenders' scores in fixed order.
 
         The matrix product may round equal vectors differently, which would upset ties.
         """
-        queries, vectors, ids = best.queries[asking], self._vectors[rows], self._ids[rows]
+        queries, vectors, ids = best.queries[asking], self._vectors[leaf.rows], self._ids[leaf.rows]
         rough, count = queries @ vectors.T, best.ids.shape[1]
         self.products += rough.size
         others, floors = best.query_ids[asking, None] != ids, best.scores[asking, -1]
-        if len(rows) > count and np.isinf(floors).any():
+        if len(ids) > count and np.isinf(floors).any():
             floors = np.maximum(floors, np.partition(rough, -count - 1)[:, -count - 1])
-        floors = floors - _PRODUCT_SLACK * self._radius * best.lengths[asking]
+        floors = floors - _PRODUCT_SLACK * leaf.longest * best.lengths[asking]
         query, row = np.nonzero((rough >= floors[:, None]) & others)
         scores = np.zeros(len(query))
         for asked, held in zip(queries.T, vectors.T):

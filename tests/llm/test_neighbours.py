@@ -1,11 +1,13 @@
 """Nearest neighbours against brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
 
+from cardrisk.llm import neighbours
 from cardrisk.llm.neighbours import nearest_neighbours, recall
 from cardrisk.llm.queries import embedding_neighbours
 from cardrisk.llm.vantage_tree import VantageTree
@@ -56,6 +58,45 @@ def test_a_larger_factor_trades_recall_for_fewer_products():
     assert 1 == recalls[0] > recalls[1] > 0.9 > recalls[2]
 
 
+def tree_recall(points: np.ndarray, queries: np.ndarray, factor: float) -> float:
+    exact = np.argsort(-queries @ points.T)[:, :20]
+    tree = VantageTree(np.arange(len(points)), points)
+    found, _ = tree.search(np.full(len(queries), -1), queries, 20, factor)
+    return np.mean([np.isin(wanted, own) for wanted, own in zip(exact, found)])
+
+
+@pytest.mark.parametrize("dimensions", [6, 64])
+@pytest.mark.parametrize(("spread", "first_length"), [(0, 50), (0.25, 1), (1, 1), (0.25, 1e200)])
+def test_recall_holds_when_lengths_differ(dimensions, spread, first_length):
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(4_000, dimensions))
+    points *= draw.lognormal(0, spread, (4_000, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
+    points[0] *= first_length
+    queries = draw.normal(size=(100, dimensions))
+    assert tree_recall(points, queries, 1) == 1 and tree_recall(points, queries, 3) > 0.9
+
+
+def test_recall_holds_when_the_best_vectors_point_elsewhere_than_the_query():
+    draw = np.random.default_rng(5)
+    assert tree_recall(draw.random((4_000, 2)), draw.random((200, 2)), 3) > 0.9
+
+
+@pytest.mark.parametrize("scale", [1, 1e-200])
+def test_the_search_is_exact_when_every_score_is_negative(scale):
+    draw = np.random.default_rng(3)
+    assert tree_recall(scale * draw.random((3_000, 3)), -draw.random((50, 3)), 1) == 1
+
+
+def test_many_small_shards_share_a_bounded_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TASKS_PER_CORE", 1)
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(60, 3)).tolist()))
+    table = vectors(spark, rows)
+    found = nearest_neighbours(table, table, count=4, factor=1, shard_rows=4, block_rows=4)
+    assert bag(found) == brute_force(rows, rows, 4)
+    counts = re.findall(r"RepartitionByExpression .*, (\d+)", str(found._jdf.logicalPlan()))
+    assert counts and max(map(int, counts)) <= spark.sparkContext.defaultParallelism
+
+
 def test_recall_on_the_sample(spark, sample_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in sample_rows(sample_dir, "embeddings")]
     exact = brute_force(rows, [row for row in rows if row[0] % 20 == 0], 20)
