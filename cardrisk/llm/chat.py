@@ -3,10 +3,12 @@
 A turn is written ``<turn>role<text>text</turn>``. The three markers are special tokens, so no token
 reaches across the border of a text. A control string inside a role or a text gets a backslash after
 its first character, as in ``<\\/turn>``, and one more if it has some there already.
+
+A conversation is rendered whole and encoded once. Binary search in the byte offsets of its tokens
+then finds those that lie in the span of each trained turn.
 """
 
 import re
-from bisect import bisect_left
 from collections.abc import Collection
 from functools import lru_cache
 
@@ -18,14 +20,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Tokenizer
 
 from cardrisk.functions.times import floor_div
-from cardrisk.llm.batches import prepare_workers
+from cardrisk.llm.batches import offsets_of, prepare_workers, ranges, to_lists
 from cardrisk.llm.columns import whole_text
+from cardrisk.llm.tokenizing import batch_encoder, load_tokenizer
 from cardrisk.operators.groups import join_salted
 from cardrisk.operators.ordering import with_running_sums
 from cardrisk.workspace import materialize_counted
 
 TURN_START, TEXT_START, TURN_END = MARKERS = ("<turn>", "<text>", "</turn>")
 
+_CACHE_BYTES = 48 * 2**20
 _TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}", re.DOTALL)
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 _FORMATTED = pa.struct(
@@ -34,16 +38,22 @@ _FORMATTED = pa.struct(
 _READ_BACK = pa.struct({"turns": _TURNS, "loss_text": pa.string()})
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for. A byte-level vocabulary has one character per byte."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
 class _Template:
     """The turn format for one tokenizer, whose own special tokens are control strings too."""
 
     def __init__(self, tokenizer_path: str) -> None:
-        tokenizer = self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer = self._tokenizer = load_tokenizer(tokenizer_path)
         tokenizer.add_special_tokens(list(MARKERS))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A post-processor may trim white space from offsets.
-        tokenizer.post_processor = None
+        self._encode = batch_encoder(tokenizer, _CACHE_BYTES)
+        self._token_bytes = _token_bytes(tokenizer)
         added = tokenizer.get_added_tokens_decoder().values()
         controls = self._controls = [token.content for token in added if token.special]
         around = [(f"(?<={re.escape(c[0])})", rf"(?=\\*{re.escape(c[1:])})") for c in controls]
@@ -60,26 +70,35 @@ class _Template:
     def _decode(self, ids: np.ndarray) -> str:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def format(self, turns: list[dict], trained_roles: Collection[str]) -> tuple:
-        rendered, spans, length = [], [], 0
-        for turn in turns:
-            head = TURN_START + self._escape(turn["role"]) + TEXT_START
-            text = self._escape(turn["text"])
-            if turn["role"] in trained_roles:
-                spans.append((length + len(head), length + len(head) + len(text)))
-            rendered.append(head + text + TURN_END)
-            length += len(rendered[-1])
-        formatted = "".join(rendered)
-        encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        tokens = range(len(encoding))
-
-        def first_token_from(place: int) -> int:
-            return bisect_left(tokens, place, key=lambda token: encoding.token_to_chars(token)[0])
-
-        mask = np.zeros(len(tokens), bool)
-        for start, end in spans:
-            mask[first_token_from(start) : first_token_from(end)] = True
-        return formatted, np.array(encoding.ids, np.int32), mask
+    def _render(
+        self, conversations: pa.Array, trained_roles: Collection[str]
+    ) -> tuple[list[bytes], np.ndarray]:
+        """Each conversation's text, and the byte spans of trained turns in all of them in a row."""
+        texts, spans, length = [], [], 0
+        for turns in conversations.to_pylist():
+            rendered = []
+            for turn in turns:
+                head = (TURN_START + self._escape(turn["role"]) + TEXT_START).encode()
+                text = self._escape(turn["text"]).encode()
+                if turn["role"] in trained_roles:
+                    spans.append((length + len(head), length + len(head) + len(text)))
+                rendered.append(head + text + TURN_END.encode())
+                length += len(rendered[-1])
+            texts.append(b"".join(rendered))
+        return texts, np.array(spans, np.int64).reshape(-1, 2)
+
+    def format(self, conversations: pa.Array, trained_roles: Collection[str]) -> pa.Array:
+        texts, spans = self._render(conversations, trained_roles)
+        formatted = pa.array(texts, pa.string())
+        ids, offsets = self._encode(formatted)
+        token_starts = offsets_of(self._token_bytes[ids])
+        if not np.array_equal(np.diff(token_starts[offsets]), list(map(len, texts))):
+            raise ValueError("the tokenizer must be byte-level, and must not alter the text")
+        first, stop = np.searchsorted(token_starts, spans).T
+        mask = np.zeros(len(ids), bool)
+        mask[ranges(first, stop - first)] = True
+        columns = [formatted, to_lists(ids, offsets), to_lists(mask, offsets)]
+        return pa.StructArray.from_arrays(columns, fields=list(_FORMATTED))
 
     def read_back(self, ids: np.ndarray | None, mask: np.ndarray | None) -> tuple:
         if ids is None or mask is None:
@@ -133,8 +152,8 @@ def format_conversations(
     """Render and tokenize conversations, given as rows of conv_id, turn, role and text.
 
     Gives per ``conv_id`` the ``formatted`` text, its ``token_ids``, and a ``loss_mask`` that is
-    true for exactly the tokens of the texts of ``trained_roles``. The tokenizer must be lossless,
-    as byte-level ones are.
+    true for exactly the tokens of the texts of ``trained_roles``. A tokenizer that is not
+    byte-level, or that alters the text, fails the job.
 
     A conversation of more than ``part_chars`` is not ``whole``: it is cut between turns into rows
     with ascending ``part``, which put end to end equal the uncut result. Null roles and texts are
@@ -145,9 +164,7 @@ def format_conversations(
     roles = frozenset(trained_roles)
 
     def formatted(conversations: pa.Array) -> pa.Array:
-        template = _template(tokenizer_path)
-        results = [template.format(turns, roles) for turns in conversations.to_pylist()]
-        return pa.array(results, _FORMATTED)
+        return _template(tokenizer_path).format(conversations, roles)
 
     result = F.arrow_udf(formatted, from_arrow_type(_FORMATTED))("turns").alias("result")
     keys = ("conv_id", "part", "whole")

@@ -68,16 +68,19 @@ class StretchCache:
     """
 
     def __init__(
-        self, encode_stretches: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int
+        self,
+        encode_stretches: Callable[[list[bytes]], Iterable[bytes]],
+        max_bytes: int,
+        cuts: Callable[[bytes], np.ndarray] = safe_cuts,
     ) -> None:
-        self._encode_stretches, self._max_bytes = encode_stretches, max_bytes
+        self._encode_stretches, self._max_bytes, self._cuts = encode_stretches, max_bytes, cuts
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of texts."""
         data, offsets = from_binary(texts)
-        cuts = safe_cuts(data.tobytes())
+        cuts = self._cuts(data.tobytes())
         cuts[offsets] = True
         ends = np.flatnonzero(cuts)
         coded = to_binary(data, ends).dictionary_encode()

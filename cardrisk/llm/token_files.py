@@ -6,30 +6,21 @@ on any file system. Beside its ``block``, a row has the ``doc_ids`` and ``length
 in it, the ``part`` of the stream that one task wrote, and its ``offset`` in that part.
 """
 
-import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, batched, chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from cardrisk.folders import Folder
-from cardrisk.llm.batches import (
-    BATCH_BYTES,
-    offsets_of,
-    prepare_workers,
-    slices,
-    to_binary,
-    to_lists,
-)
+from cardrisk.llm.batches import BATCH_BYTES, offsets_of, prepare_workers, slices, to_lists
 from cardrisk.llm.columns import whole_text
-from cardrisk.llm.pieces import StretchCache
 from cardrisk.llm.range_coder import CorruptBlock, compress, decompress, ids_crc32
+from cardrisk.llm.tokenizing import Encoder, batch_encoder, load_tokenizer
 from cardrisk.operators.ordering import spread_in_order
 
 _BLOCKS = "part int, offset long, n_ids long, doc_ids array<long>, lengths array<int>, block binary"
@@ -43,44 +34,16 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
-_STRETCHES_PER_CALL = 256
 _CACHE_BYTES = 192 * 2**20
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 Document = tuple[int | None, np.ndarray]
 
 
-def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
-    """Whether nothing but the byte-level split pattern comes before the tokenizer's model."""
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    return only_special and all(splitter.get(name) == value for name, value in plain.items())
-
-
 @lru_cache(1)
 def _encoder(tokenizer_path: str) -> Encoder:
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer = load_tokenizer(tokenizer_path)
     tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_stretches(stretches: list[bytes]) -> Iterator[bytes]:
-        for some in batched(map(bytes.decode, stretches), _STRETCHES_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            packed = to_binary(np.array(encoding.ids, "<i4"), offsets)
-            yield from packed.to_numpy(zero_copy_only=False)
-
-    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
-
-    if _splits_by_pattern(tokenizer):
-        return StretchCache(encode_stretches, _CACHE_BYTES).encode
-    return encode_texts
+    return batch_encoder(tokenizer, _CACHE_BYTES)
 
 
 def _tokenized(batch: pa.RecordBatch, encode: Encoder, end_id: int) -> Iterator[Document]:

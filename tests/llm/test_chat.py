@@ -1,8 +1,12 @@
 """Chat formatting as an exact round trip. All turns are made up for the tests."""
 
 import random
+import re
 
-from cardrisk.llm.chat import format_conversations, read_back
+import pytest
+from tokenizers import AddedToken, Tokenizer
+
+from cardrisk.llm.chat import MARKERS, format_conversations, read_back
 from cardrisk.llm.pieces import tokenizer_file
 from cardrisk.llm.queries import TOKENIZER
 from cardrisk.schemas import LONG, TEXT, record
@@ -47,6 +51,35 @@ def test_no_text_can_forge_a_turn_or_leak_out_of_the_mask(spark):
         assert sum(token >= FIRST_SPECIAL_ID for token in row["token_ids"]) == 3 * len(own)
 
 
+@pytest.mark.parametrize("added", [[], [AddedToken("é a")]], ids=["by stretches", "as one text"])
+def test_ids_and_masks_equal_those_from_the_tokenizers_own_offsets(spark, tmp_path, added):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file(TOKENIZER)), str(tmp_path / "own.json")
+    tokenizer.add_tokens(added)
+    tokenizer.save(path)
+    tokenizer.add_special_tokens(list(MARKERS))
+    tokenizer.post_processor = None
+    draw = random.Random(1)
+    pieces = [*MARKERS, "<|endoftext|>", "'s", "word", "é a", *"<>\\.  \n\n\t\u00a0\u3000😀é7"]
+    turns = [
+        dict(zip(TURN.names, (n // 4, n, draw.choice(["user", "assistant"]), "".join(text))))
+        for n, text in enumerate(draw.choices(pieces, k=draw.randint(0, 9)) for _ in range(4_000))
+    ]
+    found = format_conversations(frame(spark, turns, TURN), path).toArrow().to_pylist()
+    assert len(found) == 1_000
+    for row in found:
+        expected = tokenizer.encode(row["formatted"], add_special_tokens=False)
+        answers = re.finditer("<turn>assistant<text>(.*?)</turn>", row["formatted"], re.DOTALL)
+        trained = {place for answer in answers for place in range(*answer.span(1))}
+        assert row["token_ids"] == expected.ids
+        assert row["loss_mask"] == [start in trained for start, _ in expected.offsets]
+
+
+def test_a_tokenizer_that_alters_text_is_refused(spark):
+    turns = frame(spark, [{"conv_id": 1, "turn": 0, "role": "assistant", "text": "A  b"}], TURN)
+    with pytest.raises(Exception, match="must be byte-level"):
+        format_conversations(turns, tokenizer_file("word_bpe_49k.json")).collect()
+
+
 def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
     ordered = [(-1, "b", "x"), (0, "a", "y"), (0, "a", "y"), (0, "b", "x"), (None, "a", "w")]
     (row,) = formatted(spark, [(None, *turn) for turn in ordered[::-1]], trained_roles=["a"])
