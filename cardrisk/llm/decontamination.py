@@ -4,6 +4,9 @@ Words are the lower-cased runs of letters and digits, and a seed is a run of ``m
 One scan cuts each document down to the stretches whose seeds may be in the benchmark. These are
 joined to the items by seed, and pairs that share enough seeds are tiled. Texts are never shuffled,
 and the benchmark may have any size: only a bitmap of bounded size is broadcast.
+
+A document may be a copy of the whole benchmark. Its items are therefore dealt into lanes, which
+each get its excerpt once, and an item is tiled against just the words that its own seeds cover.
 """
 
 from collections.abc import Iterator
@@ -21,11 +24,12 @@ from cardrisk.llm.batches import (
     from_lists,
     map_texts,
     owners,
+    ranges,
     slices,
     to_lists,
 )
 from cardrisk.llm.columns import digest, document_key, row_key, whole_text
-from cardrisk.llm.tiling import greedy_tiles
+from cardrisk.llm.tiling import Tile, greedy_tiles
 from cardrisk.llm.words import bare_words, run_hashes
 from cardrisk.operators.groups import attach, join_salted
 from cardrisk.workspace import materialize, settled
@@ -36,6 +40,8 @@ _MAX_BITMAP_BITS = 2**28
 # A seed in more items than this is a stock phrase, such as the opening of a question.
 _STOCK_ITEMS = 16
 
+_ITEMS_PER_LANE = 2_048
+
 _EXCERPT = "document binary, doc_id long, seeds array<long>, words array<long>, places array<int>"
 _TILES = pa.list_(pa.struct(dict.fromkeys(("item_start", "doc_start", "length"), pa.int32())))
 
@@ -95,23 +101,28 @@ def _seed_bitmap(items: DataFrame, seed_count: int) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _excerpts(texts: pa.Array, bitmap: np.ndarray, min_match: int) -> dict[str, pa.Array]:
-    """Per text: the ``seeds`` in the bitmap, and the ``words`` in them with their ``places``.
+def _covered(words: np.ndarray, hits: np.ndarray, min_match: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words in the seeds that start at ``hits``, and where each of them stands.
 
     A zero follows each stretch of words, so that no tile bridges what was left out.
     """
+    kept = np.unique(hits[:, None] + np.arange(min_match))
+    breaks = np.flatnonzero(np.diff(kept) > 1)
+    return np.insert(words[kept], breaks + 1, 0), np.insert(kept, breaks + 1, kept[breaks])
+
+
+def _excerpts(texts: pa.Array, bitmap: np.ndarray, min_match: int) -> dict[str, pa.Array]:
+    """Per text: the ``seeds`` in the bitmap, and the ``words`` in them with their ``places``."""
     words, offsets = bare_words(texts)
     seeds, owner = run_hashes(words, min_match), owners(offsets)
     places = (seeds & np.uint64(8 * len(bitmap) - 1)).view(np.int64)
     hits = np.flatnonzero(bitmap[places >> 3] >> (places & 7) & 1)
     hits = hits[owner[hits] == owner[hits + min_match - 1]]
-    kept = np.unique(hits[:, None] + np.arange(min_match))
-    breaks = np.flatnonzero(np.diff(kept) > 1)
-    spaced = np.insert(kept, breaks + 1, kept[breaks])
+    kept, spaced = _covered(words, hits, min_match)
     ends = np.searchsorted(spaced, offsets)
     return {
         "seeds": to_lists(seeds[hits].view(np.int64), np.searchsorted(hits, offsets)),
-        "words": to_lists(np.insert(words[kept].view(np.int64), breaks + 1, 0), ends),
+        "words": to_lists(kept.view(np.int64), ends),
         "places": to_lists((spaced - offsets[owner[spaced]]).astype(np.int32), ends),
     }
 
@@ -153,16 +164,46 @@ def _seed_index(items: DataFrame, min_match: int) -> DataFrame:
     return joined.groupBy("item", "seed", missing).agg((F.count("*") * min_match).alias("cover"))
 
 
+def _in_lanes(pairs: DataFrame, items: DataFrame, suspects: DataFrame) -> DataFrame:
+    """One row per lane of a document: its excerpt, and a bounded number of its paired ``items``."""
+    counts, lanes = pairs.groupBy("document").count(), F.ceil(F.col("count") / _ITEMS_PER_LANE)
+    bundles = (
+        join_salted(join_salted(pairs, items, ["item"]), counts, ["document"], size="count")
+        .groupBy("document", F.pmod(F.xxhash64("item"), lanes).alias("lane"))
+        .agg(F.collect_list(F.struct("item_id", "needed", "item_words")).alias("items"))
+    )
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    copies = suspects.join(counts, "document").withColumn("lane", every_lane)
+    return bundles.join(copies, ["document", "lane"])
+
+
+def _tile_each(
+    items: pa.Array, words: np.ndarray, places: np.ndarray, min_match: int
+) -> Iterator[list[Tile]]:
+    """The tiles of each item in one excerpt, whose seeds are sorted once for all of them."""
+    seeds = run_hashes(words.view(np.uint64), min_match)
+    order = np.argsort(seeds)
+    flat, offsets = from_lists(items)
+    for item in np.split(flat, offsets[1:-1]):
+        own = np.unique(run_hashes(item.view(np.uint64), min_match))
+        first, stop = (np.searchsorted(seeds, own, side, order) for side in ("left", "right"))
+        near, at = _covered(words, order[ranges(first, stop - first)], min_match)
+        tiles = greedy_tiles(item.tolist(), near.tolist(), min_match)
+        yield [(i, places[at[j]], length) for i, j, length in tiles]
+
+
 def _tiles(min_match: int) -> Column:
-    def tile(item_words: pa.Array, words: pa.Array, positions: pa.Array) -> pa.Array:
-        columns = map(from_lists, (item_words, words, positions))
-        found = []
-        for item, excerpt, places in zip(*(np.split(flat, ends[1:-1]) for flat, ends in columns)):
-            tiles = greedy_tiles(item.tolist(), excerpt.tolist(), min_match)
-            found.append([(i, places[j], length) for i, j, length in tiles])
-        return pa.array(found, _TILES)
+    """For each of a lane's ``items``, the list of its tiles."""
+
+    def tile(item_words: pa.Array, words: pa.Array, places: pa.Array) -> pa.Array:
+        found = (
+            _tile_each(items.values, own.values.to_numpy(), at.values.to_numpy(), min_match)
+            for items, own, at in zip(item_words, words, places)
+        )
+        return pa.array(list(map(list, found)), pa.list_(_TILES))
 
-    return F.arrow_udf(tile, from_arrow_type(_TILES))("item_words", "words", "places")
+    returns = from_arrow_type(pa.list_(_TILES))
+    return F.arrow_udf(tile, returns)("items.item_words", "words", "places")
 
 
 @settled
@@ -176,10 +217,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
         .agg((F.sum("cover") >= F.max("missing")).alias("possible"))
         .filter("possible")
     )
-    both = join_salted(pairs, items.drop("seeds"), ["item"]).join(suspects, "document")
     named = ("document", "doc_id", "item_id")
-    tiles = _tiles(tiling.min_match).alias("tiles")
-    tiled = materialize(both.select(*named, "needed", F.size("item_words").alias("size"), tiles))
+    tiled = materialize(
+        _in_lanes(pairs, items.drop("seeds"), suspects)
+        .withColumn("tiles", _tiles(tiling.min_match))
+        .select("document", "doc_id", F.inline_outer(F.arrays_zip("items", "tiles")))
+        .select("document", "doc_id", "items.*", "tiles")
+        .select(*named, "needed", F.size("item_words").alias("size"), "tiles")
+    )
     covered = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["length"])
     leaks = tiled.filter(covered >= F.col("needed"))
     return leaks.select(*named, (covered / F.col("size")).alias("coverage"), "tiles")

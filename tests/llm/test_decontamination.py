@@ -5,6 +5,8 @@ import random
 import re
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardrisk.llm import decontamination
@@ -43,8 +45,9 @@ def test_tiles_are_those_of_always_taking_the_longest_match(min_match):
         assert greedy_tiles(first, second, min_match) == plain_tiles(first, second, min_match)
 
 
-@pytest.mark.parametrize(("stock_items", "bitmap_bits"), [(16, 2**28), (1, 64)])
-def test_no_filter_on_the_way_loses_a_leak(spark, monkeypatch, stock_items, bitmap_bits):
+@pytest.mark.parametrize(("stock_items", "bitmap_bits", "lane"), [(16, 2**28, 2_048), (1, 64, 3)])
+def test_no_filter_on_the_way_loses_a_leak(spark, monkeypatch, stock_items, bitmap_bits, lane):
+    monkeypatch.setattr(decontamination, "_ITEMS_PER_LANE", lane)
     monkeypatch.setattr(decontamination, "_STOCK_ITEMS", stock_items)
     monkeypatch.setattr(decontamination, "_MAX_BITMAP_BITS", bitmap_bits)
     draw, expected = random.Random(0), {}
@@ -61,6 +64,28 @@ def test_no_filter_on_the_way_loses_a_leak(spark, monkeypatch, stock_items, bitm
     assert len(expected) > 20 and bag(found) == expected
 
 
+def test_an_item_meets_only_its_own_words_in_a_copy_of_the_whole_benchmark(monkeypatch):
+    searched = []
+
+    def counting(item, excerpt, min_match):
+        searched.append(len(excerpt))
+        return greedy_tiles(item, excerpt, min_match)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", counting)
+    items = np.random.default_rng(0).integers(1, 2**62, (500, 40))
+    words, places = items.reshape(-1), np.arange(items.size)
+    found = list(decontamination._tile_each(pa.array(items.tolist()), words, places, 4))
+    assert found == [[(0, 40 * number, 40)] for number in range(500)]
+    assert searched == [40] * 500
+
+
+def test_a_copy_of_the_whole_benchmark_leaks_every_item(spark):
+    items = [(number, prose(number, 20)) for number in range(5_000)]
+    docs = documents(spark, [(1, "\n".join(text for _, text in items)), (2, prose(5_000))])
+    found = find_leaks(docs, benchmark(spark, items))
+    assert bag(found) == {(1, number, 1.0, ((0, 20 * number, 20),)): 1 for number, _ in items}
+
+
 def test_odd_rows_and_disguised_passages(spark):
     item = prose(1, 40) + " Été naïve."
     sentences = item.split(". ")
