@@ -1,24 +1,42 @@
 """Find the vectors with the largest inner product, in one vantage-point tree per shard.
 
 Vectors are rows with an integer ``vec_id`` and an ``embedding``. They are dealt into shards and the
-queries into blocks, both of bounded size, and a task holds one shard and one block at a time.
+queries into blocks, both of bounded size. A task holds one block and streams a rack of shards past
+it. Queries are thus copied, and their results shuffled, once per rack and not once per shard, and
+each tree is pruned by what the trees before it have given.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.batches import from_lists, offsets_of, prepare_workers, to_lists
-from cardrisk.llm.vantage_tree import VantageTree
+from cardrisk.llm.batches import from_lists, prepare_workers
+from cardrisk.llm.vantage_tree import Best, VantageTree
 from cardrisk.operators.groups import top_per_key
-from cardrisk.workspace import materialize_counted
+from cardrisk.workspace import materialize
 
-# Beyond this many tasks for each core, a task searches several shards, one after the other.
+# Shards share racks only once there are this many, so that small tables keep their parallelism.
+_LEAST_RACKS = 16
+_SHARDS_PER_RACK = 32
+
+# A shard or block holds about this many numbers at most, however wide the vectors are.
+_NUMBERS_PER_PART = 2**23
+_QUERIES_PER_WALK = 4_096
+
+# Beyond this many tasks for each core, a task searches several racks, one after the other.
 _TASKS_PER_CORE = 64
 
+_CELL = ("dimensions", "block", "rack")
+
+# Queries pose as this shard, which sorts them before the vectors of their cell.
+_QUERIES = -1
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     def finite(value: Column) -> Column:
@@ -26,18 +44,49 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
     sound = F.forall("embedding", finite) & F.exists("embedding", lambda value: value != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").filter(sound).dropna()
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    distinct = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return distinct.withColumn("dimensions", F.size("embedding"))
+
+
+def _parts(vectors: DataFrame, part_rows: int) -> int:
+    rows, numbers = vectors.agg(F.count("*"), F.zeroifnull(F.sum("dimensions"))).first()
+    return max(rows // part_rows, numbers // _NUMBERS_PER_PART) + 1
 
 
-def _dealt(vectors: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-    """Put each vector in one of its ``own`` parts, and copy it for each of the ``other`` side."""
-    return vectors.select(
-        "vec_id",
-        "embedding",
-        F.size("embedding").alias("dimensions"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
+def _in_cells(vectors: DataFrame, shards: int, queries: DataFrame, blocks: int) -> DataFrame:
+    """Bring every block together with every rack: first its queries, then shard after shard."""
+
+    def one_of(parts: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+
+    def each_of(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    racks = max(math.ceil(shards / _SHARDS_PER_RACK), min(shards, _LEAST_RACKS))
+    held = vectors.withColumns({"shard": one_of(shards), "rack": one_of(shards) % racks})
+    asked = queries.withColumns({"shard": F.lit(_QUERIES), "block": one_of(blocks)})
+    rows = held.withColumn("block", each_of(blocks)).unionByName(
+        asked.withColumn("rack", each_of(racks))
     )
+    # Tasks are bound by arithmetic, not by bytes, so their number is not left to the optimizer.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = min(racks * blocks, _TASKS_PER_CORE * cores)
+    task = ((F.col("block") * racks + F.col("rack")) % tasks).cast("int")
+    return rows.repartitionById(tasks, task).sortWithinPartitions(*_CELL, "shard")
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], int, pa.Table]]:
+    """The cell, the number and the rows of each shard in sorted batches."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([batch[name].to_numpy() for name in (*_CELL, "shard")])
+            changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes, len(batch)]):
+                yield keys[start].tolist(), batch[start:stop]
+
+    for (*cell, shard), own in groupby(pieces(), lambda piece: piece[0]):
+        yield cell, shard, pa.Table.from_batches([rows for _, rows in own])
 
 
 def _matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -45,13 +94,35 @@ def _matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return vectors["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(vectors), -1)
 
 
+def _search(
+    count: int, factor: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each cell, the best ``count`` vectors of every query."""
+    for _, shards in groupby(_shards(batches), lambda shard: shard[0]):
+        _, first, block = next(shards)
+        if first != _QUERIES:
+            continue
+        starts = range(0, len(block), _QUERIES_PER_WALK)
+        walks = [Best(*_matrix(block.slice(start, _QUERIES_PER_WALK)), count) for start in starts]
+        for _, _, rows in shards:
+            tree = VantageTree(*_matrix(rows))
+            for best in walks:
+                tree.search(best, factor)
+        for best in walks:
+            filled = best.scores > -np.inf
+            asked = np.repeat(best.query_ids, filled.sum(axis=1))
+            yield pa.record_batch(
+                {"query_id": asked, "vec_id": best.ids[filled], "score": best.scores[filled]}
+            )
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     count: int,
     factor: float = 3.0,
     shard_rows: int = 8192,
-    block_rows: int = 8192,
+    block_rows: int = 131_072,
 ) -> DataFrame:
     """Each query's ``count`` nearest vectors: query_id, rank from 1, vec_id and the exact score.
 
@@ -65,35 +136,10 @@ def nearest_neighbours(
     if count < 1 or factor < 1:
         raise ValueError("count and factor must be at least 1")
     prepare_workers(vectors.sparkSession)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        asked = np.zeros(0, np.int64)
-        ids, scores = np.zeros((0, count), np.int64), np.zeros((0, count))
-        if len(shard) and len(block):
-            asked, directions = _matrix(block)
-            ids, scores = VantageTree(*_matrix(shard)).search(asked, directions, count, factor)
-        filled = scores > -np.inf
-        found = pa.StructArray.from_arrays([ids[filled], scores[filled]], ["vec_id", "score"])
-        return pa.table({"query_id": asked, "found": to_lists(found, offsets_of(filled.sum(1)))})
-
-    vectors, vector_count = materialize_counted(_usable(vectors))
-    queries, query_count = materialize_counted(_usable(queries))
-    shards, blocks = vector_count // shard_rows + 1, query_count // block_rows + 1
-    cell = ("dimensions", "shard", "block")
-    # Tasks are bound by arithmetic, not by bytes, so their number is not left to the optimizer.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = min(2 * shards * blocks, _TASKS_PER_CORE * cores)
-    sides = (
-        _dealt(vectors, "shard", shards, "block", blocks),
-        _dealt(queries, "block", blocks, "shard", shards),
-    )
-    sharded, blocked = (side.repartition(tasks, *cell) for side in sides)
-    found = (
-        sharded.groupBy(*cell)
-        .cogroup(blocked.groupBy(*cell))
-        .applyInArrow(search, "query_id long, found array<struct<vec_id long, score double>>")
-        .select("query_id", F.inline("found"))
-    )
+    vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
+    cells = _in_cells(vectors, _parts(vectors, shard_rows), queries, _parts(queries, block_rows))
+    search = partial(_search, count, factor)
+    found = cells.mapInArrow(search, "query_id long, vec_id long, score double")
     ranked = top_per_key(found, ["query_id"], [F.desc("score"), F.col("vec_id")], count)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from cardrisk.llm.batches import offsets_of, ranges, to_binary
+
 # Rounding errors of a product, relative to the vectors' lengths, and of a distance on the sphere.
 _PRODUCT_SLACK = 1e-11
 _DISTANCE_SLACK = 1e-5
@@ -49,8 +51,11 @@ class _Node:
         return highest + _PRODUCT_SLACK * self.longest
 
 
-class _Best:
-    """The queries of a search, and the best ids and scores that each has found so far."""
+class Best:
+    """The queries of a search, and the best ids and scores that each has found so far.
+
+    Unfilled places score minus infinity.
+    """
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> None:
         self.query_ids, self.queries = query_ids, queries
@@ -73,13 +78,22 @@ class _Best:
 
 
 class VantageTree:
-    """Splits vectors at their median distance from a vantage point, down to small leaves."""
+    """Splits vectors at their median distance from a vantage point, down to small leaves.
+
+    Copies of a vector are one point that holds all their ids, so a mass of them is scored once.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = 128) -> None:
-        self._ids, self._vectors, self._leaf_rows = ids, vectors, leaf_rows
-        self._lengths = _lengths(vectors)
-        self._points = vectors / self._lengths[:, None]
-        self._root = self._grow(0.0, np.inf, np.argsort(ids))
+        by_id = np.argsort(ids)
+        spelled = to_binary(vectors[by_id].ravel(), np.arange(len(ids) + 1) * vectors.shape[1])
+        point = spelled.dictionary_encode().indices.to_numpy()
+        by_point = by_id[np.argsort(point, kind="stable")]
+        self._ids, self._copies, self._leaf_rows = ids[by_point], np.bincount(point), leaf_rows
+        self._firsts = offsets_of(self._copies)[:-1]
+        self._vectors = vectors[by_point[self._firsts]]
+        self._lengths = _lengths(self._vectors)
+        self._points = self._vectors / self._lengths[:, None]
+        self._root = self._grow(0.0, np.inf, np.arange(len(self._points)))
         self.products = 0
 
     def _grow(self, near: float, far: float, rows: np.ndarray) -> _Node:
@@ -94,54 +108,57 @@ class VantageTree:
         grown = (self._grow(*distances[half[[0, -1]]], rows[half]) for half in halves)
         return _Node(near, far, rows, shortest, longest, vantage, tuple(grown))
 
-    def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, count: int, factor: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the ids and scores of its best others. Unfilled places score minus infinity.
+    def search(self, best: Best, factor: float) -> None:
+        """Improve what the queries have found so far, in other trees too, with the vectors here.
 
         A subtree is skipped if its ceiling, relaxed by ``factor``, is below the worst kept score.
         Each query first goes down to one leaf, always into the half that may score higher.
         """
-        best, everyone = _Best(query_ids, queries, count), np.arange(len(queries))
-        directions, homes = queries / best.lengths[:, None], np.zeros(len(queries), np.int64)
-
-        def descend(node: _Node, asking: np.ndarray) -> None:
+        directions, everyone = best.queries / best.lengths[:, None], np.arange(len(best.queries))
+        homes = np.zeros_like(everyone)
+        pending = [(self._root, everyone)]
+        while pending:
+            node, asking = pending.pop()
             if not node.halves:
                 homes[asking] = node.rows[0]
                 self._scan(node, asking, best)
             elif len(asking):
                 distances = _chord(directions[asking] @ node.vantage)
                 inside = np.greater_equal(*(half.ceiling(distances, 1) for half in node.halves))
-                descend(node.halves[0], asking[inside])
-                descend(node.halves[1], asking[~inside])
+                pending += zip(node.halves, (asking[inside], asking[~inside]))
 
-        def visit(node: _Node, asking: np.ndarray) -> None:
+        pending = [(self._root, everyone, np.inf)]
+        while pending:
+            node, asking, ceilings = pending.pop()
+            asking = asking[ceilings * best.lengths[asking] >= best.scores[asking, -1]]
             if not node.halves:
                 self._scan(node, asking[homes[asking] != node.rows[0]], best)
             elif len(asking):
                 distances = _chord(directions[asking] @ node.vantage)
-                for half in node.halves:
-                    ceilings = half.ceiling(distances, factor) * best.lengths[asking]
-                    visit(half, asking[ceilings >= best.scores[asking, -1]])
-
-        descend(self._root, everyone)
-        visit(self._root, everyone)
-        return best.ids, best.scores
+                for half in reversed(node.halves):
+                    pending.append((half, asking, half.ceiling(distances, factor)))
 
-    def _scan(self, leaf: _Node, asking: np.ndarray, best: _Best) -> None:
+    def _scan(self, leaf: _Node, asking: np.ndarray, best: Best) -> None:
         """Screen a leaf with one matrix product, and sum the contenders' scores in fixed order.
 
         The matrix product may round equal vectors differently, which would upset ties.
         """
-        queries, vectors, ids = best.queries[asking], self._vectors[leaf.rows], self._ids[leaf.rows]
-        rough, count = queries @ vectors.T, best.ids.shape[1]
+        if not len(asking):
+            return
+        queries, vectors = best.queries[asking], self._vectors[leaf.rows]
+        rough, count, floors = queries @ vectors.T, best.ids.shape[1], best.scores[asking, -1]
         self.products += rough.size
-        others, floors = best.query_ids[asking, None] != ids, best.scores[asking, -1]
-        if len(ids) > count and np.isinf(floors).any():
+        if len(vectors) > count and np.isinf(floors).any():
             floors = np.maximum(floors, np.partition(rough, -count - 1)[:, -count - 1])
         floors = floors - _PRODUCT_SLACK * leaf.longest * best.lengths[asking]
-        query, row = np.nonzero((rough >= floors[:, None]) & others)
+        query, row = np.divmod(np.flatnonzero(rough >= floors[:, None]), len(vectors))
         scores = np.zeros(len(query))
         for asked, held in zip(queries.T, vectors.T):
             scores += asked[query] * held[row]
-        best.offer(asking[query], ids[row], scores)
+
+        # Copies tie, so only their least ids can place, and one of those may be the query's own.
+        copies = np.minimum(self._copies[leaf.rows[row]], count + 1)
+        ids = self._ids[ranges(self._firsts[leaf.rows[row]], copies)]
+        asking, scores = np.repeat(asking[query], copies), np.repeat(scores, copies)
+        others = best.query_ids[asking] != ids
+        best.offer(asking[others], ids[others], scores[others])

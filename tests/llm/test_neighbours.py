@@ -10,8 +10,9 @@ from pyspark.sql.types import ArrayType
 from cardrisk.llm import neighbours
 from cardrisk.llm.neighbours import nearest_neighbours, recall
 from cardrisk.llm.queries import embedding_neighbours
-from cardrisk.llm.vantage_tree import VantageTree
+from cardrisk.llm.vantage_tree import Best, VantageTree
 from cardrisk.schemas import DOUBLE, LONG, record
+from cardrisk.session import session_settings
 from tests.compare import bag
 from tests.llm.corpus import sample_rows, with_clashes
 from tests.rows import frame
@@ -50,19 +51,49 @@ def test_a_larger_factor_trades_recall_for_fewer_products():
     ids, products, recalls = np.arange(len(points)), [], []
     exact = np.argsort(-points[:200] @ points.T)[:, 1:11]
     for factor in (1, 3, 30):
-        tree = VantageTree(ids, points)
-        found, _ = tree.search(ids[:200], points[:200], 10, factor)
+        tree, best = VantageTree(ids, points), Best(ids[:200], points[:200], 10)
+        tree.search(best, factor)
         products.append(tree.products)
-        recalls.append(np.mean([np.isin(wanted, own) for wanted, own in zip(exact, found)]))
+        recalls.append(np.mean([np.isin(wanted, own) for wanted, own in zip(exact, best.ids)]))
     assert 0.6 * 200 * 8_000 > products[0] > products[1] > products[2]
     assert 1 == recalls[0] > recalls[1] > 0.9 > recalls[2]
 
 
-def tree_recall(points: np.ndarray, queries: np.ndarray, factor: float) -> float:
+def tree_recall(points: np.ndarray, queries: np.ndarray, factor: float, shards: int = 1) -> float:
     exact = np.argsort(-queries @ points.T)[:, :20]
-    tree = VantageTree(np.arange(len(points)), points)
-    found, _ = tree.search(np.full(len(queries), -1), queries, 20, factor)
-    return np.mean([np.isin(wanted, own) for wanted, own in zip(exact, found)])
+    best = Best(np.full(len(queries), -1), queries, 20)
+    for ids in np.array_split(np.arange(len(points)), shards):
+        VantageTree(ids, points[ids]).search(best, factor)
+    return np.mean([np.isin(wanted, own) for wanted, own in zip(exact, best.ids)])
+
+
+@pytest.mark.parametrize("dimensions", [3, 6, 12, 24, 64])
+def test_recall_holds_over_a_whole_rack(dimensions):
+    draw = np.random.default_rng(6)
+    points = draw.normal(size=(32 * 8_192, dimensions))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    assert tree_recall(points, draw.normal(size=(50, dimensions)), 3, shards=32) > 0.9
+
+
+def test_copies_of_a_vector_are_scored_once():
+    ids, points = np.arange(5_000)[::-1], np.ones((5_000, 4))
+    tree, best = VantageTree(ids, points), Best(np.array([1, 4_000]), points[:2], 3)
+    tree.search(best, 1)
+    assert best.ids.tolist() == [[0, 2, 3], [0, 1, 2]] and tree.products == 2
+
+
+def test_racks_of_many_shards_are_exact_and_wide_vectors_get_smaller_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_LEAST_RACKS", 2)
+    monkeypatch.setattr(neighbours, "_NUMBERS_PER_PART", 1_000)
+    points = np.random.default_rng(7).normal(size=(600, 40))
+    points[::3] = points[0]
+    rows = list(enumerate(points.tolist()))
+    unmatched = [(1_000, [1.0])], [(1_001, [1.0, 1.0])]
+    tables = vectors(spark, rows + unmatched[0]), vectors(spark, rows[::20] + unmatched[1])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4000"}):
+        found = nearest_neighbours(*tables, count=7, factor=1)
+        assert bag(found) == brute_force(rows, rows[::20], 7)
+    assert re.findall(r"RepartitionByExpression .*, (\d+)", str(found._jdf.logicalPlan())) == ["4"]
 
 
 @pytest.mark.parametrize("dimensions", [6, 64])
