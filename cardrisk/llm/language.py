@@ -33,7 +33,7 @@ MAX_LANGUAGES = 2_000
 _GAP = ord(" ")
 _POINT_BITS = 21
 _SLICE_BYTES, _SLICE_ROWS = 2**18, 64
-_TRIGRAMS_PER_PRODUCT = 256
+_TRIGRAMS_PER_STEP, _TRIGRAMS_PER_PRODUCT = 2**15, 256
 
 
 def _letter(character: str) -> int:
@@ -69,27 +69,37 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return trigrams[inside], owner[2:][inside]
 
 
-def _bundle(texts: pa.Array, dimensions: int, members: np.ndarray | None = None) -> np.ndarray:
-    """One profile per text, or one per row of the 0/1 matrix ``members`` that groups the texts.
+def _weighted_trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct trigrams, a bounded number at a time, with their weight in each text.
 
     A trigram weighs the root of its count, and a text's weights have unit length, so that neither
     repeated words nor long texts drown out the rest.
     """
     trigrams, owner = _trigrams(texts)
-    profiles = np.zeros((len(texts if members is None else members), dimensions), np.float32)
-    if not len(trigrams):
-        return profiles
+    totals = np.maximum(np.bincount(owner, minlength=len(texts)), 1).astype(np.float32)
     distinct, places = numbered(trigrams)
-    counts = np.bincount(owner * len(distinct) + places, minlength=len(texts) * len(distinct))
-    counts = counts.reshape(len(texts), -1).astype(np.float32)
-    weights = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-    if members is not None:
-        weights = members @ weights
-    bits = _trigram_bits(distinct, dimensions)
-    for start in range(0, len(distinct), _TRIGRAMS_PER_PRODUCT):
-        some = slice(start, start + _TRIGRAMS_PER_PRODUCT)
-        profiles += weights[:, some] @ np.unpackbits(bits[some], axis=1).astype(np.float32)
-    return weights.sum(axis=1, keepdims=True) - 2 * profiles
+    cells = places.astype(np.int64) * len(texts) + owner
+    firsts = np.arange(0, len(distinct), _TRIGRAMS_PER_STEP)
+    if len(firsts) > 1:
+        cells.sort()
+    for first, own in zip(firsts, np.split(cells, np.searchsorted(cells, firsts[1:] * len(texts)))):
+        some = distinct[first : first + _TRIGRAMS_PER_STEP]
+        counts = np.bincount(own - first * len(texts), minlength=len(some) * len(texts))
+        yield some, np.sqrt(counts.reshape(len(some), -1).astype(np.float32) / totals).T
+
+
+def _bundle(texts: pa.Array, dimensions: int, members: np.ndarray | None = None) -> np.ndarray:
+    """One profile per text, or one per row of the 0/1 matrix ``members`` that groups the texts."""
+    profiles = np.zeros((len(texts if members is None else members), dimensions), np.float32)
+    for trigrams, weights in _weighted_trigrams(texts):
+        if members is not None:
+            weights = members @ weights
+        bits, negative = _trigram_bits(trigrams, dimensions), np.zeros_like(profiles)
+        for start in range(0, len(trigrams), _TRIGRAMS_PER_PRODUCT):
+            some = slice(start, start + _TRIGRAMS_PER_PRODUCT)
+            negative += weights[:, some] @ np.unpackbits(bits[some], axis=1).astype(np.float32)
+        profiles += weights.sum(axis=1, keepdims=True, dtype=float) - 2 * negative
+    return profiles
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -2,10 +2,12 @@
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -46,6 +48,29 @@ def model(spark):
     return fit_languages(with_clashes(documents(spark, EXAMPLES + useless), "pos"), DIMENSIONS)
 
 
+def test_a_long_text_of_ever_new_trigrams_takes_bounded_memory(model):
+    # Made up: random ideographs, of which hardly any three come twice.
+    varied = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x5E00, 400_000)))
+    short = [prose(seed, 20, SYLLABLES["bb"]) for seed in range(63)]
+    tracemalloc.start()
+    try:
+        together = model.identify(pa.array([varied, *short]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    apart = pa.concat_arrays([model.identify(pa.array(texts)) for texts in ([varied], short)])
+    assert peak < 100 * 2**20
+    assert together.field("lang_pred") == apart.field("lang_pred")
+    assert np.allclose(together.field("score"), apart.field("score"), atol=1e-4)
+
+
+def test_profiles_are_the_same_when_trigrams_come_in_many_steps(model, monkeypatch):
+    monkeypatch.setattr(language, "_TRIGRAMS_PER_STEP", 7)
+    texts = [text for _, text, _ in EXAMPLES]
+    expected = [max(cosine(profile(text), own) for own in model.prototypes) for text in texts]
+    assert np.allclose(model.identify(pa.array(texts)).field("score"), expected, atol=1e-5)
+
+
 def test_odd_rows_get_the_cosine_of_plainly_built_vectors(spark, model):
     prototypes = {
         name: sum(profile(text) for _, text, own in EXAMPLES if own == name) for name in SYLLABLES
