@@ -1,15 +1,18 @@
 """Algorithms in which something travels along the arcs: distance, pruning and diffusion."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.graph.arcs import degrees, look_up, without_nodes
-from cardrisk.workspace import LoopTable, materialize
+from cardrisk.workspace import LoopTable, materialize, materialize_counted
 
 # Plain pruning goes on for as long as a pass removes this share of the arcs.
 _BRISK_PRUNING = 0.15
 _JUMPS_PER_PASS = 3
 _STEPS_PER_PASS = 4
+_PASSES_PER_MERGE = 8
 
 
 def _chain_ends(passages: DataFrame) -> DataFrame:
@@ -68,6 +71,9 @@ def nearest_sources(arcs: DataFrame, sources: DataFrame) -> DataFrame:
 
     Nodes whose answer improved offer it to their neighbours until none improves. Shortcuts from the
     ends of each chain to all its nodes let an offer cross a chain of any length in one step.
+
+    A pass writes only the answers that it improved. These tables are merged now and then, which
+    keeps the plan small.
     """
     arcs = materialize(arcs)
     linked = sources.select("node").distinct().join(degrees(arcs), "node", "left_semi")
@@ -93,14 +99,17 @@ def nearest_sources(arcs: DataFrame, sources: DataFrame) -> DataFrame:
             F.lit(True).alias("improved"),
         )
 
-    at_source = {"distance": F.lit(0), "source": F.col("node"), "improved": F.lit(True)}
-    known, table = sources.withColumns(at_source), LoopTable()
-    while True:
-        near = best_of(offers(known.filter("improved")))
-        answers = known.withColumn("improved", F.lit(False)).union(near).union(offers(near))
-        known = table.replace(best_of(answers), F.col("improved"))
-        if not table.count:
-            return known.drop("improved")
+    frontier = sources.withColumns({"distance": F.lit(0).cast("long"), "source": F.col("node")})
+    known, table = frontier.withColumn("improved", F.lit(False)), LoopTable()
+    for passes in count(1):
+        near = best_of(offers(frontier))
+        answers = best_of(known.union(near).union(offers(near)))
+        frontier, improved = materialize_counted(answers.filter("improved"))
+        if not improved:
+            return best_of(known).drop("improved")
+        known = known.union(frontier.withColumn("improved", F.lit(False)))
+        if passes % _PASSES_PER_MERGE == 0:
+            known = table.replace(best_of(known))
 
 
 def diffuse(arcs: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:

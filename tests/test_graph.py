@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from cardrisk.graph import paths
 from cardrisk.graph.arcs import both_ways
 from cardrisk.graph.grouping import communities, connected_components
 from cardrisk.graph.networks import alert_communities
@@ -93,6 +94,24 @@ def test_nearest_sources(spark, arcs):
     assert bag(found) == {(node, *best): 1 for node, best in expected.items()}
 
 
+def test_a_search_along_a_ladder_writes_each_answer_in_one_pass_only(spark, monkeypatch):
+    written, write = [], paths.materialize_counted
+
+    def counting(rows):
+        table, size = write(rows)
+        written.append(size)
+        return table, size
+
+    monkeypatch.setattr(paths, "materialize_counted", counting)
+    monkeypatch.setattr(paths, "_PASSES_PER_MERGE", 2)
+    edges = [*chain("a", 6), *chain("b", 6), *((f"a{n}", f"b{n}") for n in range(6))]
+    ladder = frame(spark, [{"src": a, "dst": b} for a, b in edges], record(src=TEXT, dst=TEXT))
+    found = nearest_sources(both_ways(ladder), frame(spark, [{"node": "a0"}], record(node=TEXT)))
+    expected = [(f"{rail}{n}", n + (rail == "b"), "a0") for rail in "ab" for n in range(6)]
+    assert bag(found) == dict.fromkeys(expected, 1)
+    assert written == [4, 4, 3, 0]
+
+
 def test_communities_of_a_graded_chain_come_to_a_standstill(spark):
     ties = [{"src": n, "dst": n + 1, "weight": round(1000 * 1.01**n)} for n in range(1_999)]
     arcs = both_ways(frame(spark, ties, record(src=LONG, dst=LONG, weight=LONG)))
