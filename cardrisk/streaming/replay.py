@@ -28,9 +28,18 @@ def delivery_count(spark: SparkSession, rows: int, at_least: int = 2) -> int:
     return max(at_least, math.ceil(rows / capacity))
 
 
-def _state_partitions(spark: SparkSession, rows: int) -> dict[str, str]:
-    """Spark never merges small state partitions, so a small table starts with fewer of them."""
-    useful = max(2, math.ceil(rows / MIN_ROWS_PER_STATE_PARTITION))
+def _state_partitions(spark: SparkSession, rows: int, deliveries: int) -> dict[str, str]:
+    """As many state partitions as one delivery needs, however many deliveries follow.
+
+    Spark never merges state partitions, and each stateful task reports metrics for all of them.
+    What a micro-batch reports thus grows with the square of their number.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    useful = max(
+        2,
+        min(cores, math.ceil(rows / MIN_ROWS_PER_STATE_PARTITION)),
+        math.ceil(rows / (deliveries * DELIVERED_ROWS_PER_CORE)),
+    )
     return {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}
 
 
@@ -68,7 +77,7 @@ def replay_together(
 
     def started() -> StreamingQuery:
         streams = (feed.subscribe() for feed in feeds)
-        with session_settings(spark, _state_partitions(spark, sum(sizes))):
+        with session_settings(spark, _state_partitions(spark, sum(sizes), parts)):
             return job(*streams, Schedule(folder / "checkpoint", every_seconds=0))
 
     arrivals = zip(*senders)

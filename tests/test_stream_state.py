@@ -85,6 +85,25 @@ def test_more_cuts_give_the_same_result(spark, awkward_dir, monkeypatch, name):
     check_against_sql(spark, name, awkward_dir)
 
 
+def test_a_longer_replay_gets_no_more_state_partitions(spark, tmp_path, monkeypatch):
+    cores, queries = max(2, spark.sparkContext.defaultParallelism), []
+    start = notifications.start_alert_context
+
+    def watched(*arguments, **options):
+        queries.append(start(*arguments, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(notifications, "start_alert_context", watched)
+    monkeypatch.setattr(replay, "MIN_ROWS_PER_STATE_PARTITION", 1)
+    rows = [alert(str(n)) | {"ingested_at": at(n), "detected_at": at(n)} for n in range(2 * cores)]
+    data_dir = write_tables(tmp_path, dict.fromkeys(["stored_transactions", "stored_alerts"], rows))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(2 * cores)}):
+        check_against_sql(spark, "stream_alert_context", data_dir)
+    steps = [step for query in queries for step in query.recentProgress]
+    partitions = {state.numShufflePartitions for step in steps for state in step.stateOperators}
+    assert partitions == {cores}
+
+
 @pytest.fixture(scope="module")
 def ancient_and_future_dir(tmp_path_factory) -> str:
     """The same burst on one card in the year 2, in 1969, at the epoch, in 2250 and in 9999."""
