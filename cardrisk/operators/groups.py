@@ -1,5 +1,6 @@
 """Per-key work that stays parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,9 @@ MAX_HOT_KEYS = 10_000
 # Below this many rows, a key is no burden for one task.
 HOT_KEY_ROWS = 20_000
 
+# A task holds its rows once for each order that its windows sort them in.
+WINDOW_TASK_ROWS = 200_000
+
 # A salted join gives a key one lane per 40 rows in a sample, or about 2,000 rows in all.
 SAMPLED_SHARE = 0.02
 SAMPLED_ROWS_PER_LANE = 40
@@ -107,18 +111,44 @@ def join_salted(
     return _join_in_lanes(rows, salted, with_lanes, keys, how)
 
 
+def spread_for_windows(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition ``size`` rows by key, so that more rows make more tasks and not larger ones.
+
+    Adaptive execution sizes tasks by compressed bytes, which say little about the memory that
+    stacked windows need, and it never makes more tasks than the session has shuffle partitions.
+    """
+    if size <= WINDOW_TASK_ROWS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(size / WINDOW_TASK_ROWS)), *keys)
+
+
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of ordinary keys, which fit a window each, from those of hot keys, if any.
+    """Part the rows of ordinary keys, spread for a window each, from those of hot keys, if any.
 
     The keys are counted when this is called, and the hot rows are written to a table, with all
     their columns. So the input is read three times at most, however often the hot rows are.
     """
-    large = rows.groupBy(*keys).count().filter(F.col("count") >= HOT_KEY_ROWS)
-    found = large.sort(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys).toArrow()
-    if not found.num_rows:
-        return rows, None
-    hot = F.broadcast(rows.sparkSession.createDataFrame(found))
-    return attach(rows, hot, keys, "left_anti"), materialize(attach(rows, hot, keys, "left_semi"))
+    large = F.when(F.col("count") >= HOT_KEY_ROWS, F.struct(*keys)).alias("_key")
+    counts = rows.groupBy(*keys).count().select(large, "count")
+    total_then_hot = (
+        counts.rollup("_key")
+        .agg(F.sum("count").alias("_rows"), (F.grouping("_key") == 1).alias("_is_total"))
+        .filter(F.col("_is_total") | F.col("_key").isNotNull())
+        .sort(F.desc("_is_total"), F.desc("_rows"))
+        .limit(1 + MAX_HOT_KEYS)
+        .select("_key.*", "_rows")
+        .toArrow()
+    )
+    total, *hot_sizes = total_then_hot["_rows"].to_pylist() or [0]
+    if not hot_sizes:
+        return spread_for_windows(rows, keys, total), None
+    hot = F.broadcast(rows.sparkSession.createDataFrame(total_then_hot[1:].drop_columns("_rows")))
+    ordinary = attach(rows, hot, keys, "left_anti")
+    return (
+        spread_for_windows(ordinary, keys, total - sum(hot_sizes)),
+        materialize(attach(rows, hot, keys, "left_semi")),
+    )
 
 
 def top_per_key(

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardrisk.functions.times import MINUTE, event_micros, floor_div, slot
-from cardrisk.operators.groups import attach_salted, split_hot_keys
+from cardrisk.operators.groups import attach_salted, split_hot_keys, spread_for_windows
 
 MAX_SLICE = MINUTE
 
@@ -99,14 +99,16 @@ def _heads_and_tails(
     measures: Mapping[str, Measure],
     width: int,
     inclusive: bool,
+    size: int,
 ) -> DataFrame:
-    """Per point, each measure over the head and the tail of its window."""
+    """For each of at most ``size`` points, the measures over the head and tail of its window."""
     shifts = sorted({0} | {measure.reach or 0 for measure in measures.values()})
     moved = (
         points.withColumn("_shift", F.explode(F.lit(shifts)))
         .withColumn("_point", F.col("_point") + F.col("_shift"))
         .withColumn("_slice", floor_div(F.col("_point"), width))
     )
+    moved = spread_for_windows(moved, [*keys, "_slice"], size * len(shifts))
     in_slice, end = Window.partitionBy(*keys, "_slice"), 0 if inclusive else -1
     head = in_slice.orderBy("_point").rangeBetween(Window.unboundedPreceding, end)
     tail = in_slice.orderBy(F.desc("_point"))
@@ -156,7 +158,7 @@ def _in_slices(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()),
     )
     of_points = {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
-    windows = _heads_and_tails(points, keys, of_points, width, inclusive)
+    windows = _heads_and_tails(points, keys, of_points, width, inclusive, rows.count())
     parts = {name: [F.col(name)] for name in measures}
     if long := {name: m for name, m in of_points.items() if m.reach is None or m.reach > width}:
         windows = windows.join(_whole_slices(points, keys, long, width), [*keys, "_slice"], "left")

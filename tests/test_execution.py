@@ -1,12 +1,14 @@
 """How jobs run: what reaches the scan, what is shuffled, and what happens to a hot key."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.analytics.history import card_history_features
 from cardrisk.functions.times import HOUR, event_micros
-from cardrisk.operators import reads
+from cardrisk.operators import groups, reads
 from cardrisk.operators.groups import attach, join_salted
 from cardrisk.operators.scoring import score_batches
 from cardrisk.operators.serving import serve_alert_pages
@@ -95,6 +97,21 @@ def test_trailing_windows_with_a_hot_card_read_their_input_three_times(spark, lo
     assert rows_read.value == 3 * 60_000
 
 
+def test_more_cards_make_more_window_tasks_and_not_larger_ones(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(groups, "WINDOW_TASK_ROWS", 6_000)
+    stored = lopsided.withColumn("card_id", F.col("transaction_id"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert rows_in_fullest_task(card_history_features(stored)) < 6_000
+
+
+def test_the_slices_of_a_hot_card_get_tasks_by_their_rows(lopsided, monkeypatch, explain):
+    monkeypatch.setattr(groups, "WINDOW_TASK_ROWS", 50)
+    measures = {"hour": row_count(HOUR), "two_hours": row_count(2 * HOUR)}
+    plan = explain(with_trailing(lopsided, ["card_id"], event_micros(), measures))
+    assert re.search(r"hashpartitioning\(card_id#\d+, 800\)", plan)
+    assert re.search(r"hashpartitioning\(card_id#\d+, _slice#\d+L, 1200\)", plan)
+
+
 def test_requests_for_the_same_page_are_spread_over_tasks(spark, sample_dir):
     asked = spark.range(3_000, numPartitions=1).select(
         F.col("id").alias("request_id"), F.lit("list_alerts").alias("route")
