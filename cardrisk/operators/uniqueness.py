@@ -2,11 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.groups import first_per_key
-from cardrisk.schemas import TRANSACTION_FIELDS
+from cardrisk.schemas import LONG, TEXT, TRANSACTION_FIELDS
+
+# A Bloom filter with two bytes per id, which about one in a thousand other ids pass.
+_WORDS_PER_BLOCK = 8
+_IDS_PER_BLOCK = 32
+
+# Only the blocks in use take room, and with this many hardly any other id passes a small batch's.
+_MIN_BLOCKS = 4_096
+
+# The filter of more rows than this is too large to broadcast.
+MAX_SCREENED_ROWS = 32_000_000
 
 
 def one_per_id(rows: DataFrame, first_by: Sequence[str] = ("batch_id",)) -> DataFrame:
@@ -29,8 +39,45 @@ def stored_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.select("transaction_id").join(ids, "transaction_id", "left_semi")
 
 
+def _hashed(rows: DataFrame, blocks: int) -> DataFrame:
+    """Each id with its ``block`` of a Bloom filter, and the ``digest`` that picks its bits."""
+    text = F.col("transaction_id").cast(TEXT)
+    return rows.select(
+        "transaction_id",
+        F.pmod(F.xxhash64(text), F.lit(blocks)).alias("block"),
+        F.xxhash64(text, F.lit("bits")).alias("digest"),
+    )
+
+
+def _bit(word: int) -> Column:
+    """The one bit that an id sets in this word of its block."""
+    place = F.shiftright("digest", 6 * word).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast(LONG), place)
+
+
+def _screened_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """All stored ids that occur in ``rows``, and few others, found without shuffling the store.
+
+    The store's id column is scanned in place against a Bloom filter of the rows' ids, which can be
+    broadcast long after the ids themselves have become too many for that.
+    """
+    size = rows.count()
+    if size > MAX_SCREENED_ROWS:
+        return stored.select("transaction_id")
+    blocks = max(size // _IDS_PER_BLOCK, _MIN_BLOCKS)
+    bits = {f"word_{word}": _bit(word) for word in range(_WORDS_PER_BLOCK)}
+    # Digests are smaller to shuffle than the nearly empty blocks that each task would make.
+    by_block = _hashed(rows, blocks).repartition("block").groupBy("block")
+    words = by_block.agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
+    passed = _hashed(stored, blocks).join(F.broadcast(words), "block")
+    for name, bit in bits.items():
+        passed = passed.filter(F.col(name).bitwiseAND(bit) != 0)
+    return passed.select("transaction_id")
+
+
 def unseen(
     rows: DataFrame, stored: DataFrame, first_by: Sequence[str] = ("batch_id",)
 ) -> DataFrame:
-    """One row for each id of ``rows`` that the store lacks."""
-    return one_per_id(rows, first_by).join(stored_ids(rows, stored), "transaction_id", "left_anti")
+    """One row for each id of ``rows`` that the store lacks. The rows are counted on this call."""
+    candidates = _screened_ids(rows, stored)
+    return one_per_id(rows, first_by).join(candidates, "transaction_id", "left_anti")

@@ -221,6 +221,7 @@ class TransactionStore(DailyStore):
     def __init__(self, folder: Folder, schema: StructType) -> None:
         super().__init__(folder, schema, "event_time")
         self._bucket_counts: dict[str, dict[str, int]] = {}
+        self._catching_up = False
 
     def _buckets(self, write_id: str, count: int) -> Folder:
         return self.folder / "_ids" / f"{write_id}.{count}"
@@ -246,10 +247,15 @@ class TransactionStore(DailyStore):
         pending.publish_as(self._buckets(write_id, count))
 
     def read_for(self, rows: DataFrame, without: str | None = None) -> DataFrame:
-        """Open only the buckets that a small batch's ids fall into. A large batch takes a scan."""
+        """Open only the buckets that a small batch's ids fall into. A large batch takes a scan.
+
+        So does the batch after it, which may be the last of a backlog: making the id tables costs
+        far more than one scan.
+        """
         current = self._current()
         probes = rows.select("transaction_id", F.xxhash64("transaction_id")).take(MAX_PROBES + 1)
-        if len(probes) > MAX_PROBES or not current.exists():
+        follows_large, self._catching_up = self._catching_up, len(probes) > MAX_PROBES
+        if self._catching_up or follows_large or not current.exists():
             self._bucket_counts.clear()
             return self.read(without)
         if current.path not in self._bucket_counts:

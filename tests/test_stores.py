@@ -111,6 +111,20 @@ def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, folder, tmp_pa
     assert column(retried["small"], "transaction_id") == ["19999"]
 
 
+def test_id_tables_are_not_made_for_the_last_rows_of_a_backlog(
+    spark, folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stores, "IDS_PER_BUCKET", 2)
+    monkeypatch.setattr(stores, "MAX_PROBES", 2)
+    store = stores.TransactionStore(folder, STORED_TRANSACTION)
+    large, small = (frame(spark, [txn(name) for name in names]) for names in ("abcd", "de"))
+    store.read_for(large)
+    store.append(large, "large")
+    for tables in (0, 1):
+        assert column(unseen(small, store.read_for(small)), "transaction_id") == ["e"]
+        assert len(list(tmp_path.glob("_ids/*"))) == tables
+
+
 def test_ids_are_looked_up_in_a_large_write_of_a_single_id(spark, folder, monkeypatch):
     monkeypatch.setattr(stores, "IDS_PER_BUCKET", 2)
     store = stores.TransactionStore(folder, STORED_TRANSACTION)
